@@ -77,7 +77,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
             ranks.withColumnRenamed("value", "before"), ranks, "value / out_weight", f"{base}D + {damping}D * received"
         )
         change, mean = checked.selectExpr("max(abs(value - before))", "avg(before)").first()
-        print(job, change / base)
         if change <= base * tolerance / 2:
             return ranks.selectExpr("node", f"value / {mean}D AS rank")
 

@@ -71,6 +71,14 @@ class BatchLog:
         """The rows of all batches."""
         return self._read(*([self.folder] if files.exists(self.spark, self.folder) else []))
 
+    def around(self, rows: DataFrame, column: str, margin: int) -> DataFrame:
+        """The logged rows whose whole-number ``column`` lies within ``margin`` of its range in ``rows``.
+
+        The bounds are constants, so Parquet's statistics skip the batches that lie outside them.
+        """
+        low, high = rows.selectExpr(f"min({column}) - {margin}", f"max({column}) + {margin}").first()
+        return self.read().where("false" if low is None else f"{column} BETWEEN {low}L AND {high}L")
+
     def before(self, batch: Batch) -> DataFrame:
         """The rows of the batch just before ``batch``. This carries a job's state from batch to batch."""
         earlier = [f"{self.folder}/{Batch(batch.job, batch.number - 1).name}"] if batch.number else []
@@ -102,22 +110,22 @@ class PartitionedTable:
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that occur in ``changes`` with ``combine`` of their stored rows.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the partitions that occur in ``changes`` with ``combine`` of their rows, and return them.
 
         ``changes`` is read more than once, so it should be stored or cached. The new partitions are first
         written aside. If the job dies while swapping them in, the next merge starts by completing the swap.
         """
         self._complete_interrupted_merge()
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        if not touched:
-            return
-        pending = OwnedPath(self.spark, f"{self.folder}/_pending", "merge-")
-        combine(self.read().where(F.col(self.partition).isin(touched))).write.parquet(pending.location)
-        files.touch(self.spark, f"{pending.location}/_complete")
-        self.replace(self.spark.read.schema(self.schema).parquet(pending.location))
-        files.touch(self.spark, f"{pending.location}/_applied")
-        pending.remove()
+        is_touched = F.col(self.partition).isin(touched)
+        if touched:
+            pending = OwnedPath(self.spark, f"{self.folder}/_pending", "merge-")
+            combine(self.read().where(is_touched)).write.parquet(pending.location)
+            files.touch(self.spark, f"{pending.location}/_complete")
+            self._apply(pending.location)
+            pending.remove()
+        return self.read().where(is_touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, each in place of the stored row with the same keys. Null keys match."""
@@ -133,5 +141,8 @@ class PartitionedTable:
         for name in files.matching(self.spark, f"{self.folder}/_pending"):
             pending = f"{self.folder}/_pending/{name}"
             if files.matching(self.spark, pending, "{_applied,_complete}") == ["_complete"]:
-                self.replace(self.spark.read.schema(self.schema).parquet(pending))
-                files.touch(self.spark, f"{pending}/_applied")
+                self._apply(pending)
+
+    def _apply(self, pending: str) -> None:
+        self.replace(self.spark.read.schema(self.schema).parquet(pending))
+        files.touch(self.spark, f"{pending}/_applied")

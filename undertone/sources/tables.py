@@ -31,7 +31,7 @@ SCHEMAS = {
 # By default Spark cuts no scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # The most that one micro-batch reads of a stored table.
-_BATCH_BYTES = "64g"
+_BATCH_BYTES = 1 << 40
 
 
 def _use_all_cores(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.sources.files import OwnedPath
 
+_short_lived: ContextVar[list[OwnedPath] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -42,4 +47,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the table's true size instead of an estimate.
     """
-    return save(rows, f"{new_folder(rows.sparkSession, 'step')}/rows")
+    spark, tables = rows.sparkSession, _short_lived.get()
+    if tables is None:
+        return save(rows, f"{new_folder(spark, 'step')}/rows")
+    tables.append(OwnedPath(spark, shared_folder(spark), "step-"))
+    return save(rows, tables[-1].location)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables materialized in this block at its end, so that a long-running job leaves none."""
+    tables = []
+    token = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in tables:
+            table.remove()
