@@ -88,7 +88,7 @@ def valences(terms: str, rules: Rules = ALL_RULES) -> str:
     )
     if rules.idioms:
         value = f"coalesce(if(i >= 3 AND {neighbour(-3)}.valence IS NULL, {idiom_valence()}, NULL), {value})"
-    rated = "term.valence IS NOT NULL AND term.boost IS NULL"
+    rated = "term.valence IS NOT NULL" + (" AND term.boost IS NULL" if rules.boosters else "")
     return let(
         "context",
         f"filter({terms}, term -> {is_scored('term')})",

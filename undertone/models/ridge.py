@@ -11,6 +11,10 @@ from undertone.sources.workspace import materialize
 
 # MLlib ships the whole weight vector to every task. A larger vocabulary is solved with joins.
 MAX_DENSE_WEIGHTS = 1_000_000
+# The solver stops once its recent steps have lowered the total squared error by less than this.
+_SETTLED_ERROR = 2e-4
+# Every step of the solver is a Spark job, so tasks with fewer posts than this only add overhead.
+_POSTS_PER_TASK = 100_000
 
 
 def learn_weights(
@@ -61,9 +65,9 @@ def _solve_with_mllib(examples: DataFrame, n_lemmas: int, min_posts: int, penalt
         fitIntercept=False,
         standardization=False,
         regParam=penalty * label_spread / n_rows,
-        tol=1e-10,
+        tol=_SETTLED_ERROR / n_rows,
         maxIter=1000,
-    ).fit(encoder.transform(padded))
+    ).fit(encoder.transform(padded).coalesce(n_rows // _POSTS_PER_TASK + 2))
     return spark.createDataFrame(pa.table({"lemma": encoder.vocabulary, "weight": model.coefficients.toArray()}))
 
 

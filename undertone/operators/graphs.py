@@ -3,82 +3,101 @@
 Every loop stores its state in the shared scratch space, so that a lost executor costs one step at most.
 """
 
-from itertools import count
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from undertone.functions.sql import named
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import checkpoint, materialize
 
 # The edges of a node are split into shards of about this many, so that no hub is one task's work.
 SHARD_EDGES = 50_000
-# PageRank runs this many steps in one Spark job, which shuffles the edges once for all of them.
-_STEPS_PER_JOB = 5
+# PageRank extrapolates after this many steps.
+_STEPS_PER_CYCLE = 4
 
 
 class WeightedGraph:
     """A directed graph along whose edges values are passed. Edges are unique ``source, target, weight`` rows.
 
-    ``nodes`` has the ``out_weight`` and ``out_degree`` of every ``node`` at either end of an edge.
+    ``nodes`` has the ``out_weight`` and ``out_degree`` of every ``node`` at either end of an edge. Inside a
+    ``with`` block the edges stay partitioned by source, so that a step shuffles only values.
     """
 
     def __init__(self, edges: DataFrame):
         edges = materialize(edges)
         ends = "inline(array((source AS node, weight AS weight), (target AS node, NULL AS weight)))"
         self.nodes = materialize(
-            edges.selectExpr(ends)
-            .groupBy("node")
-            .agg(*named(out_weight="sum(weight)", out_degree="count(weight)"))
+            edges.selectExpr(ends).groupBy("node").agg(*named(out_weight="sum(weight)", out_degree="count(weight)"))
         )
         hubs = self.nodes.where(f"out_degree >= {SHARD_EDGES}").selectExpr("node AS source", "out_degree")
-        self._edges = edges.join(hubs, "source", "left").selectExpr(
-            "source",
-            "target",
-            "weight",
-            f"pmod(xxhash64(target), coalesce(out_degree, 0) DIV {SHARD_EDGES} + 1) AS shard",
-        )
+        shard = f"pmod(xxhash64(target), coalesce(out_degree, 0) DIV {SHARD_EDGES} + 1) AS shard"
+        sharded = edges.join(hubs, "source", "left").selectExpr("source", "target", "weight", shard)
+        self._edges = sharded.repartition("source", "shard")
+
+    def __enter__(self) -> "WeightedGraph":
+        self._edges.persist().count()
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._edges.unpersist()
 
-    def step(self, nodes: DataFrame, values: DataFrame, send: str, value: str) -> DataFrame:
-        """Pass ``send``, an expression over ``values``, along all edges. Returns ``nodes`` with a new ``value``.
+    def step(self, state: DataFrame, send: str) -> DataFrame:
+        """Pass ``send``, an expression over ``state``, along all edges, and add the weighted sum ``received``.
 
-        That is an expression over ``nodes`` and ``received``, the weighted sum of what arrived.
+        ``state`` is ``nodes`` with any further columns.
         """
-        sent = values.selectExpr(
+        sent = state.selectExpr(
             "node AS source", f"{send} AS sent", f"explode(sequence(0L, out_degree DIV {SHARD_EDGES})) AS shard"
         )
-        flows = self._edges.join(sent, ["source", "shard"]).selectExpr("target AS node", "weight * sent AS flow")
-        attributes = {name: f"max({name})" for name in nodes.columns if name != "node"}
-        return (
-            nodes.unionByName(flows, allowMissingColumns=True)
+        flows = self._edges.join(sent.hint("shuffle_hash"), ["source", "shard"])
+        carried = {name: f"max({name})" for name in state.columns if name != "node"}
+        return checkpoint(
+            state.unionByName(flows.selectExpr("target AS node", "weight * sent AS flow"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(*named(**attributes, received="coalesce(sum(flow), 0D)"))
-            .selectExpr(*nodes.columns, f"{value} AS value")
+            .agg(*named(**carried, received="coalesce(sum(flow), 0D)"))
         )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """``node, rank``: weighted PageRank, averaging 1, with every rank within ``tolerance`` of its limit.
 
-    Teleports and dead ends give every node the same base amount, and the ranks are proportional to it. So the
-    base can stay fixed during a job, and scaling at the end is exact. Once a step changes no value by more
-    than a share of the base, none is further than that share from its limit.
+    Teleports and dead ends give every node the same base amount, and the ranks are proportional to it. So dead
+    ends can be ignored, and scaling at the end is exact. Once a step changes no value by more than some share
+    of the base, no value is further than that share from its limit.
     """
-    graph = WeightedGraph(edges)
-    ranks = graph.nodes.selectExpr("*", "1D AS value")
-    for job in count():
-        mean, stranded = ranks.selectExpr("avg(value)", "avg(if(out_degree = 0, value, 0D))").first()
-        if mean is None:
-            return ranks.selectExpr("node", "value AS rank")
-        base = (1 - damping) * mean + damping * stranded
-        for _ in range(_STEPS_PER_JOB):
-            ranks = graph.step(graph.nodes, ranks, "value / out_weight", f"{base}D + {damping}D * received")
-        ranks = materialize(ranks)
-        checked = graph.step(
-            ranks.withColumnRenamed("value", "before"), ranks, "value / out_weight", f"{base}D + {damping}D * received"
-        )
-        change, mean = checked.selectExpr("max(abs(value - before))", "avg(before)").first()
-        if change <= base * tolerance / 2:
-            return ranks.selectExpr("node", f"value / {mean}D AS rank")
+    base = 1 - damping
+    trail = [f"x{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+    changes = [f"({after} - {before})" for before, after in pairwise(trail)]
+    shifted = [f"{after} AS {before}" for before, after in pairwise(trail)]
+    with WeightedGraph(edges) as graph:
+        state, estimate = graph.nodes, "1D"
+        while True:
+            state = state.selectExpr(*graph.nodes.columns, *(f"{estimate} AS {name}" for name in trail))
+            for _ in changes:
+                state = graph.step(state, f"{trail[-1]} / out_weight").selectExpr(
+                    *graph.nodes.columns, *shifted, f"{base}D + {damping}D * received AS {trail[-1]}"
+                )
+            mix = _steadiest_mix(state, changes)
+            estimate = _mixed(mix, trail[1:])
+            change, mean = state.selectExpr(f"max(abs({_mixed(mix, changes)}))", f"avg({estimate})").first()
+            if change is None or change <= base * tolerance / 2:
+                return state.selectExpr("node", f"({estimate}) / {mean or 1}D AS rank")
+
+
+def _steadiest_mix(state: DataFrame, changes: list[str]) -> np.ndarray:
+    """The weights, adding up to 1, under which the last steps' changes cancel out best.
+
+    Mixing the steps' results by them (reduced rank extrapolation) more than halves the number of steps.
+    """
+    products = state.selectExpr(*(f"coalesce(sum({a} * {b}), 0D)" for a in changes for b in changes)).first()
+    gram = np.reshape(products, (len(changes), len(changes)))
+    weights = np.linalg.solve(gram / (gram.trace() or 1) + 1e-14 * np.eye(len(changes)), np.ones(len(changes)))
+    return weights / weights.sum()
+
+
+def _mixed(weights: np.ndarray, columns: list[str]) -> str:
+    return " + ".join(f"{weight}D * {column}" for weight, column in zip(weights, columns))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from undertone.functions import valence
 from undertone.functions.sql import computed_once, let
 from undertone.functions.valence import NEGATION, neighbour
 from undertone.operators.word_lists import WordLists
-from undertone.operators.word_table import WordTable
 
 # The measured effects of emphasis, from the paper named in ``functions.valence``.
 CAPITALS_BOOST = 0.733
@@ -30,7 +29,7 @@ def _terms(texts: DataFrame, lists: WordLists, text: str) -> DataFrame:
 
     A piece is looked up as it stands, which finds emoticons, and else in lower case without outer marks.
     """
-    table = WordTable(lists.lemma_facts.selectExpr("lemma AS word", "struct(*) AS entry"))
+    table = lists.verbatim_terms
     pieces = f"""filter(regexp_extract_all(replace({text}, '’', "'"), r'{_PIECE}', 0), piece -> length(piece) > 1)"""
     words = f"transform(_pieces, piece -> lower(regexp_replace(piece, r'{_OUTER_MARKS}', '')))"
     split = texts.selectExpr("*", f"{pieces} AS _pieces").selectExpr("*", f"{words} AS _bare")

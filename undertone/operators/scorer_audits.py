@@ -8,6 +8,7 @@ from undertone.functions.sql import computed_once, named
 from undertone.functions.text import plain_words
 from undertone.functions.times import utc_date
 from undertone.functions.valence import Rules
+from undertone.operators.preprocess import TOKENS
 from undertone.operators.scoring import label, with_terms
 from undertone.operators.sequences import running
 from undertone.operators.word_lists import WordLists
@@ -54,7 +55,6 @@ def negation_losses(texts: DataFrame, lists: WordLists, text: str = "raw_text")
 
 def rule_effects(posts: DataFrame, lists: WordLists) -> DataFrame:
     """How many scores and labels of the cleaned posts change when one rule is left out, in a single pass."""
-    verbatim = lists.replacing(nouns=lists.table("nouns").limit(0))
     variants = {
         "no_lemmas": valence.compound("verbatim_terms"),
         "no_boosters": valence.compound("terms", Rules(boosters=False)),
@@ -69,7 +69,7 @@ def rule_effects(posts: DataFrame, lists: WordLists) -> DataFrame:
         "no_idioms": "exists(terms, term -> term.idioms IS NOT NULL)",
     }
     fields = [f"if({matters[name]}, {score}, NULL) AS {name}" for name, score in variants.items()]
-    looked_up = with_terms(with_terms(posts, lists), verbatim, "verbatim_terms")
+    looked_up = lists.verbatim_terms.look_up(with_terms(posts, lists), TOKENS, "verbatim_terms")
     scores = computed_once(looked_up, "score", f"struct({valence.compound('terms')} AS usual, {', '.join(fields)})")
     effects = [
         f"""struct('{name}', count_if(score.{name} != score.usual),

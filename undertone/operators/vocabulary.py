@@ -151,14 +151,12 @@ def adjacent_lemmas(posts: DataFrame, lists: WordLists) -> DataFrame:
 def propagate_valences(posts: DataFrame, lists: WordLists, steps: int = 10) -> DataFrame:
     """Give unrated lemmas a valence: in each step, the weighted mean of the lemmas they stand next to."""
     both_ways = "inline(array((first AS source, second AS target), (second AS source, first AS target)))"
-    graph = WeightedGraph(
-        adjacent_lemmas(posts, lists)
-        .selectExpr(both_ways, "weight")
-        .groupBy("source", "target")
-        .agg(*named(weight="sum(weight)"))
-    )
-    lemmas = materialize(graph.nodes.join(lists.valences.toDF("node", "rated"), "node", "left"))
-    values = lemmas.selectExpr("*", "coalesce(rated, 0D) AS value")
-    for _ in range(steps):
-        values = graph.step(lemmas, values, send="value", value="coalesce(rated, received / out_weight)")
-    return values.where("rated IS NULL").selectExpr("node AS lemma", "out_degree AS n_neighbours", "value AS valence")
+    edges = adjacent_lemmas(posts, lists).selectExpr(both_ways, "weight").groupBy("source", "target")
+    with WeightedGraph(edges.agg(*named(weight="sum(weight)"))) as graph:
+        lemmas = graph.nodes.join(lists.valences.toDF("node", "rated"), "node", "left")
+        state = lemmas.selectExpr("*", "coalesce(rated, 0D) AS value")
+        for _ in range(steps):
+            state = graph.step(state, "value").selectExpr(
+                *lemmas.columns, "coalesce(rated, received / out_weight) AS value"
+            )
+    return state.where("rated IS NULL").selectExpr("node AS lemma", "out_degree AS n_neighbours", "value AS valence")

@@ -140,6 +140,11 @@ class WordLists:
         """Maps a word to the term of its lemma, so that one lookup both lemmatizes and rates it."""
         return WordTable(self.spark.sql(_TERMS, forms=self.forms, facts=self.lemma_facts))
 
+    @cached_property
+    def verbatim_terms(self) -> WordTable:
+        """Maps a word to its own term, without lemmatizing."""
+        return WordTable(self.lemma_facts.selectExpr("lemma AS word", "struct(*) AS entry"))
+
     @cached_property
     def _stop_words(self) -> list[str] | WordTable:
         words = self.table("stop_words").selectExpr("lower(word) AS word")

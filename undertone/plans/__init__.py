@@ -1,5 +1,5 @@
 """Complete jobs over a data folder. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
-Jobs that store something do so in the shared scratch space. To keep their output, call the operators and
-streaming jobs that they are made of with locations of your own.
+A job that also writes tables or models puts them in the folder ``keep``. Without one they go to the shared
+scratch space, which lasts as long as the application.
 """

@@ -12,9 +12,9 @@ from undertone.sources.workspace import new_folder, save
 REPLAY_TOPIC = "posts.replay"
 
 
-def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_import(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Load the old CSV files into a typed table, setting damaged records and foreign files aside."""
-    folder = new_folder(spark, "import")
+    folder = keep or new_folder(spark, "import")
     old_files = read_table(spark, data_dir, "archive_files", spread=True)
     return archive_upkeep.import_files(old_files, f"{folder}/posts", f"{folder}/quarantine")
 
@@ -24,9 +24,9 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_upkeep.audit_files(read_table(spark, data_dir, "archive_files", spread=True))
 
 
-def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_csv_export(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Append the older and then the newer half of the scored posts to one CSV folder, and read it back."""
-    posts, folder = read_table(spark, data_dir, "scored_posts", spread=True), new_folder(spark, "export")
+    posts, folder = read_table(spark, data_dir, "scored_posts", spread=True), keep or new_folder(spark, "export")
     half = slice_number(posts, "file_id", 2)
     for number in range(2):
         archive.append_csv(posts.where(f"{half} = {number}"), folder)
@@ -39,9 +39,9 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr("topic", "hex(key) AS key_hex", "hex(value) AS value_hex")
 
 
-def archive_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_to_messages(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Publish the archived posts as messages for another pass through the scoring job, and read them back."""
-    outlet = topics.Outlet(folder=new_folder(spark, "outbox"))
+    outlet = topics.Outlet(folder=keep or new_folder(spark, "outbox"))
     archive_upkeep.republish(read_table(spark, data_dir, "scored_posts"), outlet, REPLAY_TOPIC)
     return topics.read_published(spark, outlet.folder).select("key_text", "value_text")
 
@@ -51,19 +51,19 @@ def archive_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_upkeep.replayed_files(read_table(spark, data_dir, "scored_posts"))
 
 
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_compaction(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Rewrite the archive's many tiny files as a table stored by day, without the replayed files."""
     posts = read_table(spark, data_dir, "scored_posts")
-    table = archive_upkeep.compacted_table(spark, new_folder(spark, "compacted"))
+    table = archive_upkeep.compacted_table(spark, keep or new_folder(spark, "compacted"))
     archive_upkeep.compact(posts, table)
     return table.read().select("post_day", *posts.columns)
 
 
-def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_rescore(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Write a copy of the archive labelled with the current word lists, and show which labels change."""
     inputs = Inputs(spark, data_dir)
     relabelled = archive_upkeep.rescore(inputs.table("scored_posts"), inputs.lists)
-    stored = save(relabelled, f"{new_folder(spark, 'rescored')}/posts")
+    stored = save(relabelled, f"{keep or new_folder(spark, 'rescored')}/posts")
     return stored.select("file_id", "cleaned_text", "stamped_at", "old_polarity", "polarity", "changed")
 
 

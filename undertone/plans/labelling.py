@@ -81,20 +81,20 @@ def polarity_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.chart_bars(counts.window_counts(Inputs(spark, data_dir).labelled_messages(), "msg_time"))
 
 
-def incremental_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_label_load(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Load the backlog in three runs that each label only what is new, and summarize the stored table."""
     inputs = Inputs(spark, data_dir)
     messages = inputs.messages()
-    load = label_store.IncrementalLoad(spark, new_folder(spark, "labels"))
+    load = label_store.IncrementalLoad(spark, keep or new_folder(spark, "labels"))
     for end in slice_ends(read_table(spark, data_dir, "messages"), "msg_offset", 3):
         load.run(messages.where(f"msg_offset <= {end}"), inputs.lists)
     load.run(messages, inputs.lists)
     return load.summary()
 
 
-def relabel_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def relabel_after_edits(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Store all labels, merge the edits into the lexicon, and update and list the scores that change."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "relabel")
+    inputs, folder = Inputs(spark, data_dir), keep or new_folder(spark, "relabel")
     table = label_store.label_table(spark, f"{folder}/labels")
     label_store.store_labels(inputs.messages(), inputs.lists, table)
     merged = lexicon_edits.merge_edits(inputs.lists, read_table(spark, data_dir, "lexicon_edits"))

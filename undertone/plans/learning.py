@@ -33,14 +33,14 @@ def naive_bayes_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(lemmatize(inputs.cleaned_posts(), inputs.lists)).select(*POSITION, "log_odds", "polarity")
 
 
-def trained_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_polarity_model(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Every post labelled by a model of the judged raw texts, which picks up negations, slang and emoji.
 
     The model is saved for the scoring job, together with its accuracy on the held-out posts.
     """
     messages = read_table(spark, data_dir, "messages", spread=True).where("msg_value IS NOT NULL")
     posts = classifier.with_split(decode(messages), read_table(spark, data_dir, "ratings"))
-    folder = new_folder(spark, "model")
+    folder = keep or new_folder(spark, "model")
     classifier.train(posts.where("split = 'train'"), "raw_text", "verdict", folder)
     predictions = classifier.load_scorer(spark, folder)(posts)
     report = save(classifier.held_out_accuracy(predictions), f"{folder}/accuracy").first()
@@ -48,9 +48,9 @@ def trained_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*POSITION, "split", "verdict", "p_positive", "polarity")
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Train and save a model on the labelled archive, then load it to score the message stream."""
-    folder = new_folder(spark, "model")
+    folder = keep or new_folder(spark, "model")
     classifier.train(read_table(spark, data_dir, "scored_posts", spread=True), "cleaned_text", "polarity", folder)
     inputs = Inputs(spark, data_dir, streaming=True)
     predictions = BatchLog(spark, new_folder(spark, "predictions"), scoring.PREDICTIONS_SCHEMA)
@@ -59,19 +59,19 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read().drop("batch_id")
 
 
-def learned_valences(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_valences(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """A weight for each word, learned from people's verdicts and also written as a lexicon for the scorer."""
     weights = ridge.learn_weights(_judged_lemmas(spark, data_dir))
-    ridge.as_word_list(weights).write.parquet(f"{new_folder(spark, 'learned')}/lexicon.parquet")
+    ridge.as_word_list(weights).write.parquet(f"{keep or new_folder(spark, 'learned')}/lexicon.parquet")
     return weights
 
 
-def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_themes(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The theme of every negative post that names something. Each theme's leading words are written too."""
     inputs = Inputs(spark, data_dir)
     complaints = themes.with_subjects(inputs.labelled_posts().where("polarity = 'Negative'"), inputs.lists)
     themed = themes.assign_themes(materialize(complaints.select(*POSITION, "subjects")))
-    themes.leading_words(themed).write.parquet(f"{new_folder(spark, 'themes')}/leading_words")
+    themes.leading_words(themed).write.parquet(f"{keep or new_folder(spark, 'themes')}/leading_words")
     return themed.selectExpr(*POSITION, "size(subjects) AS n_subjects", "theme_id")
 
 

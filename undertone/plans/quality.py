@@ -11,10 +11,10 @@ from undertone.sources.tables import read_table
 from undertone.sources.workspace import new_folder
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Set aside the messages that cannot be scored meaningfully, and list them with the reason."""
     inputs = Inputs(spark, data_dir)
-    rejected = delivery.quarantine(inputs.messages(), inputs.lists, f"{new_folder(spark, 'intake')}/messages")
+    rejected = delivery.quarantine(inputs.messages(), inputs.lists, f"{keep or new_folder(spark, 'intake')}/messages")
     return rejected.selectExpr(*POSITION, "reason", "bigint(octet_length(msg_value)) AS n_bytes")
 
 

@@ -23,10 +23,10 @@ def repost_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.repost_adjusted_counts(Inputs(spark, data_dir).labelled_posts())
 
 
-def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_author_reach(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """About how many people are behind each label, per day and overall, from stored daily sketches."""
     sketches = topic_reports.daily_author_sketches(Inputs(spark, data_dir).labelled_posts())
-    return topic_reports.author_reach(save(sketches, f"{new_folder(spark, 'reach')}/daily"))
+    return topic_reports.author_reach(save(sketches, f"{keep or new_folder(spark, 'reach')}/daily"))
 
 
 def approx_compound_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def save(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` with a reliable checkpoint. It is cheaper than a table, but has no true size."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 
