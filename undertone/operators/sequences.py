@@ -51,10 +51,7 @@ def running(
     never decreases along ``order`` and has boundedly many rows per value. Without one, blocks are measured
     out, at the price of a further shuffle.
     """
-    if block is None:
-        rows = materialize(with_even_blocks(rows, keys, order))
-    else:
-        rows = rows.selectExpr("*", f"{block} AS block")
+    blocks = rows.selectExpr("*", f"{block} AS block") if block else materialize(with_even_blocks(rows, keys, order))
     group = [*keys, "block"]
     totals, earlier, results = {}, [], []
     for name, (function, value) in aggregates.items():
@@ -62,9 +59,8 @@ def running(
         earlier.append(f"{function}({name}) {over(keys, ['block'], _BEFORE)} AS _{name}")
         inside = f"{function}({value}) {over(group, order, _BEFORE)}"
         results.append(f"{_COMBINE[function].format(inside=inside, earlier=f'_{name}')} AS {name}")
-    carried = rows.groupBy(*group).agg(*named(**totals)).selectExpr(*group, *earlier)
-    helpers = ", ".join(["block", *(f"_{name}" for name in aggregates)])
-    return rows.join(carried, group).selectExpr(f"* EXCEPT ({helpers})", *results)
+    carried = blocks.groupBy(*group).agg(*named(**totals)).selectExpr(*group, *earlier)
+    return blocks.join(carried, group).selectExpr(*rows.columns, *results)
 
 
 def top(rows: DataFrame, n: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

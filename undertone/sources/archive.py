@@ -26,6 +26,8 @@ _MAX_FILE_RECORDS = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be NUL, and the reader would swallow that character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,

@@ -36,8 +36,9 @@ class Breaking:
 class EmergingStories:
     """Stories are told apart by the words that suddenly take over a topic, such as a new hashtag.
 
-    A post joins the story of its most surprising breaking word, if it has one, so posts are never compared with
-    each other. A post is placed when it arrives: those that came before their story broke stay outside it.
+    A post joins the story of its most surprising breaking word, the longest of equals, so posts are never
+    compared with each other. A post is placed when it arrives: those that came before their story broke, like
+    those without a breaking word, belong to none.
     """
 
     _SLOT = ("topic", "slot")
@@ -71,7 +72,7 @@ class EmergingStories:
             posts.selectExpr(*POSITION, "slot", "explode(words) AS word")
             .join(breaking, [*self._SLOT, "word"])
             .groupBy(*POSITION)
-            .agg(*named(keyword="min_by(word, (-surprise, word))"))
+            .agg(*named(keyword="min_by(word, (-surprise, -length(word), word))"))
         )
         members = self.members.append(posts.drop("words").join(keywords, list(POSITION)), batch)
         summary = named(**SPAN, first_post="min((msg_time, raw_text)).raw_text")
