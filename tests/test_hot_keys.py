@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from tests.building import frame, texts
 from tests.comparing import assert_rows, rows_of
+from undertone.functions.sql import named
 from undertone.operators import entities, graphs, sequences, vocabulary
 from undertone.operators.preprocess import clean
+from undertone.session import defaults
 
 EDGES = "source int, target int, weight int"
 
@@ -24,10 +26,12 @@ def test_running_aggregates_equal_one_window(spark, many_partitions, block):
     assert_rows(sequences.running(rows, ["key"], ["id"], aggregates, block), rows_of(expected))
 
 
-def test_a_key_with_all_rows_is_spread_evenly(spark, many_partitions):
-    rows = spark.range(40_000).selectExpr("id", "'hot' AS key")
-    sizes = [n for _, n in rows_of(sequences.with_even_blocks(rows, ["key"], ["id"]).groupBy("block").count())]
-    assert len(sizes) == 4 and max(sizes) < 14_000
+def test_a_key_with_all_rows_is_cut_into_small_consecutive_blocks(spark):
+    rows = spark.range(200_000).selectExpr("xxhash64(id) AS value", "'hot' AS key")
+    blocks = sequences.with_even_blocks(rows, ["key"], ["value"]).groupBy("block")
+    spans = sorted(rows_of(blocks.agg(*named(n="count(*)", low="min(value)", high="max(value)"))))
+    assert max(n for _, n, _, _ in spans) <= 16_384
+    assert all(earlier[3] < later[2] for earlier, later in pairwise(spans))
 
 
 def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeypatch):
@@ -44,9 +48,12 @@ def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeyp
     assert [ranks[node] for node in range(n)] == pytest.approx(exact, rel=0.01)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("batch_rows", [16, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, batch_rows):
     edges = [*zip(range(500), range(1, 501)), *((1000, 1001 + leaf) for leaf in range(300)), (2000, 2001)]
-    groups = graphs.connected_components(frame(spark, "a int, b int", edges)).groupBy("component")
+    random.Random(6).shuffle(edges)
+    with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        groups = graphs.connected_components(frame(spark, "a int, b int", edges)).groupBy("component")
     assert sorted(n for _, n in rows_of(groups.count())) == [2, 301, 501]
 
 

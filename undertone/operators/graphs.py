@@ -3,9 +3,11 @@
 Every loop stores its state in the shared scratch space, so that a lost executor costs one step at most.
 """
 
+from collections.abc import Iterator
 from itertools import count, pairwise
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from undertone.functions.sql import named
@@ -103,16 +105,16 @@ def _mixed(weights: np.ndarray, columns: list[str]) -> str:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the undirected edges ``a, b``. A component is named after any of its nodes.
 
-    In each step every node merges into the neighbour, or itself, that comes first in a freshly hashed order.
-    The graph shrinks by a constant factor whatever its shape, so even a long chain takes few steps (Bögeholz,
-    Brand and Todor, "In-database Connected Component Analysis", ICDE 2020).
+    In each step every node merges into the first, in a freshly hashed order, of the nodes that it is known to be
+    connected to. Those include its neighbours, so the graph shrinks by a constant factor whatever its shape,
+    and even a long chain takes few steps (Bögeholz, Brand and Todor, "In-database Connected Component
+    Analysis", ICDE 2020).
     """
     merges = []
     edges = materialize(edges)
     for step in count():
-        ends = "inline(array((a AS node, b AS other), (b AS node, a AS other)))"
-        first = f"min(least((xxhash64({step}, node), node AS name), (xxhash64({step}, other), other AS name))).name"
-        merge = materialize(edges.selectExpr(ends).groupBy("node").agg(*named(component=first)))
+        first = named(component=f"min_by(leader, (xxhash64({step}, leader), leader))")
+        merge = materialize(_leaders_in_each_batch(edges, step).groupBy("node").agg(*first))
         merges.append(merge)
         edges = materialize(
             edges.join(merge.toDF("a", "new_a"), "a")
@@ -131,6 +133,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _leaders_in_each_batch(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, leader``: the first node in hashed order that the edges of one Arrow batch connect a node to."""
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            order = np.argsort(np.concatenate([batch.hash_a, batch.hash_b]))
+            nodes = pd.Index(np.concatenate([batch.a, batch.b])[order]).unique()
+            a, b, leader = nodes.get_indexer(batch.a), nodes.get_indexer(batch.b), np.arange(len(nodes))
+            while (leader[a] != leader[b]).any():
+                np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    return hashed.mapInPandas(combine, f"node {node_type}, leader {node_type}")
+
+
 def tree_roots(nodes: DataFrame) -> DataFrame:
     """Replace the ``parent`` of each ``node`` of a forest, null for roots, with its ``root`` and ``depth``.
 

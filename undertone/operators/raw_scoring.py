@@ -4,10 +4,12 @@ Beyond the rules of ``functions.valence`` these are emoticons, words in capitals
 marks, contractions with "n't", "kind of", "never so" and the contrast around "but".
 """
 
+from string import punctuation
+
 from pyspark.sql import DataFrame
 
 from undertone.functions import valence
-from undertone.functions.sql import computed_once, let
+from undertone.functions.sql import computed_once, let, string_literal
 from undertone.functions.valence import NEGATION, neighbour
 from undertone.operators.word_lists import WordLists
 
@@ -19,38 +21,43 @@ QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 # What "never so" and "never this" multiply by, when "never" stands two and three places back.
 NEVER_SO = (1.5, 1.25)
+_RULE_WORDS = ("kind", "never", "of", "so", "sort", "this")
 
-_PIECE = r"[^\s\p{Z}]+"
-_OUTER_MARKS = r"\A[^\p{L}\p{N}]++|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z"
+# Two or more characters between spaces.
+_PIECE = r"[^\s\p{Z}][^\s\p{Z}]+"
+_MARKS = string_literal(punctuation + "…“”‘")
 
 
 def _terms(texts: DataFrame, lists: WordLists, text: str) -> DataFrame:
-    """Add ``context``: a term for each piece between spaces, with a further field ``shouted``.
+    """Add ``_pieces``, the text between spaces, their lower-case ``_keys``, and the ``_terms`` of those.
 
-    A piece is looked up as it stands, which finds emoticons, and else in lower case without outer marks.
+    A piece loses its outer marks, unless that leaves at most one character, as it does of an emoticon.
     """
-    table = lists.verbatim_terms
-    pieces = f"""filter(regexp_extract_all(replace({text}, '’', "'"), r'{_PIECE}', 0), piece -> length(piece) > 1)"""
-    words = f"transform(_pieces, piece -> lower(regexp_replace(piece, r'{_OUTER_MARKS}', '')))"
-    split = texts.selectExpr("*", f"{pieces} AS _pieces").selectExpr("*", f"{words} AS _bare")
-    found = table.look_up(table.look_up(split, "_pieces", "_exact"), "_bare", "_folded")
-    term = valence.term_with(
-        "coalesce(token._exact, token._folded)",
-        lemma="token._bare",
-        negates="""token._folded.negates IS TRUE OR endswith(token._bare, "n't")""",
-        shouted="token._pieces = upper(token._pieces) AND length(token._bare) > 1 "
-        "AND token._bare != upper(token._bare)",
-    )
-    context = f"transform(arrays_zip(_pieces, _bare, _exact, _folded), token -> {term})"
-    return computed_once(found, "context", context).drop("_pieces", "_bare", "_exact", "_folded")
+    pieces = f"""regexp_extract_all(replace({text}, '’', "'"), r'{_PIECE}', 0)"""
+    is_bare = "ascii(piece) BETWEEN 97 AND 122 AND ascii(right(piece, 1)) BETWEEN 97 AND 122"
+    trimmed = let("bare", f"trim(BOTH {_MARKS} FROM piece)", "if(length(bare) > 1, bare, piece)")
+    keys = f"transform(transform(_pieces, piece -> lower(piece)), piece -> if({is_bare}, piece, {trimmed}))"
+    split = texts.selectExpr("*", f"{pieces} AS _pieces").selectExpr("*", f"{keys} AS _keys")
+    return lists.caseless_terms.look_up(split, "_keys", "_terms")
+
+
+def _context() -> str:
+    """``_terms``, with terms added for the unlisted words that the rules ask about."""
+    is_contraction = """endswith(key, "n't")"""
+    matters = f"{is_contraction} OR array_contains(array{_RULE_WORDS}, key)"
+    added = valence.term_with("term", lemma="key", negates=f"term.negates IS TRUE OR {is_contraction}")
+    return f"zip_with(_keys, _terms, (key, term) -> if({matters}, {added}, term))"
 
 
 def _valences() -> str:
-    """The valence in context of each term of ``context``."""
+    """The valence in context of each piece."""
     earlier = neighbour("-distance")
 
-    def shout(term: str) -> str:
-        return f"if(post.has_quiet_words AND {term}.shouted, {CAPITALS_BOOST}D, 0D)"
+    def is_shouted(piece: str) -> str:
+        return f"({piece} != lower({piece}) AND {piece} = upper({piece}) AND {piece} RLIKE r'\\p{{L}}\\p{{L}}')"
+
+    def shout(offset: str) -> str:
+        return f"if(post.has_quiet_words AND {is_shouted(f'_pieces[i + {offset}]')}, {CAPITALS_BOOST}D, 0D)"
 
     def is_hedge(offset: str) -> str:
         return f"({neighbour(offset)}.lemma IN ('kind', 'sort') AND {neighbour(f'{offset} + 1')}.lemma <=> 'of')"
@@ -58,9 +65,9 @@ def _valences() -> str:
     never_so = f"""distance > 1 AND {earlier}.lemma = 'never'
         AND ({neighbour(-1)}.lemma IN ('so', 'this') OR {neighbour("1 - distance")}.lemma IN ('so', 'this'))"""
     modified = valence.after_modifiers(
-        f"term.valence + signum(term.valence) * {shout('term')}",
+        f"term.valence + signum(term.valence) * {shout('0')}",
         boost=f"""if({is_hedge("-distance - 1")}, {HEDGE_BOOST}D,
-            coalesce({earlier}.boost + signum({earlier}.boost) * {shout(earlier)}, 0D))""",
+            coalesce({earlier}.boost + signum({earlier}.boost) * {shout("-distance")}, 0D))""",
         factor=f"""CASE
             WHEN {never_so} THEN if(distance = 2, {NEVER_SO[0]}D, {NEVER_SO[1]}D)
             WHEN {earlier}.negates THEN {NEGATION}D
@@ -69,12 +76,10 @@ def _valences() -> str:
     contrast = f"CASE WHEN post.but_at < 0 THEN 1D WHEN i < post.but_at THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"
     value = f"coalesce({valence.idiom_valence()}, {modified}) * {valence.least_factor()} * {contrast}"
     rated = f"term.valence IS NOT NULL AND term.boost IS NULL AND NOT {is_hedge('0')}"
-    return let(
-        "post",
-        """struct(array_contains(context.shouted, false) AS has_quiet_words,
-                  array_position(context.lemma, 'but') - 1 AS but_at)""",
-        f"transform(context, (term, i) -> if({rated}, {value}, NULL))",
-    )
+    post = f"""struct(
+        exists(_pieces, piece -> NOT {is_shouted("piece")}) AS has_quiet_words,
+        array_position(_keys, 'but') - 1 AS but_at)"""
+    return let("post", post, let("context", _context(), f"transform(context, (term, i) -> if({rated}, {value}, NULL))"))
 
 
 def _emphasis(text: str) -> str:
@@ -89,7 +94,7 @@ def _emphasis(text: str) -> str:
 def score_raw(texts: DataFrame, lists: WordLists, text: str = "raw_text") -> DataFrame:
     """Add ``neg``, ``neu``, ``pos``, ``compound`` and ``polarity`` for the uncleaned column ``text``."""
     rated = computed_once(_terms(texts, lists, text), "_valences", _valences()).selectExpr(
-        "* EXCEPT (context)", f"{valence.total('_valences')} AS _sum", f"{_emphasis(text)} AS _emphasis"
+        "* EXCEPT (_pieces, _keys, _terms)", f"{valence.total('_valences')} AS _sum", f"{_emphasis(text)} AS _emphasis"
     )
     # Valences that cancel out may leave a residue, which must not pick up the emphasis.
     emphasized = "_sum + signum(round(_sum, 9)) * _emphasis"

@@ -30,12 +30,13 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
 
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``block``, cutting the rows into ranges of about equal size however keys and times are skewed.
+    """Add ``block``, cutting the sorted rows into runs of at most 16,384, however keys and times are skewed.
 
-    The cuts come from a sample. ``rows`` is therefore read twice, and the result must be stored before it is
-    used in more than one place.
+    The sort's ranges come from a sample. ``rows`` is therefore read twice, and the result must be stored before
+    it is used in more than one place.
     """
-    return rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS block")
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return in_order.selectExpr("*", "shiftright(monotonically_increasing_id(), 14) AS block")
 
 
 def running(

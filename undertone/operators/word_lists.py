@@ -7,6 +7,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.functions.sql import is_one_of, named
+from undertone.functions.valence import TERM_FIELDS
 from undertone.operators.word_table import WordTable
 from undertone.sources import files
 from undertone.sources.tables import SCHEMAS, read_table
@@ -145,6 +146,12 @@ class WordLists:
         """Maps a word to its own term, without lemmatizing."""
         return WordTable(self.lemma_facts.selectExpr("lemma AS word", "struct(*) AS entry"))
 
+    @cached_property
+    def caseless_terms(self) -> WordTable:
+        """Maps a word in lower case to its term in any case. Of several spellings the lower-case one counts."""
+        spellings = self.lemma_facts.groupBy(*named(word="lower(lemma)"))
+        return WordTable(spellings.agg(*named(entry=f"max_by(({', '.join(TERM_FIELDS)}), lemma)")))
+
     @cached_property
     def _stop_words(self) -> list[str] | WordTable:
         words = self.table("stop_words").selectExpr("lower(word) AS word")

@@ -1,4 +1,7 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Session settings. Library functions work with any session and leave its settings as they were."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,21 @@ SETTINGS = {
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The master and its resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``settings`` for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

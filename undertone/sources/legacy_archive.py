@@ -7,8 +7,9 @@ are possessive, which keeps time linear and the stack flat however long a post i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from undertone.functions.posts import HAS_VALID_LABEL
 from undertone.functions.sql import computed_once, let, string_literal
@@ -66,15 +67,16 @@ def good_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> Da
     return split_records(archive_files, header).where("is_good").drop("record", "is_good")
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        "_metadata.file_path AS file_id", "_metadata.file_modification_time AS written_at", "value AS csv_text"
+def _as_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", layout, recursiveFileLookup=True).selectExpr(
+        "path AS file_id", "modificationTime AS written_at", "make_valid_utf8(string(content)) AS csv_text"
     )
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``: its path as ``file_id``, ``written_at`` and ``csv_text``."""
-    return _as_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    return _as_files(spark.read, folder)
 
 
 def commonest_header(archive_files: DataFrame) -> tuple[str, ...]:
@@ -95,4 +97,4 @@ def watch_archive(
     reader = spark.readStream
     if max_batch_files:
         reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    return good_records(_as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True)), header)
+    return good_records(_as_files(reader, folder), header)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 RECORD_SCHEMA = "topic string, key binary, value binary"
 
@@ -67,10 +66,6 @@ class Outlet:
         """Publish a table of records, each to the topic it names."""
         records.write.format(self.format).options(**self.options).save(mode="append")
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of records, each to the topic it names."""
-        return records.writeStream.format(self.format).options(**self.options)
-
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The records published to a folder, as ``out_topic, key_text, value_text``."""

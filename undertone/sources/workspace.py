@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach, and that outlives the loss of any of them."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.session import is_local
 from undertone.sources.files import OwnedPath
 
 _short_lived: ContextVar[list[OwnedPath] | None] = ContextVar("short_lived", default=None)
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="undertone-")
     if context.getCheckpointDir() is None:

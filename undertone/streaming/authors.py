@@ -32,7 +32,7 @@ class AuthorSessions:
         """Start on labelled posts."""
         slot = named(slot=period_no("msg_time", self._gap_seconds))
         slots = posts.where("author IS NOT NULL").groupBy("author", *slot).agg(*named(**SPAN))
-        return schedule.on_changes(slots, self._slots.append)
+        return schedule.on_changes(slots, self._slots.append, large_state=True)
 
     def sessions(self) -> DataFrame:
         """All sessions so far, including those that may still grow."""

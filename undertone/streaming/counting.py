@@ -94,14 +94,15 @@ class LateSplit:
     def _split(self, posts: DataFrame, batch: Batch) -> None:
         posts, clocks = materialize(posts), self._clocks.before(batch)
         lateness = "greatest(lateness_micros, unix_micros(clock) - unix_micros(msg_time))"
-        judged = (
-            with_lateness(posts)
-            .join(clocks, list(LOG), "left")
-            .selectExpr(*posts.columns, f"{lateness} > {self._allowance_micros} AS is_late")
+        judged = with_lateness(posts).join(clocks, list(LOG), "left")
+        late = self.late_posts.append(judged.where(f"{lateness} > {self._allowance_micros}").select(posts.columns), batch)
+        counts = (
+            posts.selectExpr("msg_time", "polarity", "1 AS on_time", "0 AS late")
+            .unionByName(late.selectExpr("msg_time", "polarity", "-1 AS on_time", "1 AS late"))
+            .groupBy(*named(window_start=period_start("msg_time", COUNT_WINDOW)), "polarity")
+            .agg(*named(n_on_time="sum(on_time)", n_late="sum(late)"))
         )
-        self.late_posts.append(judged.where("is_late").drop("is_late"), batch)
-        counts = judged.groupBy(*named(window_start=period_start("msg_time", COUNT_WINDOW)), "polarity")
-        self._increments.append(counts.agg(*named(n_on_time="count_if(NOT is_late)", n_late="count_if(is_late)")), batch)
+        self._increments.append(counts, batch)
         times = posts.selectExpr(*LOG, "msg_time AS clock").unionByName(clocks)
         self._clocks.append(times.groupBy(*LOG).agg(*named(clock="max(clock)")), batch)
 

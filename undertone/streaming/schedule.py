@@ -7,15 +7,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from undertone.session import defaults, is_local
 from undertone.sources.sinks import Batch
+from undertone.sources.topics import Outlet
 from undertone.sources.workspace import new_folder, short_lived_tables
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """A job's checkpoint and its interval. With ``every=None`` it works off what is there and then stops."""
+    """A job's checkpoint and its interval. With ``every=None`` it works off what is there and then stops.
+
+    A job whose state grows with the traffic passes ``large_state``, which keeps it in RocksDB, off the heap.
+    """
 
     checkpoint: str
     every: str | None = "5 seconds"
@@ -25,20 +38,19 @@ class Schedule:
         """Work off the backlog from its start, with a new checkpoint that lasts as long as the application."""
         return cls(new_folder(spark, "checkpoint"), every=None)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a prepared writer on this schedule."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-    def append_to(self, rows: DataFrame, table: str) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, table: str, *, large_state: bool = False) -> StreamingQuery:
         """Append a stream to a Parquet table. Spark's file sink commits each batch exactly once."""
-        return self.start(rows.writeStream.format("parquet").option("path", table))
+        return self._start(rows, rows.writeStream.format("parquet").option("path", table), large_state)
+
+    def publish_to(self, records: DataFrame, outlet: Outlet) -> StreamingQuery:
+        """Publish a stream of records, each to the topic it names."""
+        return self._start(records, records.writeStream.format(outlet.format).options(**outlet.options))
 
     def on_rows(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with the new rows of each batch. After a failure it may get a batch again."""
-        return self.start(rows.writeStream.foreachBatch(partial(_run_batch, handle)))
+        return self._start(rows, rows.writeStream.foreachBatch(partial(_run_batch, handle)))
 
-    def on_changes(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
+    def on_changes(self, totals: DataFrame, handle: BatchHandler, *, large_state: bool = False) -> StreamingQuery:
         """Call ``handle`` with the groups of an aggregate that each batch changed, with their new values."""
 
         def handle_changes(changes: DataFrame, number: int) -> None:
@@ -50,7 +62,19 @@ class Schedule:
             finally:
                 changes.unpersist()
 
-        return self.start(totals.writeStream.outputMode("update").foreachBatch(handle_changes))
+        return self._start(totals, totals.writeStream.outputMode("update").foreachBatch(handle_changes), large_state)
+
+    def _start(self, rows: DataFrame, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        # A batch of many small files would otherwise be listed with one task for each file.
+        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        if is_local(spark):
+            settings["spark.sql.shuffle.partitions"] = cores
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        # A query takes a copy of the settings when it starts.
+        with defaults(spark, settings | (_STATE_ON_DISK if large_state else {})):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def _run_batch(handle: BatchHandler, rows: DataFrame, number: int) -> None:

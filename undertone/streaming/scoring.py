@@ -101,7 +101,7 @@ def start_publishing(posts: DataFrame, outlet: Outlet, schedule: Schedule) -> St
     records = encode_records(
         posts, "topic || '.' || lower(polarity)", f"concat_ws(':', {', '.join(POSITION)})", "raw_text"
     )
-    return schedule.start(outlet.stream_writer(records))
+    return schedule.publish_to(records, outlet)
 
 
 def without_retries(messages: DataFrame) -> DataFrame:
@@ -125,4 +125,5 @@ def without_retries(messages: DataFrame) -> DataFrame:
 def start_deduplicated_scoring(messages: DataFrame, lists: WordLists, table: str, schedule: Schedule) -> StreamingQuery:
     """Label each post and append it to ``table`` once, even if its sender delivered it several times."""
     posts = label_messages(without_retries(messages.select("topic", "msg_key", "msg_value", "msg_time")), lists)
-    return schedule.append_to(posts.select("topic", "key_text", "raw_text", "msg_time", "polarity"), table)
+    stored = posts.select("topic", "key_text", "raw_text", "msg_time", "polarity")
+    return schedule.append_to(stored, table, large_state=True)

@@ -86,13 +86,16 @@ class EmergingStories:
             counts = rows.groupBy(*self._SLOT, "word").agg(*named(n="sum(n)"))
             return counts.selectExpr("*", f"coalesce(sum(n) {over(['topic', 'word'], ['slot'], past)}, 0) AS n_past")
 
-        totals = with_history(usage.where("word IS NULL")).selectExpr(*self._SLOT, "(n, n_past) AS posts")
+        totals = materialize(with_history(usage.where("word IS NULL")).selectExpr(*self._SLOT, "(n, n_past) AS posts"))
+        is_common = f"n >= {rule.min_posts} AND n >= {rule.min_share} * posts.n"
+        # Few words are ever common in a slot, and only those need their history worked out.
+        counts = usage.groupBy(*self._SLOT, "word").agg(*named(n="sum(n)")).join(totals, list(self._SLOT))
+        contenders = materialize(counts.where(is_common).select("topic", "word").distinct())
         return (
-            with_history(usage.where("word IS NOT NULL"))
-            .where(f"n >= {rule.min_posts}")
-            .join(materialize(totals), list(self._SLOT))
+            with_history(usage.join(contenders, ["topic", "word"], "left_semi"))
+            .join(totals, list(self._SLOT))
             .selectExpr("*", "posts.n * ((n_past + 1) / (posts.n_past + 1)) AS expected")
-            .where(f"n >= {rule.min_share} * posts.n AND n >= {rule.min_lift} * expected")
+            .where(f"{is_common} AND n >= {rule.min_lift} * expected")
             .selectExpr(*self._SLOT, "word", "n * ln(n / expected) - n + expected AS surprise")
             .where(f"surprise >= {rule.min_surprise}")
         )

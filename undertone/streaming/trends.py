@@ -71,7 +71,8 @@ class HashtagBoard:
             .groupBy(*named(hour_start=period_start("msg_time", HOUR)), "polarity", "hashtag")
             .agg(*named(n_posts="count(*)"))
         )
-        return schedule.on_changes(counts.selectExpr("*", f"{utc_date('hour_start')} AS day"), self._refresh)
+        dated = counts.selectExpr("*", f"{utc_date('hour_start')} AS day")
+        return schedule.on_changes(dated, self._refresh, large_state=True)
 
     def _refresh(self, changes: DataFrame, _batch: Batch) -> None:
         def rank_again(board: DataFrame) -> DataFrame:
