@@ -11,7 +11,17 @@ DECORATIONS = [
     *("#Tag", "#tag#two", "#x_1", "#café", "#\u212aelvin", "@Bob", "a@dee", "@ann@eve", "naïve", "😀", "\\N", "null"),
     *("https://WWW.a.example./p", "http://http://b.example", "https://@cy_1/x", "HTTP://...", '"', "\\", ",", "\r\n"),
 ]
-ODD_VALUES = [None, b"", b" \t\x0b", b"bad \xff good", b"\xf0\x9f\x98", b"\xed\xa0\x80 ugly", "\ufeff\ufffd", "\\N", "ok"]
+ODD_VALUES = [
+    None,
+    b"",
+    b" \t\x0b",
+    b"bad \xff good",
+    b"\xf0\x9f\x98",
+    b"\xed\xa0\x80 ugly",
+    "\ufeff\ufffd",
+    "\\N",
+    "ok",
+]
 LABELS = ["Positive", "Negative"] * 8 + [None, "", "positive", "Negative ", "Neutral"]
 HEADER = "CleanedTweets,Tweets,Time,PolarityScore"
 
@@ -56,7 +66,9 @@ def scored_posts(rng: random.Random, n_files: int = 80) -> list[tuple]:
             copy = rng.choice(contents)
             contents.append(rng.choice([copy[::-1], copy[1:] or copy, copy + copy[:1]]))
             continue
-        cleaned = [rng.choice([None, "", "very least good", "at least  good q bad", *[_text(rng)] * 8]) for _ in range(5)]
+        cleaned = [
+            rng.choice([None, "", "very least good", "at least  good q bad", *[_text(rng)] * 8]) for _ in range(5)
+        ]
         raw = [rng.choice([None, "", "\\N", HEADER, " x\r", *[_text(rng)] * 8]) for _ in cleaned]
         time = rng.choice([None, *[_time(rng)] * 8])
         contents.append([(*pair, time, rng.choice(LABELS)) for pair in zip(cleaned, raw)])
@@ -70,7 +82,13 @@ def archive_files(rng: random.Random, n_files: int = 30) -> list[tuple]:
         return f'{rng.choice(["", " a\\b "])},"{quoted}",{time},{rng.choice(LABELS)}{rng.choice([""] * 9 + [",x"])}'
 
     texts = ["\n".join([HEADER, "", *(record() for _ in range(6)), ""]) for _ in range(n_files)]
-    texts += [text[: rng.randrange(len(text))] for text in texts[:10]] + [None, "", HEADER, "Time,Open\n1,2\n", record()]
+    texts += [text[: rng.randrange(len(text))] for text in texts[:10]] + [
+        None,
+        "",
+        HEADER,
+        "Time,Open\n1,2\n",
+        record(),
+    ]
     return [(number, _time(rng), text) for number, text in enumerate(texts)]
 
 

@@ -22,7 +22,9 @@ def lemma(word: str) -> str:
 
 
 def lemmas(cleaned: str) -> list[str]:
-    return [lemma(part) for word in cleaned.split() for part in ([word[:3], word[3:]] if word in FUSED_WORDS else [word])]
+    return [
+        lemma(part) for word in cleaned.split() for part in ([word[:3], word[3:]] if word in FUSED_WORDS else [word])
+    ]
 
 
 def _valence(words: list[str], i: int) -> float:

@@ -9,7 +9,9 @@ from tests.building import small_lists
 from undertone.session import build_session
 
 # Every example runs a Spark job, so there are few of them and each holds many rows.
-settings.register_profile("spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

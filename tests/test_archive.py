@@ -15,6 +15,7 @@ from undertone.sources import archive, legacy_archive
 
 POST = "cleaned_text string, raw_text string, stamped_at timestamp, polarity string"
 TIME = "2024-03-04T00:00:00.000Z"
+ANY_TEXT = st.none() | st.text()
 
 
 def _written_and_read(spark, rows, folder):
@@ -30,7 +31,7 @@ def test_every_short_text_of_special_characters_survives(spark, tmp_path):
     assert_rows(_written_and_read(spark, rows, tmp_path), rows)
 
 
-@given(st.lists(st.tuples(*[st.none() | st.text()] * 2, st.none() | st.datetimes(at(days=-30_000)), st.none() | st.text())))
+@given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT, st.none() | st.datetimes(at(days=-30_000)), ANY_TEXT)))
 def test_any_posts_survive(spark, tmp_path_factory, rows):
     assert_rows(_written_and_read(spark, rows, tmp_path_factory.mktemp("archive")), rows)
 
@@ -106,5 +107,7 @@ def test_compaction_stops_if_rows_go_missing(spark, tmp_path, monkeypatch):
     miscounted = frame(spark, "file_id bigint, original_file_id bigint, n_rows bigint", [(2, 1, 1)])
     monkeypatch.setattr(archive_upkeep, "replayed_files", lambda _posts: miscounted)
     with pytest.raises(RuntimeError, match="would keep"):
-        archive_upkeep.compact(frame(spark, "scored_posts", ARCHIVED), archive_upkeep.compacted_table(spark, str(tmp_path)))
+        archive_upkeep.compact(
+            frame(spark, "scored_posts", ARCHIVED), archive_upkeep.compacted_table(spark, str(tmp_path))
+        )
     assert not list(tmp_path.iterdir())

@@ -33,9 +33,12 @@ def test_from_word_files_to_counts_and_back_to_messages(spark, run, tmp_path):
 
 @pytest.mark.parametrize(("scorer", "label"), [("raw", "Negative"), ("python:~/mine.py:shout", "GOOD")])
 def test_choosing_a_scorer(spark, run, tmp_path, scorer, label):
-    (tmp_path / "mine.py").write_text("import string\n\ndef shout(texts):\n    return texts.str.upper().str.strip(string.digits)\n")
+    (tmp_path / "mine.py").write_text(
+        "import string\n\ndef shout(texts):\n    return texts.str.upper().str.strip(string.digits)\n"
+    )
     run(f"score --data-dir ~ --word-lists ~ --scorer {scorer} --output ~/archive --checkpoint ~/c --once")
-    assert archive.read_archive(spark, str(tmp_path / "archive")).where("raw_text = 'Not good'").first().polarity == label
+    posts = archive.read_archive(spark, str(tmp_path / "archive"))
+    assert posts.where("raw_text = 'Not good'").first().polarity == label
 
 
 def test_monitor_import_and_run(spark, run, tmp_path):
@@ -48,7 +51,9 @@ def test_monitor_import_and_run(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "summary")).count() == 2 and (tmp_path / "labels" / "offsets").is_dir()
 
 
-@pytest.mark.parametrize("line", ["score --brokers b --word-lists ~ --output ~ --checkpoint ~", "run label_posts ~ --keep ~"])
+@pytest.mark.parametrize(
+    "line", ["score --brokers b --word-lists ~ --output ~ --checkpoint ~", "run label_posts ~ --keep ~"]
+)
 def test_wrong_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

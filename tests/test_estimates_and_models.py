@@ -20,7 +20,8 @@ from undertone.plans import labelling, learning, reports, sql, streams
 
 @pytest.fixture(scope="module")
 def posts(data_dir):
-    statement = """SELECT topic, partition_id, msg_offset, post_day::VARCHAR AS post_day, author, compound, polarity, verdict
+    statement = """SELECT topic, partition_id, msg_offset, post_day::VARCHAR AS post_day,
+        author, compound, polarity, verdict
         FROM $posts LEFT JOIN $verdicts USING (topic, partition_id, msg_offset)"""
     return run_sql(sql.expand(statement), data_dir).to_pandas()
 
@@ -61,7 +62,11 @@ def test_word_cloud_of_the_archive(spark, data_dir):
     statement = "SELECT polarity, unnest(words) FROM $archived_posts WHERE polarity IN ('Positive', 'Negative')"
     uses = rows_of(run_sql(sql.expand(statement), data_dir))
     counts, totals = Counter(uses), Counter(polarity for polarity, _ in uses)
-    cloud = {(polarity, word): (n, total) for polarity, word, n, total in rows_of(streams.stream_frequent_words(spark, data_dir))}
+    cloud = {
+        (polarity, word): (n, total) for polarity, word, n, total in rows_of(
+            streams.stream_frequent_words(spark, data_dir)
+        )
+    }
     assert {key for key, n in counts.items() if n >= totals[key[0]] / 500} <= set(cloud)
     for key, (estimate, total) in cloud.items():
         assert total == totals[key[0]] and counts[key] >= total / 1000 >= abs(estimate - counts[key])
@@ -93,7 +98,9 @@ def _ideal_weights(examples: list[tuple]) -> dict[str, float]:
     vocabulary = [lemma for lemma, n in uses.items() if n >= 5]
     contains = np.array([[lemma in lemmas for lemma in vocabulary] for lemmas, _ in examples], float)
     targets = [1 if verdict == "Positive" else -1 for _, verdict in examples]
-    return dict(zip(vocabulary, np.linalg.solve(contains.T @ contains + 10 * np.eye(len(vocabulary)), contains.T @ targets)))
+    return dict(
+        zip(vocabulary, np.linalg.solve(contains.T @ contains + 10 * np.eye(len(vocabulary)), contains.T @ targets))
+    )
 
 
 def test_learned_weights_are_the_ideal_ones_and_the_scorer_reads_them(spark, data_dir, lists, tmp_path):
@@ -120,7 +127,9 @@ def test_themes_follow_subject_matter(spark, data_dir, tmp_path):
     purity = themed.groupby(["theme_id", "topic"]).size().groupby("theme_id").max().sum() / len(themed)
     assert themed.theme_id.between(0, 11).all() and themed.theme_id.value_counts(normalize=True).max() <= 0.5
     assert purity >= themed.topic.value_counts(normalize=True).max() + 0.3
-    assert {row.theme_id for row in spark.read.parquet(str(tmp_path / "leading_words")).collect()} == set(themed.theme_id)
+    assert {
+        row.theme_id for row in spark.read.parquet(str(tmp_path / "leading_words")).collect()
+    } == set(themed.theme_id)
 
 
 def test_subjects_are_distinct_unrated_nouns(spark, lists):
@@ -138,7 +147,8 @@ def test_forecast_beats_a_flat_one(spark, data_dir, posts):
 
 def test_forecast_never_sees_the_last_day(spark):
     only_day = frame(spark, "msg_time timestamp, polarity string", [(at(90), "Negative")] * 3)
-    assert rows_of(forecast.backtest_last_day(only_day).selectExpr("count(*)", "sum(n_actual)", "max(forecast)")) == [(48, 3, 0)]
+    hours = forecast.backtest_last_day(only_day)
+    assert rows_of(hours.selectExpr("count(*)", "sum(n_actual)", "max(forecast)")) == [(48, 3, 0)]
 
 
 def test_words_in_the_same_company_are_similar(spark, lists, monkeypatch):

@@ -19,7 +19,9 @@ EDGES = "source int, target int, weight int"
 
 @pytest.mark.parametrize("block", [None, "id DIV 7"])
 def test_running_aggregates_equal_one_window(spark, many_partitions, block):
-    rows = spark.range(600).selectExpr("id", "if(id % 4 = 0, id % 5, 9) AS key", "nullif(pmod(hash(id), 50), 3) AS value")
+    rows = spark.range(600).selectExpr(
+        "id", "if(id % 4 = 0, id % 5, 9) AS key", "nullif(pmod(hash(id), 50), 3) AS value"
+    )
     aggregates = {f"the_{function}": (function, "value") for function in ("sum", "min", "max")}
     window = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = rows.selectExpr("*", f"coalesce(sum(value) {window}, 0)", f"min(value) {window}", f"max(value) {window}")
@@ -66,7 +68,9 @@ def test_roots_of_a_deep_tree(spark):
 def test_pairs_of_a_post_with_very_many_hashtags_count_in_full(spark):
     tag_sets = [range(150), range(60, 260), range(0, 300, 2), [0, 1], [299, 298]]
     names = [sorted(f"t{tag}" for tag in tags) for tags in tag_sets]
-    posts = texts(spark, [" ".join(f"#{name}" for name in tags) for tags in names]).selectExpr("*", "'Negative' AS polarity")
+    posts = texts(spark, [" ".join(f"#{name}" for name in tags) for tags in names]).selectExpr(
+        "*", "'Negative' AS polarity"
+    )
     uses = Counter(name for tags in names for name in tags)
     pairs = Counter(pair for tags in names for pair in combinations(tags, 2))
     expected = [(a, b, n, n, n * len(names) / (uses[a] * uses[b])) for (a, b), n in pairs.items() if n >= 2]
@@ -81,7 +85,9 @@ def test_valences_spread_exactly_ten_steps(spark, lists):
     neighbours = {word: {b: weight for (a, b), weight in weights.items() if a == word} for word in chain[1:]}
     values = dict.fromkeys(chain, 0.0) | {"good": 2.0, "problem": -1.5}
     for _ in range(10):
-        values |= {w: sum(values[b] * n for b, n in near.items()) / sum(near.values()) for w, near in neighbours.items()}
+        values |= {
+            w: sum(values[b] * n for b, n in near.items()) / sum(near.values()) for w, near in neighbours.items()
+        }
     assert values["wwj"] != 0 == values["wwk"]
     spread = vocabulary.propagate_valences(clean(texts(spark, posts), lists), lists)
     assert_rows(spread, [(word, len(near), values[word]) for word, near in neighbours.items()])

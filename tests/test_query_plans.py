@@ -6,12 +6,12 @@ import pytest
 
 from undertone.plans.catalog import JOBS
 from undertone.plans.inputs import Inputs
-from undertone.sources import tables
+from undertone.sources import files
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(monkeypatch):
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(files, "size", lambda _spark, _location: 1 << 40)
 
 
 def _plan(rows) -> str:
@@ -19,7 +19,14 @@ def _plan(rows) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["label_posts", "label_documents", "sentiment_scores", "word_valences", "lemmatize_posts", "raw_text_sentiment"]
+    "name", [
+        "label_posts",
+        "label_documents",
+        "sentiment_scores",
+        "word_valences",
+        "lemmatize_posts",
+        "raw_text_sentiment",
+    ]
 )
 def test_scoring_needs_no_shuffle_and_no_python(spark, data_dir, name):
     assert not re.search("Exchange|Python|Pandas", _plan(JOBS[name](spark, data_dir)))

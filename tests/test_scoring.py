@@ -38,8 +38,12 @@ def test_worked_scores(spark, lists):
 
 def test_worked_lemmas(spark, lists):
     post = "problems boxes parties wolves women geese glasses loved zzzs loves boxen xes wanna"
-    found = lemmatize(clean(texts(spark, [post, "", None]), lists), lists).selectExpr("array_join(lemmas, ' ')", "n_changed")
-    assert_rows(found, [("problem box party wolf woman goose glass loved zzzs loves box x wan na", 9), ("", 0), (None, None)])
+    found = lemmatize(clean(texts(spark, [post, "", None]), lists), lists).selectExpr(
+        "array_join(lemmas, ' ')", "n_changed"
+    )
+    assert_rows(
+        found, [("problem box party wolf woman goose glass loved zzzs loves box x wan na", 9), ("", 0), (None, None)]
+    )
 
 
 def test_random_texts_score_as_by_hand(spark, lists):
@@ -79,8 +83,15 @@ def test_stored_lists_are_read_again_when_a_file_changes(spark, tmp_path):
 
 
 def test_each_post_meets_the_lexicon_of_its_time(spark, lists):
-    edits = [(2, "never", at(10), 1.0), (1, "never", at(10), -4.0), (0, "never", at(20), None), (3, "good", at(30), None)]
-    posts = frame(spark, "raw_text string, msg_time timestamp", [("never good", at(minute)) for minute in (9, 10, 20, 30)])
+    edits = [
+        (2, "never", at(10), 1.0),
+        (1, "never", at(10), -4.0),
+        (0, "never", at(20), None),
+        (3, "good", at(30), None),
+    ]
+    posts = frame(
+        spark, "raw_text string, msg_time timestamp", [("never good", at(minute)) for minute in (9, 10, 20, 30)]
+    )
     labelled = label_as_of(clean(posts, lists), lists, frame(spark, "lexicon_edits", edits))
     expected = {9: -1.48, 10: 3.0, 20: -1.48, 30: 0.0}
     assert_rows(labelled.select("msg_time", "compound"), [(at(m), by_hand.squeezed(s)) for m, s in expected.items()])

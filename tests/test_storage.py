@@ -97,7 +97,9 @@ def test_incremental_load_stores_each_message_once(spark, lists, tmp_path, monke
 
 def test_relabelling_updates_the_table_and_is_idempotent(spark, lists, tmp_path):
     table = label_store.label_table(spark, str(tmp_path))
-    label_store.store_labels(frame(spark, "messages", [message(0, "chips"), message(1, "good"), message(2, None)]), lists, table)
+    label_store.store_labels(
+        frame(spark, "messages", [message(0, "chips"), message(1, "good"), message(2, None)]), lists, table
+    )
     edited = lists.replacing(lexicon=merge_edits(lists, frame(spark, "lexicon_edits", [(1, "chip", at(), -2.0)])))
     assert_rows(label_store.relabel(table, edited), [("t", 0, 0, 0.0, -0.4588, "Positive", "Negative")])
     assert label_store.relabel(table, edited).isEmpty()
@@ -105,7 +107,13 @@ def test_relabelling_updates_the_table_and_is_idempotent(spark, lists, tmp_path)
 
 
 def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, lists, tmp_path):
-    reasons = {b"good \xef\xbf\xbd": None, None: "null_value", b"\xff": "bad_encoding", b" \x0b": "blank", b"the": "no_words"}
+    reasons = {
+        b"good \xef\xbf\xbd": None,
+        None: "null_value",
+        b"\xff": "bad_encoding",
+        b" \x0b": "blank",
+        b"the": "no_words",
+    }
     messages = frame(spark, "messages", [message(*entry) for entry in enumerate(reasons)])
     delivery.quarantine(messages, lists, str(tmp_path / "out"))
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("msg_value", "reason"), reasons.items())
@@ -126,7 +134,9 @@ def test_short_lived_tables_are_removed(spark):
 
 
 def test_broker_records_become_messages(spark):
-    layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     messages = topics.as_messages(frame(spark, layout, [(b"k", b"v", "t", 3, 7, at(), 1)]))
     assert messages.dtypes == frame(spark, SCHEMAS["messages"], []).dtypes
     assert rows_of(messages) == [("t", 3, 7, b"k", b"v", at(), 1)]

@@ -76,7 +76,9 @@ def test_a_job_with_a_new_checkpoint_adds_to_an_existing_archive(spark, lists, f
 
 def test_both_jobs_run_side_by_side_with_the_counter_first(spark, lists, feed, out, tmp_path):
     totals = BatchLog(spark, str(tmp_path / "totals"), counting.COUNTS_SCHEMA)
-    counter = counting.start_counting(archive.watch_archive(spark, out), totals, Schedule(str(tmp_path / "a"), "1 second"))
+    counter = counting.start_counting(
+        archive.watch_archive(spark, out), totals, Schedule(str(tmp_path / "a"), "1 second")
+    )
     scorer = scoring.start_scoring(feed.stream, lists, out, Schedule(str(tmp_path / "b"), "1 second"), time="msg_time")
     try:
         feed.deliver(message(0, "good\nbad\n", at(1)), message(1, None, at(4)))
@@ -92,13 +94,25 @@ def test_both_jobs_run_side_by_side_with_the_counter_first(spark, lists, feed, o
 def test_counting_emits_changed_totals_and_passes_over_bad_files(spark, tmp_path, out, watch):
     folder, totals = tmp_path / "archive", BatchLog(spark, out, counting.COUNTS_SCHEMA)
     posts, schedule = watch(spark, str(folder), infer_schema=True), Schedule.one_off(spark)
-    batches = [[(0, "Positive"), (4.99, "Positive"), (2, "Negative"), (5, "Positive")], [(6, "Positive")], [(1, "Negative")]]
+    batches = [
+        [(0, "Positive"), (4.99, "Positive"), (2, "Negative"), (5, "Positive")],
+        [(6, "Positive")],
+        [(1, "Negative")],
+    ]
     for number, batch in enumerate(batches):
         records = [f'a,"b\nc",{at(minute).isoformat(timespec="milliseconds")}Z,{label}' for minute, label in batch]
-        (folder / f"{number}.csv").write_text("\n".join([HEADER, *records, records[0] + ",extra", "a,b,never,Positive"]))
+        (folder / f"{number}.csv").write_text(
+            "\n".join([HEADER, *records, records[0] + ",extra", "a,b,never,Positive"])
+        )
         (folder / f"foreign{number}.csv").write_text("Time,Open\n1,2\n")
         counting.start_counting(posts, totals, schedule).awaitTermination()
-    expected = [(0, "Positive", 0, 2), (0, "Negative", 0, 1), (0, "Positive", 5, 1), (1, "Positive", 5, 2), (2, "Negative", 0, 2)]
+    expected = [
+        (0, "Positive", 0, 2),
+        (0, "Negative", 0, 1),
+        (0, "Positive", 5, 1),
+        (1, "Positive", 5, 2),
+        (2, "Negative", 0, 2),
+    ]
     emitted = totals.read().select("batch_id", "polarity", "window_start", "n")
     assert_rows(emitted, [(batch, label, at(minute), n) for batch, label, minute, n in expected])
 
@@ -107,7 +121,8 @@ def test_counting_emits_changed_totals_and_passes_over_bad_files(spark, tmp_path
 def test_counting_can_infer_another_layout(spark, tmp_path, out, watch):
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "a.csv").write_text("PolarityScore,Likes,Time\nNegative,3,2024-03-04T00:01:00.000Z\n")
-    totals, posts = BatchLog(spark, out, counting.COUNTS_SCHEMA), watch(spark, str(tmp_path / "archive"), infer_schema=True)
+    totals = BatchLog(spark, out, counting.COUNTS_SCHEMA)
+    posts = watch(spark, str(tmp_path / "archive"), infer_schema=True)
     counting.start_counting(posts, totals, Schedule.one_off(spark)).awaitTermination()
     assert_rows(totals.latest(counting.COUNTS_KEY), [(at(), at(5), "Negative", 1)])
 
@@ -209,7 +224,9 @@ def test_a_late_positive_post_shortens_and_then_ends_a_streak(spark, lists, feed
 def test_an_edit_made_while_the_job_runs_reaches_the_next_batch(spark, lists, feed, out):
     edits, scores = [], BatchLog(spark, out, scoring.SCORES_SCHEMA)
     schedule = Schedule(feed.schedule.checkpoint, "0 seconds")
-    query = scoring.start_scoring_with_edits(feed.stream, lists, lambda: frame(spark, "lexicon_edits", edits), scores, schedule)
+    query = scoring.start_scoring_with_edits(
+        feed.stream, lists, lambda: frame(spark, "lexicon_edits", edits), scores, schedule
+    )
     try:
         for offset in range(2):
             feed.deliver(message(offset, "chips"))
@@ -232,7 +249,10 @@ def test_word_cloud_keeps_its_bounds_when_the_vocabulary_outgrows_the_sketch(spa
     n_words = sum(map(len, batches))
     cloud = {word: (count, total) for _, word, count, total in rows_of(job.words())}
     slack = {"abs": n_words / 1000}
-    assert cloud == {"common": (pytest.approx(6000, **slack), n_words), "barely": (pytest.approx(255, **slack), n_words)}
+    assert cloud == {
+        "common": (pytest.approx(6000, **slack), n_words),
+        "barely": (pytest.approx(255, **slack), n_words),
+    }
 
 
 def test_a_story_is_told_from_everyday_talk_and_followed(spark, lists, feed, out):
@@ -240,11 +260,16 @@ def test_a_story_is_told_from_everyday_talk_and_followed(spark, lists, feed, out
     outage = [message(1000 + step, f"bad phone #Outage n{step}", at(302 + step)) for step in range(25)]
     launch = [message(2000 + step, "love #launch today", at(330 + step)) for step in range(8)]
     rows = sorted(everyday + outage + launch, key=lambda row: row[5])
-    batches = [[row for row in rows if at(start) <= row[5] < at(end)] for start, end in ((0, 300), (300, 315), (315, 400))]
+    batches = [
+        [row for row in rows if at(start) <= row[5] < at(end)] for start, end in ((0, 300), (300, 315), (315, 400))
+    ]
     job, posts = stories.EmergingStories(spark, out), labelled_posts(feed.stream, lists)
     _run_batches(feed, lambda: job.start(posts, feed.schedule), *batches)
     found = job.stories().select("keyword", "first_time", "last_time", "n_posts", "n_negative", "first_post")
     assert_rows(
         found,
-        [("outage", at(302), at(326), 25, 25, "bad phone #Outage n0"), ("launch", at(330), at(337), 8, 0, "love #launch today")],
+        [
+            ("outage", at(302), at(326), 25, 25, "bad phone #Outage n0"),
+            ("launch", at(330), at(337), 8, 0, "love #launch today"),
+        ],
     )

@@ -39,8 +39,12 @@ CASES = [
     (None, None, None),
 ]
 
-FRAGMENTS = st.sampled_from(["http://", "HTTPS://", "@", "_", "abc", "De", "é", "\u212a", "\u037e", " ", "\x0b", "\x1c"])
+FRAGMENTS = st.sampled_from(
+    ["http://", "HTTPS://", "@", "_", "abc", "De", "é", "\u212a", "\u037e", " ", "\x0b", "\x1c"]
+)
 MESSY_TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=30, max_size=60)
+# Deliberately corrupt input, made up from the bytes at the edges of UTF-8's ranges.
+BROKEN_BYTES = st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xff")).map(bytes)
 
 
 def test_worked_cases(spark):
@@ -58,12 +62,18 @@ def test_cleaning_equals_its_steps_and_is_idempotent(spark, values):
 
 
 def test_folding_agrees_with_unicode_normalization_for_every_character(spark):
-    assigned = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")]
-    values = [" ".join(f"ab{char}cd" for char in assigned[start : start + 500]) for start in range(0, len(assigned), 500)]
-    assert_rows(texts(spark, values).select("id", text.clean_text("raw_text")), enumerate(map(by_hand.plain_text, values)))
-
-
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4\xff")).map(bytes), min_size=50))
+    assigned = [
+        chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")
+    ]
+    values = [
+        " ".join(f"ab{char}cd" for char in assigned[start : start + 500]) for start in range(0, len(assigned), 500)
+    ]
+    assert_rows(
+        texts(spark, values).select("id", text.clean_text("raw_text")), enumerate(map(by_hand.plain_text, values))
+    )
+
+
+@given(st.lists(BROKEN_BYTES, min_size=50))
 def test_decoding_replaces_each_ill_formed_sequence(spark, values):
     decoded = frame(spark, "id int, data binary", enumerate(values)).select("id", text.decode_utf8("data"))
     assert_rows(decoded, enumerate(value.decode(errors="replace") for value in values))

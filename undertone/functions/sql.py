@@ -17,7 +17,7 @@ def named(**expressions: str) -> list[Column]:
 
 def string_literal(value: str) -> str:
     """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -115,7 +115,7 @@ def shares(values: str, emphasis: str = "0D") -> str:
     """``struct<neg, neu, pos>``: how a post's weight divides up. ``emphasis`` goes to the stronger side."""
     positive = total(f"transform({values}, value -> if(value > 0, value + 1, NULL))")
     negative = total(f"transform({values}, value -> if(value < 0, 1 - value, NULL))")
-    neutral = f"size(filter({values}, value -> coalesce(value, 0D) = 0))"
+    neutral = f"array_size(filter({values}, value -> coalesce(value, 0D) = 0))"
     parts = {
         "neg": f"(mass.neg + if(mass.neg > mass.pos, {emphasis}, 0D))",
         "neu": "mass.neu",

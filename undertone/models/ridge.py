@@ -71,7 +71,9 @@ def _solve_with_mllib(examples: DataFrame, n_lemmas: int, min_posts: int, penalt
     return spark.createDataFrame(pa.table({"lemma": encoder.vocabulary, "weight": model.coefficients.toArray()}))
 
 
-def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 0.002) -> DataFrame:
+def _solve_with_joins(
+    examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 0.002
+) -> DataFrame:
     """Conjugate gradients with the diagonal as preconditioner, keeping every vector as a column of a table.
 
     No weight is further from the optimum than the length of the residual divided by the penalty.

@@ -22,8 +22,9 @@ MAX_SEED_SHARE = 0.4
 
 def with_subjects(posts: DataFrame, lists: WordLists) -> DataFrame:
     """The cleaned posts that name something, with their distinct ``subjects`` in order of appearance."""
-    found = lists.subjects.look_up(posts, TOKENS, "_nouns")
-    return computed_once(found, "subjects", "array_distinct(array_compact(_nouns))").drop("_nouns").where("size(subjects) > 0")
+    nouns = lists.subjects.look_up(posts, TOKENS, "_nouns")
+    subjects = computed_once(nouns, "subjects", "array_distinct(array_compact(_nouns))")
+    return subjects.drop("_nouns").where("size(subjects) > 0")
 
 
 def assign_themes(posts: DataFrame, max_themes: int = 12, passes: int = 2) -> DataFrame:

@@ -22,6 +22,7 @@ CONTEXT_SMOOTHING = 0.75
 # The vectors of about this many lexicon words, 16 MB, are shipped at a time.
 ENTRIES_PER_PASS = 8_192
 _CANDIDATES_PER_BLOCK = 1_024
+_IS_SPELLING_VARIANT = "levenshtein(word, similar_word) * 4 <= greatest(length(word), length(similar_word))"
 
 
 def word_vectors(adjacent: DataFrame, min_contexts: int = 10) -> DataFrame:
@@ -30,7 +31,9 @@ def word_vectors(adjacent: DataFrame, min_contexts: int = 10) -> DataFrame:
         (first AS word, xxhash64('after', second) AS context),
         (second AS word, xxhash64('before', first) AS context)))"""
     cells = materialize(adjacent).selectExpr(sides, "weight")
-    words = materialize(cells.groupBy("word").agg(*named(n_contexts="sum(weight)")).where(f"n_contexts >= {min_contexts}"))
+    words = materialize(
+        cells.groupBy("word").agg(*named(n_contexts="sum(weight)")).where(f"n_contexts >= {min_contexts}")
+    )
     contexts = materialize(cells.groupBy("context").agg(*named(mass=f"pow(sum(weight), {CONTEXT_SMOOTHING})")))
     information = "greatest(0D, ln(weight / n_contexts * all_mass / mass))"
     coordinates = (
@@ -44,7 +47,9 @@ def word_vectors(adjacent: DataFrame, min_contexts: int = 10) -> DataFrame:
         coordinates.groupBy("word", "n_contexts")
         .agg(*named(cells="collect_list((axis, value))", length="sqrt(sum(value * value))"))
         .where("length > 1e-9")
-        .selectExpr("word", "n_contexts", "transform(cells, cell -> (cell.axis, cell.value / length AS value)) AS vector")
+        .selectExpr(
+            "word", "n_contexts", "transform(cells, cell -> (cell.axis, cell.value / length AS value)) AS vector"
+        )
     )
 
 
@@ -73,7 +78,7 @@ def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5) -> D
             "similar_word",
             "similarity",
             "similar_valence",
-            "levenshtein(word, similar_word) * 4 <= greatest(length(word), length(similar_word)) AS is_spelling_variant",
+            f"{_IS_SPELLING_VARIANT} AS is_spelling_variant",
         )
     )
 
@@ -109,4 +114,5 @@ def _best_matches(vectors: DataFrame, entries: pa.Table, n: int) -> DataFrame:
                 {"word": names.repeat(scores.shape[1]), "similar_word": words.ravel(), "similarity": scores.ravel()}
             )
 
-    return vectors.sortWithinPartitions("word").mapInArrow(search, "word string, similar_word string, similarity double")
+    in_order = vectors.sortWithinPartitions("word")
+    return in_order.mapInArrow(search, "word string, similar_word string, similarity double")

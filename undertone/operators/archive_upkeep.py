@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undertone.functions.posts import digest
 from undertone.functions.sql import named, string_literal
-from undertone.functions.times import COUNT_WINDOW, period_no, utc_date, utc_text
+from undertone.functions.times import COUNT_WINDOW, period_no, period_start, utc_date, utc_text
 from undertone.operators.scoring import label_stored_text
 from undertone.operators.sequences import running
 from undertone.operators.word_lists import WordLists
@@ -14,6 +14,7 @@ from undertone.sources.tables import SCHEMAS
 from undertone.sources.topics import Outlet, encode_records
 from undertone.sources.workspace import materialize, save
 
+_ROW_DIGEST = digest("cleaned_text", "raw_text", "string(unix_micros(stamped_at))", "polarity")
 _FILE_PROBLEM = f"""CASE
     WHEN csv_text IS NULL THEN 'unreadable'
     WHEN csv_text = '' THEN 'empty'
@@ -65,13 +66,12 @@ def replayed_files(posts: DataFrame) -> DataFrame:
     A file's fingerprint is the sum of its rows' SHA-256 digests. A sum ignores order, counts repeats and is
     built up before the shuffle, so neither a huge file nor a much-copied one ever meets in one task.
     """
-    row_digest = digest("cleaned_text", "raw_text", "string(unix_micros(stamped_at))", "polarity")
     sums = {
         f"sum_{part}": f"sum(decimal(conv(substr(digest, {1 + 8 * part}, 8), 16, 10)))" for part in range(6)
     }
     content = ["n_rows", *sums]
     fingerprints = materialize(
-        posts.selectExpr("file_id", f"{row_digest} AS digest")
+        posts.selectExpr("file_id", f"{_ROW_DIGEST} AS digest")
         .groupBy("file_id")
         .agg(*named(n_rows="count(*)", **sums))
     )
@@ -80,6 +80,24 @@ def replayed_files(posts: DataFrame) -> DataFrame:
     return copies.where("file_id > original_file_id").select("file_id", "original_file_id", "n_rows")
 
 
+def replay_adjusted_counts(posts: DataFrame) -> DataFrame:
+    """Each label's count per window as stored, and without the rows of replays, whole or cut short.
+
+    A replay repeats rows, processing time included, under a new file. So a row counts as often as the file that
+    has it most. That also merges equal posts of a batch that spanned several files, and is thus a lower bound.
+    """
+    window = named(window_start=period_start("stamped_at", COUNT_WINDOW))
+    return (
+        posts.where("stamped_at IS NOT NULL")
+        .groupBy(*window, "polarity", *named(content=f"unhex({_ROW_DIGEST})"), "file_id")
+        .count()
+        .groupBy("window_start", "polarity", "content")
+        .agg(*named(stored="sum(count)", once="max(count)"))
+        .groupBy("window_start", "polarity")
+        .agg(*named(n_stored="sum(stored)", n_without_replays="sum(once)"))
+    )
+
+
 def compacted_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The archive stored by day."""
     return PartitionedTable(spark, folder, f"{SCHEMAS['scored_posts']}, post_day date", "post_day")

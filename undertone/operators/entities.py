@@ -76,7 +76,9 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
         .agg(*named(n_posts="sum(n_posts)", n_negative="sum(n_negative)"))
         .where(f"n_posts >= {min_posts}")
         .withColumn("n_tagged", tag_sets.selectExpr("double(sum(n_posts))").scalar())
-        .selectExpr("first_tag", "second_tag", *TALLY, "n_posts * n_tagged / (double(first_uses) * second_uses) AS lift")
+        .selectExpr(
+            "first_tag", "second_tag", *TALLY, "n_posts * n_tagged / (double(first_uses) * second_uses) AS lift"
+        )
     )
 
 

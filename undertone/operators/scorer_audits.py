@@ -94,6 +94,32 @@ def verdicts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_agreement(ratings: DataFrame) -> DataFrame:
+    """How often each rater sides with the majority of the other raters of the same message.
+
+    A rater has one vote per message, for the label they gave it more often. ``n_compared`` counts the messages
+    on which both the rater and the others lean one way.
+    """
+    votes = materialize(
+        ratings.where("rating IN ('Positive', 'Negative')")
+        .groupBy(*POSITION, "rater_id")
+        .agg(*named(vote="int(signum(sum(if(rating = 'Positive', 1, -1))))"))
+        .where("vote != 0")
+    )
+    return (
+        votes.join(materialize(votes.groupBy(*POSITION).agg(*named(lead="sum(vote)"))), list(POSITION))
+        .groupBy("rater_id")
+        .agg(
+            *named(
+                n_messages="count(*)",
+                negative_share="count_if(vote < 0) / count(*)",
+                n_compared="count_if(lead != vote)",
+                agreement="try_divide(count_if((lead - vote) * vote > 0), count_if(lead != vote))",
+            )
+        )
+    )
+
+
 def judged_messages(messages: DataFrame, ratings: DataFrame) -> DataFrame:
     """The messages that have a value and a ``verdict``. Joining first spares scoring all the others."""
     return messages.where("msg_value IS NOT NULL").join(verdicts(ratings), list(POSITION))

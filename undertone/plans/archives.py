@@ -51,6 +51,11 @@ def archive_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_upkeep.replayed_files(read_table(spark, data_dir, "scored_posts"))
 
 
+def replay_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far replayed batches, including those cut short, inflate each five-minute count."""
+    return archive_upkeep.replay_adjusted_counts(read_table(spark, data_dir, "scored_posts"))
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Rewrite the archive's many tiny files as a table stored by day, without the replayed files."""
     posts = read_table(spark, data_dir, "scored_posts")

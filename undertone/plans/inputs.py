@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators.preprocess import clean, decode
+from undertone.operators.scorer_audits import judged_messages
 from undertone.operators.scoring import label_messages, labelled_posts
 from undertone.operators.word_lists import WordLists
 from undertone.sources.tables import read_table, stream_table
@@ -24,6 +25,10 @@ class Inputs:
         """The messages as delivered."""
         return self.table("messages")
 
+    def judged_messages(self) -> DataFrame:
+        """The messages that have a value and a verdict."""
+        return judged_messages(self.messages(), read_table(self._spark, self._data_dir, "ratings"))
+
     def cleaned_messages(self) -> DataFrame:
         """All messages, decoded and cleaned."""
         return clean(decode(self.messages()), self.lists)

@@ -8,7 +8,6 @@ from undertone.functions.posts import POSITION
 from undertone.models import classifier, forecast, ridge, themes, word_vectors
 from undertone.models.naive_bayes import NaiveBayes
 from undertone.operators.preprocess import clean, decode, lemmatize
-from undertone.operators.scorer_audits import judged_messages
 from undertone.operators.vocabulary import adjacent_lemmas
 from undertone.plans.inputs import Inputs
 from undertone.sources.sinks import BatchLog
@@ -22,8 +21,7 @@ logger = logging.getLogger(__name__)
 
 def _judged_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    judged = judged_messages(inputs.messages(), read_table(spark, data_dir, "ratings"))
-    return lemmatize(clean(decode(judged), inputs.lists), inputs.lists)
+    return lemmatize(clean(decode(inputs.judged_messages()), inputs.lists), inputs.lists)
 
 
 def naive_bayes_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

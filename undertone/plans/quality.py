@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.functions.posts import POSITION
 from undertone.operators import delivery, scorer_audits
 from undertone.operators.preprocess import decode
+from undertone.operators.raw_scoring import score_raw
 from undertone.operators.scoring import label_messages
 from undertone.plans.inputs import Inputs
 from undertone.sources.tables import read_table
@@ -49,8 +50,7 @@ def scoring_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    judged = scorer_audits.judged_messages(inputs.messages(), read_table(spark, data_dir, "ratings"))
-    return label_messages(judged, inputs.lists)
+    return label_messages(inputs.judged_messages(), inputs.lists)
 
 
 def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,17 @@ def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer_audits.accuracy_by_topic(_judged_posts(spark, data_dir))
 
 
+def raw_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison for the scorer of uncleaned text, which shows what cleaning costs in accuracy."""
+    inputs = Inputs(spark, data_dir)
+    return scorer_audits.accuracy_by_topic(score_raw(decode(inputs.judged_messages()), inputs.lists))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater agrees with the others, which limits what any scorer can be expected to reach."""
+    return scorer_audits.rater_agreement(read_table(spark, data_dir, "ratings"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of every possible cut-off between the labels, to see whether zero is the best."""
     return scorer_audits.threshold_sweep(_judged_posts(spark, data_dir))

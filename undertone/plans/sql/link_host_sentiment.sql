@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT polarity, string_split(translate(raw_text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '://') AS parts
+    SELECT polarity,
+           string_split(translate(raw_text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '://') AS parts
     FROM scored_posts
     WHERE polarity IN ('Positive', 'Negative')
 ), hosts AS (

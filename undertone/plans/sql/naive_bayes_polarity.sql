@@ -5,12 +5,14 @@ WITH cleaned AS (FROM $cleaned_messages WHERE msg_value IS NOT NULL), features A
     FROM judged JOIN features USING (cleaned_text)
     GROUP BY lemma
 ), weights AS (
-    SELECT lemma, ln((p + 1) / (sum(p) OVER () + count(*) OVER ())) - ln((n + 1) / (sum(n) OVER () + count(*) OVER ())) AS weight
+    SELECT lemma, ln((p + 1) / (sum(p) OVER () + count(*) OVER ()))
+                - ln((n + 1) / (sum(n) OVER () + count(*) OVER ())) AS weight
     FROM counts
 ), evidence AS (
     SELECT cleaned_text, sum(weight) AS total FROM features JOIN weights USING (lemma) GROUP BY cleaned_text
 ), priors AS (
-    SELECT ln((count(*) FILTER (verdict = 'Positive') + 1) / (count(*) FILTER (verdict = 'Negative') + 1)) AS odds FROM judged
+    SELECT ln((count(*) FILTER (verdict = 'Positive') + 1) / (count(*) FILTER (verdict = 'Negative') + 1)) AS odds
+    FROM judged
 )
 SELECT topic, partition_id, msg_offset, odds + coalesce(total, 0) AS log_odds,
        if(log_odds >= 0, 'Positive', 'Negative') AS polarity

@@ -11,7 +11,8 @@ WITH records AS (
     FROM records
 )
 SELECT file_id, written_at, fields[1] AS cleaned_text, fields[2] AS raw_text,
-       if(regexp_full_match(fields[3], '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{3}(Z|[+-](0\d|1[0-8]):[0-5]\d)'),
+       if(regexp_full_match(fields[3],
+              '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{3}(Z|[+-](0\d|1[0-8]):[0-5]\d)'),
           make_timestamp(epoch_us(try_cast(fields[3] AS TIMESTAMPTZ))), NULL) AS stamped_at,
        fields[4] AS polarity,
        len(fields) = 4 AND stamped_at IS NOT NULL AND polarity IN ('Positive', 'Negative') AS is_good

@@ -4,7 +4,8 @@ WITH phrases AS (
     FROM $archived_posts, (VALUES (2), (3)) lengths (n_words)
     WHERE polarity IN ('Positive', 'Negative')
 )
-SELECT polarity, n_words, (row_number() OVER (PARTITION BY polarity, n_words ORDER BY count(*) DESC, phrase))::INTEGER AS place,
+SELECT polarity, n_words,
+       (row_number() OVER (PARTITION BY polarity, n_words ORDER BY count(*) DESC, phrase))::INTEGER AS place,
        phrase, count(*) AS n_posts
 FROM phrases
 GROUP BY polarity, n_words, phrase

@@ -1,5 +1,6 @@
 WITH cleaned AS (FROM $cleaned_messages), rated_tokens AS (
-    SELECT (topic, partition_id, msg_offset) AS text_key, word_no, lemma, if(edit_id IS NULL, base, edit.valence) AS base
+    SELECT (topic, partition_id, msg_offset) AS text_key, word_no, lemma,
+           if(edit_id IS NULL, base, edit.valence) AS base
     FROM cleaned JOIN $lemma_tokens USING (cleaned_text)
     LEFT JOIN $lexicon_valences USING (lemma)
     LEFT JOIN lexicon_edits edit ON edit.word = lemma AND epoch_us(edited_at) <= epoch_us(msg_time)

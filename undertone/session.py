@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case mapping suffices, and spares every executor several seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch of small archive files would otherwise be listed with one task for each file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building a plan several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -30,21 +30,24 @@ SCHEMAS = {
 
 # By default Spark cuts no scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Nor can it cut a row group, and those of long texts are large.
+_ROW_GROUP_BYTES = {"documents": 128 << 20, "archive_files": 128 << 20}
 # The most that one micro-batch reads of a stored table.
 _BATCH_BYTES = 1 << 40
 
 
-def _use_all_cores(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+def _use_all_cores(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Spread a table that is too small to give every core a piece. Larger tables are not shuffled."""
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files.size(spark, location) < cores * _SMALLEST_SPLIT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    piece_bytes = _ROW_GROUP_BYTES.get(name, _SMALLEST_SPLIT_BYTES)
+    is_small = files.size(rows.sparkSession, f"{folder}/{name}.parquet") < cores * piece_bytes
+    return rows.repartition(cores) if is_small else rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema. Pass ``spread`` if heavy work on each row follows."""
-    location = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(location)
-    return _use_all_cores(spark, rows, location) if spread else rows
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _use_all_cores(rows, folder, name) if spread else rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -52,4 +55,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, spread: bool =
     # A stream cannot be pointed at a single file, but a glob may match either a file or a folder.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES)
     rows = reader.parquet(f"{folder}/{{{name}}}.parquet")
-    return _use_all_cores(spark, rows, f"{folder}/{name}.parquet") if spread else rows
+    return _use_all_cores(rows, folder, name) if spread else rows

@@ -95,7 +95,8 @@ class LateSplit:
         posts, clocks = materialize(posts), self._clocks.before(batch)
         lateness = "greatest(lateness_micros, unix_micros(clock) - unix_micros(msg_time))"
         judged = with_lateness(posts).join(clocks, list(LOG), "left")
-        late = self.late_posts.append(judged.where(f"{lateness} > {self._allowance_micros}").select(posts.columns), batch)
+        too_late = judged.where(f"{lateness} > {self._allowance_micros}")
+        late = self.late_posts.append(too_late.select(posts.columns), batch)
         counts = (
             posts.selectExpr("msg_time", "polarity", "1 AS on_time", "0 AS late")
             .unionByName(late.selectExpr("msg_time", "polarity", "-1 AS on_time", "1 AS late"))

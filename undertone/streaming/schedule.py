@@ -66,17 +66,26 @@ class Schedule:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        # A batch of many small files would otherwise be listed with one task for each file.
-        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        if is_local(spark):
-            settings["spark.sql.shuffle.partitions"] = cores
+        settings = _single_machine_settings(spark) if is_local(spark) else {}
+        if large_state:
+            settings |= _STATE_ON_DISK
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A query takes a copy of the settings when it starts.
-        with defaults(spark, settings | (_STATE_ON_DISK if large_state else {})):
+        with defaults(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, str | int]:
+    return {
+        # State partitions are never coalesced, and the default of 200 is far too many here.
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        # On a local disk the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def _run_batch(handle: BatchHandler, rows: DataFrame, number: int) -> None:
     # The query id is kept in the checkpoint, so it survives restarts.
     job = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
