@@ -151,13 +151,18 @@ def test_forecast_never_sees_the_last_day(spark):
     assert rows_of(hours.selectExpr("count(*)", "sum(n_actual)", "max(forecast)")) == [(48, 3, 0)]
 
 
-def test_words_in_the_same_company_are_similar(spark, lists, monkeypatch):
+def test_words_in_the_same_company_are_similar_unless_known_opposites(spark, lists, monkeypatch):
     monkeypatch.setattr(word_vectors, "ENTRIES_PER_PASS", 1)
-    usages = {"such {} food": ["good", "goood", "tasty"], "awfully {} train": ["slow", "sluggish"]}
+    usages = {"such {} food": ["good", "goood", "tasty"], "awfully {} train": ["slow", "sluggish", "happy"]}
     corpus = [pattern.format(word) for pattern, words in usages.items() for word in words] * 6
     vectors = word_vectors.word_vectors(adjacent_lemmas(clean(texts(spark, [*corpus, "", None]), lists), lists))
     similar = word_vectors.similar_to_lexicon(vectors, lists.valences).where("similarity > 0.9")
     assert_rows(
         similar.select("word", "place", "similar_word", "is_spelling_variant"),
-        [("good", 1, "goood", True), ("good", 2, "tasty", False), ("slow", 1, "sluggish", False)],
+        [
+            ("good", 1, "goood", True),
+            ("good", 2, "tasty", False),
+            ("slow", 1, "sluggish", False),
+            ("happy", 1, "sluggish", False),
+        ],
     )

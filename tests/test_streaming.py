@@ -53,10 +53,11 @@ def _shuffled(rows: list) -> list:
 def test_scoring_archives_each_message_once(spark, lists, feed, out, tmp_path):
     previews = []
 
+    def note_size(rows):
+        previews.append(rows.count())
+
     def start():
-        return scoring.start_scoring(
-            feed.stream, lists, out, feed.schedule, keep_position=True, on_preview=lambda rows: previews.append(rows.count())
-        )
+        return scoring.start_scoring(feed.stream, lists, out, feed.schedule, keep_position=True, on_preview=note_size)
 
     _run_batches(feed, start, [message(n, "good") for n in range(7)], [message(7, "bad"), message(8, None)], [])
     start().awaitTermination()

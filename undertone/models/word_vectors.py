@@ -1,8 +1,8 @@
 """Words that are used alike, found by comparing the company they keep.
 
-A word's vector holds its positive pointwise mutual information with the words before and after it (Levy,
-Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned from Word Embeddings", TACL
-2015), hashed to a fixed length. Building it takes only joins and sums, so no machine holds the vocabulary.
+A context is a particular word directly before, or directly after. A word's vector holds the square roots of
+its shares in the commonest contexts (Lebret and Collobert, "Word Embeddings through Hellinger PCA", EACL 2014).
+Building it takes only counts, so no machine ever holds the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -11,59 +11,48 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from undertone.functions.sql import named
 from undertone.operators.sequences import top
 from undertone.sources.workspace import materialize
 
-DIMENSIONS = 256
-# Counting contexts to this power keeps rare ones from dominating.
-CONTEXT_SMOOTHING = 0.75
+N_CONTEXTS = 256
 # The vectors of about this many lexicon words, 16 MB, are shipped at a time.
 ENTRIES_PER_PASS = 8_192
 _CANDIDATES_PER_BLOCK = 1_024
 _IS_SPELLING_VARIANT = "levenshtein(word, similar_word) * 4 <= greatest(length(word), length(similar_word))"
 
 
-def word_vectors(adjacent: DataFrame, min_contexts: int = 10) -> DataFrame:
-    """``word, n_contexts, vector`` of unit length, from the counts of ``vocabulary.adjacent_lemmas``."""
-    sides = """inline(array(
-        (first AS word, xxhash64('after', second) AS context),
-        (second AS word, xxhash64('before', first) AS context)))"""
+def word_vectors(adjacent: DataFrame, min_uses: int = 5) -> DataFrame:
+    """Each ``word`` with a sparse ``vector`` of unit length, from the counts of ``vocabulary.adjacent_lemmas``."""
+    sides = "inline(array((first AS word, '>' || second AS context), (second AS word, '<' || first AS context)))"
     cells = materialize(adjacent).selectExpr(sides, "weight")
-    words = materialize(
-        cells.groupBy("word").agg(*named(n_contexts="sum(weight)")).where(f"n_contexts >= {min_contexts}")
-    )
-    contexts = materialize(cells.groupBy("context").agg(*named(mass=f"pow(sum(weight), {CONTEXT_SMOOTHING})")))
-    information = "greatest(0D, ln(weight / n_contexts * all_mass / mass))"
-    coordinates = (
-        cells.join(words, "word")
-        .join(contexts, "context")
-        .withColumn("all_mass", contexts.selectExpr("sum(mass)").scalar())
-        .groupBy("word", "n_contexts", *named(axis=f"int(pmod(context, {DIMENSIONS}))"))
-        .agg(*named(value=f"sum(if(context < 0, -1, 1) * {information})"))
-    )
+    commonest = cells.groupBy("context").agg(*named(uses="sum(weight)")).orderBy(F.desc("uses"), "context")
+    axes = commonest.limit(N_CONTEXTS).selectExpr("posexplode(sort_array(collect_list(context))) AS (axis, context)")
     return (
-        coordinates.groupBy("word", "n_contexts")
-        .agg(*named(cells="collect_list((axis, value))", length="sqrt(sum(value * value))"))
-        .where("length > 1e-9")
-        .selectExpr(
-            "word", "n_contexts", "transform(cells, cell -> (cell.axis, cell.value / length AS value)) AS vector"
-        )
+        cells.join(F.broadcast(axes), "context")
+        .groupBy("word")
+        .agg(*named(cells="collect_list((axis, weight))", uses="sum(weight)"))
+        .where(f"uses >= {min_uses}")
+        .selectExpr("word", "transform(cells, cell -> (cell.axis, sqrt(cell.weight / uses) AS value)) AS vector")
     )
 
 
 def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5) -> DataFrame:
     """For each lexicon word that has a vector, the ``n`` other words with the greatest cosine similarity.
 
+    Opposites keep the same company too, so words that the lexicon rates the other way are left out. A null
+    ``similar_valence`` marks a word that the lexicon lacks.
+
     The search is exact. Each task multiplies its share of the vocabulary with the lexicon's vectors and passes
     on only its best matches, so work grows linearly with the vocabulary and no pairs are shuffled.
     """
-    vectors = materialize(vectors)
-    entries = vectors.join(valences, "word", "left_semi")
+    words = materialize(vectors.join(valences, "word", "left").fillna(0, ["valence"]))
+    entries = words.join(valences, "word", "left_semi")
     n_passes = entries.count() // ENTRIES_PER_PASS + 1
     matches = [
-        _best_matches(vectors, entries.where(f"pmod(xxhash64(word), {n_passes}) = {number}").toArrow(), n + 1)
+        _best_matches(words, entries.where(f"pmod(xxhash64(word), {n_passes}) = {number}").toArrow(), n + 1)
         for number in range(n_passes)
     ]
     others = reduce(DataFrame.unionByName, matches).where("word != similar_word AND similarity > 0")
@@ -71,48 +60,40 @@ def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5) -> D
         top(others, n, ["word"], ["similarity DESC", "similar_word"])
         .join(valences, "word")
         .join(valences.toDF("similar_word", "similar_valence"), "similar_word", "left")
-        .selectExpr(
-            "word",
-            "valence",
-            "place",
-            "similar_word",
-            "similarity",
-            "similar_valence",
-            f"{_IS_SPELLING_VARIANT} AS is_spelling_variant",
-        )
+        .select("word", "valence", "place", "similar_word", "similarity", "similar_valence")
+        .withColumn("is_spelling_variant", F.expr(_IS_SPELLING_VARIANT))
     )
 
 
-def _best_matches(vectors: DataFrame, entries: pa.Table, n: int) -> DataFrame:
+def _best_matches(words: DataFrame, entries: pa.Table, n: int) -> DataFrame:
     """Each partition's ``n`` most similar words for every entry. The word that sorts first wins a tie."""
-    dimensions, block_size = DIMENSIONS, _CANDIDATES_PER_BLOCK
 
     def dense(sparse: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(sparse), dimensions))
+        matrix = np.zeros((len(sparse), N_CONTEXTS))
         axes, values = sparse.flatten().flatten()
         matrix[np.repeat(np.arange(len(sparse)), sparse.value_lengths()), axes.to_numpy()] = values.to_numpy()
         return matrix
 
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (entries["word"].to_numpy(), dense(entries["vector"].combine_chunks()))
+    shared = words.sparkSession.sparkContext.broadcast(
+        (entries["word"].to_numpy(), entries["valence"].to_numpy(), dense(entries["vector"].combine_chunks()))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, matrix = shared.value
-        scores, words = np.empty((len(names), 0)), np.empty((len(names), 0), dtype=object)
+        names, valences, matrix = shared.value
+        scores, found = np.empty((len(names), 0)), np.empty((len(names), 0), dtype=object)
         for batch in batches:
-            for start in range(0, len(batch), block_size):
-                block = batch.slice(start, block_size)
+            for start in range(0, len(batch), _CANDIDATES_PER_BLOCK):
+                block = batch.slice(start, _CANDIDATES_PER_BLOCK)
                 similarity = (matrix @ dense(block["vector"]).T).round(6)
+                similarity[np.outer(valences, block["valence"]) < 0] = 0
                 leaders = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
                 scores = np.hstack([scores, np.take_along_axis(similarity, leaders, axis=1)])
-                words = np.hstack([words, block["word"].to_numpy(zero_copy_only=False)[leaders]])
+                found = np.hstack([found, block["word"].to_numpy(zero_copy_only=False)[leaders]])
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-                scores, words = np.take_along_axis(scores, best, axis=1), np.take_along_axis(words, best, axis=1)
+                scores, found = np.take_along_axis(scores, best, axis=1), np.take_along_axis(found, best, axis=1)
         if scores.size:
             yield pa.record_batch(
-                {"word": names.repeat(scores.shape[1]), "similar_word": words.ravel(), "similarity": scores.ravel()}
+                {"word": names.repeat(scores.shape[1]), "similar_word": found.ravel(), "similarity": scores.ravel()}
             )
 
-    in_order = vectors.sortWithinPartitions("word")
-    return in_order.mapInArrow(search, "word string, similar_word string, similarity double")
+    return words.sortWithinPartitions("word").mapInArrow(search, "word string, similar_word string, similarity double")
