@@ -17,10 +17,13 @@ def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if is_zoned else value
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, with times as naive UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
+    return list(zip(*(map(_plain, column.to_pylist()) for column in _as_table(result).columns)))
 
 
 def _order(row: tuple) -> tuple:
@@ -53,8 +56,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Fail unless a result has the columns and rows of a statement."""
-    expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    actual, expected = _as_table(result), run_sql(statement, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_rows(rows_of(actual), rows_of(expected))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.building import small_lists
-from undertone.session import build_session
+from undertone.session import build_session, defaults
 
 # Every example runs a Spark job, so there are few of them and each holds many rows.
 settings.register_profile(
@@ -43,9 +43,8 @@ def lists(spark):
     return small_lists(spark)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep Spark from merging small shuffles into one task, which would hide mistakes at the seams."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield

@@ -26,6 +26,9 @@ def test_from_word_files_to_counts_and_back_to_messages(spark, run, tmp_path):
     run("count ~/archive --output ~/counts --checkpoint ~/c2 --once")
     counts = spark.read.parquet(str(tmp_path / "counts"), recursiveFileLookup=True)
     assert_rows(counts.select("window_start", "polarity", "n"), [(at(), "Positive", 1), (at(), "Negative", 1)])
+    run("count ~/archive --form chart --output ~/chart --checkpoint ~/c3 --once")
+    bars = spark.read.parquet(str(tmp_path / "chart"), recursiveFileLookup=True)
+    assert_rows(bars.select("polarity", "n"), [("Positive", 1), ("Negative", 1)])
     run("publish ~/archive --topic again --output ~/outbox")
     published = topics.read_published(spark, str(tmp_path / "outbox"))
     assert_rows(published, [("again", "2024-03-04T00:00:00.000000Z", text) for text in ("Not good", "mice")])

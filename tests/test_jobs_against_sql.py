@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state equals that statement: on sample data, awkward data and no data."""
+"""Every job whose result SQL can state equals that statement, and every job copes with awkward and empty data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,30 +12,40 @@ from undertone.plans.catalog import JOBS
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_data.tables(seed=7))
+def folders(spark, data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_data.tables(seed=7)),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def runs(request, spark, folders, many_partitions):
+    """Run the selected tests' jobs several at a time, since one small job leaves most cores idle."""
 
+    def run(name: str, data: str):
+        return JOBS[name](spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql.statement(name), data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_data(spark, awkward_dir, many_partitions, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql.statement(name), awkward_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_result_equals_sql(runs, folders, name, data):
+    assert_matches_sql(runs[name, data].result(), sql.statement(name), folders[data])
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(sql.names())))
-def test_other_jobs_survive_awkward_data(spark, awkward_dir, name):
-    JOBS[name](spark, awkward_dir).collect()
+@pytest.mark.parametrize("data", ["awkward"])
+def test_other_jobs_run(runs, name, data):
+    assert runs[name, data].exception() is None
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (4 if name == "scoring_rule_effects" else 0)
+@pytest.mark.parametrize("data", ["empty"])
+def test_no_input_gives_no_rows(runs, name, data):
+    assert runs[name, data].result().num_rows == (4 if name == "scoring_rule_effects" else 0)

@@ -6,12 +6,14 @@ import pytest
 
 from tests import awkward_data
 from tests.awkward_data import HEADER
-from tests.building import Feed, at, frame, message, write_data_folder
+from tests.building import Feed, at, frame, message, small_lists, write_data_folder
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from undertone.operators import word_table
 from undertone.operators.scoring import label_messages, labelled_posts
 from undertone.plans import sql
 from undertone.sources import archive, legacy_archive
 from undertone.sources.sinks import BatchLog
+from undertone.sources.tables import stream_table
 from undertone.streaming import authors, counting, feedback, scoring, stories, trends
 from undertone.streaming.schedule import Schedule
 
@@ -75,6 +77,23 @@ def test_a_job_with_a_new_checkpoint_adds_to_an_existing_archive(spark, lists, f
     assert archive.read_archive(spark, out).count() == 2
 
 
+def test_scoring_streams_with_lists_too_large_to_ship(spark, feed, out, monkeypatch):
+    monkeypatch.setattr(word_table, "MAX_SHIPPED_BYTES", 0)
+    joined = small_lists(spark)
+    for offset, text in enumerate(["never good", "never bad"]):
+        feed.deliver(message(offset, text))
+        scoring.start_scoring(feed.stream, joined, out, feed.schedule, on_preview=None).awaitTermination()
+    labels = archive.read_archive(spark, out).select("raw_text", "polarity")
+    assert_rows(labels, [("never good", "Negative"), ("never bad", "Positive")])
+
+
+def test_a_table_stored_as_a_folder_streams_whole(spark, tmp_path, out):
+    rows = [message(offset, "good") for offset in range(9)]
+    frame(spark, "messages", rows).repartition(3).write.parquet(str(tmp_path / "messages.parquet"))
+    Schedule.one_off(spark).append_to(stream_table(spark, str(tmp_path), "messages"), out).awaitTermination()
+    assert_rows(spark.read.parquet(out), rows)
+
+
 def test_both_jobs_run_side_by_side_with_the_counter_first(spark, lists, feed, out, tmp_path):
     totals = BatchLog(spark, str(tmp_path / "totals"), counting.COUNTS_SCHEMA)
     counter = counting.start_counting(

@@ -11,6 +11,7 @@ from tests import by_hand
 from tests.building import at, frame, texts
 from tests.comparing import assert_rows, rows_of
 from undertone.functions import posts, text, times
+from undertone.functions.sql import string_literal
 from undertone.operators.preprocess import clean, stamp
 from undertone.operators.word_lists import WordLists
 
@@ -96,6 +97,11 @@ def test_parts_of_a_post(spark):
     assert found == [("ann_1", ["go", "caf"], ["ann_1", "bob"], ["https", "www.a.example"])]
 
 
+def test_any_string_survives_as_a_sql_literal(spark):
+    values = ["it's", "\\", "\\%_", "\\u0041", "${spark.app.name}", "{x}", "a\nb", "--", "😀", ""]
+    assert rows_of(spark.range(1).selectExpr(*map(string_literal, values))) == [tuple(values)]
+
+
 def test_digest_tells_field_boundaries_and_nulls_apart(spark):
     pairs = [("ab", "c"), ("a", "bc"), (None, "a"), ("a", None), ("", "a"), ("-", "a"), ("1:a", ""), (None, None)]
     assert frame(spark, "a string, b string", pairs).selectExpr(posts.digest("a", "b")).distinct().count() == len(pairs)

@@ -76,8 +76,13 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a CSV archive and keep running counts per label and five-minute window."""
     watch = legacy_archive.watch_archive if args.legacy else archive.watch_archive
     posts = watch(spark, args.archive, infer_schema=args.infer_schema, max_batch_files=args.max_batch_files)
-    totals = BatchLog(spark, args.output, counting.COUNTS_SCHEMA)
-    counting.start_counting(posts, totals, _schedule(args)).awaitTermination()
+    if args.form == "table":
+        start, output = counting.start_counts_upsert, counting.counts_table(spark, args.output)
+    elif args.form == "chart":
+        start, output = counting.start_chart_feed, BatchLog(spark, args.output, counting.FEED_SCHEMA)
+    else:
+        start, output = counting.start_counting, BatchLog(spark, args.output, counting.COUNTS_SCHEMA)
+    start(posts, output, _schedule(args)).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +157,12 @@ def build_parser() -> argparse.ArgumentParser:
     count = command("count", _count)
     count.add_argument("archive")
     _add_schedule(count)
+    count.add_argument(
+        "--form",
+        choices=("log", "table", "chart"),
+        default="log",
+        help="log every new total, keep a table of the current ones, or feed a bar chart (%(default)s)",
+    )
     count.add_argument("--legacy", action="store_true", help="the files have backslash escapes and may be damaged")
     count.add_argument("--infer-schema", action="store_true", help="take the fields from the files that are there")
     count.add_argument("--max-batch-files", type=int)

@@ -45,7 +45,7 @@ def term_with(term: str, **fields: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in merged.items())})"
 
 
-def is_scored(term: str) -> str:
+def _is_scored(term: str) -> str:
     """Whether a term takes part in scoring. One-letter lemmas do not even count as distance."""
     return f"coalesce(length({term}.lemma) > 1, true)"
 
@@ -78,8 +78,8 @@ def least_factor() -> str:
     return f"if({neighbour(-1)}.lemma = 'least' AND NOT {excused}, {NEGATION}D, 1D)"
 
 
-def valences(terms: str, rules: Rules = ALL_RULES) -> str:
-    """The valence in context of each scored term, in order. Boosters and unrated terms give null."""
+def _in_context(rules: Rules) -> str:
+    """The valence of the rated ``term`` at place ``i`` of ``context``."""
     earlier = neighbour("-distance")
     value = after_modifiers(
         "term.valence",
@@ -88,14 +88,32 @@ def valences(terms: str, rules: Rules = ALL_RULES) -> str:
     )
     if rules.idioms:
         value = f"coalesce(if(i >= 3 AND {neighbour(-3)}.valence IS NULL, {idiom_valence()}, NULL), {value})"
+    return f"{value} * {least_factor()}"
+
+
+def _for_rated_terms(terms: str, result: str, rules: Rules) -> str:
+    """For each scored term in order, ``result`` if it is rated and no booster, and otherwise null."""
     rated = "term.valence IS NOT NULL" + (" AND term.boost IS NULL" if rules.boosters else "")
     return let(
         "context",
-        f"filter({terms}, term -> {is_scored('term')})",
-        f"transform(context, (term, i) -> if({rated}, {value} * {least_factor()}, NULL))",
+        f"filter({terms}, term -> {_is_scored('term')})",
+        f"transform(context, (term, i) -> if({rated}, {result}, NULL))",
     )
 
 
+def valences(terms: str, rules: Rules = ALL_RULES) -> str:
+    """The valence in context of each scored term, in order. Boosters and unrated terms give null."""
+    return _for_rated_terms(terms, _in_context(rules), rules)
+
+
+def opinions(terms: str) -> str:
+    """A ``struct<word_no, lemma, valence>`` for each rated term, with its place among all the terms."""
+    places = f"filter(sequence(0, size(all_terms) - 1), place -> {_is_scored('get(all_terms, place)')})"
+    opinion = f"struct(places[i] AS word_no, term.lemma AS lemma, {_in_context(ALL_RULES)} + 0D AS valence)"
+    found = f"array_compact({_for_rated_terms('all_terms', opinion, ALL_RULES)})"
+    return let("all_terms", terms, let("places", places, found))
+
+
 def total(values: str) -> str:
     """The sum of an array of valences."""
     return f"aggregate({values}, 0D, (so_far, value) -> so_far + coalesce(value, 0D))"
@@ -113,9 +131,10 @@ def compound(terms: str, rules: Rules = ALL_RULES) -> str:
 
 def shares(values: str, emphasis: str = "0D") -> str:
     """``struct<neg, neu, pos>``: how a post's weight divides up. ``emphasis`` goes to the stronger side."""
-    positive = total(f"transform({values}, value -> if(value > 0, value + 1, NULL))")
-    negative = total(f"transform({values}, value -> if(value < 0, 1 - value, NULL))")
-    neutral = f"array_size(filter({values}, value -> coalesce(value, 0D) = 0))"
+    mass = f"""struct(
+        aggregate(felt, 0D, (so_far, value) -> if(value < 0, so_far + 1 - value, so_far)) AS neg,
+        array_size({values}) - array_size(felt) AS neu,
+        aggregate(felt, 0D, (so_far, value) -> if(value > 0, so_far + 1 + value, so_far)) AS pos)"""
     parts = {
         "neg": f"(mass.neg + if(mass.neg > mass.pos, {emphasis}, 0D))",
         "neu": "mass.neu",
@@ -125,7 +144,7 @@ def shares(values: str, emphasis: str = "0D") -> str:
     whole = f"greatest({' + '.join(parts.values())}, 1D)"
     return let(
         "mass",
-        f"struct({negative} AS neg, {neutral} AS neu, {positive} AS pos)",
+        let("felt", f"filter({values}, value -> value != 0)", mass),
         f"struct({', '.join(f'{part} / {whole} AS {name}' for name, part in parts.items())})",
     )
 

@@ -65,9 +65,4 @@ def score(posts: DataFrame, lists: WordLists) -> DataFrame:
 
 def with_opinions(posts: DataFrame, lists: WordLists) -> DataFrame:
     """Add ``opinions``: a ``struct<word_no, lemma, valence>`` for each rated token of the cleaned posts."""
-    scored_tokens = f"""filter(
-        transform(_terms, (term, word_no) -> struct(word_no AS word_no, term.lemma AS lemma)),
-        token -> {valence.is_scored("token")})"""
-    opinions = f"""array_compact(zip_with({scored_tokens}, {valence.valences("_terms")}, (token, value) -> if(
-        value IS NULL, NULL, struct(token.word_no AS word_no, token.lemma AS lemma, value + 0D AS valence))))"""
-    return computed_once(with_terms(posts, lists, "_terms"), "opinions", opinions).drop("_terms")
+    return computed_once(with_terms(posts, lists, "_terms"), "opinions", valence.opinions("_terms")).drop("_terms")

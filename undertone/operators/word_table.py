@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from undertone.functions.sql import named
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import materialize, new_folder, save
 
 MAX_SHIPPED_WORDS = 500_000
 MAX_SHIPPED_BYTES = 32 << 20
@@ -26,7 +26,7 @@ class WordTable:
             self._n_buckets = head.num_rows // 2 + 1
             self._table = table.sparkSession.createDataFrame(_bucketed(head, self._n_buckets))
         else:
-            self._table = materialize(table)
+            self._table = save(table, f"{new_folder(table.sparkSession, 'words')}/table")
 
     def look_up(self, rows: DataFrame, words: str, into: str) -> DataFrame:
         """Add the column ``into``: for each word of the array expression ``words``, its entry or null."""

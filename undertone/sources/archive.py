@@ -54,26 +54,33 @@ def read_archive(spark: SparkSession, folder: str, extra: Sequence[StructField]
     return records.withColumnsRenamed(FIELDS)
 
 
-def infer_layout(spark: SparkSession, folder: str) -> StructType:
-    """The fields and types of the files in an archive, or the usual ones while it has no files."""
+def infer_layout(spark: SparkSession, folder: str) -> StructType | None:
+    """The fields and types of the files in an archive, if it has any files."""
     if not read_archive(spark, folder).inputFiles():
-        return LAYOUT
+        return None
     found = spark.read.options(**_reading()).csv(folder, inferSchema=True).schema
     # One damaged record would otherwise turn the time into a string.
     return StructType([LAYOUT[field.name] if field.name in FIELDS else field for field in found])
 
 
 def watch_archive(
-    spark: SparkSession, folder: str, *, infer_schema: bool = False, max_batch_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    extra: Sequence[StructField] = (),
+    *,
+    infer_schema: bool = False,
+    max_batch_files: int | None = None,
 ) -> DataFrame:
-    """Stream the posts of an archive as its files appear. The folder may be empty or not exist yet.
+    """Stream the posts of an archive, with their file's ``written_at``. The folder may be empty or missing.
 
-    Records that do not fit the layout, such as those of foreign files, are passed over.
+    Records that do not fit the layout, such as those of foreign files, are passed over. So an archive with
+    further fields needs them named in ``extra``, or inferred.
     """
     files.make_folder(spark, folder)
-    layout = infer_layout(spark, folder) if infer_schema else LAYOUT
-    reader = spark.readStream.options(**_reading())
+    layout = (infer_layout(spark, folder) if infer_schema else None) or StructType([*LAYOUT, *extra])
+    # Spark only notices a wrong number of fields when it parses them all.
+    reader = spark.readStream.options(**_reading(), columnPruning=False, mode="DROPMALFORMED")
     if max_batch_files:
         reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    # Spark only notices a wrong number of fields when it parses them all.
-    return reader.option("columnPruning", False).csv(folder, layout, mode="DROPMALFORMED").withColumnsRenamed(FIELDS)
+    records = reader.csv(folder, layout).selectExpr("*", "_metadata.file_modification_time AS written_at")
+    return records.withColumnsRenamed(FIELDS)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
+# A query copies the session's settings as it starts, so two must not start at once.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,7 @@ class Schedule:
         if large_state:
             settings |= _STATE_ON_DISK
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # A query takes a copy of the settings when it starts.
-        with defaults(spark, settings):
+        with _starting, defaults(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
