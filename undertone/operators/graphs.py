@@ -15,8 +15,10 @@ from undertone.sources.workspace import checkpoint, materialize
 
 # The edges of a node are split into shards of about this many, so that no hub is one task's work.
 SHARD_EDGES = 50_000
-# PageRank extrapolates after this many steps.
+_PARTITION_EDGES = 1_000_000
+# PageRank extrapolates after each cycle of steps. Should that stall, plain steps follow, which always converge.
 _STEPS_PER_CYCLE = 4
+_EXTRAPOLATED_CYCLES = 12
 
 
 class WeightedGraph:
@@ -35,7 +37,10 @@ class WeightedGraph:
         hubs = self.nodes.where(f"out_degree >= {SHARD_EDGES}").selectExpr("node AS source", "out_degree")
         shard = f"pmod(xxhash64(target), coalesce(out_degree, 0) DIV {SHARD_EDGES} + 1) AS shard"
         sharded = edges.join(hubs, "source", "left").selectExpr("source", "target", "weight", shard)
-        self._edges = sharded.repartition("source", "shard")
+        # Cached partitions are never coalesced or split, so their number follows the size of the graph.
+        n_edges, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(min(cores, n_edges // SHARD_EDGES + 1), n_edges // _PARTITION_EDGES)
+        self._edges = sharded.repartition(n_partitions, "source", "shard")
 
     def __enter__(self) -> "WeightedGraph":
         self._edges.persist().count()
@@ -74,13 +79,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     shifted = [f"{after} AS {before}" for before, after in pairwise(trail)]
     with WeightedGraph(edges) as graph:
         state, estimate = graph.nodes, "1D"
-        while True:
+        for cycle in count():
             state = state.selectExpr(*graph.nodes.columns, *(f"{estimate} AS {name}" for name in trail))
             for _ in changes:
                 state = graph.step(state, f"{trail[-1]} / out_weight").selectExpr(
                     *graph.nodes.columns, *shifted, f"{base}D + {damping}D * received AS {trail[-1]}"
                 )
-            mix = _steadiest_mix(state, changes)
+            mix = _steadiest_mix(state, changes) if cycle < _EXTRAPOLATED_CYCLES else np.eye(len(changes))[-1]
             estimate = _mixed(mix, trail[1:])
             change, mean = state.selectExpr(f"max(abs({_mixed(mix, changes)}))", f"avg({estimate})").first()
             if change is None or change <= base * tolerance / 2:
