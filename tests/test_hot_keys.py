@@ -10,7 +10,7 @@ import pytest
 from tests.building import frame, texts
 from tests.comparing import assert_rows, rows_of
 from undertone.functions.sql import named
-from undertone.operators import entities, graphs, sequences, vocabulary
+from undertone.operators import graphs, hashtag_pairs, sequences, vocabulary
 from undertone.operators.preprocess import clean
 from undertone.session import defaults
 
@@ -65,16 +65,30 @@ def test_roots_of_a_deep_tree(spark):
     assert_rows(found, [*((node, 0, node) for node in range(70)), (100, 100, 0)])
 
 
-def test_pairs_of_a_post_with_very_many_hashtags_count_in_full(spark):
-    tag_sets = [range(150), range(60, 260), range(0, 300, 2), [0, 1], [299, 298]]
+def _tagged_posts(spark, names: list[list[str]]):
+    posts = texts(spark, [" ".join(f"#{name}" for name in tags) for tags in names])
+    return posts.selectExpr("*", "if(id % 2 = 1, 'Negative', 'Positive') AS polarity")
+
+
+@pytest.mark.parametrize("tile", [3, 64])
+def test_pairs_of_posts_with_very_many_hashtags_count_in_full(spark, monkeypatch, tile):
+    monkeypatch.setattr(hashtag_pairs, "TILE_TAGS", tile)
+    rng = random.Random(8)
+    tag_sets = [range(150), range(60, 260), range(0, 300, 2), *[range(230, 300)] * 2, [0, 1], [299, 298]]
+    tag_sets += [rng.sample(range(320), rng.randrange(1, 9)) for _ in range(100)]
     names = [sorted(f"t{tag}" for tag in tags) for tags in tag_sets]
-    posts = texts(spark, [" ".join(f"#{name}" for name in tags) for tags in names]).selectExpr(
-        "*", "'Negative' AS polarity"
-    )
     uses = Counter(name for tags in names for name in tags)
-    pairs = Counter(pair for tags in names for pair in combinations(tags, 2))
-    expected = [(a, b, n, n, n * len(names) / (uses[a] * uses[b])) for (a, b), n in pairs.items() if n >= 2]
-    assert_rows(entities.hashtag_pairs(posts), expected)
+    pairs, negative = (
+        Counter(pair for tags in part for pair in combinations(tags, 2)) for part in (names, names[1::2])
+    )
+    expected = [(a, b, n, negative[a, b], n * len(names) / (uses[a] * uses[b])) for (a, b), n in pairs.items() if n > 1]
+    assert_rows(hashtag_pairs.hashtag_pairs(_tagged_posts(spark, names)), expected)
+
+
+def test_a_post_with_every_hashtag_is_not_paired_up(spark):
+    couples = [[f"a{number}", f"b{number}"] for number in range(25_000)]
+    found = hashtag_pairs.hashtag_pairs(_tagged_posts(spark, [*couples, [name for tags in couples for name in tags]]))
+    assert_rows(found.select("first_tag", "second_tag", "n_posts"), [(*tags, 2) for tags in couples])
 
 
 def test_valences_spread_exactly_ten_steps(spark, lists):

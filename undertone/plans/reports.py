@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators import conversations, counts, entities, topic_reports
+from undertone.operators.hashtag_pairs import hashtag_pairs
 from undertone.plans.inputs import Inputs
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import new_folder, save
@@ -52,7 +53,7 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_pair_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtags that are used together, and the labels of the posts that combine them."""
-    return entities.hashtag_pairs(Inputs(spark, data_dir).labelled_posts())
+    return hashtag_pairs(Inputs(spark, data_dir).labelled_posts())
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
