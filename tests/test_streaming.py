@@ -221,6 +221,13 @@ def test_a_window_closes_ten_minutes_after_its_end_and_leaves_no_state(spark, li
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_counting_forgets_old_windows_on_request(spark, tmp_path, out):
+    feed, totals = Feed(spark, tmp_path, "scored_posts"), BatchLog(spark, out, counting.COUNTS_SCHEMA)
+    rows = [(0, "", "", at(minute), "Positive") for minute in (0, 200)]
+    _run_batches(feed, lambda: counting.start_counting(feed.stream, totals, feed.schedule, "1 hour"), rows, rows)
+    assert_rows(totals.latest(counting.COUNTS_KEY).select("window_start", "n"), [(at(), 1), (at(200), 2)])
+
+
 def test_late_posts_withdraw_an_alert(spark, lists, feed, out):
     job, posts = trends.NegativeSpikes(spark, out), labelled_posts(feed.stream, lists)
     for first, n, minute, expected in ((0, 3, 60, (at(60), 3)), (10, 12, 0, (at(), 12))):

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from undertone.functions.sql import named
 from undertone.sources.workspace import materialize
 
-# Offsets are unique in a topic partition, so this puts at most 65,536 of its messages in a block.
-OFFSET_BLOCK = "shiftright(msg_offset, 16)"
+# A block has at most 2 ** 14 rows.
+_BLOCK_BITS = 14
+# Offsets are unique in a topic partition, so they can be cut into blocks without looking at the data.
+OFFSET_BLOCK = f"shiftright(msg_offset, {_BLOCK_BITS})"
 
 # How the value from earlier blocks combines with the value from inside the block.
 _COMBINE = {
@@ -30,13 +32,13 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
 
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``block``, cutting the sorted rows into runs of at most 16,384, however keys and times are skewed.
+    """Add ``block``, cutting the sorted rows into runs of bounded length, however keys and times are skewed.
 
     The sort's ranges come from a sample. ``rows`` is therefore read twice, and the result must be stored before
     it is used in more than one place.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return in_order.selectExpr("*", "shiftright(monotonically_increasing_id(), 14) AS block")
+    return in_order.selectExpr("*", f"shiftright(monotonically_increasing_id(), {_BLOCK_BITS}) AS block")
 
 
 def running(

@@ -1,5 +1,6 @@
 """The word lists behind cleaning and scoring, and the lookup tables derived from them."""
 
+import json
 from collections.abc import Callable
 from functools import cached_property, lru_cache, partial
 
@@ -38,9 +39,9 @@ WITH candidates AS (
     SELECT form, nouns.word, 1, false, true
     FROM {irregulars} irregulars LEFT JOIN {nouns} nouns ON irregulars.lemma = nouns.word
     UNION ALL
-    SELECT left(word, length(word) - length(ending[1])) || ending[0], word, 2 + place, true, false
-    FROM {nouns} LATERAL VIEW posexplode(%s) AS place, ending
-    WHERE endswith(word, ending[1])
+    SELECT left(word, length(word) - length(singular)) || plural, word, 2 + place, true, false
+    FROM {nouns} LATERAL VIEW posexplode(from_json(:endings, 'map<string, string>')) AS place, plural, singular
+    WHERE endswith(word, singular)
 )
 SELECT word, if(
     bool_or(irregular),
@@ -50,7 +51,7 @@ SELECT word, if(
 FROM candidates
 GROUP BY word
 HAVING noun IS NOT NULL
-""" % f"array({', '.join(f'array{pair}' for pair in PLURAL_ENDINGS)})"
+"""
 
 # One row for each lemma that a scoring rule can ask about.
 _LEMMA_FACTS = """
@@ -103,8 +104,8 @@ class WordLists:
             raise ValueError(f"unknown word lists {unknown}; expected some of {LIST_NAMES}")
         return WordLists(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
-    def _query(self, sql: str, *names: str) -> DataFrame:
-        return self.spark.sql(sql, **{name: self.table(name) for name in names})
+    def _query(self, sql: str, *names: str, **parameters: str) -> DataFrame:
+        return self.spark.sql(sql, parameters, **{name: self.table(name) for name in names})
 
     @cached_property
     def valences(self) -> DataFrame:
@@ -117,7 +118,7 @@ class WordLists:
 
         A listed irregular form takes only the lemmas listed for it, never those of the regular endings.
         """
-        return self._query(_FORMS, "nouns", "irregulars")
+        return self._query(_FORMS, "nouns", "irregulars", endings=json.dumps(dict(PLURAL_ENDINGS)))
 
     @cached_property
     def lemma_facts(self) -> DataFrame:

@@ -75,7 +75,7 @@ def _as_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``: its path as ``file_id``, ``written_at`` and ``csv_text``."""
+    """One row per non-empty file below ``folder``: its path as ``file_id``, ``written_at`` and ``csv_text``."""
     return _as_files(spark.read, folder)
 
 

@@ -27,9 +27,15 @@ SLIDING_SCHEMA = (
 SLIDING_KEY = ("topic", "window_start")
 
 
-def start_counting(archived_posts: DataFrame, totals: BatchLog, schedule: Schedule) -> StreamingQuery:
-    """The counting job: after each batch, log the new total of every label and window that changed."""
-    return schedule.on_changes(window_counts(archived_posts, "stamped_at"), totals.append)
+def start_counting(
+    archived_posts: DataFrame, totals: BatchLog, schedule: Schedule, forget_after: str | None = None
+) -> StreamingQuery:
+    """The counting job: after each batch, log the new total of every label and window that changed.
+
+    With ``forget_after``, such as "7 days", windows that far behind the newest post stop counting and leave the state.
+    """
+    posts = archived_posts.withWatermark("stamped_at", forget_after) if forget_after else archived_posts
+    return schedule.on_changes(window_counts(posts, "stamped_at"), totals.append)
 
 
 def start_chart_feed(archived_posts: DataFrame, feed: BatchLog, schedule: Schedule) -> StreamingQuery:

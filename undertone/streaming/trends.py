@@ -16,7 +16,7 @@ class NegativeSpikes:
     """A table of the five-minute windows in which a topic got far more negative posts than in the hour before.
 
     A late post updates its own window and the twelve that it is a baseline for, so it can raise or withdraw
-    an alert. A withdrawn alert stays in the table, no longer ``active``.
+    an alert. The table keeps every window with ``min_posts`` negative posts, and marks the alerts as ``active``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_posts: int = 3, factor: int = 3):
