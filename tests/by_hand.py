@@ -1,4 +1,4 @@
-"""Cleaning and scoring in plain Python, one text and one word at a time, on the small word lists."""
+"""Cleaning, scoring with the small word lists, and reading old files, all in plain Python."""
 
 import math
 import re
@@ -53,3 +53,23 @@ def squeezed(total: float) -> float:
 
 def compound(cleaned: str) -> float:
     return squeezed(sum(valences(cleaned)))
+
+
+def old_records(body: str) -> list[list[str] | None]:
+    """The fields of each record of an old file, read character by character. An unclosed quote gives None."""
+    records, fields, is_quoted, is_blank, place = [], [""], False, True, 0
+    while place < len(body):
+        char, place = body[place], place + 1
+        if is_quoted and char == "\\" and body[place : place + 1] in ('"', "\\"):
+            fields[-1], place = fields[-1] + body[place], place + 1
+        elif char == '"' and (is_quoted or not fields[-1]):
+            is_quoted = not is_quoted
+        elif is_quoted or char not in ",\n":
+            fields[-1] += char
+        elif char == ",":
+            fields.append("")
+        elif not is_blank:
+            records.append(fields)
+            fields = [""]
+        is_blank = char == "\n" and not is_quoted
+    return records if is_blank else [*records, None if is_quoted else fields]

@@ -1,17 +1,20 @@
 """The CSV archive, old archive files, and the upkeep jobs. The damaged files here are made up."""
 
 import csv
+from datetime import datetime
 from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests import by_hand
 from tests.awkward_data import HEADER
 from tests.building import at, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from undertone.operators import archive_upkeep
 from undertone.sources import archive, legacy_archive
+from undertone.sources.tables import read_table
 
 POST = "cleaned_text string, raw_text string, stamped_at timestamp, polarity string"
 TIME = "2024-03-04T00:00:00.000Z"
@@ -77,6 +80,24 @@ def test_old_records_are_imported_or_quarantined(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine), [*((1, "bad_record", record) for record in bad), *rejected])
 
 
+def _is_good(fields: list[str] | None) -> bool:
+    if fields is None or len(fields) != 4 or fields[3] not in ("Positive", "Negative"):
+        return False
+    try:
+        return datetime.strptime(fields[2], "%Y-%m-%dT%H:%M:%S.%f%z") is not None
+    except ValueError:
+        return False
+
+
+def test_sample_files_are_cut_as_a_character_by_character_reader_would(spark, data_dir):
+    old_files, expected = read_table(spark, data_dir, "archive_files"), []
+    for file_id, _, text in rows_of(old_files):
+        header, _, body = (text or "").partition("\n")
+        outcomes = [_is_good(fields) for fields in by_hand.old_records(body if header == HEADER else "")]
+        expected.append((file_id, outcomes.count(True), outcomes.count(False)))
+    assert_rows(archive_upkeep.audit_files(old_files).select("file_id", "n_good", "n_bad"), expected)
+
+
 def test_audit_of_a_real_folder(spark, tmp_path):
     record = f"a,b,{TIME},Positive"
     contents = {"ok": f"{HEADER}\n{record}", "no_records": HEADER, "damaged": f"{HEADER}\nx\n", "wrong_header": record}

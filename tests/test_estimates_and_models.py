@@ -15,7 +15,7 @@ from undertone.operators.preprocess import clean
 from undertone.operators.scoring import label_texts
 from undertone.operators.topic_reports import QUANTILES
 from undertone.operators.vocabulary import adjacent_lemmas
-from undertone.plans import labelling, learning, reports, sql, streams
+from undertone.plans import labelling, learning, reports, sql, streams, words
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,37 @@ def test_word_cloud_of_the_archive(spark, data_dir):
         assert total == totals[key[0]] and counts[key] >= total / 1000 >= abs(estimate - counts[key])
 
 
+def _edges(statement: str, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    names, ends = np.unique(rows_of(run_sql(sql.expand(statement), data_dir)), return_inverse=True)
+    return names, *ends.reshape(-1, 2).T
+
+
+def test_influence_is_the_converged_page_rank(spark, data_dir, posts):
+    statement = "FROM (SELECT author, unnest(mentions) AS other FROM $posts) WHERE author != other"
+    accounts, source, target = _edges(statement, data_dir)
+    n_links, rank = np.bincount(source, minlength=len(accounts)), np.ones(len(accounts))
+    for _ in range(200):
+        passed = np.bincount(target, rank[source] / n_links[source], len(accounts))
+        rank = 0.15 + 0.85 * (passed + rank[n_links == 0].sum() / len(accounts))
+    found, n_posts = rows_of(reports.mention_influence(spark, data_dir)), Counter(posts.author)
+    assert {row[0]: row[1] for row in found} == pytest.approx(dict(zip(accounts, rank)), rel=0.01)
+    assert all(row[2] == n_posts[row[0]] for row in found)
+
+
+def test_propagated_valences_equal_ten_steps_in_memory(spark, data_dir):
+    statement = """FROM (
+        SELECT unnest(words[:-2]) AS one, unnest(words[2:]) AS other
+        FROM (SELECT string_split(lemma_text, ' ') AS words FROM $lemmatize_posts)) WHERE one != other"""
+    lemmas, first, second = _edges(statement, data_dir)
+    source, target = np.concatenate([first, second]), np.concatenate([second, first])
+    lexicon = dict(rows_of(run_sql(sql.statement("lexicon_valences"), data_dir)))
+    is_rated, values = np.isin(lemmas, list(lexicon)), np.array([lexicon.get(lemma, 0.0) for lemma in lemmas])
+    for _ in range(10):
+        values = np.where(is_rated, values, np.bincount(target, values[source]) / np.bincount(target))
+    found = dict(rows_of(words.valence_propagation(spark, data_dir).select("lemma", "valence")))
+    assert found == pytest.approx(dict(zip(lemmas[~is_rated], values[~is_rated])), abs=1e-9)
+
+
 def test_raw_scoring_agrees_with_people_more_than_cleaned_scoring(spark, data_dir, posts):
     judged = _beside(posts, labelling.raw_text_sentiment(spark, data_dir)).dropna(subset="verdict")
     assert (judged.polarity == judged.verdict).mean() > (judged.polarity_known == judged.verdict).mean()
@@ -154,7 +185,7 @@ def test_forecast_never_sees_the_last_day(spark):
 def test_words_in_the_same_company_are_similar_unless_known_opposites(spark, lists, monkeypatch):
     monkeypatch.setattr(word_vectors, "ENTRIES_PER_PASS", 1)
     usages = {"such {} food": ["good", "goood", "tasty"], "awfully {} train": ["slow", "sluggish", "happy"]}
-    corpus = [pattern.format(word) for pattern, words in usages.items() for word in words] * 6
+    corpus = [pattern.format(word) for pattern, fillers in usages.items() for word in fillers] * 6
     vectors = word_vectors.word_vectors(adjacent_lemmas(clean(texts(spark, [*corpus, "", None]), lists), lists))
     similar = word_vectors.similar_to_lexicon(vectors, lists.valences).where("similarity > 0.9")
     assert_rows(

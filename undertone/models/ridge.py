@@ -4,10 +4,11 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from undertone.functions.sql import named
 from undertone.operators.lexicon_edits import as_lexicon
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import checkpoint, materialize
 
 # MLlib ships the whole weight vector to every task. A larger vocabulary is solved with joins.
 MAX_DENSE_WEIGHTS = 1_000_000
@@ -59,6 +60,9 @@ def _solve_with_mllib(examples: DataFrame, n_lemmas: int, min_posts: int, penalt
     encoder = CountVectorizer(
         inputCol="lemmas", outputCol="features", binary=True, minDF=min_posts, vocabSize=n_lemmas
     ).fit(padded)
+    # The encoder describes every feature in its column's metadata, which would travel with each of the tasks.
+    features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": n_lemmas}})
+    encoded = checkpoint(encoder.transform(padded).select("label", features))
     # MLlib averages the errors, and divides the penalty by the label's standard deviation.
     model = LinearRegression(
         solver="l-bfgs",
@@ -67,7 +71,7 @@ def _solve_with_mllib(examples: DataFrame, n_lemmas: int, min_posts: int, penalt
         regParam=penalty * label_spread / n_rows,
         tol=_SETTLED_ERROR / n_rows,
         maxIter=1000,
-    ).fit(encoder.transform(padded).coalesce(n_rows // _POSTS_PER_TASK + 2))
+    ).fit(encoded.coalesce(n_rows // _POSTS_PER_TASK + 2))
     return spark.createDataFrame(pa.table({"lemma": encoder.vocabulary, "weight": model.coefficients.toArray()}))
 
 
