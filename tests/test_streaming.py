@@ -10,10 +10,9 @@ from tests.building import Feed, at, frame, message, small_lists, write_data_fol
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from undertone.operators import word_table
 from undertone.operators.scoring import label_messages, labelled_posts
-from undertone.plans import sql
+from undertone.plans import sql, streams
 from undertone.sources import archive, legacy_archive
 from undertone.sources.sinks import BatchLog
-from undertone.sources.tables import stream_table
 from undertone.streaming import authors, counting, feedback, scoring, stories, trends
 from undertone.streaming.schedule import Schedule
 
@@ -87,11 +86,13 @@ def test_scoring_streams_with_lists_too_large_to_ship(spark, feed, out, monkeypa
     assert_rows(labels, [("never good", "Negative"), ("never bad", "Positive")])
 
 
-def test_a_table_stored_as_a_folder_streams_whole(spark, tmp_path, out):
-    rows = [message(offset, "good") for offset in range(9)]
-    frame(spark, "messages", rows).repartition(3).write.parquet(str(tmp_path / "messages.parquet"))
-    Schedule.one_off(spark).append_to(stream_table(spark, str(tmp_path), "messages"), out).awaitTermination()
-    assert_rows(spark.read.parquet(out), rows)
+def test_a_kept_job_reads_only_the_files_that_its_table_has_gained(spark, tmp_path, out):
+    folder, table = write_data_folder(tmp_path), tmp_path / "messages.parquet"
+    table.unlink()
+    for offsets in (range(5), range(5, 9)):
+        rows = frame(spark, "messages", [message(offset, "good") for offset in offsets])
+        rows.repartition(2).write.parquet(str(table), mode="append")
+        assert streams.stream_score_to_archive(spark, folder, out).count() == offsets.stop
 
 
 def test_both_jobs_run_side_by_side_with_the_counter_first(spark, lists, feed, out, tmp_path):

@@ -1,6 +1,10 @@
-"""The streaming jobs, each run over a stored backlog until it has caught up."""
+"""The streaming jobs, each run over a stored backlog until it has caught up.
+
+Given the same ``keep`` folder again, a job resumes and reads only the files that its table has gained since.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,42 +14,54 @@ from undertone.operators.scoring import label_messages
 from undertone.plans.inputs import Inputs
 from undertone.sources import archive, legacy_archive, topics
 from undertone.sources.backfill import Backfill, slice_number
-from undertone.sources.sinks import BatchLog
+from undertone.sources.sinks import BatchLog, read_if_present
 from undertone.sources.tables import read_table, stream_table
 from undertone.sources.workspace import new_folder
 from undertone.streaming import authors, counting, feedback, scoring, stories, trends
 from undertone.streaming.schedule import Schedule
 
 
+def _output_and_schedule(spark: SparkSession, name: str, keep: str | None = None) -> tuple[str, Schedule]:
+    folder = keep or new_folder(spark, name)
+    return f"{folder}/{name}", Schedule(f"{folder}/{name}-checkpoint", every=None)
+
+
 def _catch_up_after_each_slice(backfill: Backfill, start: Callable[[], StreamingQuery]) -> None:
     """Start the job anew from its checkpoint for every slice, as a scheduler would."""
     for _ in backfill.arrivals():
         start().awaitTermination()
 
 
-def stream_score_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir, streaming=True).labelled_posts()
+
+
+def stream_score_to_archive(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Run the scoring job over all messages, and return its archive without the processing times."""
-    inputs, folder = Inputs(spark, data_dir, streaming=True), new_folder(spark, "archive")
-    scoring.start_scoring(inputs.messages(), inputs.lists, folder, Schedule.one_off(spark)).awaitTermination()
+    inputs = Inputs(spark, data_dir, streaming=True)
+    folder, schedule = _output_and_schedule(spark, "archive", keep)
+    scoring.start_scoring(inputs.messages(), inputs.lists, folder, schedule).awaitTermination()
     return archive.read_archive(spark, folder).toDF(*archive.FIELDS).drop("Time")
 
 
-def stream_end_to_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_end_to_end_counts(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Run the scoring job into an archive and the counting job out of it, and return the final counts."""
-    inputs, folder = Inputs(spark, data_dir, streaming=True), new_folder(spark, "archive")
-    scoring.start_scoring(
-        inputs.messages(), inputs.lists, folder, Schedule.one_off(spark), time="msg_time", on_preview=None
-    ).awaitTermination()
-    totals = BatchLog(spark, new_folder(spark, "counts"), counting.COUNTS_SCHEMA)
-    counting.start_counting(archive.watch_archive(spark, folder), totals, Schedule.one_off(spark)).awaitTermination()
+    inputs = Inputs(spark, data_dir, streaming=True)
+    folder, schedule = _output_and_schedule(spark, "timed-archive", keep)
+    scorer = scoring.start_scoring(inputs.messages(), inputs.lists, folder, schedule, time="msg_time", on_preview=None)
+    scorer.awaitTermination()
+    output, schedule = _output_and_schedule(spark, "counts", keep)
+    totals = BatchLog(spark, output, counting.COUNTS_SCHEMA)
+    counting.start_counting(archive.watch_archive(spark, folder), totals, schedule).awaitTermination()
     return totals.latest(counting.COUNTS_KEY)
 
 
 def stream_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the old archive files day by day, and return every bar that the live chart would have got."""
     backfill = Backfill(read_table(spark, data_dir, "archive_files"), period_no("written_at", DAY))
-    posts, schedule = legacy_archive.good_records(backfill.stream), Schedule.one_off(spark)
-    feed = BatchLog(spark, new_folder(spark, "feed"), counting.FEED_SCHEMA)
+    posts = legacy_archive.good_records(backfill.stream)
+    output, schedule = _output_and_schedule(spark, "feed")
+    feed = BatchLog(spark, output, counting.FEED_SCHEMA)
     _catch_up_after_each_slice(backfill, lambda: counting.start_chart_feed(posts, feed, schedule))
     return feed.read().drop("batch_id")
 
@@ -53,8 +69,9 @@ def stream_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive in file order, with restarts in between, into a table of counts per label and window."""
     posts = read_table(spark, data_dir, "scored_posts").select("file_id", "stamped_at", "polarity")
-    backfill, schedule = Backfill(posts, slice_number(posts, "file_id", 3)), Schedule.one_off(spark)
-    table = counting.counts_table(spark, new_folder(spark, "counts"))
+    backfill = Backfill(posts, slice_number(posts, "file_id", 3))
+    output, schedule = _output_and_schedule(spark, "counts")
+    table = counting.counts_table(spark, output)
     _catch_up_after_each_slice(backfill, lambda: counting.start_counts_upsert(backfill.stream, table, schedule))
     return table.read().drop("day")
 
@@ -63,116 +80,116 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages in time order, and return the counts of the windows that became final."""
     inputs = Inputs(spark, data_dir)
     slices = slice_number(read_table(spark, data_dir, "messages"), "unix_micros(msg_time)", 3)
-    backfill, schedule = Backfill(inputs.messages(), slices), Schedule.one_off(spark)
-    posts, table = label_messages(backfill.stream, inputs.lists), new_folder(spark, "closed")
+    backfill = Backfill(inputs.messages(), slices)
+    posts = label_messages(backfill.stream, inputs.lists)
+    table, schedule = _output_and_schedule(spark, "closed")
     _catch_up_after_each_slice(backfill, lambda: counting.start_closed_windows(posts, table, schedule))
-    return spark.read.schema(counting.COUNTS_SCHEMA).parquet(table)
+    return read_if_present(spark, table, counting.COUNTS_SCHEMA)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages in offset order, and count the punctual and the late ones per window and label."""
     inputs = Inputs(spark, data_dir)
-    slices = slice_number(read_table(spark, data_dir, "messages"), "msg_offset", 2)
-    backfill, schedule = Backfill(inputs.messages(), slices), Schedule.one_off(spark)
-    posts, job = label_messages(backfill.stream, inputs.lists), counting.LateSplit(spark, new_folder(spark, "late"))
+    backfill = Backfill(inputs.messages(), slice_number(read_table(spark, data_dir, "messages"), "msg_offset", 2))
+    posts = label_messages(backfill.stream, inputs.lists)
+    output, schedule = _output_and_schedule(spark, "late")
+    job = counting.LateSplit(spark, output)
     _catch_up_after_each_slice(backfill, lambda: job.start(posts, schedule))
     return job.counts()
 
 
-def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_sentiment(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each topic's sentiment over the last hour, at every five minutes."""
-    posts = Inputs(spark, data_dir, streaming=True).labelled_posts()
-    windows = BatchLog(spark, new_folder(spark, "sliding"), counting.SLIDING_SCHEMA)
-    counting.start_sliding_sentiment(posts, windows, Schedule.one_off(spark)).awaitTermination()
+    output, schedule = _output_and_schedule(spark, "sliding", keep)
+    windows = BatchLog(spark, output, counting.SLIDING_SCHEMA)
+    counting.start_sliding_sentiment(_post_stream(spark, data_dir), windows, schedule).awaitTermination()
     return windows.latest(counting.SLIDING_KEY)
 
 
-def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_retries(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Every post labelled and stored once, however often its sender delivered it."""
-    messages, table = stream_table(spark, data_dir, "messages"), new_folder(spark, "distinct")
-    lists = Inputs(spark, data_dir).lists
-    scoring.start_deduplicated_scoring(messages, lists, table, Schedule.one_off(spark)).awaitTermination()
+    messages, lists = stream_table(spark, data_dir, "messages"), Inputs(spark, data_dir).lists
+    table, schedule = _output_and_schedule(spark, "distinct", keep)
+    scoring.start_deduplicated_scoring(messages, lists, table, schedule).awaitTermination()
     return spark.read.schema(scoring.DISTINCT_POSTS_SCHEMA).parquet(table)
 
 
-def stream_publish_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_labels(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Publish every post to the output topic for its label, and return the published records."""
-    posts = Inputs(spark, data_dir, streaming=True).labelled_posts()
-    outlet = topics.Outlet(folder=new_folder(spark, "outbox"))
-    scoring.start_publishing(posts, outlet, Schedule.one_off(spark)).awaitTermination()
-    return topics.read_published(spark, outlet.folder)
+    folder, schedule = _output_and_schedule(spark, "outbox", keep)
+    scoring.start_publishing(_post_stream(spark, data_dir), topics.Outlet(folder=folder), schedule).awaitTermination()
+    return topics.read_published(spark, folder)
 
 
-def stream_lexicon_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lexicon_updates(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Every message scored with the lexicon as it had been edited by the message's time."""
     inputs = Inputs(spark, data_dir, streaming=True)
-    scores = BatchLog(spark, new_folder(spark, "scores"), scoring.SCORES_SCHEMA)
-    scoring.start_scoring_with_edits(
-        inputs.messages(),
-        inputs.lists,
-        lambda: read_table(spark, data_dir, "lexicon_edits"),
-        scores,
-        Schedule.one_off(spark),
-    ).awaitTermination()
+    read_edits = partial(read_table, spark, data_dir, "lexicon_edits")
+    output, schedule = _output_and_schedule(spark, "scores", keep)
+    scores = BatchLog(spark, output, scoring.SCORES_SCHEMA)
+    scoring.start_scoring_with_edits(inputs.messages(), inputs.lists, read_edits, scores, schedule).awaitTermination()
     return scores.read().drop("batch_id")
 
 
-def _run_on_posts(start: Callable[[DataFrame, Schedule], StreamingQuery], spark: SparkSession, data_dir: str) -> None:
-    start(Inputs(spark, data_dir, streaming=True).labelled_posts(), Schedule.one_off(spark)).awaitTermination()
-
-
-def stream_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_negative_spikes(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The windows in which a topic got over three times the negative posts usual in the hour before."""
-    job = trends.NegativeSpikes(spark, new_folder(spark, "spikes"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "spikes", keep)
+    job = trends.NegativeSpikes(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.alerts()
 
 
-def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_hashtags(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each hour's five leading hashtags among positive and among negative posts."""
-    job = trends.HashtagBoard(spark, new_folder(spark, "board"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "board", keep)
+    job = trends.HashtagBoard(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.board()
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_sessions(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each author's bursts of activity, and the mood of each."""
-    job = authors.AuthorSessions(spark, new_folder(spark, "sessions"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "sessions", keep)
+    job = authors.AuthorSessions(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.sessions()
 
 
-def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_negative_streaks(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The authors whose last three or more posts are all negative."""
-    job = authors.NegativeStreaks(spark, new_folder(spark, "streaks"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "streaks", keep)
+    job = authors.NegativeStreaks(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.listed_authors()
 
 
-def stream_complaint_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complaint_replies(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Every negative post addressed to an account, and whether that account answered within an hour."""
-    job = authors.ComplaintReplies(spark, new_folder(spark, "complaints"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "complaints", keep)
+    job = authors.ComplaintReplies(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.complaints()
 
 
-def stream_emerging_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_emerging_stories(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The stories that broke in each topic, with their keyword, size, sentiment and first post."""
-    job = stories.EmergingStories(spark, new_folder(spark, "stories"))
-    _run_on_posts(job.start, spark, data_dir)
+    output, schedule = _output_and_schedule(spark, "stories", keep)
+    job = stories.EmergingStories(spark, output)
+    job.start(_post_stream(spark, data_dir), schedule).awaitTermination()
     return job.stories()
 
 
-def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accuracy_monitor(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """How well the live labels agree with the ratings given within a day, per topic and day."""
-    posts, ratings = Inputs(spark, data_dir, streaming=True).labelled_posts(), stream_table(spark, data_dir, "ratings")
-    job = feedback.AccuracyMonitor(spark, new_folder(spark, "monitor"))
-    job.start(posts, ratings, Schedule.one_off(spark)).awaitTermination()
+    output, schedule = _output_and_schedule(spark, "accuracy", keep)
+    job = feedback.AccuracyMonitor(spark, output)
+    job.start(_post_stream(spark, data_dir), stream_table(spark, data_dir, "ratings"), schedule).awaitTermination()
     return job.agreement()
 
 
-def stream_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequent_words(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The approximate word cloud of each label in the archive."""
-    job = trends.WordCloud(spark, new_folder(spark, "cloud"))
-    job.start(stream_table(spark, data_dir, "scored_posts"), Schedule.one_off(spark)).awaitTermination()
+    output, schedule = _output_and_schedule(spark, "cloud", keep)
+    job = trends.WordCloud(spark, output)
+    job.start(stream_table(spark, data_dir, "scored_posts"), schedule).awaitTermination()
     return job.words()

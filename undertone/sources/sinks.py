@@ -11,6 +11,12 @@ from undertone.sources import files
 from undertone.sources.files import OwnedPath
 
 
+def read_if_present(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a Parquet table. One that was never written has none."""
+    locations = [table] if files.exists(spark, table) else []
+    return spark.read.schema(schema).parquet(*locations)
+
+
 def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
     """Publish the files that ``write`` puts at the path it is given as ``folder/name``, at most once.
 
@@ -101,9 +107,8 @@ class PartitionedTable:
     partition: str
 
     def read(self) -> DataFrame:
-        """The table's rows. A table that was never written has none."""
-        locations = [self.folder] if files.exists(self.spark, self.folder) else []
-        return self.spark.read.schema(self.schema).parquet(*locations)
+        """The table's rows."""
+        return read_if_present(self.spark, self.folder, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that occurs in ``rows``. Small ones get one file and large ones are split."""
