@@ -204,7 +204,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if getattr(args, "brokers", None) and not args.topic:
         parser.error("--brokers needs --topic")
     if getattr(args, "keep", None) and "keep" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} writes nothing to keep besides its result")
+        parser.error(f"{args.job} does not take --keep")
     logging.basicConfig()
     logging.getLogger("undertone").setLevel(logging.INFO)
     args.action(build_session(f"undertone {args.command}", s3_settings(args.s3_endpoint, args.s3_region)), args)

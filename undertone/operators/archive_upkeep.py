@@ -109,11 +109,12 @@ def compact(posts: DataFrame, table: PartitionedTable) -> None:
     Raises an error, before it touches the table, if kept and dropped rows do not add up to the input.
     """
     replays = materialize(replayed_files(posts))
-    kept = posts.join(replays, "file_id", "left_anti")
-    n_read, n_kept = posts.count(), kept.count()
-    n_dropped = replays.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+    kept_files = posts.groupBy("file_id").agg(*named(n_rows="count(*)")).join(replays, "file_id", "left_anti")
+    n_kept, n_dropped = (part.selectExpr("coalesce(sum(n_rows), 0)").first()[0] for part in (kept_files, replays))
+    n_read = posts.count()
     if n_kept + n_dropped != n_read:
         raise RuntimeError(f"compaction read {n_read} rows, but would keep {n_kept} and drop {n_dropped}")
+    kept = posts.join(replays, "file_id", "left_anti")
     table.replace(kept.selectExpr("*", f"{utc_date('stamped_at')} AS post_day"))
 
 

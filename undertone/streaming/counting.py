@@ -98,11 +98,12 @@ class LateSplit:
         return schedule.on_rows(posts.select(*POSITION, "msg_time", "raw_text", "polarity"), self._split)
 
     def _split(self, posts: DataFrame, batch: Batch) -> None:
-        posts, clocks = materialize(posts), self._clocks.before(batch)
-        lateness = "greatest(lateness_micros, unix_micros(clock) - unix_micros(msg_time))"
-        judged = with_lateness(posts).join(clocks, list(LOG), "left")
-        too_late = judged.where(f"{lateness} > {self._allowance_micros}")
-        late = self.late_posts.append(too_late.select(posts.columns), batch)
+        posts = materialize(posts)
+        # The newest time of a partition's earlier batches takes part as a message before its first offset.
+        clocks = self._clocks.before(batch).selectExpr(*LOG, "clock AS msg_time", f"{-(2**63)}L AS msg_offset")
+        timeline = posts.unionByName(clocks, allowMissingColumns=True)
+        too_late = with_lateness(timeline).where(f"lateness_micros > {self._allowance_micros}")
+        late = self.late_posts.append(too_late.drop("lateness_micros"), batch)
         counts = (
             posts.selectExpr("msg_time", "polarity", "1 AS on_time", "0 AS late")
             .unionByName(late.selectExpr("msg_time", "polarity", "-1 AS on_time", "1 AS late"))
@@ -110,8 +111,7 @@ class LateSplit:
             .agg(*named(n_on_time="sum(on_time)", n_late="sum(late)"))
         )
         self._increments.append(counts, batch)
-        times = posts.selectExpr(*LOG, "msg_time AS clock").unionByName(clocks)
-        self._clocks.append(times.groupBy(*LOG).agg(*named(clock="max(clock)")), batch)
+        self._clocks.append(timeline.groupBy(*LOG).agg(*named(clock="max(msg_time)")), batch)
 
     def counts(self) -> DataFrame:
         """The punctual and the late messages so far, per window and label."""
