@@ -107,6 +107,7 @@ def test_relabelling_updates_the_table_and_is_idempotent(spark, lists, tmp_path)
 
 
 def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, lists, tmp_path):
+    # Made-up values, one of them deliberately corrupt.
     reasons = {
         b"good \xef\xbf\xbd": None,
         None: "null_value",

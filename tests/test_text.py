@@ -15,7 +15,7 @@ from undertone.functions.sql import string_literal
 from undertone.operators.preprocess import clean, stamp
 from undertone.operators.word_lists import WordLists
 
-# Raw text, plain text, and what Spark's English stop words leave of it.
+# Made-up posts: raw text, plain text, and what Spark's English stop words leave of it.
 CASES = [
     ("RT @fan_1: I LOVE this phone!!! https://t.example/Ab1 #Happy", "love this phone happy", "love phone happy"),
     ("This is not good", "this not good", "good"),
