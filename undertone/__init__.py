@@ -1,5 +1,9 @@
 """Sentiment analytics for tables and streams of short texts, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from undertone.operators.counts import window_counts
 from undertone.operators.preprocess import preprocess
 from undertone.operators.scorers import python_scorer
@@ -26,3 +30,6 @@ __all__ = [
     "watch_archive",
     "window_counts",
 ]
+
+# Tasks carry the functions that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

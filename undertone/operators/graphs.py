@@ -16,6 +16,8 @@ from undertone.sources.workspace import checkpoint, materialize
 # The edges of a node are split into shards of about this many, so that no hub is one task's work.
 SHARD_EDGES = 50_000
 _PARTITION_EDGES = 1_000_000
+# A task merges the nodes of about this many edges at a time before anything is shuffled.
+LOT_EDGES = 200_000
 # PageRank extrapolates after each cycle of steps. Should that stall, plain steps follow, which always converge.
 _STEPS_PER_CYCLE = 4
 _EXTRAPOLATED_CYCLES = 12
@@ -119,7 +121,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     for step in count():
         first = named(component=f"min_by(leader, (xxhash64({step}, leader), leader))")
-        merge = materialize(_leaders_in_each_batch(edges, step).groupBy("node").agg(*first))
+        lots = edges.coalesce(edges.count() // LOT_EDGES + 1)
+        merge = materialize(_leaders_in_each_lot(lots, step).groupBy("node").agg(*first))
         merges.append(merge)
         edges = materialize(
             edges.join(merge.toDF("a", "new_a"), "a")
@@ -138,18 +141,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders_in_each_batch(edges: DataFrame, seed: int) -> DataFrame:
-    """``node, leader``: the first node in hashed order that the edges of one Arrow batch connect a node to."""
+def join_leaders(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest node that each node is connected to, return the same once the edges ``a, b`` are added."""
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
+def _in_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LOT_EDGES:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+def _leaders_in_each_lot(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, leader``: the first node in hashed order that one lot of edges connects a node to."""
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            order = np.argsort(np.concatenate([batch.hash_a, batch.hash_b]))
-            nodes = pd.Index(np.concatenate([batch.a, batch.b])[order]).unique()
-            a, b, leader = nodes.get_indexer(batch.a), nodes.get_indexer(batch.b), np.arange(len(nodes))
-            while (leader[a] != leader[b]).any():
-                np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
+        for lot in _in_lots(batches):
+            order = np.argsort(np.concatenate([lot.hash_a, lot.hash_b]))
+            nodes = pd.Index(np.concatenate([lot.a, lot.b])[order]).unique()
+            leader = join_leaders(np.arange(len(nodes)), nodes.get_indexer(lot.a), nodes.get_indexer(lot.b))
             yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
 
     node_type = edges.schema["a"].dataType.simpleString()

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undertone.session import is_local
+from undertone.session import defaults, is_local
 from undertone.sources.files import OwnedPath
 
 _short_lived: ContextVar[list[OwnedPath] | None] = ContextVar("short_lived", default=None)
@@ -37,8 +37,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def save(rows: DataFrame, table: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, and return that table."""
-    rows.write.parquet(table)
+    """Write ``rows`` as a new Parquet table, and return that table. The shuffle files behind it are released."""
+    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
