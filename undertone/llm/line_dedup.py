@@ -87,31 +87,36 @@ def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
         lines.selectExpr("*", "explode(array(0, 1)) AS deleted")
         .selectExpr("*", "length(line) - deleted AS n", "int(sqrt(n)) + 1 AS width")
         .selectExpr("*", "explode(sequence(0, n, width)) AS before")
-        .selectExpr("*", "least(width, n - before) AS inside")
+        .selectExpr("*", "greatest(n - before - width, 0) AS after")
         .selectExpr(
-            "place",
-            "deleted",
-            "xxhash64(n, before, left(line, before), right(line, n - before - inside)) AS outside",
-            "substring(line, before + 1, inside + deleted) AS block",
+            "* EXCEPT (line, n, width)",
+            "xxhash64(n, before, left(line, before), right(line, after)) AS outside",
+            f"{_block('line')} AS block",
         )
     )
+    variant = "xxhash64(outside, gap, left(block, gap), substring(block, gap + deleted + 1)) AS variant"
     variants = materialize(
         _shared(materialize(blocks), "outside")
         .selectExpr("*", "explode(sequence(0, length(block) - deleted)) AS gap")
-        .selectExpr("place", "xxhash64(outside, gap, left(block, gap), substring(block, gap + deleted + 1)) AS variant")
+        .selectExpr("place", "before", "after", variant)
     )
     groups = variants.groupBy("variant").agg(*named(earliest="min(place)", n="count(*)"))
     followers = variants.join(materialize(groups.where("n > 1")), "variant").where("place != earliest")
+    # Spark's edit distance takes quadratic time even with a bound, so it is given only the blocks.
     return (
-        followers.select("place", "earliest")
-        .distinct()
+        followers.dropDuplicates(["place", "earliest"])
         .join(lines, "place")
-        .join(lines.toDF("earliest", "earlier_line"), "earliest")
-        .where("levenshtein(line, earlier_line, 1) = 1")
+        .join(lines.toDF("earliest", "other"), "earliest")
+        .where("left(line, before) = left(other, before) AND right(line, after) = right(other, after)")
+        .where(f"levenshtein({_block('line')}, {_block('other')}, 1) = 1")
         .select("place")
     )
 
 
+def _block(line: str) -> str:
+    return f"substring({line}, before + 1, length({line}) - before - after)"
+
+
 def _without(text: str, numbers: str) -> str:
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n')"
     kept_text = f"if(size(removed) = 0, given, {let('lines', r"split(given, '\n')", kept)})"
