@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions import valence
 from undertone.operators.scoring import label
 from undertone.operators.word_lists import WordLists
 from undertone.operators.word_table import MAX_SHIPPED_WORDS, WordTable
@@ -20,16 +19,18 @@ def lexicon_scorer(lists: WordLists) -> Scorer:
     return partial(label, lists=lists)
 
 
-def python_scorer(label_texts: Callable[[pd.Series], Iterable[str]]) -> Scorer:
+def python_scorer(label_texts: Callable[..., Iterable[str]], *columns: str) -> Scorer:
     """Make a scorer of a function that takes a Series of cleaned texts and answers one label for each.
 
     The function runs on every partition, a batch of texts at a time. It gets empty texts but no nulls. The
     job fails unless it answers exactly one string per text, since labels would otherwise land on wrong rows.
+    It gets a further Series for each of the ``columns``.
     """
 
-    def label_batch(texts: pd.Series) -> pd.Series:
+    def label_batch(texts: pd.Series, *others: pd.Series) -> pd.Series:
         present = texts.dropna()
-        answer = label_texts(present.reset_index(drop=True)) if len(present) else []
+        given = [values[present.index].reset_index(drop=True) for values in (texts, *others)]
+        answer = label_texts(*given) if len(present) else []
         labels = [answer] if isinstance(answer, str) or not isinstance(answer, Iterable) else list(answer)
         n_labels = sum(isinstance(item, str) for item in labels)
         if not n_labels == len(labels) == len(present):
@@ -40,7 +41,7 @@ def python_scorer(label_texts: Callable[[pd.Series], Iterable[str]]) -> Scorer:
         return pd.Series(labels, index=present.index, dtype=object).reindex(texts.index)
 
     def scorer(posts: DataFrame) -> DataFrame:
-        return posts.withColumn("polarity", F.pandas_udf(label_batch, "string")("cleaned_text"))
+        return posts.withColumn("polarity", F.pandas_udf(label_batch, "string")("cleaned_text", *columns))
 
     return scorer
 
@@ -48,25 +49,18 @@ def python_scorer(label_texts: Callable[[pd.Series], Iterable[str]]) -> Scorer:
 def word_vote_scorer(lists: WordLists, max_words: int = MAX_SHIPPED_WORDS) -> Scorer:
     """An example of a Python scorer: a post is Negative if most of its rated words are.
 
-    A lexicon too large to hold in the Python workers is joined instead, with the same labels.
+    Spark looks the words up for it, so that the Python workers need not hold a lexicon of any size.
     """
-    signs = lists.valences.selectExpr("word", "signum(valence) AS entry")
-    head = signs.limit(max_words + 1).toArrow()
-    if head.num_rows > max_words:
-        return partial(_vote_by_join, signs=WordTable(signs, max_words))
-    shared = lists.spark.sparkContext.broadcast(dict(zip(*head.to_pydict().values())))
+    signs = WordTable(lists.valences.selectExpr("word", "signum(valence) AS entry"), max_words)
 
-    def vote(texts: pd.Series) -> list[str]:
-        sign = shared.value.get
-        return ["Negative" if sum(sign(word, 0) for word in text.split(" ")) < 0 else "Positive" for text in texts]
-
-    return python_scorer(vote)
+    def vote(_texts: pd.Series, votes: pd.Series) -> list[str]:
+        return ["Negative" if sum(own) < 0 else "Positive" for own in votes]
 
+    def scorer(posts: DataFrame) -> DataFrame:
+        rated = signs.look_up(posts, "words", "_votes").withColumn("_votes", F.array_compact("_votes"))
+        return python_scorer(vote, "_votes")(rated).drop("_votes")
 
-def _vote_by_join(posts: DataFrame, signs: WordTable) -> DataFrame:
-    return signs.look_up(posts, "words", "_signs").selectExpr(
-        "* EXCEPT (_signs)", f"{valence.polarity(valence.total('_signs'))} AS polarity"
-    )
+    return scorer
 
 
 def attach_scores(rows: DataFrame, scores: DataFrame, key: Sequence[str]) -> DataFrame:

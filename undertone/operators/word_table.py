@@ -1,22 +1,28 @@
 """Look up every word of a text in a table, keeping one row per text."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from undertone.functions.sql import named
 from undertone.sources.workspace import materialize, new_folder, save
 
 MAX_SHIPPED_WORDS = 500_000
 MAX_SHIPPED_BYTES = 32 << 20
+_LOTS_PER_CORE = 32
 
 
 class WordTable:
     """A table with a unique ``word`` and an ``entry`` of any type, ready for lookups.
 
     A table within the size limits is shipped to the tasks. A lookup is then a plain projection: texts are
-    neither exploded nor shuffled, and on a stream any stateful operator may follow. A larger table is joined
-    instead, which gives the same rows but needs a batch DataFrame.
+    neither exploded nor shuffled. A larger table is joined instead, which gives the same rows. Neither way keeps
+    state, so on a stream any stateful operator may follow, and a checkpoint stays valid as the table grows.
     """
 
     def __init__(self, table: DataFrame, max_words: int = MAX_SHIPPED_WORDS):
@@ -31,7 +37,9 @@ class WordTable:
     def look_up(self, rows: DataFrame, words: str, into: str) -> DataFrame:
         """Add the column ``into``: for each word of the array expression ``words``, its entry or null."""
         rows = rows.selectExpr("*", f"{words} AS _words")
-        return self._project(rows, into) if self.is_shipped else self._join(rows, into)
+        if self.is_shipped:
+            return self._project(rows, into)
+        return self._join_stream(rows, into) if rows.isStreaming else self._join(rows, into)
 
     def _project(self, rows: DataFrame, into: str) -> DataFrame:
         # A lambda cannot name a subquery, so it comes in as a column. Both helper columns are used exactly
@@ -42,8 +50,6 @@ class WordTable:
         )
 
     def _join(self, rows: DataFrame, into: str) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("this word table is too large to ship to the tasks; use it inside foreachBatch")
         # The ids are stored, so that a retried task cannot number its rows differently. Both sides of the
         # word join are fresh shuffles, which lets adaptive execution split the partitions of common words.
         numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
@@ -57,6 +63,39 @@ class WordTable:
             "* EXCEPT (_row, _words, _found)", f"if(size(_words) = 0, array(), _found.entry) AS {into}"
         )
 
+    def _join_stream(self, rows: DataFrame, into: str) -> DataFrame:
+        """On a stream an aggregate would keep state, so each micro-batch is regrouped in small lots instead.
+
+        A lot asks for each of its words once, so even the commonest word reaches the join only once per lot.
+        """
+        n_lots = rows.sparkSession.sparkContext.defaultParallelism * _LOTS_PER_CORE
+        # The rows go through the join too, spread by a hash in place of a word.
+        lots = rows.selectExpr("struct(* EXCEPT (_words)) AS row", "_words AS words").selectExpr(
+            "*", "string(xxhash64(string(row))) AS word", f"pmod(hash(word), {n_lots}) AS lot"
+        )
+        answered = _map_lots(lots, _with_a_row_per_word, lots.schema).join(self._table, "word", "left")
+        schema = answered.selectExpr("row", "array(entry) AS entries").schema
+        return _map_lots(answered, _with_entries, schema).selectExpr("row.*", f"entries AS {into}")
+
+
+def _map_lots(lots: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema.toNullable())
+    return lots.groupBy("lot").applyInArrow(lambda lot: function(lot).cast(arrow_schema), schema.toNullable())
+
+
+def _with_a_row_per_word(lot: pa.Table) -> pa.Table:
+    words = pc.unique(pc.list_flatten(lot["words"]))
+    blanks = {name: pa.nulls(len(words), lot[name].type) for name in ("row", "words")}
+    questions = pa.table(blanks | {"word": words, "lot": pa.repeat(lot["lot"][0], len(words))}, lot.schema)
+    return pa.concat_tables([lot, questions])
+
+
+def _with_entries(lot: pa.Table) -> pa.Table:
+    rows = lot.filter(lot["row"].is_valid())
+    words = rows["words"].combine_chunks()
+    entries = lot["entry"].combine_chunks().take(pc.index_in(words.values, lot["word"]))
+    return pa.table({"row": rows["row"], "entries": pa.ListArray.from_arrays(words.offsets, entries, mask=words.is_null())})
+
 
 def _bucketed(table: pa.Table, n_buckets: int) -> pa.Table:
     """One row with an array of small maps, indexed by the word's hash. Spark searches a map key by key."""
