@@ -51,7 +51,8 @@ def test_page_rank_with_a_sharded_hub_dead_ends_and_a_closed_loop(spark, monkeyp
 
 
 @pytest.mark.parametrize("batch_rows", [16, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, batch_rows):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(graphs, "LOT_EDGES", batch_rows)
     edges = [*zip(range(500), range(1, 501)), *((1000, 1001 + leaf) for leaf in range(300)), (2000, 2001)]
     random.Random(6).shuffle(edges)
     with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):

@@ -1,49 +1,52 @@
-"""Learn one weight per lemma from people's verdicts, by ridge regression without an intercept."""
+"""Learn one weight per lemma from people's verdicts, by ridge regression without an intercept.
 
+The solver is conjugate gradients, with every vector as a column of a table, so no machine holds the vocabulary. It
+starts from the average of the solutions for small lots of posts (Zhang, Duchi and Wainwright, "Divide and Conquer
+Kernel Ridge Regression", COLT 2013), which saves many of its steps.
+"""
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from undertone.functions.sql import named
+from undertone.operators.graphs import WeightedGraph
 from undertone.operators.lexicon_edits import as_lexicon
-from undertone.sources.workspace import checkpoint, materialize
+from undertone.sources.workspace import materialize
 
-# MLlib ships the whole weight vector to every task. A larger vocabulary is solved with joins.
-MAX_DENSE_WEIGHTS = 1_000_000
-# The solver stops once its recent steps have lowered the total squared error by less than this.
-_SETTLED_ERROR = 2e-4
-# Every step of the solver is a Spark job, so tasks with fewer posts than this only add overhead.
-_POSTS_PER_TASK = 100_000
+# A lot has about this many uses of lemmas.
+LOT_USES = 1_000_000
+_STEPS_IN_A_LOT = 500
 
 
 def learn_weights(
-    judged_posts: DataFrame, min_posts: int = 5, penalty: float = 10.0, max_dense: int = MAX_DENSE_WEIGHTS
+    judged_posts: DataFrame, min_posts: int = 5, penalty: float = 10.0, tolerance: float = 0.002
 ) -> DataFrame:
     """``lemma, n_posts, weight`` for the ``lemmas`` in at least ``min_posts`` posts that have a ``verdict``.
 
     The weights of a post's distinct lemmas should add up to 1 if it is Positive and to -1 if it is Negative.
-    They minimize the squared errors plus ``penalty`` times their own squares.
+    Each is within ``tolerance`` of the weights that minimize the squared errors plus ``penalty`` times their squares.
     """
-    examples = materialize(
-        judged_posts.selectExpr(
-            "monotonically_increasing_id() AS post",
-            "if(verdict = 'Positive', 1D, -1D) AS label",
-            "array_distinct(lemmas) AS lemmas",
+    all_uses = materialize(
+        judged_posts.selectExpr("monotonically_increasing_id() AS post", "verdict", "lemmas").selectExpr(
+            "post", "if(verdict = 'Positive', 1D, -1D) AS label", "explode(array_distinct(lemmas)) AS lemma"
         )
     )
-    vocabulary = materialize(
-        examples.selectExpr("explode(lemmas) AS lemma", "label")
-        .groupBy("lemma")
-        .agg(*named(n_posts="count(*)", label_sum="sum(label)"))
-        .where(f"n_posts >= {min_posts}")
+    vocabulary = materialize(all_uses.groupBy("lemma").count().where(f"count >= {min_posts}").select("lemma"))
+    # Posts and lemmas are the nodes of one graph, told apart by a prefix.
+    uses = materialize(all_uses.join(vocabulary, "lemma").selectExpr("'p' || post AS post", "label", "'l' || lemma AS lemma"))
+    n_lots = uses.count() // LOT_USES + 1
+    guesses = (
+        uses.groupBy(*named(lot=f"pmod(xxhash64(post), {n_lots})"))
+        .applyInArrow(lambda lot: _solve_lot(lot, penalty / n_lots), "node string, value double")
+        .groupBy("node")
+        .agg(*named(value=f"sum(value) / {n_lots}"))
     )
-    if 0 < (n_lemmas := vocabulary.count()) <= max_dense:
-        weights = _solve_with_mllib(examples, n_lemmas, min_posts, penalty)
-    else:
-        weights = _solve_with_joins(examples, vocabulary, penalty)
-    return vocabulary.join(weights, "lemma").select("lemma", "n_posts", "weight")
+    values = guesses.union(uses.select("post", "label").distinct())
+    both_ways = "inline(array((post AS source, lemma AS target), (lemma AS source, post AS target)))"
+    with WeightedGraph(uses.selectExpr(both_ways, "1 AS weight")) as graph:
+        solved = _solve(graph, graph.nodes.join(values, "node"), penalty, tolerance)
+    return solved.selectExpr("substr(node, 2) AS lemma", "out_degree AS n_posts", "value AS weight")
 
 
 def as_word_list(weights: DataFrame) -> DataFrame:
@@ -51,57 +54,46 @@ def as_word_list(weights: DataFrame) -> DataFrame:
     return as_lexicon(weights.selectExpr("lemma AS word", "greatest(-4D, least(4D, 4 * weight)) AS valence"))
 
 
-def _solve_with_mllib(examples: DataFrame, n_lemmas: int, min_posts: int, penalty: float) -> DataFrame:
-    spark = examples.sparkSession
-    # MLlib refuses a constant label and ignores a constant feature. Two posts without lemmas rule out both,
-    # and do not move the optimum.
-    padded = examples.drop("post").unionByName(spark.sql("SELECT explode(array(1D, -1D)) AS label, array() AS lemmas"))
-    n_rows, label_spread = padded.selectExpr("count(*)", "stddev(label)").first()
-    encoder = CountVectorizer(
-        inputCol="lemmas", outputCol="features", binary=True, minDF=min_posts, vocabSize=n_lemmas
-    ).fit(padded)
-    # The encoder describes every feature in its column's metadata, which would travel with each of the tasks.
-    features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": n_lemmas}})
-    encoded = checkpoint(encoder.transform(padded).select("label", features))
-    # MLlib averages the errors, and divides the penalty by the label's standard deviation.
-    model = LinearRegression(
-        solver="l-bfgs",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty * label_spread / n_rows,
-        tol=_SETTLED_ERROR / n_rows,
-        maxIter=1000,
-    ).fit(encoded.coalesce(n_rows // _POSTS_PER_TASK + 2))
-    return spark.createDataFrame(pa.table({"lemma": encoder.vocabulary, "weight": model.coefficients.toArray()}))
-
-
-def _solve_with_joins(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 0.002
-) -> DataFrame:
-    """Conjugate gradients with the diagonal as preconditioner, keeping every vector as a column of a table.
+def _solve(graph: WeightedGraph, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Improve the ``value`` of each lemma, given that of each post. The diagonal serves as preconditioner.
 
     No weight is further from the optimum than the length of the residual divided by the penalty.
     """
-    uses = examples.selectExpr("post", "explode(lemmas) AS lemma")
-    scaled = f"residual / (n_posts + {penalty}D)"
-    state = vocabulary.selectExpr("lemma", "n_posts", "0D AS weight", "label_sum AS residual", "0D AS direction")
+    is_lemma, scaled = "startswith(node, 'l')", f"residual / (out_degree + {penalty}D)"
+
+    def there_and_back(rows: DataFrame, from_lemmas: str, from_posts: str) -> DataFrame:
+        at_posts = graph.step(rows, f"if({is_lemma}, {from_lemmas}, NULL)").withColumnRenamed("received", "total")
+        return graph.step(at_posts, f"if({is_lemma}, NULL, {from_posts})")
+
+    def with_vectors(rows: DataFrame, value: str, residual: str, direction: str) -> DataFrame:
+        return rows.select(*graph.nodes.columns, *named(value=value, residual=residual, direction=direction))
+
+    state = with_vectors(there_and_back(state, "value", "value - total"), "value", f"received - {penalty}D * value", "0D")
     last_energy = 1.0
     while True:
-        length, energy = state.selectExpr("sqrt(sum(residual * residual))", f"sum(residual * {scaled})").first()
+        lemmas = state.where(is_lemma)
+        length, energy = lemmas.selectExpr("sqrt(sum(residual * residual))", f"sum(residual * {scaled})").first()
         if (length or 0) <= tolerance * penalty:
-            return state.select("lemma", "weight")
-        state = materialize(
-            state.selectExpr("* EXCEPT (direction)", f"{scaled} + {energy / last_energy}D * direction AS direction")
-        )
-        predictions = uses.join(state, "lemma").groupBy("post").agg(*named(prediction="sum(direction)"))
-        echoes = uses.join(predictions, "post").groupBy("lemma").agg(*named(echo="sum(prediction)"))
-        state = materialize(state.join(echoes, "lemma").selectExpr("*", f"echo + {penalty}D * direction AS image"))
-        step = energy / state.selectExpr("sum(direction * image)").first()[0]
-        state = state.selectExpr(
-            "lemma",
-            "n_posts",
-            f"weight + {step}D * direction AS weight",
-            f"residual - {step}D * image AS residual",
-            "direction",
-        )
+            return lemmas
+        state = with_vectors(state, "value", "residual", f"{scaled} + {energy / last_energy}D * direction")
+        state, image = there_and_back(state, "direction", "total"), f"(received + {penalty}D * direction)"
+        step = energy / state.where(is_lemma).selectExpr(f"sum(direction * {image})").first()[0]
+        state = with_vectors(state, f"value + {step}D * direction", f"residual - {step}D * {image}", "direction")
         last_energy = energy
+
+
+def _solve_lot(uses: pa.Table, penalty: float) -> pa.Table:
+    """The same iteration for one lot, in memory. Its result is only a guess, so it may stop early."""
+    posts, lemmas = (uses[name].combine_chunks().dictionary_encode() for name in ("post", "lemma"))
+    post, lemma = posts.indices.to_numpy(), lemmas.indices.to_numpy()
+    diagonal, residual = np.bincount(lemma) + penalty, np.bincount(lemma, uses["label"].to_numpy())
+    weights, direction, last_energy = np.zeros(len(diagonal)), 0, 1.0
+    for _ in range(_STEPS_IN_A_LOT):
+        energy = residual @ (residual / diagonal)
+        if energy < 1e-12:
+            break
+        direction = residual / diagonal + energy / last_energy * direction
+        image = np.bincount(lemma, np.bincount(post, direction[lemma])[post]) + penalty * direction
+        step, last_energy = energy / (direction @ image), energy
+        weights, residual = weights + step * direction, residual - step * image
+    return pa.table({"node": lemmas.dictionary, "value": weights})

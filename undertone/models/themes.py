@@ -1,23 +1,23 @@
 """Sort posts into themes by the things they talk about.
 
-The commonest subjects are first grouped by how much more often than chance they are named together. Those
-groups seed passes over all posts, in which a post takes the theme that its subjects lean to most, and every
-subject, however rare, comes to lean to the themes of its posts.
+Every subject, however rare, starts with a random vector and then repeatedly takes the mean of the subjects that it is
+named with. Subjects of one field soon point the same way (Lin and Cohen, "Power Iteration Clustering", ICML 2010).
+K-means groups those directions into themes, and a post takes the theme that its subjects lean to most.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from undertone.functions.sql import computed_once, is_one_of, let, named
+from undertone.functions.sql import computed_once, let, named
 from undertone.operators.preprocess import TOKENS
 from undertone.operators.sequences import top
 from undertone.operators.word_lists import WordLists
 from undertone.operators.word_table import WordTable
+from undertone.sources.workspace import materialize
 
-N_SEED_SUBJECTS = 200
-# Groups of seeds grow beyond this share only if there would be too many themes otherwise.
-MAX_SEED_SHARE = 0.4
+_AXES = [f"x{number}" for number in range(24)]
 
 
 def with_subjects(posts: DataFrame, lists: WordLists) -> DataFrame:
@@ -27,29 +27,16 @@ def with_subjects(posts: DataFrame, lists: WordLists) -> DataFrame:
     return subjects.drop("_nouns").where("size(subjects) > 0")
 
 
-def assign_themes(posts: DataFrame, max_themes: int = 12, passes: int = 2) -> DataFrame:
-    """Add a ``theme_id`` that depends only on a post's ``subjects``. The posts are read often; store them.
-
-    The last theme is for posts that share no subject, even indirectly, with any of the others.
-    """
-    groups = _seed_groups(posts, max_themes - 1)
-    n_themes = len(groups) + 1
-    seeds = [
-        (subject, [float(theme == own) for theme in range(n_themes)])
-        for own, group in enumerate(groups)
-        for subject in group
-    ]
-    leanings = posts.sparkSession.createDataFrame(seeds, "word string, entry array<double>")
-    shares = ", ".join(f"count_if(theme_id = {theme}) / count(*)" for theme in range(n_themes))
-    for _ in range(passes):
-        leanings = (
-            _with_best_theme(posts, leanings, n_themes)
-            .where(f"theme_id < {len(groups)}")
-            .selectExpr("explode(subjects) AS word", "theme_id")
-            .groupBy("word")
-            .agg(*named(entry=f"array({shares})"))
-        )
-    return _with_best_theme(posts, leanings, n_themes)
+def assign_themes(posts: DataFrame, max_themes: int = 12, steps: int = 6) -> DataFrame:
+    """Add a ``theme_id`` that depends only on a post's ``subjects``. The posts are read twice; store them."""
+    subjects = _directions(posts, steps)
+    centres = _centres(subjects, max_themes)
+    cosines = (" + ".join(f"{value}D * direction[{axis}]" for axis, value in enumerate(centre)) for centre in centres)
+    leanings = WordTable(subjects.selectExpr("word", f"array({', '.join(cosines)}) AS entry"))
+    votes = f"""aggregate(_leanings, array_repeat(0D, {len(centres)}),
+        (so_far, leaning) -> zip_with(so_far, leaning, (a, b) -> a + b))"""
+    best = let("votes", votes, "int(array_position(votes, array_max(votes))) - 1")
+    return computed_once(leanings.look_up(posts, "subjects", "_leanings"), "theme_id", best).drop("_leanings")
 
 
 def leading_words(themed_posts: DataFrame, n: int = 10) -> DataFrame:
@@ -62,46 +49,34 @@ def leading_words(themed_posts: DataFrame, n: int = 10) -> DataFrame:
     return top(counts, n, ["theme_id"], ["n_posts DESC", "word"])
 
 
-def _with_best_theme(posts: DataFrame, leanings: DataFrame, n_themes: int) -> DataFrame:
-    votes = f"""aggregate(array_compact(_leanings), array_repeat(0D, {n_themes}),
-        (so_far, leaning) -> zip_with(so_far, leaning, (a, b) -> a + b))"""
-    best = f"int(if(array_max(votes) > 0, array_position(votes, array_max(votes)), {n_themes}) - 1)"
-    found = WordTable(leanings).look_up(posts, "subjects", "_leanings")
-    return computed_once(found, "theme_id", let("votes", votes, best)).drop("_leanings")
-
-
-def _seed_groups(posts: DataFrame, max_groups: int) -> list[list[str]]:
-    """Group the commonest subjects. At most ``N_SEED_SUBJECTS`` squared counts leave the cluster."""
-    counts = posts.selectExpr("explode(subjects) AS word").groupBy("word").count()
-    seeds = [row.word for row in counts.orderBy(F.desc("count"), "word").take(N_SEED_SUBJECTS)]
-    in_succession = (
-        posts.selectExpr(f"filter(subjects, word -> {is_one_of('word', seeds)}) AS named")
-        .selectExpr("inline(arrays_zip(named, slice(named, 2, size(named)))) AS (first, second)")
-        .where("second IS NOT NULL")
-        .groupBy("first", "second")
-        .count()
+def _directions(posts: DataFrame, steps: int) -> DataFrame:
+    """Each subject as a ``word`` with its ``weight`` and a ``direction`` of unit length, or of none."""
+    # A post links its subjects in a ring, so that a long one costs no more than its length.
+    following = "subjects[(place + 1) % size(subjects)]"
+    both_ways = f"array((word, {following} AS other), ({following} AS word, word AS other))"
+    links = materialize(
+        posts.selectExpr(f"inline(flatten(transform(subjects, (word, place) -> {both_ways})))")
+        .groupBy("word", "other")
+        .agg(*named(n="count(*)"))
     )
-    index = {word: number for number, word in enumerate(seeds)}
-    together = np.eye(len(seeds))
-    for first, second, n in in_succession.collect():
-        together[index[first], index[second]] += n
-    return [[seeds[number] for number in group] for group in _communities(together + together.T, max_groups)]
-
-
-def _communities(links: np.ndarray, max_groups: int) -> list[list[int]]:
-    """Keep merging the two groups that are linked most above chance, until none are and few enough remain."""
-    groups = [[number] for number in range(len(links))]
-    while len(groups) > 1:
-        share = links.sum(axis=1) / links.sum()
-        lift = links / links.sum() / np.outer(share, share)
-        merged_share = np.add.outer(share, share)
-        appeal = np.where((lift > 0) & (merged_share <= MAX_SEED_SHARE), lift, -merged_share)
-        np.fill_diagonal(appeal, -np.inf)
-        kept, absorbed = sorted(np.unravel_index(appeal.argmax(), appeal.shape))
-        if appeal[kept, absorbed] <= 1 and len(groups) <= max_groups:
-            break
-        groups[kept] += groups.pop(absorbed)
-        links[kept] += links[absorbed]
-        links[:, kept] += links[:, absorbed]
-        links = np.delete(np.delete(links, absorbed, axis=0), absorbed, axis=1)
-    return groups
+    means = named(weight="sum(n)", **{axis: f"sum(n * {axis}) / sum(n)" for axis in _AXES})
+    random_signs = (f"signum(xxhash64('{axis}', other)) AS {axis}" for axis in _AXES)
+    vectors = materialize(links.selectExpr("*", *random_signs).groupBy("word").agg(*means))
+    for _ in range(steps - 1):
+        # A subject also counts as its own neighbour, or two that only name each other would swap vectors for ever.
+        neighbours = links.join(vectors.withColumnRenamed("word", "other"), "other").select("word", "n", *_AXES)
+        own = vectors.selectExpr("word", "weight / 4 AS n", *_AXES)
+        vectors = materialize(neighbours.union(own).groupBy("word").agg(*means))
+    average = vectors.selectExpr(*(f"coalesce(sum(weight * {axis}) / sum(weight), 0)" for axis in _AXES)).first()
+    centred = f"array({', '.join(f'{axis} - {mean}D' for axis, mean in zip(_AXES, average))}) AS centred"
+    length = "greatest(sqrt(aggregate(centred, 0D, (sum, x) -> sum + x * x)), 1e-12)"
+    direction = let("length", length, "transform(centred, x -> x / length)")
+    return vectors.selectExpr("word", "weight", centred).selectExpr("word", "weight", f"{direction} AS direction")
+
+
+def _centres(subjects: DataFrame, max_themes: int) -> np.ndarray:
+    if max_themes < 2 or subjects.isEmpty():
+        return np.zeros((1, len(_AXES)))
+    points = subjects.select("weight", array_to_vector("direction").alias("features"))
+    centres = np.array(KMeans(k=max_themes, weightCol="weight", tol=0.01, seed=0).fit(points).clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)

@@ -1,99 +1,125 @@
 """Words that are used alike, found by comparing the company they keep.
 
-A context is a particular word directly before, or directly after. A word's vector holds the square roots of
-its shares in the commonest contexts (Lebret and Collobert, "Word Embeddings through Hellinger PCA", EACL 2014).
-Building it takes only counts, so no machine ever holds the vocabulary.
+A context is a particular word directly before, or directly after. A word is described by the square roots of its
+shares in all its contexts (Lebret and Collobert, "Word Embeddings through Hellinger PCA", EACL 2014). Signed hashing
+folds those into a short vector and keeps their cosines (Weinberger et al., "Feature Hashing for Large Scale Multitask
+Learning", ICML 2009). That takes only aggregates, so no machine ever holds the vocabulary.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.sql import named
-from undertone.operators.sequences import top
+from undertone.functions.sql import let, named
+from undertone.operators.sequences import over, top
 from undertone.sources.workspace import materialize
 
-N_CONTEXTS = 256
-# The vectors of about this many lexicon words, 16 MB, are shipped at a time.
-ENTRIES_PER_PASS = 8_192
-_CANDIDATES_PER_BLOCK = 1_024
-_IS_SPELLING_VARIANT = "levenshtein(word, similar_word) * 4 <= greatest(length(word), length(similar_word))"
+N_AXES = 512
+# A task compares about this many lexicon words with as many other words.
+TILE_WORDS = 2048
+# A word spelt almost like a lexicon word is its variant if their similarity reaches this.
+MIN_VARIANT_SIMILARITY = 0.2
+_AXES_PER_CONTEXT = 4
+# In shorter words, another letter makes another word.
+_MIN_LETTERS_FOR_SLIPS = 5
+
 
+def word_vectors(adjacent: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``uses`` and a ``vector``, from the counts of ``vocabulary.adjacent_lemmas``.
 
-def word_vectors(adjacent: DataFrame, min_uses: int = 5) -> DataFrame:
-    """Each ``word`` with a sparse ``vector`` of unit length, from the counts of ``vocabulary.adjacent_lemmas``."""
+    A vector is a map from axis to value, and has unit length.
+    """
     sides = "inline(array((first AS word, '>' || second AS context), (second AS word, '<' || first AS context)))"
-    cells = materialize(adjacent).selectExpr(sides, "weight")
-    commonest = cells.groupBy("context").agg(*named(uses="sum(weight)")).orderBy(F.desc("uses"), "context")
-    axes = commonest.limit(N_CONTEXTS).selectExpr("posexplode(sort_array(collect_list(context))) AS (axis, context)")
+    hashes = f"transform(sequence(1, {_AXES_PER_CONTEXT}), draw -> xxhash64(draw, context))"
     return (
-        cells.join(F.broadcast(axes), "context")
+        materialize(adjacent)
+        .selectExpr(sides, "weight")
+        .selectExpr("word", "weight", f"explode({hashes}) AS hash")
+        .groupBy("word", *named(axis=f"int(pmod(hash, {N_AXES}))"))
+        .agg(*named(value="sum(if(hash < 0, -1, 1) * sqrt(weight))", weight="sum(weight)"))
         .groupBy("word")
-        .agg(*named(cells="collect_list((axis, weight))", uses="sum(weight)"))
-        .where(f"uses >= {min_uses}")
-        .selectExpr("word", "transform(cells, cell -> (cell.axis, sqrt(cell.weight / uses) AS value)) AS vector")
+        .agg(
+            *named(
+                uses=f"sum(weight) DIV {_AXES_PER_CONTEXT}",
+                vector="map_from_entries(collect_list((axis, value)))",
+                length="greatest(sqrt(sum(value * value)), 1e-9)",
+            )
+        )
+        .selectExpr("word", "uses", "transform_values(vector, (axis, value) -> value / length) AS vector")
     )
 
 
-def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5) -> DataFrame:
-    """For each lexicon word that has a vector, the ``n`` other words with the greatest cosine similarity.
+def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5, min_uses: int = 5) -> DataFrame:
+    """For each lexicon word with ``min_uses``, the ``n`` most similar words, and up to ``n`` spelling variants.
 
     Opposites keep the same company too, so words that the lexicon rates the other way are left out. A null
-    ``similar_valence`` marks a word that the lexicon lacks.
-
-    The search is exact. Each task multiplies its share of the vocabulary with the lexicon's vectors and passes
-    on only its best matches, so work grows linearly with the vocabulary and no pairs are shuffled.
+    ``similar_valence`` marks a word that the lexicon lacks. Only such a word can be a variant, but however rare it is.
     """
-    words = materialize(vectors.join(valences, "word", "left").fillna(0, ["valence"]))
-    entries = words.join(valences, "word", "left_semi")
-    n_passes = entries.count() // ENTRIES_PER_PASS + 1
-    matches = [
-        _best_matches(words, entries.where(f"pmod(xxhash64(word), {n_passes}) = {number}").toArrow(), n + 1)
-        for number in range(n_passes)
-    ]
-    others = reduce(DataFrame.unionByName, matches).where("word != similar_word AND similarity > 0")
+    words = materialize(vectors.join(valences, "word", "left"))
+    common = words.where(f"uses >= {min_uses}")
+    entries = common.where("valence IS NOT NULL")
+    best_first = ["similarity DESC", "similar_word"]
+    alike = top(_best_matches(entries, common, n), n, ["word"], best_first)
+    variants = top(_spelling_variants(entries, words.where("valence IS NULL")), n, ["word"], best_first)
     return (
-        top(others, n, ["word"], ["similarity DESC", "similar_word"])
+        alike.withColumn("is_variant", F.lit(False))
+        .unionByName(variants.withColumn("is_variant", F.lit(True)))
+        .groupBy("word", "similar_word")
+        .agg(*named(similarity="max(similarity)", is_spelling_variant="bool_or(is_variant)"))
+        .selectExpr("*", f"row_number() {over(['word'], best_first)} AS place")
         .join(valences, "word")
         .join(valences.toDF("similar_word", "similar_valence"), "similar_word", "left")
-        .select("word", "valence", "place", "similar_word", "similarity", "similar_valence")
-        .withColumn("is_spelling_variant", F.expr(_IS_SPELLING_VARIANT))
+        .select("word", "valence", "place", "similar_word", "similarity", "similar_valence", "is_spelling_variant")
     )
 
 
-def _best_matches(words: DataFrame, entries: pa.Table, n: int) -> DataFrame:
-    """Each partition's ``n`` most similar words for every entry. The word that sorts first wins a tie."""
-
-    def dense(sparse: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(sparse), N_CONTEXTS))
-        axes, values = sparse.flatten().flatten()
-        matrix[np.repeat(np.arange(len(sparse)), sparse.value_lengths()), axes.to_numpy()] = values.to_numpy()
-        return matrix
-
-    shared = words.sparkSession.sparkContext.broadcast(
-        (entries["word"].to_numpy(), entries["valence"].to_numpy(), dense(entries["vector"].combine_chunks()))
+def _best_matches(entries: DataFrame, words: DataFrame, n: int) -> DataFrame:
+    """An exact search: both sides are cut into shares, and each pair of shares passes on its ``n`` best per entry."""
+    n_rows, n_columns = (side.count() // TILE_WORDS + 1 for side in (entries, words))
+    left = entries.selectExpr("*", f"pmod(hash(word), {n_rows}) AS row", f"explode(sequence(0, {n_columns - 1})) AS col")
+    right = words.selectExpr("*", f"explode(sequence(0, {n_rows - 1})) AS row", f"pmod(hash(word), {n_columns}) AS col")
+    tiles = left.withColumn("is_entry", F.lit(True)).unionByName(right.withColumn("is_entry", F.lit(False)))
+    return tiles.groupBy("row", "col").applyInArrow(
+        lambda tile: _search_tile(tile, n), "word string, similar_word string, similarity double"
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, valences, matrix = shared.value
-        scores, found = np.empty((len(names), 0)), np.empty((len(names), 0), dtype=object)
-        for batch in batches:
-            for start in range(0, len(batch), _CANDIDATES_PER_BLOCK):
-                block = batch.slice(start, _CANDIDATES_PER_BLOCK)
-                similarity = (matrix @ dense(block["vector"]).T).round(6)
-                similarity[np.outer(valences, block["valence"]) < 0] = 0
-                leaders = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
-                scores = np.hstack([scores, np.take_along_axis(similarity, leaders, axis=1)])
-                found = np.hstack([found, block["word"].to_numpy(zero_copy_only=False)[leaders]])
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-                scores, found = np.take_along_axis(scores, best, axis=1), np.take_along_axis(found, best, axis=1)
-        if scores.size:
-            yield pa.record_batch(
-                {"word": names.repeat(scores.shape[1]), "similar_word": found.ravel(), "similarity": scores.ravel()}
-            )
 
-    return words.sortWithinPartitions("word").mapInArrow(search, "word string, similar_word string, similarity double")
+def _search_tile(tile: pa.Table, n: int) -> pa.Table:
+    is_entry = tile["is_entry"].to_numpy()
+    entries, others = tile.filter(is_entry), tile.filter(~is_entry).sort_by("word")
+    (names, valences, matrix), (candidates, their_valences, their_matrix) = map(_unpacked, (entries, others))
+    similarity = (matrix @ their_matrix.T).round(6)
+    similarity[np.outer(valences, their_valences) < 0] = 0
+    # One more is kept, since it may be the entry itself. Of equals, the word that sorts first wins.
+    n_kept = min(n + 1, len(candidates))
+    leaders = np.argpartition(np.arange(len(candidates)) * 1e-12 - similarity, n_kept - 1, axis=1)[:, :n_kept]
+    word, found = names.repeat(n_kept), candidates[leaders.ravel()]
+    scores = np.take_along_axis(similarity, leaders, axis=1).ravel()
+    columns = {"word": pa.array(word, pa.string()), "similar_word": pa.array(found, pa.string()), "similarity": scores}
+    return pa.table(columns).filter((scores > 0) & (word != found))
+
+
+def _unpacked(words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sparse, matrix = words["vector"].combine_chunks(), np.zeros((len(words), N_AXES))
+    matrix[np.repeat(np.arange(len(words)), np.diff(sparse.offsets)), sparse.keys.to_numpy()] = sparse.items.to_numpy()
+    return words["word"].to_numpy(), words["valence"].fill_null(0).to_numpy(), matrix
+
+
+def _spelling_variants(entries: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs that are equal once stretched letters are squeezed and each word loses at most one more letter."""
+    squeezed = r"regexp_replace(word, r'(.)\1++', '$1')"
+    longest = entries.selectExpr("coalesce(max(length(word)), 0)").first()[0]
+    deletions = "transform(sequence(0, length(form)), i -> left(form, i) || substr(form, i + 2))"
+    has_slips = f"length(form) BETWEEN {_MIN_LETTERS_FOR_SLIPS} AND {longest + 1}"
+    keys = f"explode({let('form', squeezed, f'if({has_slips}, {deletions}, array(form))')}) AS key"
+    pairs = entries.selectExpr("word", keys).join(words.selectExpr("word AS similar_word", keys), "key")
+    cosine = "aggregate(map_entries(other), 0D, (sum, cell) -> sum + cell.value * coalesce(vector[cell.key], 0))"
+    return (
+        pairs.select("word", "similar_word")
+        .distinct()
+        .join(entries.select("word", "vector"), "word")
+        .join(words.selectExpr("word AS similar_word", "vector AS other"), "similar_word")
+        .selectExpr("word", "similar_word", f"round({cosine}, 6) AS similarity")
+        .where(f"similarity >= {MIN_VARIANT_SIMILARITY}")
+    )

@@ -54,12 +54,12 @@ class WeightedGraph:
     def step(self, state: DataFrame, send: str) -> DataFrame:
         """Pass ``send``, an expression over ``state``, along all edges, and add the weighted sum ``received``.
 
-        ``state`` is ``nodes`` with any further columns.
+        ``state`` is ``nodes`` with any further columns. A node sends nothing if the expression is null.
         """
         sent = state.selectExpr(
             "node AS source", f"{send} AS sent", f"explode(sequence(0L, out_degree DIV {SHARD_EDGES})) AS shard"
         )
-        flows = self._edges.join(sent.hint("shuffle_hash"), ["source", "shard"])
+        flows = self._edges.join(sent.where("sent IS NOT NULL").hint("shuffle_hash"), ["source", "shard"])
         carried = {name: f"max({name})" for name in state.columns if name != "node"}
         return checkpoint(
             state.unionByName(flows.selectExpr("target AS node", "weight * sent AS flow"), allowMissingColumns=True)
