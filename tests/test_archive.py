@@ -7,13 +7,16 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from tests import by_hand
 from tests.awkward_data import HEADER
 from tests.building import at, frame
 from tests.comparing import assert_rows, rows_of
 from undertone.operators import archive_upkeep
-from undertone.sources import archive, legacy_archive
+from undertone.session import defaults
+from undertone.sources import archive, files, legacy_archive
+from undertone.sources.sinks import Batch
 from undertone.sources.tables import read_table
 
 POST = "cleaned_text string, raw_text string, stamped_at timestamp, polarity string"
@@ -72,9 +75,9 @@ def test_old_records_are_imported_or_quarantined(spark, tmp_path):
         *(f"a,b,{time},Positive" for time in ("2024-02-30T00:00:00.000Z", "2024-03-04T24:00:00.000Z", TIME[:-1], "")),
         f'a,"never closed,{TIME},Positive\na,b,{TIME},Positive\n',
     ]
-    files = [(1, at(), "\n".join([HEADER, *good, "", *bad])), (2, at(), f"{HEADER}\r\n"), (3, at(), None)]
+    old = [(1, at(), "\n".join([HEADER, *good, "", *bad])), (2, at(), f"{HEADER}\r\n"), (3, at(), None)]
     table, quarantine = str(tmp_path / "posts"), str(tmp_path / "quarantine")
-    posts = archive_upkeep.import_files(frame(spark, "archive_files", files), table, quarantine)
+    posts = archive_upkeep.import_files(frame(spark, "archive_files", old), table, quarantine)
     assert_rows(posts, [(1, *post) for post in good.values()])
     rejected = [(2, "wrong_header", f"{HEADER}\r\n"), (3, "unreadable", None)]
     assert_rows(spark.read.parquet(quarantine), [*((1, "bad_record", record) for record in bad), *rejected])
@@ -103,10 +106,60 @@ def test_audit_of_a_real_folder(spark, tmp_path):
     contents = {"ok": f"{HEADER}\n{record}", "no_records": HEADER, "damaged": f"{HEADER}\nx\n", "wrong_header": record}
     for name, content in contents.items():
         (tmp_path / name).write_text(content)
-    audit = archive_upkeep.audit_files(legacy_archive.read_files(spark, str(tmp_path)))
+    audit = archive_upkeep.audit_files(legacy_archive.read_files(spark.read, str(tmp_path), 1000))
     assert_rows(audit.selectExpr("substring_index(file_id, '/', -1)", "status"), zip(contents, contents))
 
 
+@pytest.mark.parametrize("max_length", [2**30, 10], ids=["loaded whole", "parsed as read"])
+def test_one_folder_with_old_new_and_foreign_files(spark, tmp_path, max_length):
+    quoted, too_precise = f'a,"say \\"hi\\", ok\n\n\\\\",{TIME},Negative', f"a,b,{TIME[:-1]}000Z,Positive"
+    contents = {
+        "old.csv": f"{HEADER}\n{quoted}\n\n{too_precise}\na,b,{TIME},\nshort\n,,{TIME},Positive",
+        "foreign.csv": f"Symbol,Name,When,Price\nX,Y,{TIME},12.5\n",
+        "headerless.csv": f"a,b,{TIME},Positive\nc,d,{TIME},Positive\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    exported, scored = ("", 'ends in \\", ""', at(microseconds=1), "Positive"), (None, None, at(), None)
+    archive.append_csv(frame(spark, POST, [exported]), str(tmp_path))
+    archive.append_batch(frame(spark, POST, [scored]), str(tmp_path), Batch("job", 0))
+    with defaults(spark, {"spark.sql.sources.binaryFile.maxLength": max_length}):
+        records = archive.read_records(spark, str(tmp_path))
+        old = [("a", 'say "hi", ok\n\n\\', at(), "Negative"), ("", "", at(), "Positive")]
+        assert_rows(archive.good_posts(records).drop("file_id", "written_at"), [*old, exported, scored])
+        assert_rows(
+            archive.rejects(records).selectExpr("substring_index(file_id, '/', -1)", "problem", "content"),
+            [
+                *(("old.csv", "bad_record", record) for record in (too_precise, f"a,b,{TIME},", "short")),
+                ("foreign.csv", "wrong_header", "Symbol,Name,When,Price"),
+                ("headerless.csv", "wrong_header", f"a,b,{TIME},Positive"),
+            ],
+        )
+
+
+def test_sample_files_give_the_same_posts_when_too_large_to_load(spark, data_dir, tmp_path, monkeypatch):
+    old_files = read_table(spark, data_dir, "archive_files")
+    for file_id, _, text in rows_of(old_files):
+        (tmp_path / f"{file_id}.csv").write_bytes((text or "").encode())
+    monkeypatch.setattr(archive, "MAX_WHOLE_FILE_BYTES", 0)
+    posts = archive.good_posts(archive.read_records(spark, str(tmp_path))).select(*legacy_archive.POST_COLUMNS)
+    assert_rows(posts, rows_of(legacy_archive.good_records(old_files).select(posts.columns)))
+
+
+def test_batches_are_published_once_by_manifest_and_never_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "move")
+    rows = [(str(number), "b", at(), "Positive") for number in range(12)]
+    archive.create(spark, str(tmp_path))
+    # What a failed attempt at the first batch might leave behind.
+    leftover = tmp_path / "_scored" / "batch=job-0000000000" / "part-0.csv"
+    leftover.parent.mkdir()
+    leftover.write_text(f"{HEADER}\nhalf,written,{TIME},Pos")
+    for number in [*range(12), 11, 3]:
+        archive.append_batch(frame(spark, POST, [rows[number]]), str(tmp_path), Batch("job", number))
+    assert_rows(archive.read_archive(spark, str(tmp_path)), rows)
+    assert_rows(archive.read_records(spark, str(tmp_path)).select(*legacy_archive.POST_COLUMNS), rows)
+
+
 ONE, TWO = ("a", None, at(), "Positive"), (None, "a", None, "Positive")
 FILES = {1: [ONE, TWO, TWO], 2: [TWO, ONE, TWO], 3: [ONE, ONE, TWO], 4: [ONE, TWO], 5: [TWO, TWO, ONE]}
 ARCHIVED = [(file_id, *row) for file_id, rows in FILES.items() for row in rows]
@@ -132,3 +185,17 @@ def test_compaction_stops_if_rows_go_missing(spark, tmp_path, monkeypatch):
             frame(spark, "scored_posts", ARCHIVED), archive_upkeep.compacted_table(spark, str(tmp_path))
         )
     assert not list(tmp_path.iterdir())
+
+
+def test_compaction_stops_before_the_swap_if_its_files_lack_rows(spark, tmp_path, monkeypatch):
+    table, write = archive_upkeep.compacted_table(spark, str(tmp_path)), DataFrameWriter.parquet
+    archive_upkeep.compact(frame(spark, "scored_posts", ARCHIVED), table)
+    before = rows_of(table.read())
+
+    def lose_rows(writer, path, *arguments, **options):
+        write(writer._df.limit(4).write if str(tmp_path) in path else writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_rows)
+    with pytest.raises(RuntimeError, match="expected 8 rows, but the written files hold 4"):
+        archive_upkeep.compact(frame(spark, "scored_posts", ARCHIVED), table)
+    assert_rows(table.read(), before)

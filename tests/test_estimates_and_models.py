@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.building import at, frame, texts
+from tests.building import at, frame, message, texts, write_data_folder
 from tests.comparing import assert_rows, rows_of, run_sql
 from undertone.functions.posts import POSITION
 from undertone.models import classifier, forecast, ridge, themes, word_vectors
@@ -117,6 +117,40 @@ def test_trained_model_is_accurate_on_held_out_posts(spark, data_dir, tmp_path):
     assert_rows(labelled.select("id", "polarity"), enumerate(["Positive", "Negative", None]))
 
 
+def test_held_out_verdicts_change_no_prediction(spark, tmp_path):
+    messages = [message(offset, ("so good", "so bad", "so so")[offset % 3]) for offset in range(60)]
+    predictions = []
+    for held_out in ("Positive", "Negative"):
+        verdicts = [held_out if offset % 5 == 0 else ("Negative", "Positive")[offset % 3 == 0] for offset in range(60)]
+        ratings = [("t", 0, offset, 1, verdict, at()) for offset, verdict in enumerate(verdicts)]
+        (tmp_path / held_out).mkdir()
+        folder = write_data_folder(tmp_path / held_out, messages=messages, ratings=ratings)
+        trained = learning.trained_polarity_model(spark, folder, str(tmp_path / "models"))
+        predictions.append(rows_of(trained.select("msg_offset", "p_positive")))
+    assert_rows(*predictions)
+
+
+def test_a_kept_folder_gains_a_model_with_each_run_and_serves_the_newest(spark, tmp_path):
+    for name, (kind, cruel) in enumerate([("Positive", "Negative"), ("Negative", "Positive")]):
+        (tmp_path / str(name)).mkdir()
+        archived = [(1, "kind", "", at(), kind), (1, "cruel", "", at(), cruel)] * 10
+        folder = write_data_folder(tmp_path / str(name), scored_posts=archived)
+        learning.stream_model_scoring(spark, folder, str(tmp_path / "models"))
+        scorer = classifier.load_scorer(spark, str(tmp_path / "models"))
+        assert scorer(texts(spark, ["kind"], "cleaned_text")).first().polarity == kind
+
+
+def test_a_later_run_adds_its_days_to_the_stored_sketches(spark, tmp_path):
+    runs = [[(0, "ann"), (1, "bob")], [(1, "bob"), (1, "cy"), (2, "ann")]]
+    for number, posts in enumerate(runs):
+        (tmp_path / str(number)).mkdir()
+        messages = [message(offset, "good", at(days=day), author) for offset, (day, author) in enumerate(posts)]
+        folder = write_data_folder(tmp_path / str(number), messages=messages)
+        reach = reports.approx_author_reach(spark, folder, str(tmp_path / "sketches"))
+    expected = [("2024-03-04", 1, 1), ("2024-03-05", 2, 2), ("2024-03-06", 1, 1), ("all", 4, 3)]
+    assert_rows(reach.select("span", "n_posts", "approx_authors"), expected)
+
+
 def test_model_of_the_archive_agrees_with_the_lexicon(spark, data_dir, posts):
     both = _beside(posts, learning.stream_model_scoring(spark, data_dir))
     assert len(both) == len(posts)
@@ -144,12 +178,13 @@ def test_learned_weights_are_the_ideal_ones_and_the_scorer_reads_them(spark, dat
     assert label_texts(texts(spark, ["terrible"]), relearned).first().polarity == "Negative"
 
 
-@pytest.mark.parametrize("max_dense", [100, 0])
+@pytest.mark.parametrize("lot_uses", [1000, 20])
 @pytest.mark.parametrize("verdicts", [["Positive", "Negative", "Negative"], ["Positive"]])
-def test_both_solvers_handle_constant_labels_and_features(spark, max_dense, verdicts):
+def test_solver_reaches_the_ideal_weights_from_any_guess(spark, monkeypatch, lot_uses, verdicts):
+    monkeypatch.setattr(ridge, "LOT_USES", lot_uses)
     rng = random.Random(4)
     examples = [(["always", f"rare{n}", *rng.choices("abc", k=2)], rng.choice(verdicts)) for n in range(40)]
-    learned = ridge.learn_weights(frame(spark, "lemmas array<string>, verdict string", examples), max_dense=max_dense)
+    learned = ridge.learn_weights(frame(spark, "lemmas array<string>, verdict string", examples))
     assert dict(rows_of(learned.select("lemma", "weight"))) == pytest.approx(_ideal_weights(examples), abs=0.003)
 
 
@@ -163,6 +198,17 @@ def test_themes_follow_subject_matter(spark, data_dir, tmp_path):
     } == set(themed.theme_id)
 
 
+def test_rare_subjects_form_themes_of_their_own_beside_a_dominant_field(spark):
+    rng, sizes = random.Random(8), [(1900, 220), (500, 300), (500, 300), (500, 300), (500, 300)]
+    rows = [
+        (field, [f"{field}-{number}" for number in rng.sample(range(n_subjects), 3)])
+        for field, (n_posts, n_subjects) in enumerate(sizes)
+        for _ in range(n_posts)
+    ]
+    themed = themes.assign_themes(frame(spark, "field int, subjects array<string>", rows)).toArrow().to_pandas()
+    assert themed.groupby(["theme_id", "field"]).size().groupby("theme_id").max().sum() >= 0.97 * len(rows)
+
+
 def test_subjects_are_distinct_unrated_nouns(spark, lists):
     found = themes.with_subjects(clean(texts(spark, ["boxes box xes problems geese", "bad", None]), lists), lists)
     assert rows_of(found.select("subjects")) == [(["box", "goose"],)]
@@ -183,7 +229,7 @@ def test_forecast_never_sees_the_last_day(spark):
 
 
 def test_words_in_the_same_company_are_similar_unless_known_opposites(spark, lists, monkeypatch):
-    monkeypatch.setattr(word_vectors, "ENTRIES_PER_PASS", 1)
+    monkeypatch.setattr(word_vectors, "TILE_WORDS", 2)
     usages = {"such {} food": ["good", "goood", "tasty"], "awfully {} train": ["slow", "sluggish", "happy"]}
     corpus = [pattern.format(word) for pattern, fillers in usages.items() for word in fillers] * 6
     vectors = word_vectors.word_vectors(adjacent_lemmas(clean(texts(spark, [*corpus, "", None]), lists), lists))
@@ -197,3 +243,21 @@ def test_words_in_the_same_company_are_similar_unless_known_opposites(spark, lis
             ("happy", 1, "sluggish", False),
         ],
     )
+
+
+def test_rare_contexts_reveal_a_synonym_and_misspellings_are_searched_for(spark, lists):
+    everyday = [(f"common{number}", f"usual{number}", 50) for number in range(400)]
+    rare = [(word, f"rare{number}", 1) for word in ("happy", *(f"glad{n}" for n in range(5))) for number in range(6)]
+    # Misspellings made up for the test, and a word that only looks like one.
+    slips = [("haaappy", "rare0", 1), ("hapy", "rare1", 2), ("porblem", "big", 1), ("probler", "usual1", 9)]
+    adjacent = frame(spark, "first string, second string, weight bigint", [*everyday, *rare, *slips, ("problem", "big", 5)])
+    similar = word_vectors.similar_to_lexicon(word_vectors.word_vectors(adjacent), lists.valences)
+    assert_rows(
+        similar.where("similarity > 0.9 OR is_spelling_variant").select("word", "similar_word", "is_spelling_variant"),
+        [
+            *(("happy", f"glad{n}", False) for n in range(5)),
+            ("happy", "haaappy", True),
+            ("happy", "hapy", True),
+            ("problem", "porblem", True),
+        ],
+    )

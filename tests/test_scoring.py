@@ -10,7 +10,7 @@ from tests.awkward_data import WORDS
 from tests.building import SMALL_LISTS, at, frame, small_lists, texts, write_data_folder
 from tests.comparing import assert_rows, rows_of
 from undertone.operators import scorers, scoring, word_lists, word_table
-from undertone.operators.lexicon_edits import label_as_of
+from undertone.operators.lexicon_edits import scorer_as_of
 from undertone.operators.preprocess import clean, lemmatize
 from undertone.operators.raw_scoring import score_raw
 from undertone.operators.word_lists import WordLists
@@ -92,7 +92,7 @@ def test_each_post_meets_the_lexicon_of_its_time(spark, lists):
     posts = frame(
         spark, "raw_text string, msg_time timestamp", [("never good", at(minute)) for minute in (9, 10, 20, 30)]
     )
-    labelled = label_as_of(clean(posts, lists), lists, frame(spark, "lexicon_edits", edits))
+    labelled = scorer_as_of(lists, frame(spark, "lexicon_edits", edits))(clean(posts, lists))
     expected = {9: -1.48, 10: 3.0, 20: -1.48, 30: 0.0}
     assert_rows(labelled.select("msg_time", "compound"), [(at(m), by_hand.squeezed(s)) for m, s in expected.items()])
 
@@ -146,3 +146,4 @@ def test_word_vote_whatever_the_size_of_the_lexicon(spark, lists, max_words):
     posts = clean(texts(spark, ["love slow slow", "faint bad", "problems", "", None]), lists)
     labelled = scorers.word_vote_scorer(lists, max_words)(posts)
     assert_rows(labelled.select("id", "polarity"), enumerate(["Negative", "Positive", "Positive", "Positive", None]))
+    assert "label_batch" in labelled._jdf.queryExecution().optimizedPlan().toString()

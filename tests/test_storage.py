@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.building import at, frame, message
 from tests.comparing import assert_rows, rows_of
 from undertone.operators import delivery, label_store
 from undertone.operators.lexicon_edits import merge_edits
+from undertone.session import defaults
 from undertone.sources import files, topics, workspace
 from undertone.sources.object_store import s3_settings
 from undertone.sources.sinks import BatchLog, PartitionedTable, write_once
@@ -73,9 +75,18 @@ def test_a_merge_that_died_while_swapping_loses_no_rows(spark, tmp_path, monkeyp
     assert _listing(tmp_path / "part=1") == untouched
 
 
-@pytest.mark.parametrize("max_pushed", [200, 0])
-def test_incremental_load_stores_each_message_once(spark, lists, tmp_path, monkeypatch, max_pushed):
-    monkeypatch.setattr(label_store, "MAX_PUSHED_OFFSETS", max_pushed)
+def test_offsets_reach_the_scan_however_many_topic_partitions_there_are(spark, tmp_path):
+    spark.range(3000).selectExpr("'t' AS topic", "id % 1000 AS partition_id", "id AS msg_offset").write.parquet(
+        table := str(tmp_path / "messages")
+    )
+    reached = spark.range(1000).where("id != 500").selectExpr("'t' AS topic", "id AS partition_id", "id + 1000 AS last_offset")
+    fresh = label_store.beyond(spark.read.parquet(table), reached)
+    with defaults(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThan(msg_offset," in fresh._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(row.msg_offset for row in fresh.collect()) == [500, 1500, *range(2000, 3000)]
+
+
+def test_incremental_load_stores_each_message_once(spark, lists, tmp_path, monkeypatch):
     rows = [message(5, "good"), message(9, "good"), message(0, "bad", partition=1), message(2**40, None)]
     load, append = label_store.IncrementalLoad(spark, str(tmp_path)), BatchLog.append
 
@@ -95,14 +106,21 @@ def test_incremental_load_stores_each_message_once(spark, lists, tmp_path, monke
     assert_rows(load.summary(), [("t", 0, 3, 2, 0, 1, 2**40), ("t", 1, 1, 0, 1, 0, 0)])
 
 
-def test_relabelling_updates_the_table_and_is_idempotent(spark, lists, tmp_path):
-    table = label_store.label_table(spark, str(tmp_path))
+def test_relabelling_scores_only_affected_posts_and_is_idempotent(spark, lists, tmp_path, monkeypatch):
+    table, scored, label = label_store.label_table(spark, str(tmp_path)), set(), label_store.label_stored_text
     label_store.store_labels(
         frame(spark, "messages", [message(0, "chips"), message(1, "good"), message(2, None)]), lists, table
     )
-    edited = lists.replacing(lexicon=merge_edits(lists, frame(spark, "lexicon_edits", [(1, "chip", at(), -2.0)])))
-    assert_rows(label_store.relabel(table, edited), [("t", 0, 0, 0.0, -0.4588, "Positive", "Negative")])
-    assert label_store.relabel(table, edited).isEmpty()
+
+    def note_and_label(posts, edited_lists):
+        scored.update(row.cleaned_text for row in posts.collect())
+        return label(posts, edited_lists)
+
+    monkeypatch.setattr(label_store, "label_stored_text", note_and_label)
+    edits = frame(spark, "lexicon_edits", [(1, "chip", at(), -2.0)])
+    edited = lists.replacing(lexicon=merge_edits(lists, edits))
+    assert_rows(label_store.relabel(table, edited, edits), [("t", 0, 0, 0.0, -0.4588, "Positive", "Negative")])
+    assert label_store.relabel(table, edited, edits).isEmpty() and scored == {"chips"}
     assert_rows(table.read().select("msg_offset", "polarity"), enumerate(["Negative", "Positive", None]))
 
 
@@ -134,11 +152,20 @@ def test_short_lived_tables_are_removed(spark):
     assert not files.exists(spark, stored)
 
 
-def test_broker_records_become_messages(spark):
+def test_topics_are_read_in_limited_batches_and_become_messages(spark):
     layout = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     )
-    messages = topics.as_messages(frame(spark, layout, [(b"k", b"v", "t", 3, 7, at(), 1)]))
+    reader = Mock(**{"load.return_value": frame(spark, layout, [(b"k", b"v", "t", 3, 7, at(), 1)])})
+    reader.format.return_value = reader.options.return_value = reader.option.return_value = reader
+    messages = topics.read_topics(SimpleNamespace(readStream=reader, sparkContext=spark.sparkContext), "host:1", "t")
+    reader.format.assert_called_once_with("kafka")
+    assert reader.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "host:1",
+        "subscribe": "t",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(topics.BATCH_MESSAGES),
+    }
     assert messages.dtypes == frame(spark, SCHEMAS["messages"], []).dtypes
     assert rows_of(messages) == [("t", 3, 7, b"k", b"v", at(), 1)]
 

@@ -1,6 +1,9 @@
 """Streaming jobs across batches, restarts, replays and late arrivals."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,14 +11,17 @@ from tests import awkward_data
 from tests.awkward_data import HEADER
 from tests.building import Feed, at, frame, message, small_lists, write_data_folder
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from undertone.operators import word_table
+from undertone.operators import word_lists, word_table
 from undertone.operators.scoring import label_messages, labelled_posts
 from undertone.plans import sql, streams
-from undertone.sources import archive, legacy_archive
-from undertone.sources.sinks import BatchLog
-from undertone.streaming import authors, counting, feedback, scoring, stories, trends
+from undertone.sources import archive
+from undertone.sources.sinks import BatchLog, CellTable
+from undertone.streaming import authors, counting, erasure, feedback, scoring, stories, trends
 from undertone.streaming.schedule import Schedule
 
+EVERYDAY = [message(minute, "good phone today", at(minute), topic="news") for minute in range(320)]
+OUTAGE = [message(1000 + step, "bad phone #outage", at(302 + step), topic="news") for step in range(8)]
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -65,7 +71,7 @@ def test_scoring_archives_each_message_once(spark, lists, feed, out, tmp_path):
     posts = archive.read_archive(spark, out, feed.stream.schema[:3])
     assert_rows(posts.select("msg_offset", "polarity"), enumerate(["Positive"] * 7 + ["Negative", None]))
     assert sorted(n for _, n in rows_of(posts.groupBy("stamped_at").count())) == [2, 7]
-    assert len(list(tmp_path.glob("out/batch-*"))) == 2
+    assert len(list(tmp_path.glob("out/_scored/batch=*"))) == 2
     assert previews == [5, 2, 2]
 
 
@@ -86,6 +92,29 @@ def test_scoring_streams_with_lists_too_large_to_ship(spark, feed, out, monkeypa
     assert_rows(labels, [("never good", "Negative"), ("never bad", "Positive")])
 
 
+def test_every_labelling_stream_gives_the_same_rows_with_lists_too_large_to_ship(spark, awkward, tmp_path, monkeypatch):
+    names = """closed_windows late_rows sliding_sentiment dedup_retries publish_labels negative_spikes top_hashtags
+        author_sessions negative_streaks complaint_replies accuracy_monitor emerging_stories""".split()
+    tables = awkward[0] | {"messages": awkward[0]["messages"] + EVERYDAY + OUTAGE}
+    folder = write_data_folder(tmp_path, **tables)
+    monkeypatch.setattr(word_table, "MAX_SHIPPED_BYTES", 0)
+    monkeypatch.setattr(word_lists, "MAX_LISTED_STOP_WORDS", 0)
+    assert not word_lists.WordLists.read(spark, folder).terms.is_shipped
+    with ThreadPoolExecutor(4) as pool:
+        results = dict(zip(names, pool.map(lambda name: getattr(streams, f"stream_{name}")(spark, folder), names)))
+    assert_rows(results.pop("emerging_stories").where("topic = 'news'").select("keyword", "n_posts"), [("outage", 8)])
+    for name, result in results.items():
+        assert_matches_sql(result, sql.statement(f"stream_{name}"), folder)
+
+
+def test_a_partitioned_table_streams(spark, tmp_path):
+    folder, table = write_data_folder(tmp_path), tmp_path / "messages.parquet"
+    table.unlink()
+    rows = frame(spark, "messages", [message(0, "good", topic="a"), message(0, "bad", topic="b")])
+    rows.write.partitionBy("topic").parquet(str(table))
+    assert_rows(streams.stream_publish_labels(spark, folder).select("out_topic"), [("a.positive",), ("b.negative",)])
+
+
 def test_a_kept_job_reads_only_the_files_that_its_table_has_gained(spark, tmp_path, out):
     folder, table = write_data_folder(tmp_path), tmp_path / "messages.parquet"
     table.unlink()
@@ -105,16 +134,18 @@ def test_both_jobs_run_side_by_side_with_the_counter_first(spark, lists, feed, o
         feed.deliver(message(0, "good\nbad\n", at(1)), message(1, None, at(4)))
         for query in (scorer, scorer, counter, counter):
             query.processAllAvailable()
+        assert scorer.lastProgress.name.startswith("scoring-") and counter.lastProgress.name.startswith("counting-")
     finally:
         scorer.stop()
         counter.stop()
     assert_rows(totals.latest(counting.COUNTS_KEY), [(at(), at(5), "Negative", 1), (at(), at(5), None, 1)])
 
 
-@pytest.mark.parametrize("watch", [archive.watch_archive, legacy_archive.watch_archive])
-def test_counting_emits_changed_totals_and_passes_over_bad_files(spark, tmp_path, out, watch):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0], ids=["loaded whole", "parsed as read"])
+def test_counting_emits_changed_totals_and_passes_over_bad_files(spark, tmp_path, out, monkeypatch, max_bytes):
+    monkeypatch.setattr(archive, "MAX_WHOLE_FILE_BYTES", max_bytes)
     folder, totals = tmp_path / "archive", BatchLog(spark, out, counting.COUNTS_SCHEMA)
-    posts, schedule = watch(spark, str(folder), infer_schema=True), Schedule.one_off(spark)
+    posts, schedule = archive.watch_archive(spark, str(folder), infer_schema=True), Schedule.one_off(spark)
     batches = [
         [(0, "Positive"), (4.99, "Positive"), (2, "Negative"), (5, "Positive")],
         [(6, "Positive")],
@@ -138,12 +169,13 @@ def test_counting_emits_changed_totals_and_passes_over_bad_files(spark, tmp_path
     assert_rows(emitted, [(batch, label, at(minute), n) for batch, label, minute, n in expected])
 
 
-@pytest.mark.parametrize("watch", [archive.watch_archive, legacy_archive.watch_archive])
-def test_counting_can_infer_another_layout(spark, tmp_path, out, watch):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0], ids=["loaded whole", "parsed as read"])
+def test_counting_can_infer_another_layout(spark, tmp_path, out, monkeypatch, max_bytes):
+    monkeypatch.setattr(archive, "MAX_WHOLE_FILE_BYTES", max_bytes)
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "a.csv").write_text("PolarityScore,Likes,Time\nNegative,3,2024-03-04T00:01:00.000Z\n")
     totals = BatchLog(spark, out, counting.COUNTS_SCHEMA)
-    posts = watch(spark, str(tmp_path / "archive"), infer_schema=True)
+    posts = archive.watch_archive(spark, str(tmp_path / "archive"), infer_schema=True)
     counting.start_counting(posts, totals, Schedule.one_off(spark)).awaitTermination()
     assert_rows(totals.latest(counting.COUNTS_KEY), [(at(), at(5), "Negative", 1)])
 
@@ -222,6 +254,13 @@ def test_a_window_closes_ten_minutes_after_its_end_and_leaves_no_state(spark, li
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_windows_before_1970_close_too(spark, lists, feed, out):
+    long_ago = at(days=-20_000)
+    feed.deliver(message(0, "good", long_ago), message(1, "good", long_ago), message(2, "bad", at(20, days=-20_000)))
+    counting.start_closed_windows(label_messages(feed.stream, lists), out, feed.schedule).awaitTermination()
+    assert_rows(spark.read.parquet(out), [(long_ago, at(5, days=-20_000), "Positive", 2)])
+
+
 def test_counting_forgets_old_windows_on_request(spark, tmp_path, out):
     feed, totals = Feed(spark, tmp_path, "scored_posts"), BatchLog(spark, out, counting.COUNTS_SCHEMA)
     rows = [(0, "", "", at(minute), "Positive") for minute in (0, 200)]
@@ -249,21 +288,72 @@ def test_a_late_positive_post_shortens_and_then_ends_a_streak(spark, lists, feed
         assert_rows(job.listed_authors(), expected)
 
 
-def test_an_edit_made_while_the_job_runs_reaches_the_next_batch(spark, lists, feed, out):
+def test_streak_buckets_are_rewritten_only_when_crowded(spark, lists, feed, out):
+    job, posts = authors.NegativeStreaks(spark, out, max_files=3), labelled_posts(feed.stream, lists)
+    sizes = []
+    for number, text in enumerate(["bad", "good", "bad", "bad"]):
+        feed.deliver(*(message(2 * number + step, text, at(2 * number + step)) for step in range(2)))
+        job.start(posts, feed.schedule).awaitTermination()
+        sizes.append((len(list(Path(out).glob("recent/cell=*/*.parquet"))), spark.read.parquet(f"{out}/recent").count()))
+    assert sizes == [(1, 2), (2, 3), (1, 3), (2, 5)]
+    assert_rows(job.listed_authors(), [("ann", 4, at(4), at(7))])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "most_cells"), [(authors.ComplaintReplies, 2), (authors.NegativeStreaks, 2), (stories.EmergingStories, 6)]
+)
+def test_a_late_post_does_not_make_a_batch_read_or_rewrite_the_history(
+    spark, lists, feed, out, monkeypatch, job_type, most_cells
+):
+    job, posts, read, cells = job_type(spark, out), labelled_posts(feed.stream, lists), set(), CellTable.cells
+    feed.deliver(*(message(day, "@help bad", at(days=day), f"author{day}") for day in range(30)))
+    job.start(posts, feed.schedule).awaitTermination()
+    history = set(Path(out).rglob("*.parquet"))
+
+    def note_cells(table, wanted):
+        rows = cells(table, wanted)
+        read.update(Path(name).parent.name for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(CellTable, "cells", note_cells)
+    monkeypatch.setattr(BatchLog, "read", None)
+    feed.deliver(message(30, "@help bad", at(days=29)), message(31, "@help bad", at(days=1), "author1"))
+    job.start(posts, feed.schedule).awaitTermination()
+    assert 0 < len(read) <= most_cells and history < set(Path(out).rglob("*.parquet"))
+
+
+def test_markers_erase_stored_posts_for_good(spark, lists, feed, out):
+    job, labelled = erasure.ErasableLabels(spark, out), label_messages(feed.stream, lists)
+    batches = [
+        [message(0, "bad secret"), message(1, "good", key="bob"), message(2, "good", key=""), message(0, "good", partition=1)],
+        [message(3, "good secret"), message(4, None), message(5, "good again"), message(6, None, key=""), message(7, "")],
+        [message(8, None, key="Bob")],
+    ]
+    _run_batches(feed, lambda: job.start(labelled, feed.schedule), *batches)
+    remaining = [(0, 1), (0, 2), (1, 0), (0, 5), (0, 7)]
+    assert_rows(job.posts().select("partition_id", "msg_offset", "n_in_window"), [(*place, 5) for place in remaining])
+    assert_rows(job.counts(), [(at(), "Positive", 5)])
+    stored = spark.read.schema("raw_text string").parquet(*map(str, Path(out).rglob("*.parquet")))
+    assert stored.where("contains(raw_text, 'secret')").isEmpty()
+
+
+def test_an_edit_made_while_the_job_runs_reaches_the_next_batch(spark, lists, feed, out, monkeypatch):
+    monkeypatch.setattr(scoring, "scorer_as_of", build := Mock(wraps=scoring.scorer_as_of))
     edits, scores = [], BatchLog(spark, out, scoring.SCORES_SCHEMA)
     schedule = Schedule(feed.schedule.checkpoint, "0 seconds")
     query = scoring.start_scoring_with_edits(
         feed.stream, lists, lambda: frame(spark, "lexicon_edits", edits), scores, schedule
     )
     try:
-        for offset in range(2):
+        for offset in range(3):
             feed.deliver(message(offset, "chips"))
             query.processAllAvailable()
             query.processAllAvailable()
-            edits.append((offset, "chip", at(), -1.0))
+            edits[:] = [(0, "chip", at(), -1.0)]
     finally:
         query.stop()
-    assert_rows(scores.read().select("msg_offset", "polarity"), enumerate(["Positive", "Negative"]))
+    assert_rows(scores.read().select("msg_offset", "polarity"), enumerate(["Positive", "Negative", "Negative"]))
+    assert build.call_count == 2
 
 
 def test_word_cloud_keeps_its_bounds_when_the_vocabulary_outgrows_the_sketch(spark, tmp_path, out):
@@ -301,3 +391,24 @@ def test_a_story_is_told_from_everyday_talk_and_followed(spark, lists, feed, out
             ("launch", at(330), at(337), 8, 0, "love #launch today"),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [[EVERYDAY + OUTAGE[:4], OUTAGE[4:]], [OUTAGE, EVERYDAY], _thirds(_shuffled(EVERYDAY + OUTAGE))],
+    ids=["cut in two", "baseline last", "shuffled"],
+)
+def test_stories_do_not_depend_on_the_batches(spark, lists, feed, out, batches):
+    job, posts = stories.EmergingStories(spark, out), labelled_posts(feed.stream, lists)
+    _run_batches(feed, lambda: job.start(posts, feed.schedule), *batches)
+    assert_rows(job.stories().select("keyword", "first_time", "last_time", "n_posts"), [("outage", at(302), at(309), 8)])
+    assert_rows(job.members().select("msg_offset"), [(row[2],) for row in OUTAGE])
+
+
+def test_a_story_is_found_in_a_busy_topic(spark, lists, feed, out):
+    everyday = [message(number, "good phone today", at(number / 700)) for number in range(700 * 120)]
+    burst = [message(10**6 + number, "phone #recall", at(106 + number / 100)) for number in range(1000)]
+    feed.deliver(*everyday, *burst)
+    job = stories.EmergingStories(spark, out)
+    job.start(labelled_posts(feed.stream, lists), feed.schedule).awaitTermination()
+    assert_rows(job.stories().select("keyword", "n_posts"), [("recall", 1000)])

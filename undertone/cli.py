@@ -13,13 +13,13 @@ from undertone.operators import archive_upkeep, raw_scoring, scorers, scoring
 from undertone.operators.word_lists import LIST_NAMES, WordLists
 from undertone.plans.catalog import JOBS
 from undertone.session import build_session
-from undertone.sources import archive, legacy_archive, topics
+from undertone.sources import archive, topics
 from undertone.sources.object_store import s3_settings
 from undertone.sources.sinks import BatchLog
 from undertone.sources.tables import stream_table
 from undertone.sources.word_files import read_word_file
 from undertone.streaming import authors, counting, stories, trends
-from undertone.streaming.schedule import Schedule
+from undertone.streaming.schedule import Schedule, await_all
 from undertone.streaming.scoring import start_scoring
 
 MONITORS = {
@@ -73,16 +73,20 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Watch a CSV archive and keep running counts per label and five-minute window."""
-    watch = legacy_archive.watch_archive if args.legacy else archive.watch_archive
-    posts = watch(spark, args.archive, infer_schema=args.infer_schema, max_batch_files=args.max_batch_files)
+    """Watch a CSV archive of old and new files, and keep running counts per label and five-minute window."""
+    records = archive.watch_records(
+        spark, args.archive, infer_schema=args.infer_schema, max_batch_files=args.max_batch_files
+    )
     if args.form == "table":
         start, output = counting.start_counts_upsert, counting.counts_table(spark, args.output)
     elif args.form == "chart":
         start, output = counting.start_chart_feed, BatchLog(spark, args.output, counting.FEED_SCHEMA)
     else:
         start, output = counting.start_counting, BatchLog(spark, args.output, counting.COUNTS_SCHEMA)
-    start(posts, output, _schedule(args)).awaitTermination()
+    await_all(
+        start(archive.good_posts(records), output, _schedule(args)),
+        counting.start_rejects_log(records, args.rejects or f"{args.output.rstrip('/')}-rejects", _schedule(args)),
+    )
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,14 +97,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of old CSV files into the tables "posts" and "quarantine"."""
-    old_files = legacy_archive.read_files(spark, args.archive)
-    archive_upkeep.import_files(old_files, f"{args.output}/posts", f"{args.output}/quarantine")
+    archive_upkeep.import_folder(spark, args.archive, f"{args.output}/posts", f"{args.output}/quarantine")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the posts of a CSV archive to a topic."""
     outlet = topics.Outlet(args.brokers, args.output)
-    archive_upkeep.republish(archive.read_archive(spark, args.archive), outlet, args.topic)
+    archive_upkeep.republish(archive.good_posts(archive.read_records(spark, args.archive)), outlet, args.topic)
 
 
 def _word_lists(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +135,12 @@ def _add_message_source(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--brokers", help="Kafka bootstrap servers")
     source.add_argument("--data-dir", help="stream the messages table of this folder instead")
     parser.add_argument("--topic", help="comma-separated topics; required with --brokers")
-    parser.add_argument("--max-batch-messages", type=int, help="the most that one batch takes from the brokers")
+    parser.add_argument(
+        "--max-batch-messages",
+        type=int,
+        default=topics.BATCH_MESSAGES,
+        help="the most that one batch takes from the brokers, or 0 for no limit (%(default)s)",
+    )
     parser.add_argument("--word-lists", required=True, help="the folder with the word lists")
 
 
@@ -163,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         default="log",
         help="log every new total, keep a table of the current ones, or feed a bar chart (%(default)s)",
     )
-    count.add_argument("--legacy", action="store_true", help="the files have backslash escapes and may be damaged")
+    count.add_argument("--rejects", help="where to record the files and records passed over (OUTPUT-rejects)")
     count.add_argument("--infer-schema", action="store_true", help="take the fields from the files that are there")
     count.add_argument("--max-batch-files", type=int)
 

@@ -9,6 +9,7 @@ from undertone.models.naive_bayes import NaiveBayes
 from undertone.operators.scorer_audits import verdicts
 from undertone.operators.scorers import Scorer
 from undertone.sources import files
+from undertone.sources.workspace import LATER_RUNS
 
 # English words that negate what follows, besides those that end in "n't".
 NEGATING_WORDS = (
@@ -53,7 +54,9 @@ def train(examples: DataFrame, text: str, label: str, folder: str) -> None:
 
 
 def load_scorer(spark: SparkSession, folder: str) -> Scorer:
-    """The saved model as a scorer, which adds ``p_positive`` and ``polarity``."""
+    """The newest model saved in ``folder`` as a scorer, which adds ``p_positive`` and ``polarity``."""
+    later = [f"{folder}/{run}" for run in files.matching(spark, folder, LATER_RUNS)]
+    folder = max((run for run in later if files.matching(spark, run, "*/_SUCCESS")), default=folder)
     found = [name for name in files.matching(spark, folder) if name in FEATURES]
     if len(found) != 1:
         raise ValueError(f"expected one saved classifier in {folder}, but found {len(found)}")

@@ -8,6 +8,7 @@ from undertone.functions.times import COUNT_WINDOW, period_no, period_start, utc
 from undertone.operators.scoring import label_stored_text
 from undertone.operators.sequences import running
 from undertone.operators.word_lists import WordLists
+from undertone.sources import archive
 from undertone.sources.legacy_archive import POST_COLUMNS, has_header, split_records
 from undertone.sources.sinks import PartitionedTable
 from undertone.sources.tables import SCHEMAS
@@ -38,6 +39,13 @@ def import_files(archive_files: DataFrame, table: str, quarantine: str) -> DataF
     return save(records.where("is_good").select("file_id", *POST_COLUMNS), table)
 
 
+def import_folder(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
+    """Like ``import_files``, for the files of any size below a folder. Their paths stand in for ``file_id``."""
+    records = materialize(archive.read_records(spark, folder))
+    archive.rejects(records).write.parquet(quarantine)
+    return save(archive.good_posts(records).select("file_id", *POST_COLUMNS), table)
+
+
 def audit_files(archive_files: DataFrame) -> DataFrame:
     """The status of every old file, its numbers of good and bad records, and its last good time."""
     tallies = (
@@ -106,7 +114,8 @@ def compacted_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def compact(posts: DataFrame, table: PartitionedTable) -> None:
     """Rewrite the archive by day without its replayed files, replacing the days that it has.
 
-    Raises an error, before it touches the table, if kept and dropped rows do not add up to the input.
+    Raises an error, before it touches the table, if kept and dropped rows do not add up to the input. The kept
+    rows are counted as planned, and again in the files that were written.
     """
     replays = materialize(replayed_files(posts))
     kept_files = posts.groupBy("file_id").agg(*named(n_rows="count(*)")).join(replays, "file_id", "left_anti")
@@ -114,8 +123,8 @@ def compact(posts: DataFrame, table: PartitionedTable) -> None:
     n_read = posts.count()
     if n_kept + n_dropped != n_read:
         raise RuntimeError(f"compaction read {n_read} rows, but would keep {n_kept} and drop {n_dropped}")
-    kept = posts.join(replays, "file_id", "left_anti")
-    table.replace(kept.selectExpr("*", f"{utc_date('stamped_at')} AS post_day"))
+    dated = posts.selectExpr("*", f"{utc_date('stamped_at')} AS post_day")
+    table.merge(dated, lambda _stored: dated.join(replays, "file_id", "left_anti"), n_rows=n_read - n_dropped)
 
 
 def rescore(posts: DataFrame, lists: WordLists) -> DataFrame:

@@ -1,15 +1,19 @@
 """Stored tables of labelled posts, kept current as messages arrive and as the lexicon changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from undertone.functions.posts import POSITION
-from undertone.functions.sql import named, string_literal
+from undertone.functions.sql import computed_once, named, string_literal
+from undertone.functions.text import tokenize
 from undertone.functions.times import utc_date
 from undertone.operators.delivery import LOG
+from undertone.operators.preprocess import TOKENS
 from undertone.operators.scoring import label_messages, label_stored_text
+from undertone.operators.sequences import over
 from undertone.operators.word_lists import WordLists
-from undertone.sources import files
-from undertone.sources.sinks import Batch, BatchLog, PartitionedTable
+from undertone.operators.word_table import WordTable
+from undertone.sources.sinks import BatchLog, PartitionedTable
 from undertone.sources.workspace import materialize
 
 _SCHEMA = (
@@ -18,8 +22,8 @@ _SCHEMA = (
 )
 _COLUMNS = (*POSITION, "msg_time", "cleaned_text", "compound", "polarity")
 
-# Up to this many topic partitions, their offsets are written into the scan's filter.
-MAX_PUSHED_OFFSETS = 200
+# The scan's filter names at most this many ranges of topic partitions.
+_PUSHED_RANGES = 128
 
 
 class IncrementalLoad:
@@ -30,16 +34,15 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self.posts = BatchLog(spark, f"{folder}/posts", _SCHEMA)
         self.offsets = BatchLog(spark, f"{folder}/offsets", "topic string, partition_id bigint, last_offset bigint")
 
     def run(self, messages: DataFrame, lists: WordLists) -> bool:
         """Label and store the messages beyond the recorded offsets. Returns whether there were any."""
-        run = Batch("load", len(files.matching(self._spark, self.offsets.folder, "batch-*")))
+        run = self.offsets.next_batch("load")
         reached = self.offsets.before(run)
-        fresh = _beyond(messages, reached)
-        was_interrupted = files.exists(self._spark, f"{self.posts.folder}/{run.name}")
+        fresh = beyond(messages, reached)
+        was_interrupted = self.posts.has(run)
         if not was_interrupted and fresh.isEmpty():
             return False
         stored = self.posts.append(label_messages(fresh, lists).select(*_COLUMNS), run)
@@ -66,17 +69,27 @@ class IncrementalLoad:
         )
 
 
-def _beyond(messages: DataFrame, reached: DataFrame) -> DataFrame:
-    """The messages past ``reached``. As a plain filter, this lets Parquet skip what earlier runs have read."""
-    marks = reached.take(MAX_PUSHED_OFFSETS + 1)
-    if len(marks) > MAX_PUSHED_OFFSETS:
-        marked = messages.join(reached, list(LOG), "left")
-        return marked.where("last_offset IS NULL OR msg_offset > last_offset").drop("last_offset")
-    unseen = [
-        f"(topic != {string_literal(topic)} OR partition_id != {partition}L OR msg_offset > {offset}L)"
-        for topic, partition, offset in marks
+def beyond(messages: DataFrame, reached: DataFrame) -> DataFrame:
+    """The messages past the ``last_offset`` of their topic partition in ``reached``, and all of other partitions.
+
+    A join decides. Before it, a filter lets Parquet skip what lies below the lowest offset of a range of partitions.
+    A range has only consecutive known partitions, so new ones always pass.
+    """
+    width = 2 * reached.count() // _PUSHED_RANGES + 1
+    ranges = (
+        reached.selectExpr("*", f"row_number() {over(['topic'], ['partition_id'])} AS place")
+        .groupBy("topic", *named(run="CAST(partition_id AS decimal(20)) - place", part=f"place DIV {width}"))
+        .agg(*named(low="min(partition_id)", high="max(partition_id)", offset="min(last_offset)", n="count(*)"))
+        .orderBy(F.desc("n"), "topic", "low")
+        .take(_PUSHED_RANGES)
+    )
+    unread = [
+        f"(topic != {string_literal(known.topic)} OR partition_id < {known.low}L OR partition_id > {known.high}L"
+        f" OR msg_offset > {known.offset}L)"
+        for known in ranges
     ]
-    return messages.where(" AND ".join(unseen) or "true")
+    marked = messages.where(" AND ".join(unread) or "true").join(reached, list(LOG), "left")
+    return marked.where("last_offset IS NULL OR msg_offset > last_offset").drop("last_offset")
 
 
 def label_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -89,12 +102,19 @@ def store_labels(messages: DataFrame, lists: WordLists, table: PartitionedTable)
     table.replace(label_messages(messages, lists).selectExpr(*_COLUMNS, f"{utc_date('msg_time')} AS post_day"))
 
 
-def relabel(table: PartitionedTable, lists: WordLists) -> DataFrame:
-    """Bring stored scores in line with ``lists``, and return the changed posts with old and new scores.
+def relabel(table: PartitionedTable, lists: WordLists, edits: DataFrame) -> DataFrame:
+    """Bring stored scores in line with ``lists``, into which ``edits`` were merged, and return the changed posts.
 
-    Scoring starts from the stored cleaned text, and only days with a change are rewritten.
+    Only posts that hold a form of an edited word are scored, from their stored cleaned text, and only days with a
+    change are rewritten.
     """
-    stored = table.read().withColumnsRenamed({"compound": "old_compound", "polarity": "old_polarity"})
+    inflected = lists.forms.join(edits.selectExpr("word AS noun"), "noun", "left_semi")
+    spellings = WordTable(edits.select("word").union(inflected.select("word")).distinct().selectExpr("*", "true AS entry"))
+    found = spellings.look_up(table.read().withColumn("words", tokenize("cleaned_text")), TOKENS, "_edited")
+    affected = computed_once(found, "_is_affected", "array_contains(_edited, true)").where("_is_affected")
+    stored = affected.drop("words", "_edited", "_is_affected").withColumnsRenamed(
+        {"compound": "old_compound", "polarity": "old_polarity"}
+    )
     changes = materialize(label_stored_text(stored, lists).where("compound != old_compound"))
     table.upsert(changes.drop("old_compound", "old_polarity"), POSITION)
     return changes.selectExpr(

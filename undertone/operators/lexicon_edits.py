@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from undertone.functions import valence
 from undertone.functions.sql import let, named
+from undertone.operators.scorers import Scorer
 from undertone.operators.scoring import label_terms, with_terms
 from undertone.operators.word_lists import WordLists
 from undertone.operators.word_table import WordTable
@@ -22,8 +23,8 @@ def as_lexicon(valences: DataFrame) -> DataFrame:
     return valences.selectExpr("monotonically_increasing_id() AS line_no", "word", "valence")
 
 
-def label_as_of(posts: DataFrame, lists: WordLists, edits: DataFrame, time: str = "msg_time") -> DataFrame:
-    """Label each cleaned post with the lexicon that was in force at its own ``time``.
+def scorer_as_of(lists: WordLists, edits: DataFrame, time: str = "msg_time") -> Scorer:
+    """A scorer that labels each cleaned post with the lexicon that was in force at its own ``time``.
 
     Each edited word carries its history, so no copy of the lexicon is made for any point in time.
     """
@@ -35,11 +36,20 @@ def label_as_of(posts: DataFrame, lists: WordLists, edits: DataFrame, time: str
     newest_first = "sort_array(collect_list((edited_at, valence)), false)"
     histories = WordTable(by_instant.groupBy("word").agg(*named(entry=newest_first)))
 
-    found = histories.look_up(with_terms(posts, extended, "_terms"), "_terms.lemma", "_histories")
     in_force = let(
         "edit",
         f"get(filter(history, entry -> entry.edited_at <= {time}), 0)",
         f"if(edit IS NULL, term, {valence.term_with('term', valence='edit.valence')})",
     )
     terms = f"zip_with(_terms, _histories, (term, history) -> if(history IS NULL, term, {in_force}))"
-    return label_terms(found, terms).drop("_terms", "_histories")
+
+    def scorer(posts: DataFrame) -> DataFrame:
+        found = histories.look_up(with_terms(posts, extended, "_terms"), "_terms.lemma", "_histories")
+        return label_terms(found, terms).drop("_terms", "_histories")
+
+    return scorer
+
+
+def edits_version(edits: DataFrame) -> tuple:
+    """A value that changes whenever the edits do."""
+    return tuple(edits.selectExpr("count(*)", "sum(CAST(xxhash64(string(struct(*))) AS decimal(38)))").first())

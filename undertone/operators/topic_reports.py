@@ -8,6 +8,7 @@ from undertone.operators.scoring import label_messages
 from undertone.operators.sequences import top
 from undertone.operators.word_lists import WordLists
 
+SKETCHES_SCHEMA = "topic string, polarity string, post_day date, n_posts bigint, authors binary"
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KB per summary.

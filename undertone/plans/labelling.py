@@ -8,7 +8,7 @@ from undertone.operators.preprocess import decode
 from undertone.plans.inputs import Inputs
 from undertone.sources.backfill import slice_ends
 from undertone.sources.tables import read_table
-from undertone.sources.workspace import new_folder, save
+from undertone.sources.workspace import new_folder, run_folder, save
 
 _SCORES = ("neg", "neu", "pos", "compound")
 
@@ -94,8 +94,9 @@ def incremental_label_load(spark: SparkSession, data_dir: str, keep: str | None
 
 def relabel_after_edits(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Store all labels, merge the edits into the lexicon, and update and list the scores that change."""
-    inputs, folder = Inputs(spark, data_dir), keep or new_folder(spark, "relabel")
+    inputs, folder = Inputs(spark, data_dir), run_folder(spark, keep, "relabel")
     table = label_store.label_table(spark, f"{folder}/labels")
     label_store.store_labels(inputs.messages(), inputs.lists, table)
-    merged = lexicon_edits.merge_edits(inputs.lists, read_table(spark, data_dir, "lexicon_edits"))
-    return label_store.relabel(table, inputs.lists.replacing(lexicon=save(merged, f"{folder}/lexicon.parquet")))
+    edits = read_table(spark, data_dir, "lexicon_edits")
+    merged = save(lexicon_edits.merge_edits(inputs.lists, edits), f"{folder}/lexicon.parquet")
+    return label_store.relabel(table, inputs.lists.replacing(lexicon=merged), edits)

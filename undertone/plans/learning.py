@@ -12,7 +12,7 @@ from undertone.operators.vocabulary import adjacent_lemmas
 from undertone.plans.inputs import Inputs
 from undertone.sources.sinks import BatchLog
 from undertone.sources.tables import read_table
-from undertone.sources.workspace import materialize, new_folder, save
+from undertone.sources.workspace import materialize, new_folder, run_folder, save
 from undertone.streaming import scoring
 from undertone.streaming.schedule import Schedule
 
@@ -38,7 +38,7 @@ def trained_polarity_model(spark: SparkSession, data_dir: str, keep: str | None
     """
     messages = read_table(spark, data_dir, "messages", spread=True).where("msg_value IS NOT NULL")
     posts = classifier.with_split(decode(messages), read_table(spark, data_dir, "ratings"))
-    folder = keep or new_folder(spark, "model")
+    folder = run_folder(spark, keep, "model")
     classifier.train(posts.where("split = 'train'"), "raw_text", "verdict", folder)
     predictions = classifier.load_scorer(spark, folder)(posts)
     report = save(classifier.held_out_accuracy(predictions), f"{folder}/accuracy").first()
@@ -48,7 +48,7 @@ def trained_polarity_model(spark: SparkSession, data_dir: str, keep: str | None
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Train and save a model on the labelled archive, then load it to score the message stream."""
-    folder = keep or new_folder(spark, "model")
+    folder = run_folder(spark, keep, "model")
     classifier.train(read_table(spark, data_dir, "scored_posts", spread=True), "cleaned_text", "polarity", folder)
     inputs = Inputs(spark, data_dir, streaming=True)
     predictions = BatchLog(spark, new_folder(spark, "predictions"), scoring.PREDICTIONS_SCHEMA)
@@ -60,7 +60,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, keep: str | None =
 def learned_valences(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """A weight for each word, learned from people's verdicts and also written as a lexicon for the scorer."""
     weights = ridge.learn_weights(_judged_lemmas(spark, data_dir))
-    ridge.as_word_list(weights).write.parquet(f"{keep or new_folder(spark, 'learned')}/lexicon.parquet")
+    ridge.as_word_list(weights).write.parquet(f"{run_folder(spark, keep, 'learned')}/lexicon.parquet")
     return weights
 
 
@@ -69,7 +69,7 @@ def complaint_themes(spark: SparkSession, data_dir: str, keep: str | None = None
     inputs = Inputs(spark, data_dir)
     complaints = themes.with_subjects(inputs.labelled_posts().where("polarity = 'Negative'"), inputs.lists)
     themed = themes.assign_themes(materialize(complaints.select(*POSITION, "subjects")))
-    themes.leading_words(themed).write.parquet(f"{keep or new_folder(spark, 'themes')}/leading_words")
+    themes.leading_words(themed).write.parquet(f"{run_folder(spark, keep, 'themes')}/leading_words")
     return themed.selectExpr(*POSITION, "size(subjects) AS n_subjects", "theme_id")
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.functions.sql import named
 from undertone.operators import conversations, counts, entities, topic_reports
 from undertone.operators.hashtag_pairs import hashtag_pairs
 from undertone.plans.inputs import Inputs
+from undertone.sources.sinks import BatchLog
 from undertone.sources.tables import read_table
-from undertone.sources.workspace import new_folder, save
+from undertone.sources.workspace import new_folder
 
 
 def topic_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,14 @@ def repost_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
-    """About how many people are behind each label, per day and overall, from stored daily sketches."""
-    sketches = topic_reports.daily_author_sketches(Inputs(spark, data_dir).labelled_posts())
-    return topic_reports.author_reach(save(sketches, f"{keep or new_folder(spark, 'reach')}/daily"))
+    """About how many people are behind each label, per day and overall, from stored daily sketches.
+
+    Given the same ``keep`` folder again, a run adds its days, in place of earlier sketches of those days.
+    """
+    log = BatchLog(spark, f"{keep or new_folder(spark, 'reach')}/daily", topic_reports.SKETCHES_SCHEMA)
+    log.append(topic_reports.daily_author_sketches(Inputs(spark, data_dir).labelled_posts()), log.next_batch("run"))
+    newest = log.read().groupBy("post_day").agg(*named(batch_id="max(batch_id)"))
+    return topic_reports.author_reach(log.read().join(newest, ["post_day", "batch_id"]))
 
 
 def approx_compound_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

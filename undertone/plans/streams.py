@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from undertone.functions.sql import named
 from undertone.functions.times import DAY, period_no
+from undertone.operators.delivery import LOG
 from undertone.operators.scoring import label_messages
 from undertone.plans.inputs import Inputs
 from undertone.sources import archive, legacy_archive, topics
@@ -17,7 +19,7 @@ from undertone.sources.backfill import Backfill, slice_number
 from undertone.sources.sinks import BatchLog, read_if_present
 from undertone.sources.tables import read_table, stream_table
 from undertone.sources.workspace import new_folder
-from undertone.streaming import authors, counting, feedback, scoring, stories, trends
+from undertone.streaming import authors, counting, erasure, feedback, scoring, stories, trends
 from undertone.streaming.schedule import Schedule
 
 
@@ -98,6 +100,19 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts()
 
 
+def stream_author_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the messages in offset order, honouring deletion markers, and return the posts that remain."""
+    inputs = Inputs(spark, data_dir)
+    messages = read_table(spark, data_dir, "messages")
+    middles = messages.groupBy(*LOG).agg(*named(middle="percentile_approx(msg_offset, 0.5, 100)"))
+    backfill = Backfill(inputs.messages().join(middles, list(LOG)), "int(msg_offset > middle)")
+    labelled = label_messages(backfill.stream, inputs.lists)
+    output, schedule = _output_and_schedule(spark, "erasure")
+    job = erasure.ErasableLabels(spark, output)
+    _catch_up_after_each_slice(backfill, lambda: job.start(labelled, schedule))
+    return job.posts()
+
+
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each topic's sentiment over the last hour, at every five minutes."""
     output, schedule = _output_and_schedule(spark, "sliding", keep)

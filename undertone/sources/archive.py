@@ -1,25 +1,36 @@
 """The archive: a folder of CSV files with labelled posts, from which every value reads back unchanged.
 
-Files follow RFC 4180 with line feeds. Null is an empty field, and the empty string is ``""``.
+New files follow RFC 4180 with line feeds. Null is an empty field, and the empty string is ``""``. Those of the scoring
+job lie in the subfolder ``_scored``, whose manifest says which are complete. The folder may also hold old files, of
+another dialect under the same header. New files are told from those by their paths.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from undertone.sources import files
+from undertone.functions.sql import string_literal
+from undertone.sources import files, legacy_archive
+from undertone.sources.legacy_archive import FIELDS, HEADER, POST_COLUMNS
+from undertone.sources.sinks import MANIFEST, Batch, commit_csv
 
-# The header of an archive file, and the column that each field holds.
-FIELDS = {
-    "CleanedTweets": "cleaned_text",
-    "Tweets": "raw_text",
-    "Time": "stamped_at",
-    "PolarityScore": "polarity",
-}
 LAYOUT = StructType([StructField(name, TimestampType() if name == "Time" else StringType()) for name in FIELDS])
-
+REJECTS_SCHEMA = "file_id string, problem string, content string"
+# Old files up to this size are loaded whole, and larger ones parsed as they are read.
+MAX_WHOLE_FILE_BYTES = 8 << 20
+
+# Listings skip this name, so a watcher of the other files never goes through the scoring job's history.
+_SCORED = "_scored"
+# A new file has this prefix, or lies in the folder of a micro-batch.
+_NEW_PREFIX = "posts-rfc4180"
+_IS_NEW = rf"(file_id RLIKE r'/({_NEW_PREFIX}|batch[-=][^/]+-\d{{10}}/part)-[^/]+$')"
 # A file whose records may span lines is read by a single task, so its size is limited.
 _MAX_FILE_RECORDS = 500_000
 
@@ -33,7 +44,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": _MAX_FILE_RECORDS}
+_WRITING = {
+    **_DIALECT,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "maxRecordsPerFile": _MAX_FILE_RECORDS,
+    "mapreduce.output.basename": _NEW_PREFIX,
+}
+_OLD_ESCAPES = {"escape": "\\", "charToEscapeQuoteEscaping": "\\"}
+
+Reader = DataFrameReader | DataStreamReader
 
 
 def _reading() -> dict:
@@ -42,45 +61,142 @@ def _reading() -> dict:
     return {**_DIALECT, "multiLine": True, "recursiveFileLookup": True, "nullValue": uuid4().hex}
 
 
+def _as_records(posts: DataFrame, extra: Sequence[str]) -> DataFrame:
+    return posts.selectExpr(*(f"{column} AS {field}" for field, column in FIELDS.items()), *extra)
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` an archive, leaving the files that it has."""
+    files.make_folder(spark, f"{folder}/{_SCORED}/{MANIFEST}")
+
+
 def append_csv(posts: DataFrame, folder: str, extra: Sequence[str] = ()) -> None:
     """Add labelled posts to an archive on any store. The ``extra`` columns follow the four usual fields."""
-    records = posts.selectExpr(*(f"{column} AS {field}" for field, column in FIELDS.items()), *extra)
-    records.write.options(**_DIALECT, **_WRITING).csv(folder, mode="append")
+    _as_records(posts, extra).write.options(**_WRITING).csv(folder, mode="append")
+
+
+def append_batch(posts: DataFrame, folder: str, batch: Batch, extra: Sequence[str] = ()) -> str:
+    """Add the posts of a micro-batch, unless the archive has that batch, and return the folder with its files."""
+    return commit_csv(_as_records(posts, extra), f"{folder}/{_SCORED}", batch, _WRITING)
 
 
 def read_archive(spark: SparkSession, folder: str, extra: Sequence[StructField] = ()) -> DataFrame:
-    """All posts of an archive, whose files have the ``extra`` fields after the usual ones."""
-    records = spark.read.options(**_reading()).csv(folder, StructType([*LAYOUT, *extra]))
-    return records.withColumnsRenamed(FIELDS)
+    """All posts of an archive that has only new files, with the ``extra`` fields after the usual ones."""
+    layout = StructType([*LAYOUT, *extra])
+    parts = [spark.read.options(**_reading()).csv(place, layout) for place in _places(spark, folder)]
+    return reduce(DataFrame.union, parts).withColumnsRenamed(FIELDS)
 
 
-def infer_layout(spark: SparkSession, folder: str) -> StructType | None:
-    """The fields and types of the files in an archive, if it has any files."""
-    if not read_archive(spark, folder).inputFiles():
-        return None
-    found = spark.read.options(**_reading()).csv(folder, inferSchema=True).schema
-    # One damaged record would otherwise turn the time into a string.
-    return StructType([LAYOUT[field.name] if field.name in FIELDS else field for field in found])
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``watch_records`` gives for the files that are there."""
+    return _records(spark, lambda: spark.read, folder, HEADER)
 
 
-def watch_archive(
-    spark: SparkSession,
-    folder: str,
-    extra: Sequence[StructField] = (),
-    *,
-    infer_schema: bool = False,
-    max_batch_files: int | None = None,
+def watch_records(
+    spark: SparkSession, folder: str, *, infer_schema: bool = False, max_batch_files: int | None = None
 ) -> DataFrame:
-    """Stream the posts of an archive, with their file's ``written_at``. The folder may be empty or missing.
+    """Stream the records of all files, old and new, as those appear. The folder may be empty or missing.
 
-    Records that do not fit the layout, such as those of foreign files, are passed over. So an archive with
-    further fields needs them named in ``extra``, or inferred.
+    A row has its file's path as ``file_id``, its ``written_at`` and a post, or else a ``problem`` and the ``content``
+    concerned. A file with another first line gives one row, with the problem ``wrong_header``. A ``bad_record`` has
+    the wrong number of fields or an impossible time; in an old file, also no time or neither of the two labels.
+    With ``infer_schema`` the expected header is the commonest among the files that are there.
     """
-    files.make_folder(spark, folder)
-    layout = (infer_layout(spark, folder) if infer_schema else None) or StructType([*LAYOUT, *extra])
-    # Spark only notices a wrong number of fields when it parses them all.
-    reader = spark.readStream.options(**_reading(), columnPruning=False, mode="DROPMALFORMED")
-    if max_batch_files:
-        reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    records = reader.csv(folder, layout).selectExpr("*", "_metadata.file_modification_time AS written_at")
-    return records.withColumnsRenamed(FIELDS)
+    create(spark, folder)
+    header = _commonest_header(spark, folder) if infer_schema else HEADER
+    limit = {"maxFilesPerTrigger": max_batch_files} if max_batch_files else {}
+    # By default a stream ignores files that are a week older than its newest, as copies of old files may well be.
+    return _records(spark, lambda: spark.readStream.options(**limit, maxFileAge="36500d"), folder, header)
+
+
+def watch_archive(
+    spark: SparkSession, folder: str, *, infer_schema: bool = False, max_batch_files: int | None = None
+) -> DataFrame:
+    """Stream the ``good_posts`` of ``watch_records``."""
+    return good_posts(watch_records(spark, folder, infer_schema=infer_schema, max_batch_files=max_batch_files))
+
+
+def good_posts(records: DataFrame) -> DataFrame:
+    """The records without a problem."""
+    return records.where("problem IS NULL").select(*POST_COLUMNS, "written_at", "file_id")
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """The files and records that are passed over."""
+    return records.where("problem IS NOT NULL").select("file_id", "problem", "content")
+
+
+def _places(spark: SparkSession, folder: str) -> list[str]:
+    return [folder, f"{folder}/{_SCORED}"] if files.exists(spark, f"{folder}/{_SCORED}") else [folder]
+
+
+def _commonest_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    lines = reduce(DataFrame.union, (spark.read.text(place, recursiveFileLookup=True) for place in _places(spark, folder)))
+    headers = lines.selectExpr("split(value, ',') AS names").where(
+        "array_contains(names, 'Time') AND array_contains(names, 'PolarityScore')"
+    )
+    commonest = headers.groupBy("names").count().orderBy(F.desc("count"), "names").first()
+    return tuple(commonest.names) if commonest else HEADER
+
+
+def _records(spark: SparkSession, reader: Callable[[], Reader], folder: str, header: Sequence[str]) -> DataFrame:
+    max_bytes = min(MAX_WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    small_old = legacy_archive.read_files(reader(), folder, max_bytes).where(f"NOT {_IS_NEW}")
+    large_old = _rows(reader(), folder, header, _OLD_ESCAPES).where(f"NOT {_IS_NEW} AND size > {max_bytes}")
+    parts = [legacy_archive.judged_records(small_old, header), _judged(large_old, header, old=True)]
+    for place in _places(spark, folder):
+        new = _rows(reader(), place, header, {"pathGlobFilter": f"{{{_NEW_PREFIX},part}}-*"}).where(_IS_NEW)
+        parts.append(_judged(new, header, old=False))
+    columns = "file_id", "written_at", *POST_COLUMNS, "problem", "if(problem IS NULL, NULL, content) AS content"
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+
+
+def _rows(reader: Reader, folder: str, header: Sequence[str], options: dict) -> DataFrame:
+    """Each row of each file, its first too, as ``fields``, and as ``misfit`` text if their number is wrong."""
+    names = [f"field_{number}" for number in range(len(header))]
+    settings = _reading() | {"header": False, "columnNameOfCorruptRecord": "misfit", "columnPruning": False} | options
+    return (
+        reader.options(**settings)
+        .csv(folder, ", ".join(f"{name} string" for name in (*names, "misfit")))
+        .selectExpr(
+            f"array({', '.join(names)}) AS fields",
+            "misfit",
+            "_metadata.file_path AS file_id",
+            "_metadata.file_modification_time AS written_at",
+            "_metadata.file_size AS size",
+        )
+    )
+
+
+def _judged(rows: DataFrame, header: Sequence[str], *, old: bool) -> DataFrame:
+    field = "coalesce(fields[{}], '')" if old else "fields[{}]"
+    values = {
+        column: field.format(header.index(name)) if name in header else "string(NULL)"
+        for name, column in FIELDS.items()
+    }
+    time = values["stamped_at"]
+    values["stamped_at"] = legacy_archive.instant(time) if old else f"try_cast({time} AS timestamp)"
+    is_good = legacy_archive.IS_GOOD if old else f"(stamped_at IS NOT NULL OR {time} IS NULL)"
+    is_header = F.expr(f"misfit IS NULL AND fields <=> array({', '.join(map(string_literal, header))})")
+    in_file = F.arrow_udf(_follow_files, "is_first boolean, has_header boolean").asNondeterministic()
+    return (
+        rows.withColumn("in_file", in_file(F.xxhash64("file_id"), is_header))
+        .where("in_file.is_first != in_file.has_header")
+        .selectExpr("*", *(f"{value} AS {column}" for column, value in values.items()))
+        .selectExpr(
+            "*",
+            f"if(in_file.is_first, 'wrong_header', if(misfit IS NULL AND {is_good}, NULL, 'bad_record')) AS problem",
+            "coalesce(misfit, array_join(fields, ',', '')) AS content",
+        )
+    )
+
+
+def _follow_files(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Whether each row is its file's first, and whether that first row is the header. One task reads a whole file."""
+    file, has_header = None, False
+    for file_hashes, is_header in batches:
+        hashes = file_hashes.to_numpy()
+        is_first = np.append(hashes[0] != file, hashes[1:] != hashes[:-1])
+        verdicts = np.append(has_header, is_header.to_numpy(zero_copy_only=False)[is_first])[np.cumsum(is_first)]
+        file, has_header = hashes[-1], verdicts[-1]
+        yield pa.StructArray.from_arrays([is_first, verdicts], ["is_first", "has_header"])

@@ -20,6 +20,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file at ``location``."""
+    store, path = _resolve(spark, location)
+    return store.isFile(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full address, with the scheme of the store that it is on."""
+    store, path = _resolve(spark, location)
+    return store.makeQualified(path).toString()
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The number of bytes in a file, or in all files below a folder."""
     store, path = _resolve(spark, location)

@@ -1,23 +1,27 @@
 """Old archive files: backslash escapes, millisecond times, and damage of many kinds.
 
-Spark's CSV reader can neither pass over a file for its header nor confine an unclosed quote, so these files
-are taken whole, as a ``csv_text`` column, and cut into records by regular expressions. All repeats in them
+The files are given whole, as a ``csv_text`` column, and cut into records by regular expressions. All repeats in those
 are possessive, which keeps time linear and the stack flat however long a post is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from undertone.functions.posts import HAS_VALID_LABEL
 from undertone.functions.sql import computed_once, let, string_literal
-from undertone.sources import files
-from undertone.sources.archive import FIELDS
 
+# The header of an archive file, and the column that each field holds.
+FIELDS = {
+    "CleanedTweets": "cleaned_text",
+    "Tweets": "raw_text",
+    "Time": "stamped_at",
+    "PolarityScore": "polarity",
+}
 HEADER = tuple(FIELDS)
 POST_COLUMNS = tuple(FIELDS.values())
+IS_GOOD = f"(stamped_at IS NOT NULL AND {HAS_VALID_LABEL}) IS TRUE"
 
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
 # The closing quote is optional, so that an unclosed field takes the rest of the file.
@@ -32,6 +36,11 @@ def has_header(header: Sequence[str] = HEADER) -> str:
     return f"{_FIRST_LINE} <=> {string_literal(','.join(header))}"
 
 
+def instant(time: str) -> str:
+    """The timestamp that a field names, or null unless it is a real one with milliseconds and a zone."""
+    return f"if({time} RLIKE r'{_INSTANT}', try_cast({time} AS timestamp), NULL)"
+
+
 def _parsed(header: Sequence[str]) -> str:
     """The post in ``record`` as a struct, or null if the number of fields is wrong."""
     unquoted = rf"""if(
@@ -43,23 +52,31 @@ def _parsed(header: Sequence[str]) -> str:
         column: f"parts[{header.index(name)}]" if name in header else "string(NULL)"
         for name, column in FIELDS.items()
     }
-    time = values["stamped_at"]
-    values["stamped_at"] = f"if({time} RLIKE r'{_INSTANT}', try_cast({time} AS timestamp), NULL)"
+    values["stamped_at"] = instant(values["stamped_at"])
     post = f"struct({', '.join(f'{value} AS {column}' for column, value in values.items())})"
     return let("parts", fields, f"if(size(parts) = {len(header)}, {post}, NULL)")
 
 
-def split_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
-    """One row per record of the files that have the header: its ``record`` text, its post and ``is_good``.
+def judged_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
+    """One row per record, with its text as ``content``, its post and any ``problem``, in one pass over the files.
 
-    A record is good if it has the right number of fields, a real instant and one of the two labels.
+    A record is a ``bad_record`` unless it has the right number of fields, a real instant and one of the two labels.
+    A file without the header gives just its first line, as a ``wrong_header``.
     """
     body = f"substr(csv_text, {len(','.join(header)) + 2})"
-    records = archive_files.where(has_header(header)).selectExpr(
-        "* EXCEPT (csv_text)", f"explode(regexp_extract_all({body}, r'{_RECORD}', 0)) AS record"
+    texts = f"if({has_header(header)}, regexp_extract_all({body}, r'{_RECORD}', 0), array({_FIRST_LINE}))"
+    records = archive_files.selectExpr("*", f"{has_header(header)} AS _has_header").selectExpr(
+        "* EXCEPT (csv_text)", f"explode({texts}) AS record"
     )
     posts = computed_once(records, "_post", _parsed(header)).selectExpr("* EXCEPT (_post)", "_post.*")
-    return posts.selectExpr("*", f"(stamped_at IS NOT NULL AND {HAS_VALID_LABEL}) IS TRUE AS is_good")
+    problem = f"CASE WHEN NOT _has_header THEN 'wrong_header' WHEN NOT ({IS_GOOD}) THEN 'bad_record' END"
+    return posts.selectExpr("* EXCEPT (_has_header, record)", "record AS content", f"{problem} AS problem")
+
+
+def split_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
+    """One row per record of the files that have the header: its ``record`` text, its post and ``is_good``."""
+    records = judged_records(archive_files.where(has_header(header)), header)
+    return records.selectExpr("* EXCEPT (content, problem)", "content AS record", "problem IS NULL AS is_good")
 
 
 def good_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
@@ -67,34 +84,11 @@ def good_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> Da
     return split_records(archive_files, header).where("is_good").drop("record", "is_good")
 
 
-def _as_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_files(reader: DataFrameReader | DataStreamReader, folder: str, max_bytes: int) -> DataFrame:
+    """``file_id, written_at, csv_text`` for each file below ``folder`` of 1 to ``max_bytes`` bytes. The id is its path."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(folder, "binaryFile", layout, recursiveFileLookup=True).selectExpr(
-        "path AS file_id", "modificationTime AS written_at", "make_valid_utf8(string(content)) AS csv_text"
-    )
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file below ``folder``: its path as ``file_id``, ``written_at`` and ``csv_text``."""
-    return _as_files(spark.read, folder)
-
-
-def commonest_header(archive_files: DataFrame) -> tuple[str, ...]:
-    """The first line that most files share among those naming a time and a label, or else the usual one."""
-    headers = archive_files.selectExpr(f"split({_FIRST_LINE}, ',') AS names").where(
-        "array_contains(names, 'Time') AND array_contains(names, 'PolarityScore')"
+    return (
+        reader.load(folder, "binaryFile", layout, recursiveFileLookup=True)
+        .where(f"length <= {max_bytes}")
+        .selectExpr("path AS file_id", "modificationTime AS written_at", "make_valid_utf8(string(content)) AS csv_text")
     )
-    commonest = headers.groupBy("names").count().orderBy(F.desc("count"), "names").first()
-    return tuple(commonest.names) if commonest else HEADER
-
-
-def watch_archive(
-    spark: SparkSession, folder: str, *, infer_schema: bool = False, max_batch_files: int | None = None
-) -> DataFrame:
-    """Stream the good records of an old archive as its files appear. The folder may be empty or missing."""
-    files.make_folder(spark, folder)
-    header = commonest_header(read_files(spark, folder)) if infer_schema else HEADER
-    reader = spark.readStream
-    if max_batch_files:
-        reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    return good_records(_as_files(reader, folder), header)

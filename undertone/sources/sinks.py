@@ -1,6 +1,6 @@
 """Writes that are safe to repeat after a failure, on plain files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from undertone.functions.sql import named
 from undertone.sources import files
 from undertone.sources.files import OwnedPath
 
+# Where Spark's file sink and readers keep the list of a folder's published files.
+MANIFEST = "_spark_metadata"
+
 
 def read_if_present(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows of a Parquet table. One that was never written has none."""
@@ -77,13 +80,13 @@ class BatchLog:
         """The rows of all batches."""
         return self._read(*([self.folder] if files.exists(self.spark, self.folder) else []))
 
-    def around(self, rows: DataFrame, column: str, margin: int) -> DataFrame:
-        """The logged rows whose whole-number ``column`` lies within ``margin`` of its range in ``rows``.
+    def has(self, batch: Batch) -> bool:
+        """Whether a batch was stored before."""
+        return files.exists(self.spark, f"{self.folder}/{batch.name}")
 
-        The bounds are constants, so Parquet's statistics skip the batches that lie outside them.
-        """
-        low, high = rows.selectExpr(f"min({column}) - {margin}", f"max({column}) + {margin}").first()
-        return self.read().where("false" if low is None else f"{column} BETWEEN {low}L AND {high}L")
+    def next_batch(self, job: str) -> Batch:
+        """The batch after those stored, for a job that has no checkpoint to number its runs."""
+        return Batch(job, len(files.matching(self.spark, self.folder, "batch-*")))
 
     def before(self, batch: Batch) -> DataFrame:
         """The rows of the batch just before ``batch``. This carries a job's state from batch to batch."""
@@ -115,23 +118,32 @@ class PartitionedTable:
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], n_rows: int | None = None
+    ) -> DataFrame:
         """Replace the partitions that occur in ``changes`` with ``combine`` of their rows, and return them.
 
         ``changes`` is read more than once, so it should be stored or cached. The new partitions are first
         written aside. If the job dies while swapping them in, the next merge starts by completing the swap.
+        With ``n_rows``, the written files must hold that many rows, both before the swap and after it.
         """
-        self._complete_interrupted_merge()
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        is_touched = F.col(self.partition).isin(touched)
+        self.complete_interrupted_merge()
+        touched = self.partitions_of(changes)
+        is_touched = F.col(self.partition).isin(touched) | (F.isnull(self.partition) & F.lit(None in touched))
         if touched:
             pending = OwnedPath(self.spark, f"{self.folder}/_pending", "merge-")
             combine(self.read().where(is_touched)).write.parquet(pending.location)
+            _expect_rows(self.spark.read.schema(self.schema).parquet(pending.location), n_rows)
             files.touch(self.spark, f"{pending.location}/_complete")
             self._apply(pending.location)
+            _expect_rows(self.read().where(is_touched), n_rows)
             pending.remove()
         return self.read().where(is_touched)
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that occur in ``rows``."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, each in place of the stored row with the same keys. Null keys match."""
 
@@ -142,7 +154,8 @@ class PartitionedTable:
 
         self.merge(changes, combine)
 
-    def _complete_interrupted_merge(self) -> None:
+    def complete_interrupted_merge(self) -> None:
+        """Finish swapping in the partitions of a merge that died halfway, if there is one."""
         for name in files.matching(self.spark, f"{self.folder}/_pending"):
             pending = f"{self.folder}/_pending/{name}"
             if files.matching(self.spark, pending, "{_applied,_complete}") == ["_complete"]:
@@ -151,3 +164,66 @@ class PartitionedTable:
     def _apply(self, pending: str) -> None:
         self.replace(self.spark.read.schema(self.schema).parquet(pending))
         files.touch(self.spark, f"{pending}/_applied")
+
+
+def _expect_rows(written: DataFrame, n_rows: int | None) -> None:
+    if n_rows is not None and (n_written := written.count()) != n_rows:
+        raise RuntimeError(f"expected {n_rows} rows, but the written files hold {n_written}")
+
+
+@dataclass(frozen=True)
+class CellTable(PartitionedTable):
+    """A job's history, cut by the whole number ``cell`` so that a batch lists and reads only the cells it concerns.
+
+    A replayed batch adds its rows again. So the rows of a batch should differ, and be read through ``distinct``.
+    """
+
+    partition: str = "cell"
+
+    def add(self, rows: DataFrame) -> list[int]:
+        """Append rows, which should be stored or cached, and return their cells. No earlier file is touched."""
+        self.complete_interrupted_merge()
+        rows.hint("rebalance", self.partition).write.parquet(self.folder, "append", self.partition)
+        return self.partitions_of(rows)
+
+    def cells(self, cells: Iterable[int]) -> DataFrame:
+        """The rows of some cells."""
+        folders = [folder for folder in map(self._folder_of, sorted(set(cells))) if files.exists(self.spark, folder)]
+        reader = self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.folder).parquet(*folders) if folders else reader.parquet()
+
+    def n_files(self, cell: int) -> int:
+        """How many files a cell has."""
+        return len(files.matching(self.spark, self._folder_of(cell), "*.parquet"))
+
+    def _folder_of(self, cell: int) -> str:
+        return f"{self.folder}/{self.partition}={cell}"
+
+
+def commit_csv(rows: DataFrame, folder: str, batch: Batch, options: dict) -> str:
+    """Add a batch that has rows to a CSV folder, at most once, and return the subfolder that holds its files.
+
+    The batch goes to the sink behind ``writeStream.csv``, which ``foreachBatch`` cannot reach otherwise. Its tasks
+    write each file once, in place, and it then publishes their names in a manifest, so nothing is renamed. Spark's
+    readers take the files from that manifest instead of listing the folder, and never see those of a failed attempt.
+    Entries are numbered by the folder, not the job, so jobs may follow each other. Of two that commit at the same
+    moment one fails, and writes its batch again when it is restarted.
+    """
+    spark, own = rows.sparkSession, f"batch={batch.job}-{batch.number:010d}"
+    if files.exists(spark, f"{folder}/{own}"):
+        published = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+        if any(f"/{own}/" in name for name in published):
+            return f"{folder}/{own}"
+    execution, to_scala = spark._jvm.org.apache.spark.sql.execution, spark._jvm.PythonUtils
+    sink = execution.streaming.sinks.FileStreamSink(
+        spark._jsparkSession,
+        folder,
+        execution.datasources.csv.CSVFileFormat(),
+        to_scala.toSeq(["batch"]),
+        to_scala.toScalaMap({name: str(value) for name, value in options.items()}),
+    )
+    entries = [int(name.partition(".")[0]) for name in files.matching(spark, f"{folder}/{MANIFEST}", "[0-9]*")]
+    sink.addBatch(max(entries, default=-1) + 1, rows.withColumn("batch", F.lit(own.partition("=")[2]))._jdf)
+    if not files.exists(spark, f"{folder}/{own}"):
+        raise RuntimeError(f"another job is writing to {folder}")
+    return f"{folder}/{own}"

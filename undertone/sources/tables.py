@@ -52,7 +52,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
 
 def stream_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table as a stream: the files it has now, and then those that are added."""
-    # A stream cannot be pointed at a single file, but a glob may match either a file or a folder.
+    # A stream takes a single file only as a glob, while only a plain path reveals a folder's partition columns.
+    is_file = files.is_file(spark, f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES)
-    rows = reader.parquet(f"{folder}/{{{name}}}.parquet")
+    rows = reader.parquet(f"{folder}/{{{name}}}.parquet" if is_file else f"{folder}/{name}.parquet")
     return _use_all_cores(rows, folder, name) if spread else rows

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 RECORD_SCHEMA = "topic string, key binary, value binary"
+# Without a limit, the first batch would be the whole backlog.
+BATCH_MESSAGES = 2_000_000
 
 
-def subscription(brokers: str, topics: str, max_batch_messages: int | None = None) -> dict[str, str]:
+def subscription(brokers: str, topics: str, max_batch_messages: int | None = BATCH_MESSAGES) -> dict[str, str]:
     """The options that read comma-separated ``topics`` from their earliest offsets."""
     options = {"kafka.bootstrap.servers": brokers, "subscribe": topics, "startingOffsets": "earliest"}
     if max_batch_messages:
@@ -29,7 +31,7 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def read_topics(
-    spark: SparkSession, brokers: str, topics: str, max_batch_messages: int | None = None
+    spark: SparkSession, brokers: str, topics: str, max_batch_messages: int | None = BATCH_MESSAGES
 ) -> DataFrame:
     """Stream messages from a broker. A busy topic partition is split over several tasks."""
     reader = spark.readStream.format("kafka").options(**subscription(brokers, topics, max_batch_messages))

@@ -8,8 +8,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.session import defaults, is_local
+from undertone.sources import files
 from undertone.sources.files import OwnedPath
 
+LATER_RUNS = "run-[0-9][0-9][0-9][0-9]"
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
 _short_lived: ContextVar[list[OwnedPath] | None] = ContextVar("short_lived", default=None)
 
 
@@ -36,9 +42,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder.location
 
 
+def run_folder(spark: SparkSession, keep: str | None, purpose: str) -> str:
+    """A folder for what one run of a job writes: ``keep`` at first, then ``keep/run-0002`` and so on.
+
+    Nothing of an earlier run is replaced. Without ``keep`` it is a folder in the scratch space.
+    """
+    if keep is None:
+        return new_folder(spark, purpose)
+    numbers = [int(name.removeprefix("run-")) for name in files.matching(spark, keep, LATER_RUNS)]
+    return f"{keep}/run-{max(numbers, default=1) + 1:04d}" if files.matching(spark, keep) else keep
+
+
 def save(rows: DataFrame, table: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return that table. The shuffle files behind it are released."""
-    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    with defaults(rows.sparkSession, _WHILE_SAVING):
         rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 

@@ -11,7 +11,7 @@ from undertone.functions.sql import named
 from undertone.functions.times import HOUR, MINUTE, period_no
 from undertone.operators.sequences import running
 from undertone.operators.spans import SPAN, SPAN_SCHEMA, join_spans
-from undertone.sources.sinks import Batch, BatchLog, PartitionedTable
+from undertone.sources.sinks import Batch, BatchLog, CellTable
 from undertone.sources.workspace import materialize
 from undertone.streaming.schedule import Schedule
 
@@ -32,7 +32,7 @@ class AuthorSessions:
         """Start on labelled posts."""
         slot = named(slot=period_no("msg_time", self._gap_seconds))
         slots = posts.where("author IS NOT NULL").groupBy("author", *slot).agg(*named(**SPAN))
-        return schedule.on_changes(slots, self._slots.append, large_state=True)
+        return schedule.named("sessions").on_changes(slots, self._slots.append, large_state=True)
 
     def sessions(self) -> DataFrame:
         """All sessions so far, including those that may still grow."""
@@ -42,56 +42,57 @@ class AuthorSessions:
 class NegativeStreaks:
     """The authors whose latest posts are all Negative.
 
-    A late Positive post can cut a streak anywhere, so its posts have to be remembered one by one. They are rows
-    of a table, from which each batch clears whatever is older than its author's latest Positive post.
+    A late Positive post can cut a streak anywhere, so its posts have to be remembered one by one. A batch adds them
+    to their authors' buckets and logs the new streaks of just those authors. Only when a bucket has gathered
+    ``max_files`` files is it rewritten, without the posts that are older than their author's latest Positive one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_posts: int = 3, n_buckets: int = 8):
-        self._min_posts, self._n_buckets = min_posts, n_buckets
-        self._recent_posts = PartitionedTable(
+    def __init__(self, spark: SparkSession, folder: str, min_posts: int = 3, n_buckets: int = 32, max_files: int = 64):
+        self._min_posts, self._n_buckets, self._max_files = min_posts, n_buckets, max_files
+        self._recent_posts = CellTable(
             spark,
             f"{folder}/recent",
             "author string, topic string, partition_id bigint, msg_offset bigint, msg_time timestamp, "
-            "is_negative boolean, bucket int",
-            "bucket",
+            "is_negative boolean, cell bigint",
         )
-        self.table = PartitionedTable(
+        self.changes = BatchLog(
             spark,
             f"{folder}/streaks",
-            "author string, n_posts bigint, first_time timestamp, last_time timestamp, listed boolean, bucket int",
-            "bucket",
+            "author string, n_posts bigint, first_time timestamp, last_time timestamp, listed boolean",
         )
 
     def start(self, posts: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start on labelled posts."""
-        bucket = f"pmod(hash(author), {self._n_buckets}) AS bucket"
+        bucket = f"pmod(xxhash64(author), {self._n_buckets}) AS cell"
         signed = posts.where("author IS NOT NULL").selectExpr(
             "author", *POSITION, "msg_time", "polarity = 'Negative' AS is_negative", bucket
         )
-        return schedule.on_rows(signed, self._update)
-
-    def _update(self, posts: DataFrame, _batch: Batch) -> None:
-        posts = materialize(posts)
-        recent = self._recent_posts.merge(posts, lambda stored: _since_last_positive(stored.unionByName(posts)))
-        streaks = recent.groupBy("bucket", "author").agg(
-            *named(
-                n_posts="count_if(is_negative)",
-                first_time="min(msg_time) FILTER (WHERE is_negative)",
-                last_time="max(msg_time) FILTER (WHERE is_negative)",
-                listed=f"count_if(is_negative) >= {self._min_posts}",
-            )
+        return schedule.named("streaks").on_rows(signed, self._update)
+
+    def _update(self, posts: DataFrame, batch: Batch) -> None:
+        new = materialize(_since_last_positive(materialize(posts)))
+        buckets = self._recent_posts.add(new)
+        active = materialize(new.select("author").distinct())
+        recent = materialize(self._recent_posts.cells(buckets).join(active, "author"))
+        streak = named(
+            n_posts="count_if(is_negative)",
+            first_time="min(msg_time) FILTER (WHERE is_negative)",
+            last_time="max(msg_time) FILTER (WHERE is_negative)",
+            listed=f"count_if(is_negative) >= {self._min_posts}",
         )
-        self.table.replace(streaks)
+        self.changes.append(_since_last_positive(recent).groupBy("author").agg(*streak), batch)
+        if crowded := [bucket for bucket in buckets if self._recent_posts.n_files(bucket) >= self._max_files]:
+            self._recent_posts.merge(new.where(new.cell.isin(crowded)), _since_last_positive)
 
     def listed_authors(self) -> DataFrame:
         """The current list."""
-        return self.table.read().where("listed").drop("listed", "bucket")
+        return self.changes.latest(["author"]).where("listed").drop("listed")
 
 
 def _since_last_positive(posts: DataFrame) -> DataFrame:
     """The time of each author's latest Positive post, and every Negative post after it, once."""
     last_positive = materialize(
-        posts.where("NOT is_negative").groupBy("bucket", "author", "is_negative").agg(*named(msg_time="max(msg_time)"))
+        posts.where("NOT is_negative").groupBy("cell", "author", "is_negative").agg(*named(msg_time="max(msg_time)"))
     )
     negatives = (
         posts.where("is_negative")
@@ -115,10 +116,11 @@ class ComplaintReplies:
     def __init__(self, spark: SparkSession, folder: str, wait_seconds: int = HOUR):
         self._wait_seconds = wait_seconds
         position = "topic string, partition_id bigint, msg_offset bigint"
-        self._events = BatchLog(
+        self._events = CellTable(
             spark,
             f"{folder}/events",
-            f"{position}, msg_time timestamp, slot bigint, complainant string, addressee string, is_answer boolean",
+            f"{position}, msg_time timestamp, complainant string, addressee string, is_answer boolean, slot bigint",
+            "slot",
         )
         self._outcomes = BatchLog(
             spark, f"{folder}/outcomes", f"{position}, addressee string, n_answers bigint, first_answer_time timestamp"
@@ -135,18 +137,23 @@ class ComplaintReplies:
             .selectExpr("*", f"{period_no('msg_time', self._wait_seconds)} AS slot", f"inline({roles})")
             .where("is_answer OR polarity = 'Negative'")
         )
-        return schedule.on_rows(events.select(*POSITION, "msg_time", "slot", *self._PAIR, "is_answer"), self._update)
+        needed = events.select(*POSITION, "msg_time", "slot", *self._PAIR, "is_answer")
+        return schedule.named("complaints").on_rows(needed, self._update)
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        new = self._events.append(events, batch)
+        new = materialize(events)
+        slots = self._events.add(new)
         # An event can change the complaints of its slot and the slot before. Their answers reach one slot on.
         nearby = materialize(
             new.selectExpr(*self._PAIR, "slot", "explode(array(-1, 0, 1)) AS step")
             .groupBy(*self._PAIR, *named(slot="slot + step"))
             .agg(*named(is_stale="bool_or(step < 1)"))
         )
-        relevant = self._events.around(new, "slot", 1).join(nearby, [*self._PAIR, "slot"])
-        self._outcomes.append(self._count_answers(relevant.where("is_answer OR is_stale")), batch)
+        relevant = self._events.cells(slot + step for slot in slots for step in (-1, 0, 1)).join(
+            nearby, [*self._PAIR, "slot"]
+        )
+        stale = materialize(relevant.where("is_answer OR is_stale").distinct())
+        self._outcomes.append(self._count_answers(stale), batch)
 
     def _count_answers(self, events: DataFrame) -> DataFrame:
         wait = f"explode(if(is_answer, array(0L), array(0L, {self._wait_seconds * 1_000_000}L))) AS wait"

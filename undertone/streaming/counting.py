@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from undertone.functions.posts import MOOD, POSITION
 from undertone.functions.sql import named
-from undertone.functions.times import COUNT_WINDOW, MINUTE, period_start, utc_date
+from undertone.functions.times import COUNT_WINDOW, DAY, MINUTE, period_start, utc_date
 from undertone.operators.counts import chart_bars, window_counts
 from undertone.operators.delivery import LOG, with_lateness
+from undertone.sources import archive
 from undertone.sources.sinks import Batch, BatchLog, PartitionedTable
 from undertone.sources.workspace import materialize
 from undertone.streaming.schedule import Schedule
@@ -25,6 +26,8 @@ SLIDING_SCHEMA = (
     "mean_compound double"
 )
 SLIDING_KEY = ("topic", "window_start")
+# A watermark starts in 1970. Moved on by these whole days, every time since the year 1 lies after that.
+_EPOCH_SHIFT = 720_000 * DAY
 
 
 def start_counting(
@@ -35,7 +38,13 @@ def start_counting(
     With ``forget_after``, such as "7 days", windows that far behind the newest post stop counting and leave the state.
     """
     posts = archived_posts.withWatermark("stamped_at", forget_after) if forget_after else archived_posts
-    return schedule.on_changes(window_counts(posts, "stamped_at"), totals.append)
+    return schedule.named("counting").on_changes(window_counts(posts, "stamped_at"), totals.append)
+
+
+def start_rejects_log(records: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
+    """Beside a counting job with this schedule, append the files and records that it passes over to ``table``."""
+    own = Schedule(f"{schedule.checkpoint}/rejects", schedule.every, f"{schedule.name or 'counting'}-rejects")
+    return own.append_to(archive.rejects(records), table)
 
 
 def start_chart_feed(archived_posts: DataFrame, feed: BatchLog, schedule: Schedule) -> StreamingQuery:
@@ -43,7 +52,7 @@ def start_chart_feed(archived_posts: DataFrame, feed: BatchLog, schedule: Schedu
     totals = archived_posts.groupBy(F.window("stamped_at", f"{COUNT_WINDOW} seconds"), "polarity").agg(
         *named(n="count(*)", batch_day=utc_date("max(written_at)"))
     )
-    return schedule.on_changes(chart_bars(totals, "batch_day"), feed.append)
+    return schedule.named("chart-feed").on_changes(chart_bars(totals, "batch_day"), feed.append)
 
 
 def counts_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -54,7 +63,7 @@ def counts_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def start_counts_upsert(archived_posts: DataFrame, table: PartitionedTable, schedule: Schedule) -> StreamingQuery:
     """Keep ``table`` current. Rows are replaced by totals, not added to, so a replayed batch is harmless."""
     totals = window_counts(archived_posts, "stamped_at").selectExpr("*", f"{utc_date('window_start')} AS day")
-    return schedule.on_changes(totals, lambda changes, _batch: table.upsert(changes, COUNTS_KEY))
+    return schedule.named("counts-table").on_changes(totals, lambda changes, _batch: table.upsert(changes, COUNTS_KEY))
 
 
 def start_closed_windows(posts: DataFrame, table: str, schedule: Schedule, delay: str = "10 minutes") -> StreamingQuery:
@@ -62,15 +71,21 @@ def start_closed_windows(posts: DataFrame, table: str, schedule: Schedule, delay
 
     Messages for a window that has closed are not counted. ``LateSplit`` is for feeds that have those.
     """
-    timed = posts.select("msg_time", "polarity").withWatermark("msg_time", delay)
-    return schedule.append_to(window_counts(timed, "msg_time"), table)
+    timed = posts.selectExpr(_shifted("msg_time", _EPOCH_SHIFT), "polarity").withWatermark("msg_time", delay)
+    bounds = [_shifted(bound, -_EPOCH_SHIFT) for bound in ("window_start", "window_end")]
+    counts = window_counts(timed, "msg_time").selectExpr(*bounds, "polarity", "n")
+    return schedule.named("closed-windows").append_to(counts, table)
+
+
+def _shifted(time: str, seconds: int) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {seconds * 1_000_000}L) AS {time}"
 
 
 def start_sliding_sentiment(posts: DataFrame, windows: BatchLog, schedule: Schedule) -> StreamingQuery:
     """After each batch, log each topic's mood for the changed one-hour windows, which start every 5 minutes."""
     hours = posts.groupBy("topic", F.window("msg_time", "1 hour", "5 minutes")).agg(*named(**MOOD))
     flat = hours.selectExpr("topic", "window.start AS window_start", "window.end AS window_end", *MOOD)
-    return schedule.on_changes(flat, windows.append)
+    return schedule.named("sliding-sentiment").on_changes(flat, windows.append)
 
 
 class LateSplit:
@@ -95,7 +110,8 @@ class LateSplit:
 
     def start(self, posts: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start on labelled messages, which must arrive in offset order within each topic partition."""
-        return schedule.on_rows(posts.select(*POSITION, "msg_time", "raw_text", "polarity"), self._split)
+        needed = posts.select(*POSITION, "msg_time", "raw_text", "polarity")
+        return schedule.named("late-split").on_rows(needed, self._split)
 
     def _split(self, posts: DataFrame, batch: Batch) -> None:
         posts = materialize(posts)

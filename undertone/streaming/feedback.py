@@ -6,23 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 from undertone.functions.posts import POSITION
 from undertone.functions.sql import named
 from undertone.functions.times import DAY, utc_date
-from undertone.sources.sinks import Batch, BatchLog
+from undertone.sources.sinks import Batch, BatchLog, CellTable
+from undertone.sources.workspace import materialize
 from undertone.streaming.schedule import Schedule
 
+# A post and its ratings share a cell with the other posts of about 260,000 offsets of its topic partition.
+_CELL = "xxhash64(topic, partition_id, shiftright(msg_offset, 18)) AS cell"
+
 
 class AccuracyMonitor:
     """Per topic and day, how many of the ratings given within ``wait_seconds`` of a post agree with its label.
 
-    Both streams go into one log, and a match is counted in the batch that brings its second half. Either stream
-    may run ahead by any distance, and the ratings of a viral post are not confined to one state partition.
+    Both streams go into one table, and a match is counted in the batch that brings its second half. A batch reads
+    only the cells of the posts that it names, whatever their times. Either stream may run ahead by any distance, and
+    the ratings of a viral post are not confined to one state partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait_seconds: int = DAY):
         self._wait_micros = wait_seconds * 1_000_000
-        self._events = BatchLog(
+        self._events = CellTable(
             spark,
             f"{folder}/events",
-            "topic string, partition_id bigint, msg_offset bigint, micros bigint, label string, is_post boolean",
+            "topic string, partition_id bigint, msg_offset bigint, micros bigint, label string, is_post boolean, "
+            "n bigint, batch_id bigint, cell bigint",
         )
         self._increments = BatchLog(
             spark, f"{folder}/agreement", "topic string, post_day date, n_ratings bigint, n_agree bigint"
@@ -34,14 +40,18 @@ class AccuracyMonitor:
         opinions = ratings.where("rating IN ('Positive', 'Negative')").selectExpr(
             *POSITION, "unix_micros(rated_at) AS micros", "rating AS label", "false AS is_post"
         )
-        return schedule.on_rows(labels.unionByName(opinions), self._update)
+        return schedule.named("accuracy").on_rows(labels.unionByName(opinions), self._update)
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        new = self._events.append(events, batch)
-        known = self._events.around(new, "micros", self._wait_micros)
-        earlier = known.where(f"batch_id < {batch.number}")
-        matches = self._matches(posts=known, ratings=new).unionByName(self._matches(posts=new, ratings=earlier))
-        counts = matches.groupBy("topic", "post_day").agg(*named(n_ratings="count(*)", n_agree="count_if(agrees)"))
+        counted = events.groupBy(*events.columns).agg(*named(n="count(*)"))
+        new = materialize(counted.selectExpr("*", f"{batch.number}L AS batch_id", _CELL))
+        stored = self._events.cells(self._events.partitions_of(new)).where(f"batch_id < {batch.number}")
+        earlier = materialize(stored.join(materialize(new.select(*POSITION).distinct()), list(POSITION)).distinct())
+        self._events.add(new)
+        matches = self._matches(posts=earlier.unionByName(new), ratings=new).unionByName(
+            self._matches(posts=new, ratings=earlier)
+        )
+        counts = matches.groupBy("topic", "post_day").agg(*named(n_ratings="sum(n)", n_agree="sum(if(agrees, n, 0))"))
         self._increments.append(counts, batch)
 
     def _matches(self, posts: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ class AccuracyMonitor:
             ratings.where("NOT is_post")
             .join(labels, list(POSITION))
             .where(f"micros - posted BETWEEN 0 AND {self._wait_micros}")
-            .selectExpr("topic", f"{utc_date('timestamp_micros(posted)')} AS post_day", "label = polarity AS agrees")
+            .selectExpr("*", f"{utc_date('timestamp_micros(posted)')} AS post_day", "label = polarity AS agrees")
         )
 
     def agreement(self) -> DataFrame:

@@ -1,9 +1,10 @@
 """When a streaming job runs, and where it remembers how far it got."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from threading import Lock
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,16 +32,22 @@ class Schedule:
     """A job's checkpoint and its interval. With ``every=None`` it works off what is there and then stops.
 
     A job whose state grows with the traffic passes ``large_state``, which keeps it in RocksDB, off the heap.
+    Logs and progress reports show the job's ``name``, with a hash of the checkpoint to tell equal jobs apart.
     """
 
     checkpoint: str
     every: str | None = "5 seconds"
+    name: str | None = None
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Schedule":
         """Work off the backlog from its start, with a new checkpoint that lasts as long as the application."""
         return cls(new_folder(spark, "checkpoint"), every=None)
 
+    def named(self, name: str) -> "Schedule":
+        """The same schedule, with this name unless it has one."""
+        return replace(self, name=self.name or name)
+
     def append_to(self, rows: DataFrame, table: str, *, large_state: bool = False) -> StreamingQuery:
         """Append a stream to a Parquet table. Spark's file sink commits each batch exactly once."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", table), large_state)
@@ -73,8 +80,19 @@ class Schedule:
         if large_state:
             settings |= _STATE_ON_DISK
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        name = f"{self.name or 'job'}-{crc32(self.checkpoint.encode()):08x}"
         with _starting, defaults(spark, settings):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+            return writer.queryName(name).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries of one job have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _single_machine_settings(spark: SparkSession) -> dict[str, str | int]:

@@ -1,6 +1,7 @@
 """Jobs that label the message stream and pass it on."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from undertone.functions.posts import POSITION, digest
 from undertone.functions.sql import computed_once
 from undertone.models.classifier import load_scorer
-from undertone.operators.lexicon_edits import label_as_of
+from undertone.operators.lexicon_edits import edits_version, scorer_as_of
 from undertone.operators.preprocess import clean, decode, stamp
 from undertone.operators.scorers import Scorer, lexicon_scorer, preview
 from undertone.operators.scoring import label_messages
 from undertone.operators.word_lists import WordLists
-from undertone.sources import archive, files
-from undertone.sources.sinks import Batch, BatchLog, write_once
+from undertone.sources import archive
+from undertone.sources.sinks import Batch, BatchLog
 from undertone.sources.topics import Outlet, encode_records
 from undertone.streaming.schedule import Schedule
 
@@ -51,18 +52,17 @@ def start_scoring(
     spark = messages.sparkSession
     scorer = scorer or lexicon_scorer(lists)
     extra = [messages.schema[name] for name in POSITION] if keep_position else []
-    files.make_folder(spark, folder)
+    archive.create(spark, folder)
 
     def archive_batch(stamped: DataFrame, batch: Batch) -> None:
         if stamped.isEmpty():
             return
         labelled = scorer(clean(decode(stamped), lists))
-        names = [field.name for field in extra]
-        write_once(spark, folder, batch.name, lambda staged: archive.append_csv(labelled, staged, names))
+        written = archive.append_batch(labelled, folder, batch, [field.name for field in extra])
         if on_preview:
-            on_preview(preview(archive.read_archive(spark, f"{folder}/{batch.name}", extra)))
+            on_preview(preview(archive.read_archive(spark, written, extra)))
 
-    return schedule.on_rows(stamp(messages, time), archive_batch)
+    return schedule.named("scoring").on_rows(stamp(messages, time), archive_batch)
 
 
 def start_scoring_with_edits(
@@ -70,14 +70,19 @@ def start_scoring_with_edits(
 ) -> StreamingQuery:
     """Score each message with the lexicon in force at its own time.
 
-    ``read_edits`` is called for every batch, so a new edit takes effect without a restart.
+    ``read_edits`` is called for every batch, so a new edit takes effect without a restart. The lookup tables are
+    built again only when the edits have changed.
     """
 
+    @lru_cache(maxsize=1)
+    def scorer_for(_version: tuple) -> Scorer:
+        return scorer_as_of(lists, read_edits())
+
     def score_batch(batch_messages: DataFrame, batch: Batch) -> None:
-        labelled = label_as_of(clean(decode(batch_messages), lists), lists, read_edits())
+        labelled = scorer_for(edits_version(read_edits()))(clean(decode(batch_messages), lists))
         scores.append(labelled.select(*POSITION, "compound", "polarity"), batch)
 
-    return schedule.on_rows(messages, score_batch)
+    return schedule.named("scoring-with-edits").on_rows(messages, score_batch)
 
 
 def start_model_scoring(
@@ -90,7 +95,7 @@ def start_model_scoring(
         scored = scorer(clean(decode(batch_messages), lists))
         predictions.append(scored.select(*POSITION, "cleaned_text", "p_positive", "polarity"), batch)
 
-    return schedule.on_rows(messages, score_batch)
+    return schedule.named("model-scoring").on_rows(messages, score_batch)
 
 
 def start_publishing(posts: DataFrame, outlet: Outlet, schedule: Schedule) -> StreamingQuery:
@@ -101,7 +106,7 @@ def start_publishing(posts: DataFrame, outlet: Outlet, schedule: Schedule) -> St
     records = encode_records(
         posts, "topic || '.' || lower(polarity)", f"concat_ws(':', {', '.join(POSITION)})", "raw_text"
     )
-    return schedule.publish_to(records, outlet)
+    return schedule.named("publishing").publish_to(records, outlet)
 
 
 def without_retries(messages: DataFrame) -> DataFrame:
@@ -126,4 +131,4 @@ def start_deduplicated_scoring(messages: DataFrame, lists: WordLists, table: str
     """Label each post and append it to ``table`` once, even if its sender delivered it several times."""
     posts = label_messages(without_retries(messages.select("topic", "msg_key", "msg_value", "msg_time")), lists)
     stored = posts.select("topic", "key_text", "raw_text", "msg_time", "polarity")
-    return schedule.append_to(stored, table, large_state=True)
+    return schedule.named("deduplicated-scoring").append_to(stored, table, large_state=True)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.functions.posts import POSITION
@@ -10,7 +11,7 @@ from undertone.functions.sql import named
 from undertone.functions.times import DAY, HOUR, MINUTE, period_no, utc_text
 from undertone.operators.sequences import over
 from undertone.operators.spans import SPAN, SPAN_SCHEMA, join_spans
-from undertone.sources.sinks import Batch, BatchLog
+from undertone.sources.sinks import Batch, CellTable
 from undertone.sources.workspace import materialize
 from undertone.streaming.schedule import Schedule
 
@@ -21,14 +22,13 @@ _FIRST_POST = {"first_post": "min((first_time, first_post)).first_post"}
 class Breaking:
     """When a word counts as breaking in a topic's time slot.
 
-    It must be in ``min_posts`` posts and in ``min_share`` of the slot's posts, at ``min_lift`` times its usual
-    share, with a Poisson log-likelihood ratio of ``min_surprise``. What is usual is measured over the day
-    before, leaving out the last hour so that a story does not become its own baseline.
+    It must be in ``min_posts`` posts, at ``min_lift`` times its usual share of them, with a Poisson log-likelihood
+    ratio of ``min_surprise``. What is usual is measured over the day before, leaving out the last hour so that a
+    story does not become its own baseline.
     """
 
     slot_seconds: int = 15 * MINUTE
     min_posts: int = 5
-    min_share: float = 0.1
     min_lift: float = 5.0
     min_surprise: float = 10.0
 
@@ -37,62 +37,92 @@ class EmergingStories:
     """Stories are told apart by the words that suddenly take over a topic, such as a new hashtag.
 
     A post joins the story of its most surprising breaking word, the longest of equals, so posts are never
-    compared with each other. A post is placed when it arrives: those that came before their story broke, like
-    those without a breaking word, belong to none.
+    compared with each other. Posts without a breaking word belong to no story.
+
+    Posts and word counts are kept by hour. A slot's posts are placed again whenever it gains a post or its breaking
+    words change, so the stories depend neither on the order of arrival nor on the cut into batches.
     """
 
     _SLOT = ("topic", "slot")
 
     def __init__(self, spark: SparkSession, folder: str, rule: Breaking = Breaking()):
         self._rule = rule
-        self._usage = BatchLog(spark, f"{folder}/usage", "topic string, slot bigint, word string, n bigint")
-        self._slots = BatchLog(
-            spark, f"{folder}/stories", f"topic string, keyword string, slot bigint, {SPAN_SCHEMA}, first_post string"
+        self._cell = f"floor(slot * {rule.slot_seconds} / {HOUR}) AS cell"
+        slot = "topic string, slot bigint"
+        self._posts = CellTable(
+            spark,
+            f"{folder}/posts",
+            f"{slot}, partition_id bigint, msg_offset bigint, msg_time timestamp, raw_text string, compound double, "
+            "polarity string, words array<string>, cell bigint",
         )
-        self.members = BatchLog(
+        self._usage = CellTable(spark, f"{folder}/usage", f"{slot}, word string, n bigint, batch_id bigint, cell bigint")
+        # Each time a slot is placed it gets a row per keyword, and one with a null keyword for its other posts.
+        self._placed = CellTable(
             spark,
-            f"{folder}/members",
-            "topic string, partition_id bigint, msg_offset bigint, keyword string, slot bigint, msg_time timestamp, "
-            "raw_text string, compound double, polarity string",
+            f"{folder}/stories",
+            f"{slot}, keywords array<string>, keyword string, {SPAN_SCHEMA}, first_post string, batch_id bigint, "
+            "cell bigint",
         )
 
     def start(self, posts: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start on labelled posts."""
         slot = f"{period_no('msg_time', self._rule.slot_seconds)} AS slot"
         columns = [*POSITION, slot, "msg_time", "raw_text", "compound", "polarity", "array_distinct(words) AS words"]
-        return schedule.on_rows(posts.selectExpr(*columns), self._update)
+        return schedule.named("stories").on_rows(posts.selectExpr(*columns).selectExpr("*", self._cell), self._update)
 
     def _update(self, posts: DataFrame, batch: Batch) -> None:
-        posts = materialize(posts)
+        posts, marks = materialize(posts), ("*", f"{batch.number}L AS batch_id", self._cell)
+        hours = self._posts.add(posts)
         # The null word is in every post, and so counts the slot's posts.
         uses = posts.selectExpr(*self._SLOT, "explode(array_append(words, NULL)) AS word")
-        new = self._usage.append(uses.groupBy(*self._SLOT, "word").agg(*named(n="count(*)")), batch)
-        breaking = materialize(self._breaking(self._usage.around(new, "slot", DAY // self._rule.slot_seconds)))
-        keywords = (
-            posts.selectExpr(*POSITION, "slot", "explode(words) AS word")
-            .join(breaking, [*self._SLOT, "word"])
-            .groupBy(*POSITION)
-            .agg(*named(keyword="min_by(word, (-surprise, -length(word), word))"))
+        self._usage.add(materialize(uses.groupBy(*self._SLOT, "word").agg(*named(n="count(*)")).selectExpr(*marks)))
+
+        stale = materialize(self._stale_slots(posts, hours, batch))
+        placed = self._with_keyword(self._posts.cells(self._posts.partitions_of(stale.selectExpr(self._cell))), stale)
+        summary = named(keywords="any_value(keywords)", **SPAN, first_post="min((msg_time, raw_text)).raw_text")
+        self._placed.add(materialize(placed.groupBy(*self._SLOT, "keyword").agg(*summary).selectExpr(*marks)))
+
+    def _stale_slots(self, posts: DataFrame, hours: list[int], batch: Batch) -> DataFrame:
+        """The slots that new posts in these hours call to be placed again, with their ``keywords``, the best first."""
+        # A post changes its own slot, and the baseline of the slots in the day after it.
+        reach = DAY // HOUR
+        affected = {hour + later for hour in hours for later in range(reach + 1)}
+        breaking = self._breaking(self._usage.cells(hour - earlier for hour in affected for earlier in range(reach + 1)))
+        now = (
+            breaking.selectExpr("*", self._cell)
+            .where(F.col("cell").isin(affected))
+            .groupBy(*self._SLOT)
+            .agg(*named(keywords="sort_array(collect_list((-surprise, -length(word), word))).word"))
+        )
+        before = self._keywords(self._placed.cells(affected).where(f"batch_id < {batch.number}"))
+        return (
+            now.join(before.withColumnRenamed("keywords", "earlier"), list(self._SLOT), "full")
+            .join(posts.groupBy(*self._SLOT).count(), list(self._SLOT), "left")
+            .where("keywords IS DISTINCT FROM earlier OR (keywords IS NOT NULL AND count > 0)")
+            .select(*self._SLOT, "keywords")
         )
-        members = self.members.append(posts.drop("words").join(keywords, list(POSITION)), batch)
-        summary = named(**SPAN, first_post="min((msg_time, raw_text)).raw_text")
-        self._slots.append(members.groupBy("topic", "keyword", "slot").agg(*summary), batch)
+
+    def _keywords(self, placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*self._SLOT).agg(*named(keywords="max_by(keywords, batch_id)", batch_id="max(batch_id)"))
+
+    def _with_keyword(self, posts: DataFrame, slots: DataFrame) -> DataFrame:
+        once = posts.join(slots, list(self._SLOT)).dropDuplicates(list(POSITION))
+        return once.selectExpr("*", "get(array_intersect(keywords, words), 0) AS keyword")
 
     def _breaking(self, usage: DataFrame) -> DataFrame:
         rule = self._rule
         past = f"RANGE BETWEEN {DAY // rule.slot_seconds} PRECEDING AND {HOUR // rule.slot_seconds + 1} PRECEDING"
 
         def with_history(rows: DataFrame) -> DataFrame:
-            counts = rows.groupBy(*self._SLOT, "word").agg(*named(n="sum(n)"))
-            return counts.selectExpr("*", f"coalesce(sum(n) {over(['topic', 'word'], ['slot'], past)}, 0) AS n_past")
+            return rows.selectExpr("*", f"coalesce(sum(n) {over(['topic', 'word'], ['slot'], past)}, 0) AS n_past")
 
-        totals = materialize(with_history(usage.where("word IS NULL")).selectExpr(*self._SLOT, "(n, n_past) AS posts"))
-        is_common = f"n >= {rule.min_posts} AND n >= {rule.min_share} * posts.n"
+        counts = materialize(usage.distinct().groupBy(*self._SLOT, "word").agg(*named(n="sum(n)")))
+        totals = materialize(with_history(counts.where("word IS NULL")).selectExpr(*self._SLOT, "(n, n_past) AS posts"))
+        is_common = f"n >= {rule.min_posts}"
         # Few words are ever common in a slot, and only those need their history worked out.
-        counts = usage.groupBy(*self._SLOT, "word").agg(*named(n="sum(n)")).join(totals, list(self._SLOT))
         contenders = materialize(counts.where(is_common).select("topic", "word").distinct())
         return (
-            with_history(usage.join(contenders, ["topic", "word"], "left_semi"))
+            with_history(counts.join(contenders, ["topic", "word"], "left_semi"))
             .join(totals, list(self._SLOT))
             .selectExpr("*", "posts.n * ((n_past + 1) / (posts.n_past + 1)) AS expected")
             .where(f"{is_common} AND n >= {rule.min_lift} * expected")
@@ -100,11 +130,16 @@ class EmergingStories:
             .where(f"surprise >= {rule.min_surprise}")
         )
 
+    def members(self) -> DataFrame:
+        """The posts that belong to a story, with its ``keyword``."""
+        placed = self._with_keyword(self._posts.read(), self._keywords(self._placed.read()))
+        return placed.where("keyword IS NOT NULL").drop("words", "keywords", "batch_id", "cell")
+
     def timeline(self) -> DataFrame:
         """Each story's posts and sentiment slot by slot."""
-        sums = {name: f"sum({name})" for name in ("n_posts", "n_negative", "units")}
-        ends = {"first_time": "min(first_time)", "last_time": "max(last_time)"}
-        return self._slots.read().groupBy("topic", "keyword", "slot").agg(*named(**ends, **sums, **_FIRST_POST))
+        newest = self._keywords(self._placed.read()).drop("keywords")
+        current = self._placed.read().join(newest, [*self._SLOT, "batch_id"]).where("keyword IS NOT NULL")
+        return current.drop("keywords", "batch_id", "cell").distinct()
 
     def stories(self) -> DataFrame:
         """One row per story so far. A keyword that breaks again after a quiet hour starts a new story."""

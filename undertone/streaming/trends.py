@@ -42,7 +42,7 @@ class NegativeSpikes:
             )
         )
         key = ["topic", "window_start"]
-        return schedule.on_changes(windows, lambda changes, _batch: self.table.upsert(changes, key))
+        return schedule.named("spikes").on_changes(windows, lambda changes, _batch: self.table.upsert(changes, key))
 
     def alerts(self) -> DataFrame:
         """The current alerts."""
@@ -72,7 +72,7 @@ class HashtagBoard:
             .agg(*named(n_posts="count(*)"))
         )
         dated = counts.selectExpr("*", f"{utc_date('hour_start')} AS day")
-        return schedule.on_changes(dated, self._refresh, large_state=True)
+        return schedule.named("hashtags").on_changes(dated, self._refresh, large_state=True)
 
     def _refresh(self, changes: DataFrame, _batch: Batch) -> None:
         def rank_again(board: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class WordCloud:
             .groupBy("polarity")
             .agg(*named(n_words="count(*)", leaders=f"approx_top_k(word, {reported}, {tracked})"))
         )
-        return schedule.on_changes(clouds, self._clouds.append)
+        return schedule.named("word-cloud").on_changes(clouds, self._clouds.append)
 
     def words(self) -> DataFrame:
         """The current cloud."""
