@@ -52,14 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, *, key: str = "doc_id", t
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = docs.select(*identity(key, text), F.lit(1).cast("long").alias("copies"), bytes_of(text).alias("data"))
-    anchor_lengths = sorted({max(window // 4, 1), window - window // 12, window})
-    found = _repeated_spans(texts, window, anchor_lengths)
-    spans = found.groupBy(*IDENTITY).agg(*named(spans="sort_array(collect_set((start, end)))"))
-    # No span lies inside another, so a maximal run opens and closes wherever two neighbours leave a gap.
-    opening = "filter(spans, (s, i) -> i = 0 OR spans[i - 1].end < s.start).start"
-    closing = "filter(spans, (s, i) -> i = size(spans) - 1 OR s.end < spans[i + 1].start).end"
-    runs = f"zip_with({opening}, {closing}, (a, b) -> (a AS start, b AS end)) AS spans"
-    merged = materialize(spans.selectExpr(*IDENTITY, runs))
+    anchor_lengths = sorted({max(window // 4, 1), window - window // 12, window - window // 64, window})
+    merged = materialize(_repeated_spans(texts, window, anchor_lengths))
     return with_results(docs, merged, key, text, lambda found: _without_spans(quoted(text), f"{found}.spans"))
 
 
@@ -88,7 +82,7 @@ def _without_spans(text: str, spans: str) -> str:
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
-    """``IDENTITY, start, end`` of runs of repeated windows, where a row of ``data`` stands for its ``copies``."""
+    """The ``IDENTITY`` and maximal ``spans`` of texts with a repeat. A row of ``data`` stands for its ``copies``."""
     anchor_length, *longer = anchor_lengths
     cuts = materialize(texts.mapInArrow(partial(_cut_texts, window=window, anchor_length=anchor_length), _CUTS))
     shared = cuts.groupBy("anchor").agg(*named(n="sum(copies + periodic)")).where("n > 1").select("anchor")
@@ -99,10 +93,13 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) ->
     spans = shards.mapInArrow(partial(_search_shards, window=window), _PIECE_SPANS)
     crowded = pieces.where("crowded").selectExpr("anchor AS id", "piece AS text_hash", "copies", "data")
     if not crowded.isEmpty():
-        spans = spans.union(_repeated_spans(crowded, window, longer))
-    return cuts.join(materialize(spans), ["anchor", "piece"]).selectExpr(
-        *IDENTITY, "start + first AS start", "start + last AS end"
-    )
+        spans = spans.union(_repeated_spans(crowded, window, longer).selectExpr(*IDENTITY, "inline(spans)"))
+    in_text = "sort_array(collect_set((start + first AS start, start + last AS end)))"
+    found = cuts.join(materialize(spans), ["anchor", "piece"]).groupBy(*IDENTITY).agg(*named(spans=in_text))
+    # No span lies inside another, so a maximal run opens and closes wherever two neighbours leave a gap.
+    opening = "filter(spans, (s, i) -> i = 0 OR spans[i - 1].end < s.start).start"
+    closing = "filter(spans, (s, i) -> i = size(spans) - 1 OR s.end < spans[i + 1].start).end"
+    return found.selectExpr(*IDENTITY, f"zip_with({opening}, {closing}, (a, b) -> (a AS start, b AS end)) AS spans")
 
 
 def _different_pieces(texts: DataFrame, cuts: DataFrame, can_split: bool) -> DataFrame:
