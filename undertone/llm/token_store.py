@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from undertone.functions.sql import named
 from undertone.llm.documents import IDENTITY, bytes_of, identity, quoted
 from undertone.llm.tasks import slices
-from undertone.llm.tokenizing import TOKEN, TokenEncoder
+from undertone.llm.tokenizing import ENCODED_BYTES, TOKEN, TokenEncoder
 from undertone.llm.wavelet import WaveletMatrix
 from undertone.operators.sequences import running
 from undertone.sources.workspace import materialize
@@ -141,7 +141,7 @@ def _build_shards(
 ) -> Iterator[pa.RecordBatch]:
     shard, held, n_bytes = TaskContext.get().partitionId() << _SHARD_BITS, [], 0
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, ENCODED_BYTES):
             for document in zip(part["doc_id"].to_pylist(), encoder.encode(part["data"])):
                 held.append(document)
                 n_bytes += len(document[1])

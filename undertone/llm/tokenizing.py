@@ -1,11 +1,12 @@
 """Token ids by a vocabulary of the ``tokenizers`` library, as little-endian unsigned 32-bit integers."""
 
 import os
-import struct
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -13,13 +14,19 @@ from undertone.llm.documents import bytes_of
 from undertone.llm.tasks import map_slices, worker_memo
 
 TOKEN = np.dtype("<u4")
-_MEMO_WORDS, _MEMO_WORD_BYTES = 600_000, 48
-_ENCODED_AT_ONCE = 1024
-_PROBE = "  It's a\tshort  test:\n\n1234 naïve words, ́ ΟΔΟΣ end. "
+# The texts encoded together. The more there are, the smaller the share of different words among them.
+ENCODED_BYTES = 2 << 20
+_MEMO_WORDS, _MEMO_WORD_BYTES = 700_000, 48
+_WORDS_PER_CALL = 128
+_PROBE = "  It's a\tShort  test, Éh:\n\n1234, naïve.,Words,'s A.B. \u0301 ΟΔΟΣ end.".encode()
 
 
 class TokenEncoder:
-    """Encodes whole documents, without special tokens, padding or truncation, and closes each with ``end_id``."""
+    """Encodes whole documents, without special tokens, padding or truncation, and closes each with ``end_id``.
+
+    A tokenizer that ignores case, drops white space and parts words from punctuation gives a word the same ids
+    everywhere. If a probe shows that, it is given each different word only once, which is several times faster.
+    """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         """Read the tokenizer file at ``path``. Executors need no access to it."""
@@ -28,34 +35,67 @@ class TokenEncoder:
         tokenizer.no_truncation()
         self._tokenizer, self._memo = spark.sparkContext.broadcast(tokenizer), worker_memo(spark)
         self._end = np.array([end_id], TOKEN).tobytes()
-        # Where white space only separates words, each different word needs to be encoded just once.
-        self._by_word = b"".join(_encode(tokenizer, _PROBE.encode().split())) == _encode(tokenizer, [_PROBE.encode()])[0]
+        self._by_word = _encode_by_word(tokenizer, [_PROBE], {}) == _encode_whole(tokenizer, [_PROBE])
 
     def column(self, text: str = "text") -> Column:
         """The tokens of a text column. A null or empty text has only the end id; invalid UTF-8 is read as U+FFFD."""
-        return map_slices(self.encode, bytes_of(text), "binary")
+        return map_slices(self.encode, bytes_of(text), "binary", ENCODED_BYTES)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The tokens of each of some texts, which are given as bytes. For use inside a task."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if not self._by_word:
-            return [tokens + self._end for tokens in _encode(self._tokenizer.value, texts.to_pylist())]
-        known, words = self._memo.value, [text.split() for text in texts.to_pylist()]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        known.update(zip(new, _encode(self._tokenizer.value, new)))
-        encoded = [b"".join(map(known.__getitem__, text)) + self._end for text in words]
-        # Common words come early, so a full memo is best left as it is.
-        longest = _MEMO_WORD_BYTES if len(known) <= _MEMO_WORDS else 0
-        for word in new:
-            if len(word) > longest:
-                del known[word]
-        return encoded
-
-
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    return [
-        struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        for batch in batched((text.decode(errors="replace") for text in texts), _ENCODED_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-    ]
+        tokenizer, data = self._tokenizer.value, texts.to_pylist()
+        encoded = _encode_by_word(tokenizer, data, self._memo.value) if self._by_word else _encode_whole(tokenizer, data)
+        return [tokens + self._end for tokens in encoded]
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes], memo: dict[bytes, bytes]) -> list[bytes]:
+    words = _split(texts)
+    numbered = words.values.dictionary_encode()
+    different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    tokens = list(map(memo.get, different))
+    new = [number for number, known in enumerate(tokens) if known is None]
+    for numbers in batched(new, _WORDS_PER_CALL):
+        for number, found in zip(numbers, _encode_words(tokenizer, [different[number] for number in numbers])):
+            tokens[number] = found
+    # Common words come early, so a full memo is best left as it is.
+    if len(memo) < _MEMO_WORDS:
+        memo.update((different[number], tokens[number]) for number in new if len(different[number]) <= _MEMO_WORD_BYTES)
+    in_order = pa.ListArray.from_arrays(words.offsets, pa.array(tokens, pa.binary()).take(numbered.indices))
+    return pc.binary_join(in_order, b"").to_pylist()
+
+
+def _split(texts: list[bytes]) -> pa.ListArray:
+    """Cut texts at white space, and between a letter and a full stop or comma. Initial capitals are lowered."""
+    joined = b" ".join([b"", *texts])
+
+    def is_in(characters: str) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    is_space, is_letter = is_in(whitespace), is_in(ascii_letters)
+    opens = np.append(False, is_space[:-1] | is_letter[:-1] & is_in(".,")[1:])
+    starts = np.flatnonzero(pc.filter(opens.view(np.uint8), ~is_space).to_numpy().view(bool))
+    data = np.frombuffer(bytearray(joined.translate(None, whitespace.encode())), np.uint8)
+    data[starts] = np.frombuffer(data[starts].tobytes().lower(), np.uint8)
+    ends = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    opens &= ~is_space
+    n_words = [np.count_nonzero(opens[start:end]) for start, end in pairwise(ends)]
+    offsets = np.append(starts, len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.cumsum([0, *n_words]), words)
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Encode words as one text, which halves the cost, and tell their tokens apart by where those begin."""
+    texts = [word.decode(errors="replace") for word in words]
+    encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+    begins = np.fromiter(chain.from_iterable(encoding.offsets), int)[::2]
+    bounds = np.searchsorted(begins, np.cumsum([0, *(len(text) + 1 for text in texts)])) * TOKEN.itemsize
+    tokens = np.array(encoding.ids, TOKEN).tobytes()
+    return [tokens[start:end] for start, end in pairwise(bounds.tolist())]

@@ -5,11 +5,12 @@ those with a 0 in it come first. The planes take as much room as the packed ids,
 read, count and find tokens in time proportional to their number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 
+_MOVED_AT_ONCE = 1 << 15
 _BLOCK_BITS = 512
 # Row n marks the first n bits of a block.
 _BITS_BEFORE = np.packbits(np.tri(_BLOCK_BITS, k=-1, dtype=bool), axis=1, bitorder="little").view(np.uint64)
@@ -78,7 +79,10 @@ class WaveletMatrix:
         for level in reversed(range(largest.bit_length())):
             bits = ids & (1 << level) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            reordered = np.empty_like(ids)
+            for part, chosen, place in _moves(bits):
+                ids[part].take(chosen, out=reordered[place], mode="clip")
+            ids = reordered
         return cls(planes, len(ids))
 
     def ids(self) -> np.ndarray:
@@ -86,9 +90,9 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.min_scalar_type(2 ** len(self.planes) - 1))
         for level, plane in enumerate(reversed(self.planes)):
             bits, earlier = plane.bits(), np.empty_like(ids)
-            n_zeros = self.size - np.count_nonzero(bits)
-            earlier[np.flatnonzero(~bits)] = ids[:n_zeros]
-            earlier[np.flatnonzero(bits)] = ids[n_zeros:] | 1 << level
+            ids[self.size - np.count_nonzero(bits) :] |= 1 << level
+            for part, chosen, place in _moves(bits):
+                earlier[part][chosen] = ids[place]
             ids = earlier
         return ids
 
@@ -121,3 +125,14 @@ class WaveletMatrix:
         for level, plane in zip(reversed(range(len(self.planes))), self.planes):
             bounds = plane.descend(token >> level & 1, bounds)
         return range(*bounds)
+
+
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The reordering below a plane: the ids ``chosen`` from a ``part`` go to a ``place``. A part fits the CPU's cache."""
+    free = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _MOVED_AT_ONCE):
+        part = slice(start, start + _MOVED_AT_ONCE)
+        for bit, marks in enumerate((~bits[part], bits[part])):
+            chosen = np.flatnonzero(marks)
+            yield part, chosen, slice(free[bit], free[bit] + len(chosen))
+            free[bit] += len(chosen)
