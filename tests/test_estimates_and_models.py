@@ -250,7 +250,8 @@ def test_rare_contexts_reveal_a_synonym_and_misspellings_are_searched_for(spark,
     rare = [(word, f"rare{number}", 1) for word in ("happy", *(f"glad{n}" for n in range(5))) for number in range(6)]
     # Misspellings made up for the test, and a word that only looks like one.
     slips = [("haaappy", "rare0", 1), ("hapy", "rare1", 2), ("porblem", "big", 1), ("probler", "usual1", 9)]
-    adjacent = frame(spark, "first string, second string, weight bigint", [*everyday, *rare, *slips, ("problem", "big", 5)])
+    pairs = [*everyday, *rare, *slips, ("problem", "big", 5)]
+    adjacent = frame(spark, "first string, second string, weight bigint", pairs)
     similar = word_vectors.similar_to_lexicon(word_vectors.word_vectors(adjacent), lists.valences)
     assert_rows(
         similar.where("similarity > 0.9 OR is_spelling_variant").select("word", "similar_word", "is_spelling_variant"),

@@ -79,8 +79,8 @@ def test_offsets_reach_the_scan_however_many_topic_partitions_there_are(spark, t
     spark.range(3000).selectExpr("'t' AS topic", "id % 1000 AS partition_id", "id AS msg_offset").write.parquet(
         table := str(tmp_path / "messages")
     )
-    reached = spark.range(1000).where("id != 500").selectExpr("'t' AS topic", "id AS partition_id", "id + 1000 AS last_offset")
-    fresh = label_store.beyond(spark.read.parquet(table), reached)
+    reached = spark.range(1000).selectExpr("'t' AS topic", "id AS partition_id", "id + 1000 AS last_offset")
+    fresh = label_store.beyond(spark.read.parquet(table), reached.where("partition_id != 500"))
     with defaults(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "GreaterThan(msg_offset," in fresh._jdf.queryExecution().sparkPlan().toString()
     assert sorted(row.msg_offset for row in fresh.collect()) == [500, 1500, *range(2000, 3000)]

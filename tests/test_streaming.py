@@ -294,13 +294,15 @@ def test_streak_buckets_are_rewritten_only_when_crowded(spark, lists, feed, out)
     for number, text in enumerate(["bad", "good", "bad", "bad"]):
         feed.deliver(*(message(2 * number + step, text, at(2 * number + step)) for step in range(2)))
         job.start(posts, feed.schedule).awaitTermination()
-        sizes.append((len(list(Path(out).glob("recent/cell=*/*.parquet"))), spark.read.parquet(f"{out}/recent").count()))
+        recent = spark.read.parquet(f"{out}/recent")
+        sizes.append((len(recent.inputFiles()), recent.count()))
     assert sizes == [(1, 2), (2, 3), (1, 3), (2, 5)]
     assert_rows(job.listed_authors(), [("ann", 4, at(4), at(7))])
 
 
 @pytest.mark.parametrize(
-    ("job_type", "most_cells"), [(authors.ComplaintReplies, 2), (authors.NegativeStreaks, 2), (stories.EmergingStories, 6)]
+    ("job_type", "most_cells"),
+    [(authors.ComplaintReplies, 2), (authors.NegativeStreaks, 2), (stories.EmergingStories, 6)],
 )
 def test_a_late_post_does_not_make_a_batch_read_or_rewrite_the_history(
     spark, lists, feed, out, monkeypatch, job_type, most_cells
@@ -325,9 +327,9 @@ def test_a_late_post_does_not_make_a_batch_read_or_rewrite_the_history(
 def test_markers_erase_stored_posts_for_good(spark, lists, feed, out):
     job, labelled = erasure.ErasableLabels(spark, out), label_messages(feed.stream, lists)
     batches = [
-        [message(0, "bad secret"), message(1, "good", key="bob"), message(2, "good", key=""), message(0, "good", partition=1)],
-        [message(3, "good secret"), message(4, None), message(5, "good again"), message(6, None, key=""), message(7, "")],
-        [message(8, None, key="Bob")],
+        [message(0, "bad secret"), message(1, "good", key="bob"), message(2, "good", key="")],
+        [message(0, "good", partition=1), message(3, "good secret"), message(4, None), message(5, "good again")],
+        [message(6, None, key=""), message(7, ""), message(8, None, key="Bob")],
     ]
     _run_batches(feed, lambda: job.start(labelled, feed.schedule), *batches)
     remaining = [(0, 1), (0, 2), (1, 0), (0, 5), (0, 7)]
@@ -401,7 +403,8 @@ def test_a_story_is_told_from_everyday_talk_and_followed(spark, lists, feed, out
 def test_stories_do_not_depend_on_the_batches(spark, lists, feed, out, batches):
     job, posts = stories.EmergingStories(spark, out), labelled_posts(feed.stream, lists)
     _run_batches(feed, lambda: job.start(posts, feed.schedule), *batches)
-    assert_rows(job.stories().select("keyword", "first_time", "last_time", "n_posts"), [("outage", at(302), at(309), 8)])
+    found = job.stories().select("keyword", "first_time", "last_time", "n_posts")
+    assert_rows(found, [("outage", at(302), at(309), 8)])
     assert_rows(job.members().select("msg_offset"), [(row[2],) for row in OUTAGE])
 
 

@@ -5,18 +5,18 @@ from tests.comparing import assert_rows
 from undertone.plans import archives, labelling, quality
 
 
-def _rating(offset: int, rater: int, rating: str | None) -> tuple:
-    return "t", 0, offset, rater, rating, at()
+def _ratings(offset: int, *given: tuple[int, str | None]) -> list[tuple]:
+    return [("t", 0, offset, rater, rating, at()) for rater, rating in given]
 
 
 def test_rater_agreement(spark, tmp_path):
     ratings = [
         # Raters 1 and 2 each face a tie of the others. Rater 3 faces a majority, and disagrees.
-        *(_rating(0, rater, label) for rater, label in ((1, "Positive"), (2, "Positive"), (3, "Negative"))),
+        *_ratings(0, (1, "Positive"), (2, "Positive"), (3, "Negative")),
         # Saying it twice is still one vote, and other ratings are none.
-        *(_rating(1, rater, label) for rater, label in ((1, "Negative"), (1, "Negative"), (2, "Negative"), (3, "Neutral"))),
+        *_ratings(1, (1, "Negative"), (1, "Negative"), (2, "Negative"), (3, "Neutral")),
         # Rater 1 is undecided, which leaves rater 2 alone.
-        *(_rating(2, rater, label) for rater, label in ((1, "Positive"), (1, "Negative"), (2, "Positive"), (4, None))),
+        *_ratings(2, (1, "Positive"), (1, "Negative"), (2, "Positive"), (4, None)),
     ]
     report = quality.rater_agreement(spark, write_data_folder(tmp_path, ratings=ratings))
     assert_rows(report, [(1, 2, 1 / 2, 1, 1.0), (2, 3, 1 / 3, 1, 1.0), (3, 1, 1.0, 1, 0.0)])
@@ -34,7 +34,12 @@ def test_attach_scores(spark, tmp_path):
     scored = labelling.attach_scores(spark, write_data_folder(tmp_path, messages=messages))
     assert_rows(
         scored.select("partition_id", "msg_offset", "key_text", "raw_text", "compound"),
-        [(0, 0, "ann", "good", 0.4588), (1, 0, "ann", "bad", -0.5423), (0, 1, "ann", None, None), (0, 2, None, "good", 0.4588)],
+        [
+            (0, 0, "ann", "good", 0.4588),
+            (1, 0, "ann", "bad", -0.5423),
+            (0, 1, "ann", None, None),
+            (0, 2, None, "good", 0.4588),
+        ],
     )
 
 
@@ -48,6 +53,6 @@ def test_raw_scorer_accuracy(spark, tmp_path):
         ("slow", "Positive"),
     ]
     messages = [message(offset, text) for offset, (text, _) in enumerate(judged)] + [message(9, "bad")]
-    ratings = [_rating(offset, 1, verdict) for offset, (_, verdict) in enumerate(judged)]
+    ratings = [row for offset, (_, verdict) in enumerate(judged) for row in _ratings(offset, (1, verdict))]
     report = quality.raw_scorer_accuracy(spark, write_data_folder(tmp_path, messages=messages, ratings=ratings))
     assert_rows(report, [("t", 1, 2, 2, 1, 3 / 6, 2 / 3, 2 / 4)])

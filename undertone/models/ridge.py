@@ -34,7 +34,8 @@ def learn_weights(
     )
     vocabulary = materialize(all_uses.groupBy("lemma").count().where(f"count >= {min_posts}").select("lemma"))
     # Posts and lemmas are the nodes of one graph, told apart by a prefix.
-    uses = materialize(all_uses.join(vocabulary, "lemma").selectExpr("'p' || post AS post", "label", "'l' || lemma AS lemma"))
+    as_nodes = "'p' || post AS post", "label", "'l' || lemma AS lemma"
+    uses = materialize(all_uses.join(vocabulary, "lemma").selectExpr(*as_nodes))
     n_lots = uses.count() // LOT_USES + 1
     guesses = (
         uses.groupBy(*named(lot=f"pmod(xxhash64(post), {n_lots})"))
@@ -68,8 +69,8 @@ def _solve(graph: WeightedGraph, state: DataFrame, penalty: float, tolerance: fl
     def with_vectors(rows: DataFrame, value: str, residual: str, direction: str) -> DataFrame:
         return rows.select(*graph.nodes.columns, *named(value=value, residual=residual, direction=direction))
 
-    state = with_vectors(there_and_back(state, "value", "value - total"), "value", f"received - {penalty}D * value", "0D")
-    last_energy = 1.0
+    state = there_and_back(state, "value", "value - total")
+    state, last_energy = with_vectors(state, "value", f"received - {penalty}D * value", "0D"), 1.0
     while True:
         lemmas = state.where(is_lemma)
         length, energy = lemmas.selectExpr("sqrt(sum(residual * residual))", f"sum(residual * {scaled})").first()

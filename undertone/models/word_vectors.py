@@ -76,9 +76,9 @@ def similar_to_lexicon(vectors: DataFrame, valences: DataFrame, n: int = 5, min_
 
 def _best_matches(entries: DataFrame, words: DataFrame, n: int) -> DataFrame:
     """An exact search: both sides are cut into shares, and each pair of shares passes on its ``n`` best per entry."""
-    n_rows, n_columns = (side.count() // TILE_WORDS + 1 for side in (entries, words))
-    left = entries.selectExpr("*", f"pmod(hash(word), {n_rows}) AS row", f"explode(sequence(0, {n_columns - 1})) AS col")
-    right = words.selectExpr("*", f"explode(sequence(0, {n_rows - 1})) AS row", f"pmod(hash(word), {n_columns}) AS col")
+    n_rows, n_cols = (side.count() // TILE_WORDS + 1 for side in (entries, words))
+    left = entries.selectExpr("*", f"pmod(hash(word), {n_rows}) AS row", f"explode(sequence(0, {n_cols - 1})) AS col")
+    right = words.selectExpr("*", f"explode(sequence(0, {n_rows - 1})) AS row", f"pmod(hash(word), {n_cols}) AS col")
     tiles = left.withColumn("is_entry", F.lit(True)).unionByName(right.withColumn("is_entry", F.lit(False)))
     return tiles.groupBy("row", "col").applyInArrow(
         lambda tile: _search_tile(tile, n), "word string, similar_word string, similarity double"

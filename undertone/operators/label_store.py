@@ -109,7 +109,8 @@ def relabel(table: PartitionedTable, lists: WordLists, edits: DataFrame) -> Data
     change are rewritten.
     """
     inflected = lists.forms.join(edits.selectExpr("word AS noun"), "noun", "left_semi")
-    spellings = WordTable(edits.select("word").union(inflected.select("word")).distinct().selectExpr("*", "true AS entry"))
+    words = edits.select("word").union(inflected.select("word")).distinct()
+    spellings = WordTable(words.selectExpr("word", "true AS entry"))
     found = spellings.look_up(table.read().withColumn("words", tokenize("cleaned_text")), TOKENS, "_edited")
     affected = computed_once(found, "_is_affected", "array_contains(_edited, true)").where("_is_affected")
     stored = affected.drop("words", "_edited", "_is_affected").withColumnsRenamed(

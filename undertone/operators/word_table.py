@@ -94,7 +94,8 @@ def _with_entries(lot: pa.Table) -> pa.Table:
     rows = lot.filter(lot["row"].is_valid())
     words = rows["words"].combine_chunks()
     entries = lot["entry"].combine_chunks().take(pc.index_in(words.values, lot["word"]))
-    return pa.table({"row": rows["row"], "entries": pa.ListArray.from_arrays(words.offsets, entries, mask=words.is_null())})
+    by_row = pa.ListArray.from_arrays(words.offsets, entries, mask=words.is_null())
+    return pa.table({"row": rows["row"], "entries": by_row})
 
 
 def _bucketed(table: pa.Table, n_buckets: int) -> pa.Table:

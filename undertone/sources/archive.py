@@ -131,8 +131,8 @@ def _places(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _commonest_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    lines = reduce(DataFrame.union, (spark.read.text(place, recursiveFileLookup=True) for place in _places(spark, folder)))
-    headers = lines.selectExpr("split(value, ',') AS names").where(
+    lines = [spark.read.text(place, recursiveFileLookup=True) for place in _places(spark, folder)]
+    headers = reduce(DataFrame.union, lines).selectExpr("split(value, ',') AS names").where(
         "array_contains(names, 'Time') AND array_contains(names, 'PolarityScore')"
     )
     commonest = headers.groupBy("names").count().orderBy(F.desc("count"), "names").first()

@@ -85,7 +85,7 @@ def good_records(archive_files: DataFrame, header: Sequence[str] = HEADER) -> Da
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str, max_bytes: int) -> DataFrame:
-    """``file_id, written_at, csv_text`` for each file below ``folder`` of 1 to ``max_bytes`` bytes. The id is its path."""
+    """Each file of 1 to ``max_bytes`` bytes below ``folder``: its path as ``file_id``, ``written_at, csv_text``."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     return (
         reader.load(folder, "binaryFile", layout, recursiveFileLookup=True)

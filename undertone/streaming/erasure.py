@@ -52,8 +52,8 @@ class ErasableLabels:
             return rows.join(cuts, _OWNER, "left").where("cut IS NULL OR msg_offset >= cut").drop("cut")
 
         new = materialize(remaining(messages))
-        searched = self._messages.cells(self._messages.partitions_of(markers))
-        erased = materialize(searched.join(cuts, _OWNER).where("msg_offset < cut").select("msg_time", "polarity", "cell"))
+        searched = self._messages.cells(self._messages.partitions_of(markers)).join(cuts, _OWNER)
+        erased = materialize(searched.where("msg_offset < cut").select("msg_time", "polarity", "cell"))
         # The totals are logged, once, before any table changes. All later steps can then be repeated.
         totals = self._new_totals.append(self._totals_after(new, erased), batch)
         self._counts.upsert(totals.drop("batch_id"), COUNTS_KEY)

@@ -55,7 +55,9 @@ class EmergingStories:
             f"{slot}, partition_id bigint, msg_offset bigint, msg_time timestamp, raw_text string, compound double, "
             "polarity string, words array<string>, cell bigint",
         )
-        self._usage = CellTable(spark, f"{folder}/usage", f"{slot}, word string, n bigint, batch_id bigint, cell bigint")
+        self._usage = CellTable(
+            spark, f"{folder}/usage", f"{slot}, word string, n bigint, batch_id bigint, cell bigint"
+        )
         # Each time a slot is placed it gets a row per keyword, and one with a null keyword for its other posts.
         self._placed = CellTable(
             spark,
@@ -87,9 +89,10 @@ class EmergingStories:
         # A post changes its own slot, and the baseline of the slots in the day after it.
         reach = DAY // HOUR
         affected = {hour + later for hour in hours for later in range(reach + 1)}
-        breaking = self._breaking(self._usage.cells(hour - earlier for hour in affected for earlier in range(reach + 1)))
+        usage = self._usage.cells(hour - earlier for hour in affected for earlier in range(reach + 1))
         now = (
-            breaking.selectExpr("*", self._cell)
+            self._breaking(usage)
+            .selectExpr("*", self._cell)
             .where(F.col("cell").isin(affected))
             .groupBy(*self._SLOT)
             .agg(*named(keywords="sort_array(collect_list((-surprise, -length(word), word))).word"))
