@@ -49,6 +49,14 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return both.withColumns({field: F.col(name)[field] for field in both.schema[name].dataType.names}).drop(name)
 
 
+def by_hash(results: DataFrame) -> DataFrame:
+    """Have a table of results joined to the texts by a shuffled hash join.
+
+    The texts are then not sorted, and the results, which grow with the corpus, are never broadcast.
+    """
+    return results.hint("shuffle_hash")
+
+
 def with_results(docs: DataFrame, results: DataFrame, key: str, text: str, fields: Callable[[str], str]) -> DataFrame:
     """Look up each document in ``results``, which has at most one row for an ``IDENTITY``, and add columns.
 
@@ -56,5 +64,5 @@ def with_results(docs: DataFrame, results: DataFrame, key: str, text: str, field
     """
     name = spare_name(docs)
     same = [own == F.col(name)[part] for own, part in zip(identity(key, text), IDENTITY)]
-    joined = docs.join(results.select(F.struct("*").alias(name)), same, "left")
+    joined = docs.join(by_hash(results.select(F.struct("*").alias(name))), same, "left")
     return with_fields(joined, F.expr(fields(name))).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.sql import let, named
-from undertone.llm.documents import IDENTITY, WORD, identity, quoted, with_results
+from undertone.llm.documents import IDENTITY, WORD, by_hash, identity, quoted, with_results
 from undertone.sources.workspace import materialize
 
 _PLACE = "(id, text_hash, line_no) AS place"
@@ -76,7 +76,7 @@ def _sharing_a_half(texts: DataFrame, different: DataFrame) -> DataFrame:
     places = _shared(different.selectExpr("place.*", "explode(halves) AS half"), "half")
     wanted = materialize(places.groupBy(*IDENTITY).agg(*named(numbers="collect_set(line_no)")))
     found = let("lines", r"split(text, '\n')", "transform(numbers, n -> (n AS line_no, lines[n] AS line))")
-    lines = texts.join(wanted, IDENTITY).selectExpr(*IDENTITY, f"inline({found})")
+    lines = texts.join(by_hash(wanted), IDENTITY).selectExpr(*IDENTITY, f"inline({found})")
     return materialize(lines.selectExpr(_PLACE, "line").distinct())
 
 
