@@ -15,9 +15,11 @@ from undertone.llm.line_dedup import dedup_lines
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def one_edit_apart(a, b):
+def is_within(a, b, n_edits):
+    if n_edits == 0 or a == b:
+        return a == b
     same = len(commonprefix([a, b]))
-    return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
+    return any(is_within(a[same + i :], b[same + j :], n_edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
 def order(document):
@@ -30,8 +32,9 @@ def by_brute_force(documents, max_edits=1, min_chars=16):
     for doc_id, text in sorted(set(documents), key=order):
         kept, removed = [], []
         for number, line in enumerate((text or "").split("\n")):
-            lengths = [n for n in range(len(line) - 1, len(line) + 2) if max_edits and min(n, len(line)) >= min_chars]
-            repeats = line in seen[len(line)] or any(one_edit_apart(line, old) for n in lengths for old in seen[n])
+            near = range(len(line) - max_edits, len(line) + max_edits + 1)
+            earlier = (old for length in near if min(length, len(line)) >= min_chars for old in seen[length])
+            repeats = line in seen[len(line)] or any(is_within(line, old, max_edits) for old in earlier)
             has_word = bool(line.encode().split())
             removed += [number] * (has_word and repeats)
             kept += [line] * (not (has_word and repeats))
@@ -65,13 +68,13 @@ def test_worked_cases(spark):
     )
 
 
-@pytest.mark.parametrize("max_edits, min_chars", [(1, 1), (1, 16), (0, 16)])
-def test_random_edits_of_lines_of_every_length(spark, max_edits, min_chars):
+@pytest.mark.parametrize("max_edits, min_chars, longest", [(1, 1, 140), (1, 16, 140), (0, 16, 140), (2, 8, 24)])
+def test_random_edits_of_lines_of_every_length(spark, max_edits, min_chars, longest):
     rng = random.Random(min_chars)
-    lines = ["".join(rng.choices("abé😀 ", k=length)) for length in range(1, 140)]
+    lines = ["".join(rng.choices("abé😀 ", k=length)) for length in range(1, longest)]
     for _ in range(1200):
         line = rng.choice(lines)
-        for _ in range(rng.randrange(3)):
+        for _ in range(rng.randrange(max(3, max_edits + 2))):
             place = rng.choice([0, len(line) // 2, max(len(line) - 1, 0), len(line), rng.randint(0, len(line))])
             line = line[:place] + rng.choice(["", "a", "é"]) + line[place + rng.randrange(2) :]
         lines.append(line)

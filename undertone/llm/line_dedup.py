@@ -1,12 +1,12 @@
 """Remove repeated and nearly repeated lines from a corpus by a deletion-neighbourhood join, in built-in functions only.
 
-A *variant* of a line is what is left after deleting one character, or none, tagged with the place of the gap. Two lines
-are at most one edit apart exactly if they share a variant (Bocek, Hunt and Stiller, "Fast Similarity Search in Large
-Dictionaries", 2007). All lines with the same variant are that close to each other, so each needs to be compared only
-with the earliest, and no pairs are formed.
+A *variant* of a line has as many gaps as edits are allowed, each made by deleting one character or none, and is tagged
+with their places. Two lines are within the edit bound exactly if they share a variant (Bocek, Hunt and Stiller, "Fast
+Similarity Search in Large Dictionaries", 2007). All lines with the same variant are that close to each other, so each
+needs to be compared only with the earliest, and no pairs are formed.
 
-A line has as many variants as characters. To spare those that no other line can have, the gap is narrowed in three
-steps: a half of the line, a block, a character. Each step goes on only where another line agrees outside the gap.
+Even with one gap, a line has two variants per character. To spare those that no other line can have, that gap is
+narrowed in steps: a half of the line, a block, a character. A step goes on only where another line agrees outside it.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from undertone.llm.documents import IDENTITY, WORD, by_hash, identity, quoted, w
 from undertone.sources.workspace import materialize
 
 _PLACE = "(id, text_hash, line_no) AS place"
+_DELETED = "explode(array(0, 1)) AS deleted"
 _LINE_HASHES = ["hash_a", "hash_b"]
 
 
@@ -27,13 +28,14 @@ def dedup_lines(
 
     Lines end at line feeds, and are ordered by their document's id and then their number. A line repeats an earlier
     one, whether or not that stays itself, if they are equal, or if both have ``min_chars`` characters and at most
-    ``max_edits`` (0 or 1) insertions, deletions or replacements turn one into the other. Lines without a word stay.
+    ``max_edits`` insertions, deletions or replacements turn one into the other. Lines without a word stay. The work
+    for a line grows as its length to the power ``max_edits``, so a bound above 1 suits only corpora of short lines.
 
     All rows stay, even if no line does, and a null text stays null. Null ids come last, and a hash of the text orders
     documents with equal ids. Rows with the same id and text count as one document and all get its result.
     """
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     texts = docs.select(*identity(key, text), F.col(quoted(text)).alias("text"))
     lines = materialize(
         texts.selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, line)")
@@ -51,7 +53,10 @@ def dedup_lines(
     firsts = different.where("n > 1").selectExpr(*_LINE_HASHES, "place AS first")
     removed = lines.join(firsts, _LINE_HASHES).where("place != first").select("place")
     if max_edits:
-        removed = removed.union(_one_edit_from_earlier(_sharing_a_half(texts, different)))
+        halves = different.selectExpr("place.*", "explode(halves) AS half")
+        candidates = _lines_at(_shared(halves, "half") if max_edits == 1 else halves, texts)
+        blocks = _shared_blocks(candidates) if max_edits == 1 else _whole_lines(candidates)
+        removed = removed.union(_close_to_earlier(candidates, _variants(blocks, max_edits), max_edits))
     numbers = removed.select("place.*").groupBy(*IDENTITY).agg(*named(numbers="sort_array(collect_set(line_no))"))
     return with_results(docs, materialize(numbers), key, text, lambda row: _without(quoted(text), f"{row}.numbers"))
 
@@ -71,20 +76,24 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(materialize(rows.groupBy(key).count().where("count > 1").select(key)), key)
 
 
-def _sharing_a_half(texts: DataFrame, different: DataFrame) -> DataFrame:
-    """``place, line`` for the first occurrences of the lines that have a half in common with a different line."""
-    places = _shared(different.selectExpr("place.*", "explode(halves) AS half"), "half")
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """``place, line``, once for each place."""
     wanted = materialize(places.groupBy(*IDENTITY).agg(*named(numbers="collect_set(line_no)")))
     found = let("lines", r"split(text, '\n')", "transform(numbers, n -> (n AS line_no, lines[n] AS line))")
     lines = texts.join(by_hash(wanted), IDENTITY).selectExpr(*IDENTITY, f"inline({found})")
     return materialize(lines.selectExpr(_PLACE, "line").distinct())
 
 
-def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each of these different lines that is one edit away from an earlier one."""
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    """Each line as a single block, since several gaps may lie anywhere in it."""
+    return lines.selectExpr("place", _DELETED, "0 AS before", "0 AS after", "0L AS outside", "line AS block")
+
+
+def _shared_blocks(lines: DataFrame) -> DataFrame:
+    """The blocks for which another line has the same characters ``before`` and ``after``, hashed as ``outside``."""
     # A variant has n characters. Blocks of their square root keep the hashing of a very long line within bounds.
     blocks = (
-        lines.selectExpr("*", "explode(array(0, 1)) AS deleted")
+        lines.selectExpr("*", _DELETED)
         .selectExpr("*", "length(line) - deleted AS n", "int(sqrt(n)) + 1 AS width")
         .selectExpr("*", "explode(sequence(0, n, width)) AS before")
         .selectExpr("*", "greatest(n - before - width, 0) AS after")
@@ -94,12 +103,24 @@ def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
             f"{_block('line')} AS block",
         )
     )
-    variant = "xxhash64(outside, gap, left(block, gap), substring(block, gap + deleted + 1)) AS variant"
-    variants = materialize(
-        _shared(materialize(blocks), "outside")
-        .selectExpr("*", "explode(sequence(0, length(block) - deleted)) AS gap")
-        .selectExpr("place", "before", "after", variant)
-    )
+    return _shared(materialize(blocks), "outside")
+
+
+def _variants(blocks: DataFrame, n_gaps: int) -> DataFrame:
+    """A hash for every way to put gaps into a block. Each gap moves what lies before it into ``outside``."""
+    for number in range(n_gaps):
+        if number:
+            blocks = blocks.selectExpr("*", _DELETED).where("deleted <= length(block)")
+        blocks = blocks.selectExpr("*", "explode(sequence(0, length(block) - deleted)) AS gap").selectExpr(
+            "* EXCEPT (outside, block, gap, deleted)",
+            "xxhash64(outside, gap, left(block, gap)) AS outside",
+            "substring(block, gap + deleted + 1) AS block",
+        )
+    return materialize(blocks.selectExpr("place", "before", "after", "xxhash64(outside, block) AS variant"))
+
+
+def _close_to_earlier(lines: DataFrame, variants: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each line that shares a variant with an earlier one, and is indeed within the bound of it."""
     groups = variants.groupBy("variant").agg(*named(earliest="min(place)", n="count(*)"))
     followers = variants.join(materialize(groups.where("n > 1")), "variant").where("place != earliest")
     # Spark's edit distance takes quadratic time even with a bound, so it is given only the blocks.
@@ -108,7 +129,7 @@ def _one_edit_from_earlier(lines: DataFrame) -> DataFrame:
         .join(lines, "place")
         .join(lines.toDF("earliest", "other"), "earliest")
         .where("left(line, before) = left(other, before) AND right(line, after) = right(other, after)")
-        .where(f"levenshtein({_block('line')}, {_block('other')}, 1) = 1")
+        .where(f"levenshtein({_block('line')}, {_block('other')}, {max_edits}) > 0")
         .select("place")
     )
 
