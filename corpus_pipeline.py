@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Each one's result is written as Parquet and read again."""
+    """Apply the stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

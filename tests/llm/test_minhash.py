@@ -55,7 +55,10 @@ def test_odd_rows_match_the_plain_version(spark):
 @pytest.mark.parametrize("hasher", [MinHasher(), MinHasher(n_bins=256, bits=1), MinHasher(n_bins=128, bits=2)], ids=str)
 @pytest.mark.parametrize("n_words", [24, 600], ids=["mostly empty bins", "full bins"])
 def test_likeness_is_an_unbiased_estimate(spark, hasher, n_words):
-    pairs = [(corpus.prose(i, n_words), f"{corpus.prose(i, n_words * 2 // 3)} {corpus.prose(999 + i, 8)}") for i in range(150)]
+    pairs = [
+        (corpus.prose(seed, n_words), f"{corpus.prose(seed, n_words * 2 // 3)} {corpus.prose(999 + seed, 8)}")
+        for seed in range(150)
+    ]
     errors = likenesses(spark, hasher, pairs) - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.02 and errors.std() < 0.08
 

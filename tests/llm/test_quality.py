@@ -31,7 +31,8 @@ def test_counts_of_a_worked_text(spark):
     text = "a b c a b c d\n \nThe <é>\x0b#1...\nThe <é>\x0b#1...\n- x x x x"
     row = apply_rules(corpus.table(spark, [(1, text)])).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_stop_words, row.n_letter_words) == (18, 34, 6, 4, 15)
-    assert (row.n_repeat_words, row.n_lines, row.n_dup_lines, row.n_bullet_lines, row.n_ellipsis_lines) == (16, 4, 1, 1, 2)
+    assert (row.n_lines, row.n_dup_lines, row.n_bullet_lines, row.n_ellipsis_lines) == (4, 1, 1, 2)
+    assert row.n_repeat_words == 16
 
 
 def test_each_rule_rejects_its_own_junk(spark):

@@ -86,7 +86,8 @@ class LanguageIdentifier:
         alphabet, parts = Alphabet(), []
         for part in slices(texts):
             words = alphabet.words(part.to_pylist())
-            parts.append((np.bincount(words.text, minlength=len(part)), words.offset, words.length, self._scores(words)))
+            n_words = np.bincount(words.text, minlength=len(part))
+            parts.append((n_words, words.offset, words.length, self._scores(words)))
         n_words, offsets, lengths, scores = map(np.concatenate, zip(*parts))
         columns = best_paths(scores, n_words, switch_penalty), offsets, lengths, scores
         return list(map(self._summary, *(np.split(column, np.cumsum(n_words)[:-1]) for column in columns)))
@@ -118,7 +119,7 @@ class LanguageIdentifier:
 
 
 def best_paths(scores: np.ndarray, n_words: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The Viterbi path through each of some texts, whose words' scores follow each other. The texts advance together."""
+    """The Viterbi path through each of some texts, whose words' scores follow each other. All advance together."""
     firsts = (np.cumsum(n_words) - n_words)[np.argsort(-n_words)]
     # The texts with a second, third and later word are the first so many of the longest.
     steps = list(enumerate((len(n_words) - np.cumsum(np.bincount(n_words)))[1:-1].tolist()))

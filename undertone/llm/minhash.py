@@ -3,7 +3,7 @@
 Each shingle is hashed once, and the top bits of the hash choose a bin, which keeps its least hash (Li, Owen and Zhang,
 "One Permutation Hashing", 2012). An empty bin borrows from the first filled one along a probe sequence of its own
 (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Only a few low bits of each bin
-are stored, and the chance agreement of those is taken out of the estimate (Li and König, "b-Bit Minwise Hashing", 2010).
+are stored, and their chance agreement is taken out of the estimate (Li and König, "b-Bit Minwise Hashing", 2010).
 """
 
 from dataclasses import dataclass

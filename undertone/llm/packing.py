@@ -114,6 +114,6 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[Slots]:
 def sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id, offsets, tokens``: the training sequences of ``pack_documents``, and where their pieces begin."""
     parts = packed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list((offset, tokens)))"))
-    return parts.selectExpr(
-        "sequence_id", "parts.offset AS offsets", "binary(array_join(transform(parts.tokens, t -> string(t)), '')) AS tokens"
-    )
+    # Spark joins only arrays of strings, but the casts leave the bytes as they are.
+    tokens = "binary(array_join(transform(parts.tokens, piece -> string(piece)), '')) AS tokens"
+    return parts.selectExpr("sequence_id", "parts.offset AS offsets", tokens)

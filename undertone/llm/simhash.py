@@ -86,7 +86,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int, key: str, text: str) -> D
 
 
 def _first_of_class(prints: DataFrame, radius: int) -> DataFrame:
-    """For each ``fingerprint``, the ``first`` document of its class, and whether that is its own, so that it ``leads``."""
+    """For each ``fingerprint``, the ``first`` document of its class. It ``leads`` if that document has it."""
     first = f"min((id, id = {LAST_ID}L AND given_id IS NULL AS no_id, text_hash, given_id))"
     different = materialize(prints.groupBy("fingerprint").agg(*named(own=first)))
     components = materialize(connected_components(spanning_links(different.select("fingerprint"), radius)))
@@ -99,7 +99,7 @@ def _first_of_class(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Edges ``a, b`` that connect the same values of the unique column ``fingerprint`` as all links within ``radius``."""
+    """Edges ``a, b`` that connect the unique values of ``fingerprint`` just as all links within ``radius`` do."""
     if not 0 <= radius < 64:
         raise ValueError("radius must be from 0 to 63")
     keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in bucket_masks(fingerprints.count(), radius))
