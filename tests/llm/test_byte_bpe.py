@@ -44,7 +44,7 @@ def test_any_cut_joins_to_the_same_tokens_under_any_vocabulary(tokens, text):
     assert all(tree.join(tree.encode(data[:cut]), tree.encode(data[cut:])) == expected for cut in range(len(data) + 1))
     assert tree.decode(expected) == data
     encoding = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert tree.encode_pieces([data]) == encoding.encode_ordinary(text)
+    assert tree.encode_pieces([text]) == encoding.encode_ordinary(text)
 
 
 def test_odd_texts_match_the_library_and_come_back(spark, codec):
@@ -52,7 +52,8 @@ def test_odd_texts_match_the_library_and_come_back(spark, codec):
     texts = ["".join(f"a{c}1{c} {c}" for c in batch) for batch in batched(assigned, 20_000)]
     texts += [" " * 3000 + "x", "=" * 4097, "".join(random.Random(0).choices("etaoinshr", k=20_000))]
     documents = [*corpus.odd_documents(), *enumerate(texts)]
-    rows = codec.decode(codec.encode(corpus.cluttered(corpus.table(spark, documents), "token_ids"))).toArrow().to_pylist()
+    docs = corpus.cluttered(corpus.table(spark, documents), "token_ids")
+    rows = codec.decode(codec.encode(docs)).toArrow().to_pylist()
     assert len(rows) == len(documents)
     for row in rows:
         assert row["token_ids"] == library().encode_ordinary(row["text"] or "")

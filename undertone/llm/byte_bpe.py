@@ -26,7 +26,7 @@ from undertone.llm.tasks import map_slices, worker_memo
 
 # The usual split pattern of byte-level vocabularies. No token crosses from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMO_ENTRIES, _MEMO_BYTES = 400_000, 32
+_MEMO_ENTRIES, _MEMO_LENGTH = 690_000, 32
 _DECODING_LEAF = 128
 _NO_MERGE = 2**62
 
@@ -54,7 +54,7 @@ class BytePairCodec:
 
         def encode_texts(texts: pa.Array) -> list[list[int]]:
             tree = self._tree()
-            return [tree.encode_pieces(map(str.encode, self._pattern.findall(text))) for text in texts.to_pylist()]
+            return [tree.encode_pieces(self._pattern.findall(text)) for text in texts.to_pylist()]
 
         valid = F.expr(f"make_valid_utf8(coalesce({quoted(text)}, ''))")
         return docs.withColumn("token_ids", map_slices(encode_texts, valid, "array<int>"))
@@ -79,26 +79,22 @@ class MergeTree:
 
     ranks: dict[bytes, int]
     spellings: dict[int, bytes]
-    memo: dict[bytes, Tokens]
+    memo: dict[str | bytes, Tokens]
 
-    def encode_pieces(self, pieces) -> list[int]:
+    def encode_pieces(self, pieces: list[str]) -> list[int]:
         """Encode each piece separately. One that is a token stands for itself, even if no merges lead to it."""
-        rank_of, remembered = self.ranks.get, self.memo.get
-        encodings = [
-            (remembered(piece) or self.encode(piece)) if (rank := rank_of(piece)) is None else (rank,)
-            for piece in pieces
-        ]
-        return list(chain.from_iterable(encodings))
+        remembered = self.memo.get
+        return list(chain.from_iterable([remembered(piece) or self._new_piece(piece) for piece in pieces]))
 
     def encode(self, data: bytes) -> Tokens:
         """The tokens that merging the bytes ends in."""
         if len(data) < 2:
             return (self.ranks[data],) if data else ()
-        tokens = self.memo.get(data)
-        if tokens is None:
-            half = len(data) // 2
-            tokens = self._remember(data, self.join(self.encode(data[:half]), self.encode(data[half:])))
-        return tokens
+        left, right = data[: len(data) // 2], data[len(data) // 2 :]
+        return self.join(
+            self.memo.get(left) or self._remember(left, self.encode(left)),
+            self.memo.get(right) or self._remember(right, self.encode(right)),
+        )
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two neighbouring strings, from their own encodings."""
@@ -146,9 +142,12 @@ class MergeTree:
     def _spell(self, tokens: Sequence[int]) -> bytes:
         return b"".join(map(self.spellings.__getitem__, tokens))
 
-    def _remember(self, data: bytes, tokens: Tokens) -> Tokens:
-        if len(data) <= _MEMO_BYTES:
-            if len(self.memo) >= _MEMO_ENTRIES:
-                self.memo.clear()
-            self.memo[data] = tokens
+    def _new_piece(self, piece: str) -> Tokens:
+        data = piece.encode()
+        return self._remember(piece, (self.ranks[data],) if data in self.ranks else self.encode(data))
+
+    def _remember(self, string: str | bytes, tokens: Tokens) -> Tokens:
+        """Common strings come early, so a full memo is best left as it is."""
+        if len(string) <= _MEMO_LENGTH and len(self.memo) < _MEMO_ENTRIES:
+            self.memo[string] = tokens
         return tokens
