@@ -1,6 +1,7 @@
 """Token ids by a vocabulary of the ``tokenizers`` library, as little-endian unsigned 32-bit integers."""
 
 import os
+import struct
 from itertools import batched, chain, pairwise
 from string import ascii_letters, whitespace
 
@@ -15,8 +16,8 @@ from undertone.llm.tasks import map_slices, worker_memo
 
 TOKEN = np.dtype("<u4")
 # The texts encoded together. The more there are, the smaller the share of different words among them.
-ENCODED_BYTES = 2 << 20
-_MEMO_WORDS, _MEMO_WORD_BYTES = 700_000, 48
+ENCODED_BYTES = 8 << 20
+_MEMO_WORDS, _MEMO_WORD_BYTES = 1_000_000, 48
 _WORDS_PER_CALL = 128
 _PROBE = "  It's a\tShort  test, Éh:\n\n1234, naïve.,Words,'s A.B. \u0301 ΟΔΟΣ end.".encode()
 
@@ -34,8 +35,9 @@ class TokenEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer, self._memo = spark.sparkContext.broadcast(tokenizer), worker_memo(spark)
-        self._end = np.array([end_id], TOKEN).tobytes()
-        self._by_word = _encode_by_word(tokenizer, [_PROBE], {}) == _encode_whole(tokenizer, [_PROBE])
+        self._end = _packed([end_id])
+        probes = [_PROBE, *(token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())]
+        self._by_word = _encode_by_word(tokenizer, probes, {}) == _encode_whole(tokenizer, probes)
 
     def column(self, text: str = "text") -> Column:
         """The tokens of a text column. A null or empty text has only the end id; invalid UTF-8 is read as U+FFFD."""
@@ -45,23 +47,34 @@ class TokenEncoder:
         """The tokens of each of some texts, which are given as bytes. For use inside a task."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, data = self._tokenizer.value, texts.to_pylist()
-        encoded = _encode_by_word(tokenizer, data, self._memo.value) if self._by_word else _encode_whole(tokenizer, data)
+        if self._by_word:
+            encoded = _encode_by_word(self._tokenizer.value, texts.to_pylist(), self._memo.value)
+        else:
+            encoded = _encode_whole(self._tokenizer.value, texts.to_pylist())
         return [tokens + self._end for tokens in encoded]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+    return [_packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids) for text in texts]
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes], memo: dict[bytes, bytes]) -> list[bytes]:
     words = _split(texts)
     numbered = words.values.dictionary_encode()
     different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    tokens = list(map(memo.get, different))
+    tokens, tokenize, others = list(map(memo.get, different)), tokenizer.model.tokenize, []
     new = [number for number, known in enumerate(tokens) if known is None]
-    for numbers in batched(new, _WORDS_PER_CALL):
+    for number in new:
+        # A word of the letters a to z has nothing to normalize or split, and goes straight to the model.
+        if (word := different[number]).isalpha() and word.islower():
+            tokens[number] = _packed([token.id for token in tokenize(word.decode())])
+        else:
+            others.append(number)
+    for numbers in batched(others, _WORDS_PER_CALL):
         for number, found in zip(numbers, _encode_words(tokenizer, [different[number] for number in numbers])):
             tokens[number] = found
     # Common words come early, so a full memo is best left as it is.
@@ -92,10 +105,10 @@ def _split(texts: list[bytes]) -> pa.ListArray:
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """Encode words as one text, which halves the cost, and tell their tokens apart by where those begin."""
+    """Encode words as one text, which saves calls, and tell their tokens apart by where those begin."""
     texts = [word.decode(errors="replace") for word in words]
     encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
     begins = np.fromiter(chain.from_iterable(encoding.offsets), int)[::2]
     bounds = np.searchsorted(begins, np.cumsum([0, *(len(text) + 1 for text in texts)])) * TOKEN.itemsize
-    tokens = np.array(encoding.ids, TOKEN).tobytes()
+    tokens = _packed(encoding.ids)
     return [tokens[start:end] for start, end in pairwise(bounds.tolist())]
