@@ -34,6 +34,19 @@ def test_from_word_files_to_counts_and_back_to_messages(spark, run, tmp_path):
     assert_rows(published, [("again", "2024-03-04T00:00:00.000000Z", text) for text in ("Not good", "mice")])
 
 
+def test_both_jobs_work_on_a_store_that_only_spark_can_reach(spark, run, tmp_path):
+    (tmp_path / "store" / "archive").mkdir(parents=True)
+    (tmp_path / "store" / "archive" / "foreign.csv").write_text("Symbol,Name,When,Price\n")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./bucket", (tmp_path / "store").as_uri())
+    store = "viewfs://store/bucket"
+    run(f"score --data-dir ~ --word-lists ~ --output {store}/archive --checkpoint {store}/c1 --once --event-time")
+    run(f"count {store}/archive --output {store}/counts --checkpoint {store}/c2 --once")
+    counts = spark.read.parquet(f"{store}/counts", recursiveFileLookup=True)
+    assert_rows(counts.select("polarity", "n"), [("Positive", 2), ("Negative", 1)])
+    rejected = (f"{store}/archive/foreign.csv", "wrong_header", "Symbol,Name,When,Price")
+    assert_rows(spark.read.parquet(f"{store}/counts-rejects"), [rejected])
+
+
 @pytest.mark.parametrize(("scorer", "label"), [("raw", "Negative"), ("python:~/mine.py:shout", "GOOD")])
 def test_choosing_a_scorer(spark, run, tmp_path, scorer, label):
     (tmp_path / "mine.py").write_text(

@@ -152,6 +152,18 @@ def test_short_lived_tables_are_removed(spark):
     assert not files.exists(spark, stored)
 
 
+def test_a_result_outlives_the_tables_behind_it(spark):
+    steps = []
+
+    def compute():
+        step = workspace.materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert_rows(workspace.materialize_result(compute), [(1,), (2,)])
+    assert steps and not any(files.exists(spark, name) for name in steps)
+
+
 def test_topics_are_read_in_limited_batches_and_become_messages(spark):
     layout = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"

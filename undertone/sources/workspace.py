@@ -1,9 +1,9 @@
 """Scratch space that every executor can reach, and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, tables[-1].location)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and then remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with short_lived_tables():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Remove the tables materialized in this block at its end, so that a long-running job leaves none."""
