@@ -113,7 +113,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as a token store, and read each document's place, length and checksum back from the files."""
     docs, encoder = read_documents(spark, data_dir), word_encoder(spark, tokenizer_dir)
-    return TokenStore.write(docs, new_folder(spark, "tokens"), encoder).documents().drop("tokens")
+    return TokenStore.write(docs, new_folder(spark, "tokens"), encoder).documents(with_tokens=False)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

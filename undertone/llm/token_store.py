@@ -53,7 +53,8 @@ class TokenStore:
         A shard ends with the document that brings it to ``shard_tokens``, however long that is. A null text counts as
         empty. Null ids come last, and a hash of the text orders documents with equal ids.
         """
-        rows = docs.select(*identity(key, text), F.expr(f"bigint({quoted(key)}) AS doc_id"), bytes_of(text).alias("data"))
+        doc_id = F.col(quoted(key)).cast("long").alias("doc_id")
+        rows = docs.select(*identity(key, text), doc_id, bytes_of(text).alias("data"))
         in_order = rows.repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY)
         shards = in_order.mapInArrow(partial(_build_shards, encoder=encoder, shard_tokens=shard_tokens), _SHARDS)
         layout = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
@@ -65,25 +66,24 @@ class TokenStore:
         manifest.write.parquet(f"{folder}/manifest")
         return cls(docs.sparkSession, folder)
 
-    def documents(self) -> DataFrame:
-        """``doc_id, start, n_tokens, ids_crc32, tokens``, with the ids as little-endian unsigned 32-bit integers."""
+    def documents(self, with_tokens: bool = True) -> DataFrame:
+        """``doc_id, start, n_tokens, ids_crc32`` and ``tokens``, the ids as little-endian unsigned 32-bit integers."""
+        schema = "shard long, doc_id long, start long, n_tokens long, ids_crc32 long" + ", tokens binary" * with_tokens
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, matrix in _matrices(batches):
                 lengths = row["lengths"].values.to_numpy()
                 starts = np.cumsum(lengths) - lengths
                 tokens = [ids.astype(TOKEN).tobytes() for ids in np.split(matrix.ids(), starts[1:])]
-                columns = {
-                    "shard": np.full(len(lengths), row["shard"].as_py()),
-                    "doc_id": row["doc_ids"].values,
-                    "start": starts,
-                    "n_tokens": lengths,
-                    "ids_crc32": list(map(crc32, tokens)),
-                    "tokens": tokens,
-                }
-                yield from slices(pa.record_batch(columns))
-
-        schema = "shard long, doc_id long, start long, n_tokens long, ids_crc32 long, tokens binary"
+                rows = _longs(
+                    shard=np.full(len(lengths), row["shard"].as_py()),
+                    doc_id=row["doc_ids"].values,
+                    start=starts,
+                    n_tokens=lengths,
+                    ids_crc32=list(map(crc32, tokens)),
+                )
+                yield from slices(rows.append_column("tokens", pa.array(tokens)) if with_tokens else rows)
+
         return self._placed(self._shards.mapInArrow(unpack, schema), "start")
 
     def count(self, tokens: Sequence[int]) -> DataFrame:

@@ -128,7 +128,7 @@ class WaveletMatrix:
 
 
 def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
-    """The reordering below a plane: the ids ``chosen`` from a ``part`` go to a ``place``. A part fits the CPU's cache."""
+    """The reordering below a plane: the ids ``chosen`` from a cache-sized ``part`` go to a ``place``."""
     free = [0, len(bits) - np.count_nonzero(bits)]
     for start in range(0, len(bits), _MOVED_AT_ONCE):
         part = slice(start, start + _MOVED_AT_ONCE)
