@@ -26,7 +26,7 @@ from undertone.llm.tasks import slices, whole_groups
 from undertone.sources.workspace import materialize
 
 # An anchor with more different pieces than this is split up.
-CROWDED_PIECES = 512
+CROWDED_PIECES = 128
 _SHARD_PIECES = 256
 _HASHED_AT_ONCE = 1 << 16
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
