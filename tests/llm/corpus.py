@@ -13,6 +13,8 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for working columns, lambda variables and results.
 CLASHING_NAMES = ("id", "text_hash", "_work", "row", "data", "words", "lines", "spans", "given", "n", "a.b", "length")
+# The text of ``invalid_utf8`` with its bad bytes replaced.
+MENDED_UTF8 = "ab\ufffd \ufffd cd\ufffd\n" * 60
 
 
 def prose(seed: int, n_words: int, syllables: str = "ta ri on el mu sa ken lo ver é", glue: str = "the of and") -> str:
@@ -39,7 +41,7 @@ def odd_documents() -> list[Document]:
         (1002, twice),
         (1003, "one"),
         (1003, f"{prose(905, 40)}\n\n{shared}\n"),
-        (1004, "ÀB\x00c 😀 漢字かな  x y\x1cz\x85 é it's 1234 <|endoftext|> ΟΔΟΣ İ"),
+        (1004, "ÀB\x00c 😀 漢字かな \u00a0x\u2028y\x1cz\x85 e\u0301 it's 1234 <|endoftext|> ΟΔΟΣ İ"),
         (1005, "\n".join(prose(1000 + line, 150) for line in range(200))),
         (1006, "z" * 5000),
         (2**63 - 1, prose(906, 70)),

@@ -64,7 +64,7 @@ def test_odd_texts_match_the_library_and_come_back(spark, codec):
 def test_what_cannot_be_encoded_or_decoded_as_it_is(spark, codec):
     ids = spark.sql("VALUES (NULL), (array(64, NULL)), (array(-1)), (array(99999)), (array()) AS t(token_ids)")
     assert [row.decoded for row in codec.decode(ids).collect()] == [None, None, None, None, b""]
-    assert codec.decode(codec.encode(corpus.invalid_utf8(spark))).first().decoded.decode() == "ab� � cd�\n" * 60
+    assert codec.decode(codec.encode(corpus.invalid_utf8(spark))).first().decoded.decode() == corpus.MENDED_UTF8
     assert codec.decode(codec.encode(corpus.table(spark, []))).collect() == []
     with pytest.raises(ValueError, match="every byte"):
         BytePairCodec(spark, {b"a": 0})

@@ -63,7 +63,7 @@ def test_a_high_penalty_overrules_a_foreign_word_but_not_a_foreign_script(spark,
 
 
 def test_odd_rows(spark, identifier):
-    documents = [*corpus.odd_documents(), (1, "12 + 3 😀 ́"), (2, "שלום"), (3, "SCHUNGKEIT")]
+    documents = [*corpus.odd_documents(), (1, "12 + 3 😀 \u0301"), (2, "שלום"), (3, "SCHUNGKEIT")]
     rows = identifier.predict(corpus.cluttered(corpus.table(spark, documents), "score")).collect()
     assert identifier.languages == tuple(LANGUAGES) and len(rows) == len(documents)
     for row in rows:

@@ -45,12 +45,12 @@ def encoder(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_matches_the_library_even_when_its_memo_is_full(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_MEMO_WORDS", 50)
-    rng, parts = random.Random(0), [*"aeΣİ'sT1é!<😀 \t\n\r\x0b\x0c\x1c\x85 ́ ", "<|endoftext|>", "'re"]
+    rng, parts = random.Random(0), [*"aeΣİ'sT1é!<😀 \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301\u2003", "<|endoftext|>", "'re"]
     documents = [*corpus.odd_documents(), *((i, "".join(rng.choices(parts, k=40))) for i in range(500))]
     tokens = TokenEncoder(spark, corpus.vocabulary(name), 1).column()
     rows = corpus.table(spark, documents, 9).select("text", tokens).collect()
     assert all(found == as_bytes(ids_of(text, name)) for text, found in rows)
-    assert corpus.invalid_utf8(spark).select(tokens).first()[0] == as_bytes(ids_of("ab� � cd�\n" * 60, name))
+    assert corpus.invalid_utf8(spark).select(tokens).first()[0] == as_bytes(ids_of(corpus.MENDED_UTF8, name))
 
 
 @pytest.mark.parametrize("size, n_ids", [(0, 5), (1, 1), (511, 2), (512, 7), (1025, 300), (4096, 50_000), (99, 2**32)])
