@@ -204,7 +204,7 @@ def commit_csv(rows: DataFrame, folder: str, batch: Batch, options: dict) -> str
     """Add a batch that has rows to a CSV folder, at most once, and return the subfolder that holds its files.
 
     The batch goes to the sink behind ``writeStream.csv``, which ``foreachBatch`` cannot reach otherwise. Its tasks
-    write each file once, in place, and it then publishes their names in a manifest, so nothing is renamed. Spark's
+    write each file once, in place, and it then publishes their names in a manifest, so none is renamed. Spark's
     readers take the files from that manifest instead of listing the folder, and never see those of a failed attempt.
     Entries are numbered by the folder, not the job, so jobs may follow each other. Of two that commit at the same
     moment one fails, and writes its batch again when it is restarted.
