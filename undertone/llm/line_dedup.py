@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.sql import let, named
 from undertone.llm.documents import IDENTITY, WORD, by_hash, identity, quoted, with_results
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import materialize, materialize_result
 
 _PLACE = "(id, text_hash, line_no) AS place"
 _DELETED = "explode(array(0, 1)) AS deleted"
@@ -37,6 +37,12 @@ def dedup_lines(
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     texts = docs.select(*identity(key, text), F.col(quoted(text)).alias("text"))
+    removed = materialize_result(lambda: _removed_lines(texts, max_edits, min_chars))
+    return with_results(docs, removed, key, text, lambda row: _without(quoted(text), f"{row}.numbers"))
+
+
+def _removed_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The ``IDENTITY`` of each text that loses a line, and the ``numbers`` of those lines."""
     lines = materialize(
         texts.selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(f"line RLIKE r'{WORD}'")
@@ -57,8 +63,7 @@ def dedup_lines(
         candidates = _lines_at(_shared(halves, "half") if max_edits == 1 else halves, texts)
         blocks = _shared_blocks(candidates) if max_edits == 1 else _whole_lines(candidates)
         removed = removed.union(_close_to_earlier(candidates, _variants(blocks, max_edits), max_edits))
-    numbers = removed.select("place.*").groupBy(*IDENTITY).agg(*named(numbers="sort_array(collect_set(line_no))"))
-    return with_results(docs, materialize(numbers), key, text, lambda row: _without(quoted(text), f"{row}.numbers"))
+    return removed.select("place.*").groupBy(*IDENTITY).agg(*named(numbers="sort_array(collect_set(line_no))"))
 
 
 def _halves(line: str) -> str:

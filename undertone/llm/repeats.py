@@ -23,7 +23,7 @@ from undertone.functions.sql import let, named
 from undertone.llm.documents import IDENTITY, bytes_of, identity, quoted, with_results
 from undertone.llm.suffix_array import common_prefixes, sort_suffixes
 from undertone.llm.tasks import slices, whole_groups
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import materialize, materialize_result
 
 # An anchor with more different pieces than this is split up.
 CROWDED_PIECES = 128
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, *, key: str = "doc_id", t
         raise ValueError("window must be at least 1")
     texts = docs.select(*identity(key, text), F.lit(1).cast("long").alias("copies"), bytes_of(text).alias("data"))
     anchor_lengths = sorted({max(window // 4, 1), window - window // 12, window - window // 64, window})
-    merged = materialize(_repeated_spans(texts, window, anchor_lengths))
+    merged = materialize_result(lambda: _repeated_spans(texts, window, anchor_lengths))
     return with_results(docs, merged, key, text, lambda found: _without_spans(quoted(text), f"{found}.spans"))
 
 

@@ -21,7 +21,7 @@ from undertone.llm.documents import IDENTITY, LAST_ID, bytes_of, identity, quote
 from undertone.llm.tasks import map_slices, whole_groups
 from undertone.operators.graphs import connected_components, join_leaders
 from undertone.operators.sequences import top
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import materialize, materialize_result
 
 # A larger bucket is cut into shares of about this many fingerprints, and a tile is a pair of shares.
 SHARE_ROWS = 2048
@@ -41,7 +41,8 @@ def near_duplicate_classes(
     null ones, have the fingerprint 0 and are linked like any other. A repeated row is returned as often as it occurs.
     """
     prints = _fingerprints(docs, shingle_words, key, text)
-    return prints.join(_first_of_class(prints, radius), "fingerprint").selectExpr(
+    firsts = materialize_result(lambda: _first_of_class(prints, radius))
+    return prints.join(firsts, "fingerprint").selectExpr(
         f"given_id AS {quoted(key)}", "fingerprint", "first.given_id AS component_id"
     )
 
@@ -53,7 +54,7 @@ def drop_near_duplicates(
 
     Null ids come last, and a hash of the text decides between equal ids. Of rows with the same id and text, any stays.
     """
-    firsts = _first_of_class(_fingerprints(docs, shingle_words, key, text), radius)
+    firsts = materialize_result(lambda: _first_of_class(_fingerprints(docs, shingle_words, key, text), radius))
     keepers = firsts.where("leads").select("first.id", "first.text_hash")
     rows = top(docs.select(*identity(key, text), F.struct("*").alias("row")), 1, IDENTITY, ["id"])
     return rows.join(keepers, IDENTITY, "left_semi").select("row.*")
@@ -93,9 +94,7 @@ def _first_of_class(prints: DataFrame, radius: int) -> DataFrame:
     linked = materialize(different.join(components.toDF("fingerprint", "component"), "fingerprint"))
     leaders = materialize(linked.groupBy("component").agg(*named(leader="min(own)")))
     led = different.join(linked.join(leaders, "component").select("fingerprint", "leader"), "fingerprint", "left")
-    return materialize(
-        led.selectExpr("fingerprint", "coalesce(leader, own) AS first", "leader IS NULL OR leader = own AS leads")
-    )
+    return led.selectExpr("fingerprint", "coalesce(leader, own) AS first", "leader IS NULL OR leader = own AS leads")
 
 
 def spanning_links(fingerprints: DataFrame, radius: int) -> DataFrame:
