@@ -33,6 +33,8 @@ def map_slices(
         for batch in batches:
             for part in slices(batch, n_bytes):
                 yield pa.array(function(part), arrow_type)
+            # A worker outlives its task, and Arrow would keep all the memory that it ever used.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 

@@ -16,8 +16,8 @@ from undertone.llm.tasks import map_slices, worker_memo
 
 TOKEN = np.dtype("<u4")
 # The texts encoded together. The more there are, the smaller the share of different words among them.
-ENCODED_BYTES = 8 << 20
-_MEMO_WORDS, _MEMO_WORD_BYTES = 1_000_000, 48
+ENCODED_BYTES = 4 << 20
+_MEMO_WORDS, _MEMO_WORD_BYTES = 640_000, 48
 _WORDS_PER_CALL = 128
 _PROBE = "  It's a\tShort  test, Éh:\n\n1234, naïve.,Words,'s A.B. \u0301 ΟΔΟΣ end.".encode()
 
