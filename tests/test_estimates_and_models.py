@@ -209,6 +209,12 @@ def test_rare_subjects_form_themes_of_their_own_beside_a_dominant_field(spark):
     assert themed.groupby(["theme_id", "field"]).size().groupby("theme_id").max().sum() >= 0.97 * len(rows)
 
 
+@pytest.mark.parametrize("n_subjects", [1, 3])
+def test_a_few_unrelated_subjects_get_a_theme_each(spark, n_subjects):
+    posts = frame(spark, "subjects array<string>", [([f"thing{number}"],) for number in range(n_subjects)] * 2)
+    assert_rows(themes.assign_themes(posts).groupBy("theme_id").count(), [(theme, 2) for theme in range(n_subjects)])
+
+
 def test_subjects_are_distinct_unrated_nouns(spark, lists):
     found = themes.with_subjects(clean(texts(spark, ["boxes box xes problems geese", "bad", None]), lists), lists)
     assert rows_of(found.select("subjects")) == [(["box", "goose"],)]

@@ -78,5 +78,7 @@ def _centres(subjects: DataFrame, max_themes: int) -> np.ndarray:
     if max_themes < 2 or subjects.isEmpty():
         return np.zeros((1, len(_AXES)))
     points = subjects.select("weight", array_to_vector("direction").alias("features"))
-    centres = np.array(KMeans(k=max_themes, weightCol="weight", tol=0.01, seed=0).fit(points).clusterCenters())
+    # The default solver fails where there are fewer different points than clusters.
+    clustering = KMeans(k=max_themes, weightCol="weight", solver="row", tol=0.01, seed=0)
+    centres = np.array(clustering.fit(points).clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
