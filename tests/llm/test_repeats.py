@@ -93,6 +93,13 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch, window):
     assert_rows(results(rows), by_brute_force(documents, window))
 
 
+def test_near_copies_of_a_megabyte(spark):
+    text = random.Random(0).randbytes(500_000).hex()
+    docs = corpus.table(spark, [(1, f"{text[:700_000]}X{text[700_000:]}"), (2, f"{text[:700_000]}Y{text[700_000:]}")])
+    spans = [(0, 700_000), (700_001, 1_000_001)]
+    assert_rows(results(remove_repeats(docs).collect()), [(1, spans, b"X", "X"), (2, spans, b"Y", "Y")])
+
+
 def test_empty_table_and_invalid_text(spark):
     assert remove_repeats(corpus.table(spark, [])).collect() == []
     assert [row.kept_bytes for row in remove_repeats(corpus.invalid_utf8(spark)).collect()] == [b"", b""]

@@ -114,8 +114,10 @@ def _different_pieces(texts: DataFrame, cuts: DataFrame, can_split: bool) -> Dat
         .groupBy(*IDENTITY)
         .agg(*named(wanted="sort_array(collect_list((start, size, anchor, piece, copies, crowded)))"))
     )
-    piece = "(w.anchor, w.piece, w.copies, w.crowded, substring(data, int(w.start) + 1, int(w.size)) AS data)"
-    return texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY).selectExpr(f"inline(transform(wanted, w -> {piece}))")
+    piece = "(w.anchor, w.piece, w.copies, w.crowded, substring(whole, int(w.start) + 1, int(w.size)) AS data)"
+    # Spark copies a binary column whenever it is read, so it is read once for all of its pieces.
+    fetched = let("whole", "data", f"transform(wanted, w -> {piece})")
+    return texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY).selectExpr(f"inline({fetched})")
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
