@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_rows
 from tests.llm import corpus
-from undertone.llm import jobs
+from undertone.llm import jobs, line_dedup
 from undertone.llm.line_dedup import dedup_lines
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -84,8 +84,20 @@ def test_random_edits_of_lines_of_every_length(spark, max_edits, min_chars, long
     assert_rows(results(rows), by_brute_force(documents, max_edits, min_chars))
 
 
+def test_an_edit_at_any_place_is_found_through_several_cuts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_PARTS", 3)
+    monkeypatch.setattr(line_dedup, "LONGEST_BLOCK", 4)
+    rng, texts = random.Random(0), []
+    for place in range(61):
+        for new, n_dropped in (("#", 0), ("#", 1), ("", 1), ("##", 1)):
+            line = "".join(rng.choices("abé😀", k=60))
+            texts.append(f"{line}\n{line[:place]}{new}{line[place + n_dropped :]}")
+    documents = list(enumerate(texts))
+    assert_rows(results(dedup_lines(corpus.table(spark, documents)).collect()), by_brute_force(documents))
+
+
 def test_odd_rows_very_long_lines_and_clashing_columns(spark):
-    line = corpus.prose(5, 30_000)
+    line = corpus.prose(5, 150_000)
     documents = [*corpus.odd_documents(), (7, line), (8, f"{line[:99_999]}#{line[99_999:]}"), (9, "z" * 4999)]
     rows = dedup_lines(corpus.cluttered(corpus.table(spark, documents), "kept_text")).collect()
     assert_rows(results(rows), by_brute_force(documents))

@@ -6,7 +6,8 @@ Similarity Search in Large Dictionaries", 2007). All lines with the same variant
 needs to be compared only with the earliest, and no pairs are formed.
 
 Even with one gap, a line has two variants per character. To spare those that no other line can have, that gap is
-narrowed in steps: a half of the line, a block, a character. A step goes on only where another line agrees outside it.
+narrowed in steps: a half of the line, ever smaller blocks, a character. A step goes on only where another line agrees
+outside it.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from undertone.functions.sql import let, named
 from undertone.llm.documents import IDENTITY, WORD, by_hash, identity, quoted, with_results
 from undertone.sources.workspace import materialize, materialize_result
 
+# Each part of a block costs a pass over the block, and so does each variant. These bounds keep a line's cost linear.
+MOST_PARTS, LONGEST_BLOCK = 32, 256
 _PLACE = "(id, text_hash, line_no) AS place"
 _DELETED = "explode(array(0, 1)) AS deleted"
 _LINE_HASHES = ["hash_a", "hash_b"]
@@ -61,7 +64,8 @@ def _removed_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFram
     if max_edits:
         halves = different.selectExpr("place.*", "explode(halves) AS half")
         candidates = _lines_at(_shared(halves, "half") if max_edits == 1 else halves, texts)
-        blocks = _shared_blocks(candidates) if max_edits == 1 else _whole_lines(candidates)
+        # Several gaps may lie anywhere in a line, so only a single one can be narrowed down.
+        blocks = _narrowed(_whole_lines(candidates)) if max_edits == 1 else _whole_lines(candidates)
         removed = removed.union(_close_to_earlier(candidates, _variants(blocks, max_edits), max_edits))
     return removed.select("place.*").groupBy(*IDENTITY).agg(*named(numbers="sort_array(collect_set(line_no))"))
 
@@ -90,25 +94,31 @@ def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _whole_lines(lines: DataFrame) -> DataFrame:
-    """Each line as a single block, since several gaps may lie anywhere in it."""
+    """Each line as a single ``block``. The characters ``before`` and ``after`` a block are hashed as ``outside``."""
     return lines.selectExpr("place", _DELETED, "0 AS before", "0 AS after", "0L AS outside", "line AS block")
 
 
-def _shared_blocks(lines: DataFrame) -> DataFrame:
-    """The blocks for which another line has the same characters ``before`` and ``after``, hashed as ``outside``."""
-    # A variant has n characters. Blocks of their square root keep the hashing of a very long line within bounds.
-    blocks = (
-        lines.selectExpr("*", _DELETED)
-        .selectExpr("*", "length(line) - deleted AS n", "int(sqrt(n)) + 1 AS width")
-        .selectExpr("*", "explode(sequence(0, n, width)) AS before")
-        .selectExpr("*", "greatest(n - before - width, 0) AS after")
+def _narrowed(blocks: DataFrame) -> DataFrame:
+    """Cut blocks into parts until they are short, going on only with those outside of which another line agrees."""
+    # A variant has n characters in the block. Parts with the same outside have the same size, so they stay together.
+    width = f"greatest(int(sqrt(n)), int(n DIV {MOST_PARTS})) + 1 AS width"
+    parts = materialize(
+        blocks.selectExpr("*", "length(block) - deleted AS n", width)
+        .selectExpr("*", "explode(sequence(0, n, width)) AS head")
+        .selectExpr("*", "least(width, n - head) AS size")
         .selectExpr(
-            "* EXCEPT (line, n, width)",
-            "xxhash64(n, before, left(line, before), right(line, after)) AS outside",
-            f"{_block('line')} AS block",
+            "place",
+            "deleted",
+            "size",
+            "before + head AS before",
+            "after + n - head - size AS after",
+            "xxhash64(outside, n, head, left(block, head), substring(block, head + size + deleted + 1)) AS outside",
+            "substring(block, head + 1, size + deleted) AS block",
         )
     )
-    return _shared(materialize(blocks), "outside")
+    short, long = parts.where(f"size <= {LONGEST_BLOCK}"), parts.where(f"size > {LONGEST_BLOCK}")
+    found = _shared(short.drop("size"), "outside")
+    return found if long.isEmpty() else found.union(_narrowed(_shared(long.drop("size"), "outside")))
 
 
 def _variants(blocks: DataFrame, n_gaps: int) -> DataFrame:
