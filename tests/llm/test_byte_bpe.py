@@ -41,6 +41,7 @@ def test_any_cut_joins_to_the_same_tokens_under_any_vocabulary(tokens, text):
     ranks, data = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}, text.encode()
     tree = MergeTree(ranks, {rank: token for token, rank in ranks.items()}, {})
     expected = tree.merge(data)
+    assert tree.merge_by_heap(data) == expected
     assert all(tree.join(tree.encode(data[:cut]), tree.encode(data[cut:])) == expected for cut in range(len(data) + 1))
     assert tree.decode(expected) == data
     encoding = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
@@ -61,6 +62,12 @@ def test_odd_texts_match_the_library_and_come_back(spark, codec):
     corpus.assert_clutter_is_kept(rows)
 
 
+def test_runs_whose_every_seam_shifts_all_later_tokens(spark, codec):
+    texts = [unit * (2**15 - 1) for unit in ("a", ".", "ha")]
+    for row in codec.encode(corpus.table(spark, enumerate(texts))).collect():
+        assert row.token_ids == library().encode_ordinary(row.text)
+
+
 def test_what_cannot_be_encoded_or_decoded_as_it_is(spark, codec):
     ids = spark.sql("VALUES (NULL), (array(64, NULL)), (array(-1)), (array(99999)), (array()) AS t(token_ids)")
     assert [row.decoded for row in codec.decode(ids).collect()] == [None, None, None, None, b""]

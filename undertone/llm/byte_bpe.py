@@ -12,6 +12,7 @@ from one of three correct encodings, which proves that nothing outside the windo
 import base64
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import chain, repeat
 from operator import add
 from pathlib import Path
@@ -28,6 +29,7 @@ from undertone.llm.tasks import map_slices, worker_memo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_ENTRIES, _MEMO_LENGTH = 690_000, 32
 _DECODING_LEAF = 128
+_SHORT_WINDOW = 128
 _NO_MERGE = 2**62
 
 Tokens = tuple[int, ...]
@@ -113,6 +115,8 @@ class MergeTree:
 
     def merge(self, data: bytes) -> Tokens:
         """Encode a window by the definition: merge the neighbours of lowest rank, the leftmost first, while any can."""
+        if len(data) > _SHORT_WINDOW:
+            return self.merge_by_heap(data)
         rank_of, parts = self.ranks.get, [data[i : i + 1] for i in range(len(data))]
         seams = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_MERGE)), _NO_MERGE]
         while (lowest := min(seams)) != _NO_MERGE:
@@ -125,6 +129,24 @@ class MergeTree:
                 seams[i] = rank_of(parts[i] + parts[i + 1], _NO_MERGE)
         return tuple(map(rank_of, parts))
 
+    def merge_by_heap(self, data: bytes) -> Tokens:
+        """The same without a scan for each merge. In a run of one character, a window can grow to half of the run."""
+        end_of, start_of, seams = {i: i + 1 for i in range(len(data))}, list(range(-1, len(data))), []
+
+        def offer(seam: int) -> None:
+            if 0 < seam < len(data) and (rank := self.ranks.get(data[start_of[seam] : end_of[seam]])) is not None:
+                heappush(seams, (rank, start_of[seam], seam, end_of[seam]))
+
+        for seam in range(len(data)):
+            offer(seam)
+        while seams:
+            _, start, seam, end = heappop(seams)
+            if end_of.get(start) == seam and end_of[seam] == end:
+                end_of[start], start_of[end] = end_of.pop(seam), start
+                offer(start)
+                offer(end)
+        return tuple(self.ranks[data[start:end]] for start, end in end_of.items())
+
     def decode(self, tokens: Sequence[int]) -> bytes:
         """The bytes of the two halves, concatenated."""
         if len(tokens) <= _DECODING_LEAF:
