@@ -9,7 +9,9 @@ from hashlib import sha256
 from itertools import batched
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +19,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows
 from tests.llm import corpus
 from undertone.llm import jobs
-from undertone.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, MergeTree
+from undertone.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, MergeTree, cut_between_matches
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -43,11 +45,27 @@ def test_any_cut_joins_to_the_same_tokens_under_any_vocabulary(tokens, text):
     expected = tree.merge(data)
     assert tree.merge_by_heap(data) == expected
     assert all(tree.join(tree.encode(data[:cut]), tree.encode(data[cut:])) == expected for cut in range(len(data) + 1))
-    assert tree.decode(expected) == data
+    assert b"".join(map(tree.spellings.get, expected)) == data
     encoding = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     assert tree.encode_pieces([text]) == encoding.encode_ordinary(text)
 
 
+@settings(max_examples=2000)
+@given(st.lists(st.text("   \n\t\u00a0\x1c\x7fasZé1'.,@[", max_size=12), min_size=1, max_size=4))
+def test_cutting_texts_into_words_changes_no_match(texts):
+    cut = cut_between_matches(pa.array([text.encode() for text in texts])).to_pylist()
+    for text, words in zip(texts, cut, strict=True):
+        matches = regex.findall(SPLIT_PATTERN, text)
+        assert [match for word in words for match in regex.findall(SPLIT_PATTERN, word.decode())] == matches
+        assert all(regex.findall(SPLIT_PATTERN, match) == [match] for match in matches)
+
+
+def test_a_pattern_whose_matches_span_words(spark):
+    codec = BytePairCodec(spark, BYTES | {b"a ": 256, b"a b": 300}, r"[^\n]+|\n")
+    row = codec.decode(codec.encode(corpus.table(spark, [(1, "a b\na c")]))).first()
+    assert (row.token_ids, row.decoded) == ([300, 10, 256, 99], b"a b\na c")
+
+
 def test_odd_texts_match_the_library_and_come_back(spark, codec):
     assigned = (chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in "Cn Cs Co")
     texts = ["".join(f"a{c}1{c} {c}" for c in batch) for batch in batched(assigned, 20_000)]

@@ -17,7 +17,9 @@ from itertools import chain, repeat
 from operator import add
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from undertone.llm.tasks import map_slices, worker_memo
 # The usual split pattern of byte-level vocabularies. No token crosses from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_ENTRIES, _MEMO_LENGTH = 690_000, 32
+# The texts encoded together. The more there are, the smaller the share of different words among them.
+_ENCODED_BYTES = 2 << 20
 _DECODING_LEAF = 128
 _SHORT_WINDOW = 128
 _NO_MERGE = 2**62
@@ -41,7 +45,9 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
-        self._vocabulary = spark.sparkContext.broadcast((ranks, {rank: token for token, rank in ranks.items()}))
+        spellings = {rank: token for token, rank in ranks.items()}
+        self._vocabulary = spark.sparkContext.broadcast((ranks, spellings))
+        self._spellings = spark.sparkContext.broadcast(pa.array(map(spellings.get, range(max(spellings) + 1))))
         self._memo = worker_memo(spark)
         self._pattern = regex.compile(pattern)
 
@@ -53,26 +59,57 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Add ``token_ids``, row by row. A null or empty text has none, and invalid UTF-8 is read as U+FFFD."""
-
-        def encode_texts(texts: pa.Array) -> list[list[int]]:
-            tree = self._tree()
-            return [tree.encode_pieces(self._pattern.findall(text)) for text in texts.to_pylist()]
-
-        valid = F.expr(f"make_valid_utf8(coalesce({quoted(text)}, ''))")
-        return docs.withColumn("token_ids", map_slices(encode_texts, valid, "array<int>"))
+        valid = F.expr(f"binary(make_valid_utf8(coalesce({quoted(text)}, '')))")
+        return docs.withColumn("token_ids", map_slices(self._encode, valid, "array<int>", _ENCODED_BYTES))
 
     def decode(self, docs: DataFrame, *, ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the bytes of an array of ids. It is null if the array is, or has an id that is no token."""
-
-        def decode_arrays(arrays: pa.Array) -> list[bytes | None]:
-            tree = self._tree()
-            lists = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [None] for row in arrays)
-            return [tree.try_decode(tokens) for tokens in lists]
-
-        return docs.withColumn("decoded", map_slices(decode_arrays, F.col(quoted(ids)), "binary"))
-
-    def _tree(self) -> "MergeTree":
-        return MergeTree(*self._vocabulary.value, self._memo.value)
+        return docs.withColumn("decoded", map_slices(self._decode, F.col(quoted(ids)), "binary"))
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each different word is encoded once. Under a pattern of the caller's own, a whole text counts as a word."""
+        tree, split = MergeTree(*self._vocabulary.value, self._memo.value), self._pattern.findall
+        is_usual = self._pattern.pattern == SPLIT_PATTERN
+        words = cut_between_matches(texts) if is_usual else pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+        numbered, remembered = words.values.dictionary_encode(), (tree.memo if is_usual else {}).get
+        different = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = [remembered(word) or tree.encode_pieces(split(word)) for word in different]
+        tokens = pa.array(encoded, pa.list_(pa.int32())).take(numbered.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values)
+
+    def _decode(self, arrays: pa.ListArray) -> pa.Array:
+        """Concatenate up the trees of all texts at once: tokens into leaves, then pairs of nodes. Nulls carry up."""
+        spellings, ids = self._spellings.value, arrays.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
+        nodes = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+        n_nodes, n_children = arrays.value_lengths().fill_null(0).to_numpy(), _DECODING_LEAF
+        while (n_nodes != 1).any():
+            n_parents = np.maximum(-(-n_nodes // n_children), 1)
+            sizes = np.full(n_parents.sum(), n_children)
+            sizes[np.cumsum(n_parents) - 1] = n_nodes - (n_parents - 1) * n_children
+            nodes = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), nodes), b"")
+            n_nodes, n_children = n_parents, 2
+        return pc.if_else(arrays.is_valid(), nodes, None)
+
+
+def cut_between_matches(texts: pa.Array) -> pa.ListArray:
+    """Cut UTF-8 texts into words in which ``SPLIT_PATTERN`` finds just the matches that it finds in the whole.
+
+    A match always begins at white space after a visible ASCII character, at a space before one, and at a full stop or
+    comma after an ASCII letter. Finding those places in bulk is far cheaper than running the pattern.
+    """
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    bounds = np.append(0, np.cumsum(pc.binary_length(texts)))
+    is_space, is_visible = data == ord(" "), (data >= ord("!")) & (data <= ord("~"))
+    is_letter, is_stop = (data | 0x20) - ord("a") < 26, (data == ord(".")) | (data == ord(","))
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = is_space[:-1] & is_visible[1:]
+    # What follows the last byte of a text belongs to the next one.
+    opens[bounds - 1] = False
+    opens[1:-1] |= is_visible[:-1] & (is_space | (data == ord("\n")))[1:] | is_letter[:-1] & is_stop[1:]
+    opens[bounds] = True
+    starts = np.flatnonzero(opens).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), words)
 
 
 @dataclass(frozen=True)
@@ -147,20 +184,6 @@ class MergeTree:
                 offer(end)
         return tuple(self.ranks[data[start:end]] for start, end in end_of.items())
 
-    def decode(self, tokens: Sequence[int]) -> bytes:
-        """The bytes of the two halves, concatenated."""
-        if len(tokens) <= _DECODING_LEAF:
-            return self._spell(tokens)
-        half = len(tokens) // 2
-        return self.decode(tokens[:half]) + self.decode(tokens[half:])
-
-    def try_decode(self, tokens: Sequence[int]) -> bytes | None:
-        """Like ``decode``, but ``None`` if an id is no token."""
-        try:
-            return self.decode(tokens)
-        except KeyError:
-            return None
-
     def _spell(self, tokens: Sequence[int]) -> bytes:
         return b"".join(map(self.spellings.__getitem__, tokens))
 
