@@ -106,4 +106,5 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             (number, rng.choice(edited), at(days=rng.choice([-1, 0, 1])), rng.choice([None, 0.0, 1.1, -3.2]))
             for number in rng.sample(range(100), 40)
         ],
+        "comments": list(enumerate([None, "", *(_text(rng).replace("o", "ooo", 1) for _ in range(40))])),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.operators.preprocess import clean, decode
 from undertone.operators.scorer_audits import judged_messages
 from undertone.operators.scoring import label_messages, labelled_posts
+from undertone.operators.spelling import corrections, word_counts
 from undertone.operators.word_lists import WordLists
 from undertone.sources.tables import read_table, stream_table
 
@@ -44,3 +45,8 @@ class Inputs:
     def labelled_posts(self) -> DataFrame:
         """The messages that have a value, labelled, with author and day."""
         return labelled_posts(self.messages(), self.lists)
+
+    def misspellings(self) -> DataFrame:
+        """The misspelt words of the comments with their corrections. The messages are taken to be well spelt."""
+        typed, trusted = word_counts(self.table("comments"), "body"), word_counts(decode(self.messages()), "raw_text")
+        return corrections(typed, trusted, self.lists)

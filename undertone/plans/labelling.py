@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.functions.posts import POSITION
-from undertone.operators import counts, label_store, lexicon_edits, raw_scoring, scorers, scoring
+from undertone.operators import counts, label_store, lexicon_edits, raw_scoring, scorers, scoring, spelling
 from undertone.operators.preprocess import decode
 from undertone.plans.inputs import Inputs
 from undertone.sources.backfill import slice_ends
@@ -39,6 +39,16 @@ def label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", "cleaned_text", "compound", "polarity")
 
 
+def label_respelt_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment labelled after its misspelt words are repaired, beside the label that it gets as typed."""
+    inputs = Inputs(spark, data_dir)
+    as_typed = scoring.label_texts(inputs.table("comments"), inputs.lists, "body")
+    comments = as_typed.selectExpr("comment_id", "body", "polarity AS typed_polarity")
+    respelt = spelling.respell(comments, inputs.misspellings(), "body")
+    labelled = scoring.label_texts(respelt, inputs.lists, "respelt_text")
+    return labelled.select("comment_id", "cleaned_text", "n_respelt", "compound", "polarity", "typed_polarity")
+
+
 def word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rated word adds to its post's score, after boosters, negators and idioms."""
     inputs = Inputs(spark, data_dir)

@@ -44,3 +44,8 @@ def valence_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A valence for every unrated word, spread in ten steps from the words it stands next to."""
     inputs = Inputs(spark, data_dir)
     return vocabulary.propagate_valences(inputs.cleaned_posts(), inputs.lists)
+
+
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each misspelt word of the comments, with its frequency, the word most likely meant and the kind of slip."""
+    return Inputs(spark, data_dir).misspellings()

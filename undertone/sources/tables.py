@@ -17,6 +17,7 @@ SCHEMAS = {
         "topic string, partition_id bigint, msg_offset bigint, rater_id bigint, rating string, "
         "rated_at timestamp"
     ),
+    "comments": "comment_id bigint, body string",
     "documents": "doc_id bigint, text string",
     "stop_words": "word string",
     "lexicon": "line_no bigint, word string, valence double",
