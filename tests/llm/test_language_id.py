@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.llm import corpus
-from undertone.llm import jobs
-from undertone.llm.language_id import LanguageIdentifier, best_paths
+from undertone.llm import jobs, viterbi
+from undertone.llm.language_id import LanguageIdentifier
+from undertone.llm.viterbi import best_paths
 
 # Syllables and function words of languages made up for the test.
 LANGUAGES = {
@@ -33,7 +34,9 @@ def identifier(spark):
 
 
 @pytest.mark.parametrize("penalty", [0, 1.5, 100])
-def test_viterbi_finds_the_best_of_all_paths(penalty):
+@pytest.mark.parametrize("stretch", [1, 2, 500])
+def test_viterbi_finds_the_best_of_all_paths(monkeypatch, penalty, stretch):
+    monkeypatch.setattr(viterbi, "SHORTEST_STRETCH", stretch)
     n_words = np.array([3, 0, 7, 1, 7, 2, 0])
     scores = np.random.default_rng(3).normal(0, 2, (n_words.sum(), 3))
     scores[4, :2] = scores[6, 2] = -np.inf
@@ -46,6 +49,26 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         assert totals[tuple(found)] == pytest.approx(max(totals.values()))
 
 
+def word_by_word(scores, penalty):
+    behind, path = [np.zeros(scores.shape[1], scores.dtype)], []
+    for row in scores:
+        totals = row + np.maximum(behind[-1], -penalty)
+        behind.append(totals - totals.max())
+    for row in reversed(behind[1:]):
+        path.append(path[-1] if path and row[path[-1]] >= -penalty else row.argmax())
+    return path[::-1]
+
+
+@pytest.mark.parametrize("spread", [5, 0.01, 0], ids=["clear", "faint", "tied"])
+def test_a_long_text_gets_the_path_of_a_single_search(spread):
+    n_words = np.array([500, 10_000, 0, 501, 1, 1700])
+    scores = np.random.default_rng(4).normal(0, spread, (n_words.sum(), 4)).astype(np.float32)
+    scores[502, 2] += 3
+    scores[9000, 1:] = -np.inf
+    expected = [state for own in np.split(scores, np.cumsum(n_words)[:-1]) for state in word_by_word(own, 30)]
+    assert best_paths(scores, n_words, 30).tolist() == expected
+
+
 def test_spans_of_a_mixed_text(spark, identifier):
     parts = [("bb", 20), ("aa", 90), ("cc", 1), ("bb", 25)]
     texts = [written_in(language, 504 + n_words, n_words) for language, n_words in parts]

@@ -20,6 +20,7 @@ from undertone.functions.sql import named
 from undertone.llm.documents import quoted, with_fields
 from undertone.llm.scripts import N_FEATURES, N_SCRIPTS, Alphabet, Words
 from undertone.llm.tasks import map_slices, slices
+from undertone.llm.viterbi import best_paths
 
 UNDETERMINED = "und"
 # A language is a candidate for a script that has this share of its characters.
@@ -118,24 +119,6 @@ class LanguageIdentifier:
         return self.languages[winner], probability * letters[winner] / letters.sum(), spans
 
 
-def best_paths(scores: np.ndarray, n_words: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The Viterbi path through each of some texts, whose words' scores follow each other. All advance together."""
-    firsts = (np.cumsum(n_words) - n_words)[np.argsort(-n_words)]
-    # The texts with a second, third and later word are the first so many of the longest.
-    steps = list(enumerate((len(n_words) - np.cumsum(np.bincount(n_words)))[1:-1].tolist()))
-    totals = scores.copy()
-    for step, n_texts in steps:
-        before = totals[words := firsts[:n_texts] + step]
-        totals[words + 1] += np.maximum(before - before.max(axis=1, keepdims=True), -switch_penalty)
-    path = totals.argmax(axis=1)
-    worth_staying = totals - totals.max(axis=1, keepdims=True) >= -switch_penalty
-    for step, n_texts in reversed(steps):
-        words = firsts[:n_texts] + step
-        following = path[words + 1]
-        path[words] = np.where(worth_staying[words, following], following, path[words])
-    return path
-
-
 def _if_it_has_a_letter(text: str) -> str:
     return rf"if({quoted(text)} RLIKE r'\p{{L}}', make_valid_utf8({quoted(text)}), '')"
 
