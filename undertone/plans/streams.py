@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.functions.sql import named
@@ -105,7 +106,7 @@ def stream_author_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     messages = read_table(spark, data_dir, "messages")
     middles = messages.groupBy(*LOG).agg(*named(middle="percentile_approx(msg_offset, 0.5, 100)"))
-    backfill = Backfill(inputs.messages().join(middles, list(LOG)), "int(msg_offset > middle)")
+    backfill = Backfill(inputs.messages().join(F.broadcast(middles), list(LOG)), "int(msg_offset > middle)")
     labelled = label_messages(backfill.stream, inputs.lists)
     output, schedule = _output_and_schedule(spark, "erasure")
     job = erasure.ErasableLabels(spark, output)

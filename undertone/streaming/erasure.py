@@ -1,6 +1,7 @@
 """Honour deletion markers in the message stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.functions.posts import POSITION
@@ -14,6 +15,29 @@ from undertone.streaming.schedule import Schedule
 _OWNER = ["topic", "partition_id", "owner"]
 _WINDOW = f"{period_start('msg_time', COUNT_WINDOW)} AS window_start"
 _COUNTS_SCHEMA = "window_start timestamp, polarity string, n bigint, day date"
+_IS_MARKER = "polarity IS NULL AND owner IS NOT NULL"
+# It has few enough values to be broadcast however many markers there are.
+_SHORT_HASH = f"pmod(xxhash64({', '.join(_OWNER)}), {1 << 22})"
+
+
+class _Cuts:
+    """Each owner's last marker in a batch. Only rows that share a short hash with one are joined to the markers."""
+
+    def __init__(self, markers: DataFrame):
+        self._cuts = materialize(markers.groupBy(*_OWNER).agg(*named(cut="max(msg_offset)")))
+        self._hashes = F.broadcast(self._cuts.selectExpr(f"{_SHORT_HASH} AS short_hash").distinct())
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._hashes, F.expr(f"{_SHORT_HASH} = short_hash"), how)
+
+    def erased(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie before a marker of their owner."""
+        return self._sift(rows, "left_semi").join(self._cuts, _OWNER).where("msg_offset < cut").drop("cut")
+
+    def remaining(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        doubtful = self._sift(rows, "left_semi").join(self._cuts, _OWNER, "left")
+        return self._sift(rows, "left_anti").unionByName(doubtful.where("cut IS NULL OR msg_offset >= cut").drop("cut"))
 
 
 class ErasableLabels:
@@ -45,20 +69,22 @@ class ErasableLabels:
 
     def _update(self, messages: DataFrame, batch: Batch) -> None:
         messages, is_replay = materialize(messages), self._new_totals.has(batch)
-        markers = messages.where("polarity IS NULL AND owner IS NOT NULL")
-        cuts = materialize(markers.groupBy(*_OWNER).agg(*named(cut="max(msg_offset)")))
-
-        def remaining(rows: DataFrame) -> DataFrame:
-            return rows.join(cuts, _OWNER, "left").where("cut IS NULL OR msg_offset >= cut").drop("cut")
-
-        new = materialize(remaining(messages))
-        searched = self._messages.cells(self._messages.partitions_of(markers)).join(cuts, _OWNER)
-        erased = materialize(searched.where("msg_offset < cut").select("msg_time", "polarity", "cell"))
+        markers = messages.where(_IS_MARKER)
+        cuts = _Cuts(markers)
+        new = cuts.remaining(messages)
+        searched = self._messages.cells(self._messages.partitions_of(markers))
+        erased = materialize(cuts.erased(searched).select("msg_time", "polarity", "cell"))
         # The totals are logged, once, before any table changes. All later steps can then be repeated.
         totals = self._new_totals.append(self._totals_after(new, erased), batch)
         self._counts.upsert(totals.drop("batch_id"), COUNTS_KEY)
-        self._messages.add(new)
-        self._messages.merge(new if is_replay else erased, lambda rows: remaining(rows).dropDuplicates(list(POSITION)))
+        if is_replay:
+            self._messages.add(new)
+            self._messages.merge(new, lambda rows: cuts.remaining(rows).dropDuplicates(list(POSITION)))
+        else:
+            # Buckets are rewritten before they gain the batch's posts, so that those are stored only once.
+            goes_first = F.expr(_IS_MARKER) & F.col("cell").isin(self._messages.partitions_of(erased))
+            self._messages.merge(erased, lambda rows: cuts.remaining(rows.unionByName(messages.where(goes_first))))
+            self._messages.add(new.where(~goes_first))
 
     def _totals_after(self, new: DataFrame, erased: DataFrame) -> DataFrame:
         steps = new.selectExpr(_WINDOW, "polarity", "1 AS step").union(erased.selectExpr(_WINDOW, "polarity", "-1"))
