@@ -182,10 +182,14 @@ class CellTable(PartitionedTable):
 
     def add(self, rows: DataFrame) -> list[int]:
         """Append rows, which should be stored or cached, and return their cells. No earlier file is touched."""
-        self.complete_interrupted_merge()
-        rows.hint("rebalance", self.partition).write.parquet(self.folder, "append", self.partition)
+        self.add_as_dealt(rows.hint("rebalance", self.partition))
         return self.partitions_of(rows)
 
+    def add_as_dealt(self, rows: DataFrame) -> None:
+        """Append rows without a shuffle. A task writes a file for each of its cells, so it should have few."""
+        self.complete_interrupted_merge()
+        rows.write.parquet(self.folder, "append", self.partition)
+
     def cells(self, cells: Iterable[int]) -> DataFrame:
         """The rows of some cells."""
         folders = [folder for folder in map(self._folder_of, sorted(set(cells))) if files.exists(self.spark, folder)]

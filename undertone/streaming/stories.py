@@ -17,6 +17,15 @@ from undertone.streaming.schedule import Schedule
 
 _FIRST_POST = {"first_post": "min((first_time, first_post)).first_post"}
 
+# A task groups or sorts about this many word counts, or this many posts, however large the batch is.
+TASK_COUNTS = 250_000
+TASK_POSTS = 100_000
+_LOTS_PER_TASK = 4
+
+
+def _n_tasks(stored_rows: DataFrame, task_rows: int) -> int:
+    return max(stored_rows.count() // task_rows + 1, stored_rows.sparkSession.sparkContext.defaultParallelism)
+
 
 @dataclass(frozen=True)
 class Breaking:
@@ -75,14 +84,29 @@ class EmergingStories:
     def _update(self, posts: DataFrame, batch: Batch) -> None:
         posts, marks = materialize(posts), ("*", f"{batch.number}L AS batch_id", self._cell)
         hours = self._posts.add(posts)
-        # The null word is in every post, and so counts the slot's posts.
-        uses = posts.selectExpr(*self._SLOT, "explode(array_append(words, NULL)) AS word")
-        self._usage.add(materialize(uses.groupBy(*self._SLOT, "word").agg(*named(n="count(*)")).selectExpr(*marks)))
+        self._usage.add_as_dealt(self._word_counts(posts).selectExpr(*marks))
 
         stale = materialize(self._stale_slots(posts, hours, batch))
         placed = self._with_keyword(self._posts.cells(self._posts.partitions_of(stale.selectExpr(self._cell))), stale)
-        summary = named(keywords="any_value(keywords)", **SPAN, first_post="min((msg_time, raw_text)).raw_text")
-        self._placed.add(materialize(placed.groupBy(*self._SLOT, "keyword").agg(*summary).selectExpr(*marks)))
+        summary = named(**SPAN, first_post="min((msg_time, raw_text)).raw_text")
+        summaries = placed.groupBy(*self._SLOT, "keyword").agg(*summary).join(stale, list(self._SLOT))
+        self._placed.add(materialize(summaries.selectExpr(*marks)))
+
+    def _word_counts(self, posts: DataFrame) -> DataFrame:
+        """The number ``n`` of posts with each ``word`` in each slot, dealt to tasks in order of time."""
+        n_tasks = _n_tasks(posts, TASK_POSTS)
+        # Words are first counted in lots of one slot's posts. A busy slot has many lots, and so is no one task's work.
+        sizes = posts.groupBy(*self._SLOT).agg(*named(n_lots=f"count(*) * {_LOTS_PER_TASK} DIV {TASK_POSTS} + 1"))
+        lots = posts.join(F.broadcast(sizes), list(self._SLOT), "left").selectExpr(
+            *self._SLOT, "words", "pmod(xxhash64(partition_id, msg_offset), n_lots) AS lot"
+        )
+        # The null word is in every post, and so counts the slot's posts.
+        uses = lots.repartition(n_tasks, *self._SLOT, "lot").selectExpr(
+            *self._SLOT, "lot", "explode(array_append(words, NULL)) AS word"
+        )
+        subtotals = materialize(uses.groupBy(*self._SLOT, "lot", "word").count().drop("lot"))
+        in_order = subtotals.repartitionByRange(_n_tasks(subtotals, TASK_COUNTS), "slot", "topic", "word")
+        return in_order.groupBy(*self._SLOT, "word").agg(*named(n="sum(count)"))
 
     def _stale_slots(self, posts: DataFrame, hours: list[int], batch: Batch) -> DataFrame:
         """The slots that new posts in these hours call to be placed again, with their ``keywords``, the best first."""
@@ -109,8 +133,11 @@ class EmergingStories:
         return placed.groupBy(*self._SLOT).agg(*named(keywords="max_by(keywords, batch_id)", batch_id="max(batch_id)"))
 
     def _with_keyword(self, posts: DataFrame, slots: DataFrame) -> DataFrame:
-        once = posts.join(slots, list(self._SLOT)).dropDuplicates(list(POSITION))
-        return once.selectExpr("*", "get(array_intersect(keywords, words), 0) AS keyword")
+        # A busy slot has many keywords, so they are dropped before its posts are shuffled and sorted.
+        placed = posts.join(slots, list(self._SLOT)).selectExpr(
+            "* EXCEPT (words, keywords)", "get(array_intersect(keywords, words), 0) AS keyword"
+        )
+        return placed.repartition(_n_tasks(posts, TASK_POSTS), *POSITION).dropDuplicates(list(POSITION))
 
     def _breaking(self, usage: DataFrame) -> DataFrame:
         rule = self._rule
@@ -119,16 +146,20 @@ class EmergingStories:
         def with_history(rows: DataFrame) -> DataFrame:
             return rows.selectExpr("*", f"coalesce(sum(n) {over(['topic', 'word'], ['slot'], past)}, 0) AS n_past")
 
-        counts = materialize(usage.distinct().groupBy(*self._SLOT, "word").agg(*named(n="sum(n)")))
-        totals = materialize(with_history(counts.where("word IS NULL")).selectExpr(*self._SLOT, "(n, n_past) AS posts"))
-        is_common = f"n >= {rule.min_posts}"
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.distinct().groupBy(*self._SLOT, "word").agg(*named(n="sum(n)"))
+
+        n_posts = summed(usage.where("word IS NULL"))
+        totals = materialize(with_history(n_posts).selectExpr(*self._SLOT, "(n, n_past) AS posts"))
+        # A word has one row per slot and batch, however often it is used. This one shuffle serves all steps below.
+        counts = summed(usage.repartition(_n_tasks(usage, TASK_COUNTS), "topic", "word").where("word IS NOT NULL"))
         # Few words are ever common in a slot, and only those need their history worked out.
-        contenders = materialize(counts.where(is_common).select("topic", "word").distinct())
+        peaks = counts.selectExpr("*", "max(n) OVER (PARTITION BY topic, word) AS peak")
         return (
-            with_history(counts.join(contenders, ["topic", "word"], "left_semi"))
+            with_history(peaks.where(f"peak >= {rule.min_posts}"))
             .join(totals, list(self._SLOT))
             .selectExpr("*", "posts.n * ((n_past + 1) / (posts.n_past + 1)) AS expected")
-            .where(f"{is_common} AND n >= {rule.min_lift} * expected")
+            .where(f"n >= {rule.min_posts} AND n >= {rule.min_lift} * expected")
             .selectExpr(*self._SLOT, "word", "n * ln(n / expected) - n + expected AS surprise")
             .where(f"surprise >= {rule.min_surprise}")
         )
@@ -136,7 +167,7 @@ class EmergingStories:
     def members(self) -> DataFrame:
         """The posts that belong to a story, with its ``keyword``."""
         placed = self._with_keyword(self._posts.read(), self._keywords(self._placed.read()))
-        return placed.where("keyword IS NOT NULL").drop("words", "keywords", "batch_id", "cell")
+        return placed.where("keyword IS NOT NULL").drop("batch_id", "cell")
 
     def timeline(self) -> DataFrame:
         """Each story's posts and sentiment slot by slot."""
