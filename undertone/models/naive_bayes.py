@@ -4,16 +4,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from undertone.functions import valence
-from undertone.functions.sql import computed_once, named
+from undertone.functions.sql import computed_once, let, named
 from undertone.operators.word_table import WordTable
 from undertone.sources.workspace import materialize
 
+# Of a model too large to ship, this many of the commonest features are shipped all the same.
+COMMON_FEATURES = 250_000
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has a ``feature`` and the log odds of Positive that it adds. The null feature is the prior."""
+    """``weights`` has a ``feature``, the log odds of Positive that it adds, and its number ``n`` of uses in training.
+
+    The null feature is the prior.
+    """
 
     weights: DataFrame
 
@@ -27,12 +34,13 @@ class NaiveBayes:
         )
         imbalance = counts.where("feature IS NOT NULL").selectExpr("ln(sum(positive + 1)) - ln(sum(negative + 1))")
         weight = "ln(positive + 1) - ln(negative + 1) - if(feature IS NULL, 0, imbalance)"
-        return cls(counts.withColumn("imbalance", imbalance.scalar()).selectExpr("feature", f"{weight} AS weight"))
+        columns = "feature", f"{weight} AS weight", "positive + negative AS n"
+        return cls(counts.withColumn("imbalance", imbalance.scalar()).selectExpr(*columns))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """A saved model."""
-        return cls(spark.read.schema("feature string, weight double").parquet(folder))
+        return cls(spark.read.schema("feature string, weight double, n bigint").parquet(folder))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
@@ -41,10 +49,15 @@ class NaiveBayes:
     def scorer(self, features: str) -> Callable[[DataFrame], DataFrame]:
         """A function that adds ``log_odds``, ``p_positive`` and ``polarity``. It ignores unseen features."""
         prior = self.weights.where("feature IS NULL").selectExpr("coalesce(sum(weight), 0D)").first()[0]
-        table = WordTable(self.weights.where("feature IS NOT NULL").toDF("word", "entry"))
+        known = self.weights.where("feature IS NOT NULL").selectExpr("feature AS word", "weight AS entry", "n")
+        table = WordTable(known.drop("n"))
+        common = None if table.is_shipped else WordTable(known.orderBy(F.desc("n"), "word").limit(COMMON_FEATURES))
 
         def score(rows: DataFrame) -> DataFrame:
-            weighed = table.look_up(rows, features, "_weights")
+            if common and common.is_shipped:
+                weighed = _weigh_common_first(rows, features, common, table)
+            else:
+                weighed = table.look_up(rows, features, "_weights")
             return computed_once(weighed, "log_odds", f"{valence.total('_weights')} + {prior}D").selectExpr(
                 "* EXCEPT (_weights)",
                 "1 / (1 + exp(-log_odds)) AS p_positive",
@@ -52,3 +65,13 @@ class NaiveBayes:
             )
 
         return score
+
+
+def _weigh_common_first(rows: DataFrame, features: str, common: WordTable, whole: WordTable) -> DataFrame:
+    """Add ``_weights``: the total of the common features, then the weights of the others, which alone are joined."""
+    found = common.look_up(computed_once(rows, "_features", features), "_features", "_found")
+    parts = f"({valence.total('found')} AS total, filter(_features, (feature, i) -> found[i] IS NULL) AS rare)"
+    split = computed_once(found, "_parts", let("found", "_found", parts)).drop("_features", "_found")
+    return whole.look_up(split, "_parts.rare", "_rare").selectExpr(
+        "* EXCEPT (_parts, _rare)", "array_prepend(_rare, _parts.total) AS _weights"
+    )

@@ -37,10 +37,12 @@ def trained_polarity_model(spark: SparkSession, data_dir: str, keep: str | None
     The model is saved for the scoring job, together with its accuracy on the held-out posts.
     """
     messages = read_table(spark, data_dir, "messages", spread=True).where("msg_value IS NOT NULL")
-    posts = classifier.with_split(decode(messages), read_table(spark, data_dir, "ratings"))
+    posts, ratings = decode(messages).select(*POSITION, "raw_text"), read_table(spark, data_dir, "ratings")
     folder = run_folder(spark, keep, "model")
-    classifier.train(posts.where("split = 'train'"), "raw_text", "verdict", folder)
-    predictions = classifier.load_scorer(spark, folder)(posts)
+    classifier.train(classifier.with_split(posts, ratings).where("split = 'train'"), "raw_text", "verdict", folder)
+    # The texts are scored where they are read, and only their scores are joined to the verdicts.
+    scores = classifier.load_scorer(spark, folder)(posts).drop("raw_text")
+    predictions = materialize(classifier.with_split(scores, ratings))
     report = save(classifier.held_out_accuracy(predictions), f"{folder}/accuracy").first()
     logger.info("saved the model to %s; on the held-out posts: %s", folder, report.asDict())
     return predictions.select(*POSITION, "split", "verdict", "p_positive", "polarity")
