@@ -40,8 +40,8 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages of 400 bytes or more that still occur twice."""
-    return _with_kept_text(remove_repeats(_beside_whole_row(docs), window=400))
+    """Remove the passages that still occur twice, if they have 400 bytes or more, or over 50 words."""
+    return _with_kept_text(remove_repeats(_beside_whole_row(docs), window=400, passage_words=51))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,19 @@ def test_each_stage_makes_its_own_decisions(spark):
     }
 
 
+def test_passages_of_over_fifty_words_are_removed_however_few_bytes_they_have(spark):
+    passage, shorter = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("p", 51), ("s", 50)))
+    wrapped = passage.replace("0 ", "0\n")
+    assert len(passage.encode()) < 400
+    untouched = {3: f"{OWN[3]} {shorter}", 4: f"{shorter} {OWN[4]}", 5: OWN[5]}
+    rows = {0: f"{OWN[0]} {passage} end", 1: f"{passage}\n{OWN[1]}", 2: f"{OWN[2]} {wrapped}", 6: passage} | untouched
+    kept = corpus_pipeline.suffix_array_dedup(spark, documents(spark, rows.items()), "").collect()
+    expected = {0: f"{OWN[0]}  end", 1: f"\n{OWN[1]}", 2: f"{OWN[2]} "} | untouched
+    assert sorted((row.doc_id, row.text, row.n_chars) for row in kept) == [
+        (doc_id, text, len(text)) for doc_id, text in expected.items()
+    ]
+
+
 @pytest.mark.parametrize(
     "rows, kept_ids", [([], set()), (corpus.odd_documents(), {None, 1002, 1003, 1005, 2**63 - 1})], ids=["empty", "odd"]
 )

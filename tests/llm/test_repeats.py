@@ -1,6 +1,7 @@
 """Suffix arrays and the removal of repeated passages, against brute force."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby, pairwise
@@ -37,6 +38,26 @@ def by_brute_force(documents, window):
         yield doc_id, spans, b"".join(kept), text and "".join(part.decode(errors="ignore") for part in kept)
 
 
+def passages_by_brute_force(documents, n_words):
+    texts = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in documents]
+    words = [tuple(match[0] for match in matches) for matches in texts]
+    windows = [[hash(own[i : i + n_words]) for i in range(len(own) - n_words + 1)] for own in words]
+    seen = Counter(window for own in windows for window in own)
+    for matches, own in zip(texts, windows):
+        runs = maximal_runs((i, i + n_words) for i, window in enumerate(own) if seen[window] > 1)
+        yield [(matches[first].start(), matches[end - 1].end()) for first, end in runs]
+
+
+def maximal_runs(spans):
+    runs = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs
+
+
 def results(rows):
     return [(row.doc_id, [tuple(span) for span in row.repeated_spans], row.kept_bytes, row.kept_text) for row in rows]
 
@@ -93,6 +114,29 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch, window):
     assert_rows(results(rows), by_brute_force(documents, window))
 
 
+def test_passages_of_words_are_removed_together_with_strings_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_PIECES", 8)
+    rng, passage = random.Random(0), corpus.prose(2, 14).split()
+
+    def text():
+        before, after = (rng.choices(["a", "é", "b\u00a0c", "dd"], k=rng.randrange(12)) for _ in range(2))
+        words = before + passage[: rng.randrange(15)] + after
+        return "".join(word + rng.choice([" "] * 20 + ["\n", "\t\r", "\x0b\x0c"]) for word in words)
+
+    documents = [(i, text()) for i in range(200)] + corpus.odd_documents()
+    docs = corpus.cluttered(corpus.table(spark, documents), "passage_spans", "mixed", "in_order")
+    rows, expected = remove_repeats(docs, 40, passage_words=6).collect(), []
+    found = zip(documents, by_brute_force(documents, 40), passages_by_brute_force(documents, 6))
+    for (doc_id, whole), (_, strings, _, _), passages in found:
+        spans, kept = maximal_runs(strings + passages), bytearray((whole or "").encode())
+        for start, end in reversed(spans):
+            del kept[start:end]
+        expected.append((doc_id, spans, bytes(kept), passages))
+    actual = [(*result[:3], [tuple(span) for span in row.passage_spans]) for result, row in zip(results(rows), rows)]
+    assert_rows(actual, expected)
+    corpus.assert_clutter_is_kept(rows)
+
+
 def test_near_copies_of_a_megabyte(spark):
     text = random.Random(0).randbytes(500_000).hex()
     docs = corpus.table(spark, [(1, f"{text[:700_000]}X{text[700_000:]}"), (2, f"{text[:700_000]}Y{text[700_000:]}")])

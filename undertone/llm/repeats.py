@@ -7,6 +7,8 @@ and travel together as a *piece*.
 
 Equal pieces are counted instead of shipped. Where too many different pieces still share an anchor, as at the edge of
 a common passage, they are sharded again by longer anchors, and in the end by the hash of the whole window.
+
+A *passage* is measured in words. It is found by the same search, once each word is replaced by a hash of fixed width.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,14 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from undertone.functions.sql import let, named
-from undertone.llm.documents import IDENTITY, bytes_of, identity, quoted, with_results
+from undertone.llm.documents import IDENTITY, bytes_of, identity, quoted, with_fields, with_results
 from undertone.llm.suffix_array import common_prefixes, sort_suffixes
-from undertone.llm.tasks import slices, whole_groups
+from undertone.llm.tasks import map_slices, slices, whole_groups
 from undertone.sources.workspace import materialize, materialize_result
 
 # An anchor with more different pieces than this is split up.
@@ -30,13 +32,24 @@ CROWDED_PIECES = 128
 _SHARD_PIECES = 256
 _HASHED_AT_ONCE = 1 << 16
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
+# Two words with the same hash matter only at the same place in passages that are otherwise equal.
+_WORD_BYTES = 6
 
 _PIECE_FIELDS = ("anchor", "piece", "start", "size", "periodic")
 _CUTS = ", ".join(f"{name} long" for name in (*IDENTITY, "copies", *_PIECE_FIELDS))
 _PIECE_SPANS = "anchor long, piece long, first long, last long"
-
-
-def remove_repeats(docs: DataFrame, window: int = 400, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+_SPANS = "array<struct<start: long, end: long>>"
+
+
+def remove_repeats(
+    docs: DataFrame,
+    window: int = 400,
+    *,
+    passage_words: int | None = None,
+    keep_passages: bool = False,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
     """Find each byte that lies in a string of ``window`` bytes which also starts anywhere else in the corpus.
 
     Every occurrence counts, the first too, and so do overlapping ones in one document. No string crosses documents.
@@ -48,13 +61,47 @@ def remove_repeats(docs: DataFrame, window: int = 400, *, key: str = "doc_id", t
 
     A text shorter than the window is unchanged. A null text has no spans and no bytes, and stays null. Repeated rows
     are copies of each other. The result does not depend on the ids.
+
+    With ``passage_words``, that many words in a row are a repeat too, however few bytes they have and whatever white
+    space parts them. A fourth column, ``passage_spans``, has the byte offsets of the maximal runs of such words.
+    With ``keep_passages`` they are only reported there, and the other three columns go by ``window`` alone.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = docs.select(*identity(key, text), F.lit(1).cast("long").alias("copies"), bytes_of(text).alias("data"))
-    anchor_lengths = sorted({max(window // 4, 1), window - window // 12, window - window // 64, window})
-    merged = materialize_result(lambda: _repeated_spans(texts, window, anchor_lengths))
-    return with_results(docs, merged, key, text, lambda found: _without_spans(quoted(text), f"{found}.spans"))
+    merged = materialize_result(lambda: _repeated_spans(texts, window, _anchor_lengths(window)))
+    if passage_words is None:
+        return with_results(docs, merged, key, text, lambda found: _without_spans(quoted(text), f"{found}.spans"))
+
+    width = passage_words * _WORD_BYTES
+    passages = materialize_result(lambda: _repeated_spans(texts, width, _anchor_lengths(width), in_words=True))
+    both = merged.join(passages.withColumnRenamed("spans", "words"), IDENTITY, "full")
+    marked = with_results(
+        docs, both, key, text, lambda found: f"({found}.spans AS repeated_spans, {found}.words AS passage_spans)"
+    )
+    data = F.when(F.col("passage_spans").isNotNull(), bytes_of(text)).alias("data")
+    marked = marked.withColumn("passage_spans", map_slices(_byte_offsets, F.struct(data, "passage_spans"), _SPANS))
+    removed = "repeated_spans" if keep_passages else _united("coalesce(repeated_spans, array())", "passage_spans")
+    return with_fields(marked, F.expr(_without_spans(quoted(text), removed)))
+
+
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({max(window // 4, 1), window - window // 12, window - window // 64, window})
+
+
+def _maximal_runs(spans: str) -> str:
+    """SQL that joins spans whose starts and ends both ascend: a run opens and closes where neighbours leave a gap."""
+    opening = f"filter({spans}, (s, i) -> i = 0 OR {spans}[i - 1].end < s.start).start"
+    closing = f"filter({spans}, (s, i) -> i = size({spans}) - 1 OR s.end < {spans}[i + 1].start).end"
+    return f"zip_with({opening}, {closing}, (a, b) -> (a AS start, b AS end))"
+
+
+def _united(left: str, right: str) -> str:
+    # Starts and ends that are sorted apart still cover the same bytes, and no span then lies inside another.
+    ascending = "zip_with(sort_array(mixed.start), sort_array(mixed.end), (a, b) -> (a AS start, b AS end))"
+    return let("mixed", f"concat({left}, {right})", let("in_order", ascending, _maximal_runs("in_order")))
 
 
 def _without_spans(text: str, spans: str) -> str:
@@ -81,28 +128,31 @@ def _without_spans(text: str, spans: str) -> str:
     return let("given", text, let("data", "binary(coalesce(given, ''))", body))
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
-    """The ``IDENTITY`` and maximal ``spans`` of texts with a repeat. A row of ``data`` stands for its ``copies``."""
+def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: list[int], in_words: bool = False) -> DataFrame:
+    """The ``IDENTITY`` and maximal ``spans`` of texts with a repeat. A row of ``data`` stands for its ``copies``.
+
+    With ``in_words`` the hashes of the words are searched, and the spans count words.
+    """
     anchor_length, *longer = anchor_lengths
-    cuts = materialize(texts.mapInArrow(partial(_cut_texts, window=window, anchor_length=anchor_length), _CUTS))
+    data, unit = (map_slices(_hash_words, F.col("data"), "binary"), _WORD_BYTES) if in_words else (F.col("data"), 1)
+    searched = texts.withColumn("data", data)
+    cuts = materialize(searched.mapInArrow(partial(_cut_texts, window=window, anchor_length=anchor_length), _CUTS))
     shared = cuts.groupBy("anchor").agg(*named(n="sum(copies + periodic)")).where("n > 1").select("anchor")
     cuts = materialize(cuts.join(materialize(shared), "anchor"))
 
-    pieces = materialize(_different_pieces(texts, cuts, can_split=bool(longer)))
+    pieces = materialize(_different_pieces(texts, data, cuts, can_split=bool(longer)))
     shards = pieces.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     spans = shards.mapInArrow(partial(_search_shards, window=window), _PIECE_SPANS)
     crowded = pieces.where("crowded").selectExpr("anchor AS id", "piece AS text_hash", "copies", "data")
     if not crowded.isEmpty():
         spans = spans.union(_repeated_spans(crowded, window, longer).selectExpr(*IDENTITY, "inline(spans)"))
-    in_text = "sort_array(collect_set((start + first AS start, start + last AS end)))"
+    whole_units = f"((start + first + {unit - 1}) DIV {unit} AS start, (start + last) DIV {unit} AS end)"
+    in_text = f"sort_array(collect_set({whole_units}))"
     found = cuts.join(materialize(spans), ["anchor", "piece"]).groupBy(*IDENTITY).agg(*named(spans=in_text))
-    # No span lies inside another, so a maximal run opens and closes wherever two neighbours leave a gap.
-    opening = "filter(spans, (s, i) -> i = 0 OR spans[i - 1].end < s.start).start"
-    closing = "filter(spans, (s, i) -> i = size(spans) - 1 OR s.end < spans[i + 1].start).end"
-    return found.selectExpr(*IDENTITY, f"zip_with({opening}, {closing}, (a, b) -> (a AS start, b AS end)) AS spans")
+    return found.selectExpr(*IDENTITY, f"{_maximal_runs('spans')} AS spans")
 
 
-def _different_pieces(texts: DataFrame, cuts: DataFrame, can_split: bool) -> DataFrame:
+def _different_pieces(texts: DataFrame, data: Column, cuts: DataFrame, can_split: bool) -> DataFrame:
     """``anchor, piece, copies, crowded, data``, with the bytes fetched from one of the places that has the piece."""
     pieces = materialize(
         cuts.groupBy("anchor", "piece").agg(*named(copies="sum(copies)", place="min((id, text_hash, start, size))"))
@@ -117,7 +167,26 @@ def _different_pieces(texts: DataFrame, cuts: DataFrame, can_split: bool) -> Dat
     piece = "(w.anchor, w.piece, w.copies, w.crowded, substring(whole, int(w.start) + 1, int(w.size)) AS data)"
     # Spark copies a binary column whenever it is read, so it is read once for all of its pieces.
     fetched = let("whole", "data", f"transform(wanted, w -> {piece})")
-    return texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY).selectExpr(f"inline({fetched})")
+    sources = texts.dropDuplicates(IDENTITY).join(wanted, IDENTITY)
+    # Hashes do not compress, so words are hashed again after the shuffle.
+    return sources.withColumn("data", data).selectExpr(f"inline({fetched})")
+
+
+def _hash_words(texts: pa.Array) -> list[bytes]:
+    digests = (b"".join(map(xxh3_64_digest, data.split())) for data in texts.to_pylist())
+    return [np.frombuffer(digest, np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes() for digest in digests]
+
+
+def _byte_offsets(rows: pa.Array) -> list[list[tuple[int, int]]]:
+    """Turn spans that count words into spans from the first byte of the first word to the end of the last."""
+
+    def in_bytes(data: bytes, spans: list[dict]) -> list[tuple[int, int]]:
+        values = np.frombuffer(data, np.uint8)
+        in_word = (values != 0x20) & ((values < 0x09) | (values > 0x0D))
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        return [(starts[span["start"]], ends[span["end"] - 1]) for span in spans]
+
+    return [in_bytes(row["data"], row["passage_spans"]) if row["passage_spans"] else [] for row in rows.to_pylist()]
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
