@@ -149,9 +149,22 @@ def test_empty_table_and_invalid_text(spark):
     assert [row.kept_bytes for row in remove_repeats(corpus.invalid_utf8(spark)).collect()] == [b"", b""]
 
 
+def test_job_reports_a_passage_of_short_words_without_removing_it(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(51))
+    documents = [(1, f"één {passage}"), (2, f"{passage} two"), (3, passage.removeprefix("w0 ")), (4, None)]
+    corpus.table(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, len(data := (text or "").encode()), 0, 0, sha256(data).hexdigest(), n, n > 0)
+        for (doc_id, text), n in zip(documents, [len(passage), len(passage), 0, 0])
+    ]
+    assert_rows(jobs.repeated_passages(spark, str(tmp_path)), expected)
+
+
 def test_job_on_sample_data(spark, data_dir):
     expected = [
         (doc_id, len(kept) + (n := sum(end - start for start, end in spans)), n, len(spans), sha256(kept).hexdigest())
         for doc_id, spans, kept, _ in by_brute_force(corpus.sample_documents(data_dir), 400)
     ]
+    passages = passages_by_brute_force(corpus.sample_documents(data_dir), 51)
+    expected = [(*row, sum(end - start for start, end in spans), bool(spans)) for row, spans in zip(expected, passages)]
     assert_rows(jobs.repeated_passages(spark, data_dir), expected)

@@ -47,13 +47,18 @@ def _vocabulary_file(folder: str | None, name: str) -> str:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest.
+
+    The last two columns report the repeated passages of over 50 words, which can have fewer bytes than that.
+    """
+    return remove_repeats(read_documents(spark, data_dir), passage_words=51, keep_passages=True).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(repeated_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed",
         "bigint(size(repeated_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "aggregate(passage_spans, 0L, (n, span) -> n + span.end - span.start) AS n_passage_bytes",
+        "size(passage_spans) > 0 AS has_repeated_passage",
     )
 
 
