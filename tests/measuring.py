@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The totals of all shuffles, and the most rows that one task read from any."""
+    """The totals of all scans and shuffles, and the most rows that one task read from any shuffle."""
 
+    scanned_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     largest_task_rows: int = 0
@@ -32,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         if spark.sparkContext.statusTracker().getStageInfo(number) is None:
             continue
         stage = context.statusStore().lastStageAttempt(number)
+        work.scanned_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
         if stage.shuffleReadRecords() > work.largest_task_rows:

@@ -1,4 +1,4 @@
-"""How often erasure moves the stored posts, and what a failure between its writes leaves. All posts are made up."""
+"""How often erasure reads and moves posts, and what a failure between its writes leaves. All posts are made up."""
 
 import random
 from unittest.mock import Mock
@@ -12,8 +12,11 @@ from tests.measuring import measured
 from undertone.operators.scoring import label_messages
 from undertone.session import defaults
 from undertone.sources.sinks import CellTable
+from undertone.sources.workspace import fits_broadcast, save
 from undertone.streaming.erasure import ErasableLabels
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def test_a_post_is_shuffled_once_when_stored_and_once_for_each_rewrite(spark, lists, tmp_path):
     feed, job, rng = Feed(spark, tmp_path), ErasableLabels(spark, f"{tmp_path}/out", n_buckets=1), random.Random(3)
@@ -26,6 +29,55 @@ def test_a_post_is_shuffled_once_when_stored_and_once_for_each_rewrite(spark, li
     assert 400 * 5000 < work.shuffled_bytes < 1.8 * 400 * 5000
 
 
+@pytest.mark.parametrize(("limit", "n_scans"), [("10m", 4), (-1, 5)], ids=["markers broadcast", "markers shuffled"])
+def test_a_batch_is_scanned_once_for_each_step(spark, lists, tmp_path, limit, n_scans):
+    feed, job = Feed(spark, tmp_path), ErasableLabels(spark, f"{tmp_path}/out", n_buckets=2)
+    labelled = label_messages(feed.stream, lists)
+    posts = [message(offset, "good", key=f"author{offset}") for offset in range(1001)]
+    feed.deliver(posts[0])
+    job.start(labelled, feed.schedule).awaitTermination()
+    feed.deliver(*posts[1:], message(1001, None, key="author0"), message(1002, None, key="author1"))
+    with defaults(spark, {BROADCAST_LIMIT: limit}), measured(spark) as work:
+        job.start(labelled, feed.schedule).awaitTermination()
+    assert_rows(job.posts().select("msg_offset", "n_in_window"), [(offset, 999) for offset in range(2, 1001)])
+    assert 1000 < work.scanned_rows < (n_scans + 0.5) * 1000
+
+
+@pytest.mark.parametrize("limit", ["10m", -1], ids=["markers broadcast", "markers shuffled"])
+def test_odd_keys_copies_and_emptied_buckets(spark, lists, tmp_path, limit):
+    feed, job = Feed(spark, tmp_path), ErasableLabels(spark, f"{tmp_path}/out", n_buckets=1000)
+    keyless = [message(0, "good", key=None), message(1, "good", key="")]
+    batches = [
+        [*keyless, *[message(2, "bad")] * 2, *[message(3, "", key="bob")] * 2, message(4, "bad", key=b"\xff")],
+        [],
+        [
+            message(5, None, key=None),
+            message(6, None, key=""),
+            *[message(7, None)] * 2,
+            message(8, None, key=b"\xff"),
+            message(9, "bad", key=b"\xff"),
+            message(10, "good", key=b"\xfe"),
+            message(11, None, at(-60), key=b"\xff"),
+            *[message(12, "good", key=b"\xff")] * 2,
+            message(13, None, key="bob", partition=1),
+        ],
+    ]
+    with defaults(spark, {BROADCAST_LIMIT: limit}):
+        for batch in batches:
+            feed.deliver(*batch)
+            job.start(label_messages(feed.stream, lists), feed.schedule).awaitTermination()
+    assert_rows(job.posts().select("msg_offset", "n_in_window"), [(offset, 7) for offset in (0, 1, 3, 3, 10, 12, 12)])
+    assert_rows(job.counts(), [(at(), "Positive", 7)])
+    assert spark.read.parquet(f"{tmp_path}/out/posts").where("raw_text = 'bad'").isEmpty()
+
+
+def test_the_session_decides_what_fits_a_broadcast(spark, tmp_path):
+    table = save(spark.range(10), f"{tmp_path}/an odd%20name+")
+    for limit, fits in (("1m", True), ("10b", False), (-1, False)):
+        with defaults(spark, {BROADCAST_LIMIT: limit}):
+            assert fits_broadcast(table) == fits
+
+
 def test_a_failure_while_appending_loses_and_doubles_no_post(spark, lists, tmp_path, monkeypatch):
     feed, job = Feed(spark, tmp_path), ErasableLabels(spark, f"{tmp_path}/out", n_buckets=1)
     labelled = label_messages(feed.stream, lists)

stream_author_erasure: scan a batch once for each step

Symptom: The job read 14.8 million rows to store 1 million messages.
Evidence: Each labelled batch was scanned eight times. Dropping erased posts took two scans wherever it was used, and was run once more only to list cells that nobody needed; the markers were also searched for again and again.
Fix: Store each owner's last marker once and reuse it. Drop erased posts with one anti join while the markers are within the session's broadcast limit; beyond it, keep the hash filter and do its join only once. CellTable.add no longer rereads its rows to return their cells; callers that need them ask partitions_of.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 954 -> 649 s, shuffle 2.28 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.48 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2766 -> 2776 s, shuffle 13.67 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 72.78 -> 38.92 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 731 -> 698 s, shuffle 2.28 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.48 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -180,10 +180,9 @@ class CellTable(PartitionedTable):
 
     partition: str = "cell"
 
-    def add(self, rows: DataFrame) -> list[int]:
-        """Append rows, which should be stored or cached, and return their cells. No earlier file is touched."""
+    def add(self, rows: DataFrame) -> None:
+        """Append rows, reading them once. No earlier file is touched."""
         self.add_as_dealt(rows.hint("rebalance", self.partition))
-        return self.partitions_of(rows)
 
     def add_as_dealt(self, rows: DataFrame) -> None:
         """Append rows without a shuffle. A task writes a file for each of its cells, so it should have few."""

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, tables[-1].location)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the size up to which its session broadcasts one side of a join."""
+    spark = table.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(files.size(spark, unquote(name)) for name in table.inputFiles()) <= limit
+
+
 def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and then remove the tables that it materialized on the way."""
     outside = copy_context()

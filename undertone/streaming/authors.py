@@ -71,7 +71,8 @@ class NegativeStreaks:
 
     def _update(self, posts: DataFrame, batch: Batch) -> None:
         new = materialize(_since_last_positive(materialize(posts)))
-        buckets = self._recent_posts.add(new)
+        self._recent_posts.add(new)
+        buckets = self._recent_posts.partitions_of(new)
         active = materialize(new.select("author").distinct())
         recent = materialize(self._recent_posts.cells(buckets).join(active, "author"))
         streak = named(
@@ -142,7 +143,8 @@ class ComplaintReplies:
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
         new = materialize(events)
-        slots = self._events.add(new)
+        self._events.add(new)
+        slots = self._events.partitions_of(new)
         # An event can change the complaints of its slot and the slot before. Their answers reach one slot on.
         nearby = materialize(
             new.selectExpr(*self._PAIR, "slot", "explode(array(-1, 0, 1)) AS step")

@@ -8,7 +8,7 @@ from undertone.functions.posts import POSITION
 from undertone.functions.sql import named
 from undertone.functions.times import COUNT_WINDOW, period_start, utc_date
 from undertone.sources.sinks import Batch, BatchLog, CellTable, PartitionedTable
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import fits_broadcast, materialize
 from undertone.streaming.counting import COUNTS_KEY
 from undertone.streaming.schedule import Schedule
 
@@ -16,28 +16,41 @@ _OWNER = ["topic", "partition_id", "owner"]
 _WINDOW = f"{period_start('msg_time', COUNT_WINDOW)} AS window_start"
 _COUNTS_SCHEMA = "window_start timestamp, polarity string, n bigint, day date"
 _IS_MARKER = "polarity IS NULL AND owner IS NOT NULL"
+_SAME_OWNER = " AND ".join(f"message.{name} = marker.{name}" for name in _OWNER)
+_IS_ERASED = f"{_SAME_OWNER} AND message.msg_offset < marker.msg_offset"
 # It has few enough values to be broadcast however many markers there are.
 _SHORT_HASH = f"pmod(xxhash64({', '.join(_OWNER)}), {1 << 22})"
 
 
 class _Cuts:
-    """Each owner's last marker in a batch. Only rows that share a short hash with one are joined to the markers."""
+    """Each owner's last marker in a batch.
+
+    If they are too many for a broadcast, only the rows that share a short hash with one are shuffled to meet them.
+    """
 
     def __init__(self, markers: DataFrame):
-        self._cuts = materialize(markers.groupBy(*_OWNER).agg(*named(cut="max(msg_offset)")))
-        self._hashes = F.broadcast(self._cuts.selectExpr(f"{_SHORT_HASH} AS short_hash").distinct())
+        last = named(msg_offset="max(msg_offset)", msg_time="max_by(msg_time, msg_offset)")
+        self.markers = materialize(markers.groupBy(*_OWNER, "cell").agg(*last))
+        self._are_few = fits_broadcast(self.markers)
 
     def _sift(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._hashes, F.expr(f"{_SHORT_HASH} = short_hash"), how)
+        hashes = self.markers.selectExpr(f"{_SHORT_HASH} AS short_hash").distinct()
+        return rows.join(F.broadcast(hashes), F.expr(f"{_SHORT_HASH} = short_hash"), how)
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        markers = F.broadcast(self.markers) if self._are_few else self.markers
+        return rows.alias("message").join(markers.alias("marker"), F.expr(_IS_ERASED), how)
 
     def erased(self, rows: DataFrame) -> DataFrame:
         """The rows that lie before a marker of their owner."""
-        return self._sift(rows, "left_semi").join(self._cuts, _OWNER).where("msg_offset < cut").drop("cut")
+        return self._match(rows if self._are_few else self._sift(rows, "left_semi"), "left_semi")
 
     def remaining(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        doubtful = self._sift(rows, "left_semi").join(self._cuts, _OWNER, "left")
-        return self._sift(rows, "left_anti").unionByName(doubtful.where("cut IS NULL OR msg_offset >= cut").drop("cut"))
+        """All other rows. Each use of them scans ``rows`` once, and shuffles none."""
+        if self._are_few:
+            return self._match(rows, "left_anti")
+        spared = materialize(self._match(self._sift(rows, "left_semi"), "left_anti"))
+        return self._sift(rows, "left_anti").unionByName(spared)
 
 
 class ErasableLabels:
@@ -69,10 +82,9 @@ class ErasableLabels:
 
     def _update(self, messages: DataFrame, batch: Batch) -> None:
         messages, is_replay = materialize(messages), self._new_totals.has(batch)
-        markers = messages.where(_IS_MARKER)
-        cuts = _Cuts(markers)
+        cuts = _Cuts(messages.where(_IS_MARKER))
         new = cuts.remaining(messages)
-        searched = self._messages.cells(self._messages.partitions_of(markers))
+        searched = self._messages.cells(self._messages.partitions_of(cuts.markers))
         erased = materialize(cuts.erased(searched).select("msg_time", "polarity", "cell"))
         # The totals are logged, once, before any table changes. All later steps can then be repeated.
         totals = self._new_totals.append(self._totals_after(new, erased), batch)
@@ -82,9 +94,10 @@ class ErasableLabels:
             self._messages.merge(new, lambda rows: cuts.remaining(rows).dropDuplicates(list(POSITION)))
         else:
             # Buckets are rewritten before they gain the batch's posts, so that those are stored only once.
-            goes_first = F.expr(_IS_MARKER) & F.col("cell").isin(self._messages.partitions_of(erased))
-            self._messages.merge(erased, lambda rows: cuts.remaining(rows.unionByName(messages.where(goes_first))))
-            self._messages.add(new.where(~goes_first))
+            is_rewritten = F.col("cell").isin(self._messages.partitions_of(erased))
+            first = cuts.markers.where(is_rewritten)
+            self._messages.merge(first, lambda rows: cuts.remaining(rows).unionByName(first, allowMissingColumns=True))
+            self._messages.add(new.where(~(F.expr(_IS_MARKER) & is_rewritten)))
 
     def _totals_after(self, new: DataFrame, erased: DataFrame) -> DataFrame:
         steps = new.selectExpr(_WINDOW, "polarity", "1 AS step").union(erased.selectExpr(_WINDOW, "polarity", "-1"))

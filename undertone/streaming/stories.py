@@ -83,7 +83,8 @@ class EmergingStories:
 
     def _update(self, posts: DataFrame, batch: Batch) -> None:
         posts, marks = materialize(posts), ("*", f"{batch.number}L AS batch_id", self._cell)
-        hours = self._posts.add(posts)
+        self._posts.add(posts)
+        hours = self._posts.partitions_of(posts)
         self._usage.add_as_dealt(self._word_counts(posts).selectExpr(*marks))
 
         stale = materialize(self._stale_slots(posts, hours, batch))
