@@ -77,15 +77,20 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     records = archive.watch_records(
         spark, args.archive, infer_schema=args.infer_schema, max_batch_files=args.max_batch_files
     )
+    schedule, queries = _schedule(args), []
     if args.form == "table":
         start, output = counting.start_counts_upsert, counting.counts_table(spark, args.output)
     elif args.form == "chart":
         start, output = counting.start_chart_feed, BatchLog(spark, args.output, counting.FEED_SCHEMA)
     else:
         start, output = counting.start_counting, BatchLog(spark, args.output, counting.COUNTS_SCHEMA)
+        if not counting.began_without_tallies(spark, schedule):
+            tallying, records = counting.start_tallying(records, schedule)
+            queries.append(tallying)
     await_all(
-        start(archive.good_posts(records), output, _schedule(args)),
-        counting.start_rejects_log(records, args.rejects or f"{args.output.rstrip('/')}-rejects", _schedule(args)),
+        *queries,
+        start(archive.good_posts(records), output, schedule),
+        counting.start_rejects_log(records, args.rejects or f"{args.output.rstrip('/')}-rejects", schedule),
     )
 
 

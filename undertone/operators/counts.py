@@ -12,10 +12,13 @@ from undertone.operators.sequences import running
 
 
 def window_counts(
-    posts: DataFrame, time: str, by: Sequence[str] = ("polarity",), seconds: int = COUNT_WINDOW
+    posts: DataFrame, time: str, by: Sequence[str] = ("polarity",), seconds: int = COUNT_WINDOW, count: str = "count(*)"
 ) -> DataFrame:
-    """Count a table or stream per epoch-aligned window of ``time``. Rows without a time are left out."""
-    counts = posts.groupBy(F.window(time, f"{seconds} seconds"), *by).count()
+    """Count a table or stream per epoch-aligned window of ``time``. Rows without a time are left out.
+
+    Where a row stands for several posts, ``count`` is the aggregate that adds them up.
+    """
+    counts = posts.groupBy(F.window(time, f"{seconds} seconds"), *by).agg(*named(count=count))
     return counts.selectExpr("window.start AS window_start", "window.end AS window_end", *by, "count AS n")
 
 

@@ -118,7 +118,8 @@ def watch_archive(
 
 def good_posts(records: DataFrame) -> DataFrame:
     """The records without a problem."""
-    return records.where("problem IS NULL").select(*POST_COLUMNS, "written_at", "file_id")
+    good = records.where("problem IS NULL")
+    return good.selectExpr("* EXCEPT (written_at, file_id, problem, content)", "written_at", "file_id")
 
 
 def rejects(records: DataFrame) -> DataFrame:

@@ -217,16 +217,25 @@ def commit_csv(rows: DataFrame, folder: str, batch: Batch, options: dict) -> str
         published = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
         if any(f"/{own}/" in name for name in published):
             return f"{folder}/{own}"
-    execution, to_scala = spark._jvm.org.apache.spark.sql.execution, spark._jvm.PythonUtils
-    sink = execution.streaming.sinks.FileStreamSink(
-        spark._jsparkSession,
-        folder,
-        execution.datasources.csv.CSVFileFormat(),
-        to_scala.toSeq(["batch"]),
-        to_scala.toScalaMap({name: str(value) for name, value in options.items()}),
-    )
+    sink = _file_sink(spark, folder, "csv.CSVFileFormat", ["batch"], options)
     entries = [int(name.partition(".")[0]) for name in files.matching(spark, f"{folder}/{MANIFEST}", "[0-9]*")]
     sink.addBatch(max(entries, default=-1) + 1, rows.withColumn("batch", F.lit(own.partition("=")[2]))._jdf)
     if not files.exists(spark, f"{folder}/{own}"):
         raise RuntimeError(f"another job is writing to {folder}")
     return f"{folder}/{own}"
+
+
+def commit_parquet(rows: DataFrame, folder: str, batch: Batch) -> None:
+    """Add a batch to a Parquet folder and its manifest, at most once. The folder must get every batch of one job."""
+    _file_sink(rows.sparkSession, folder, "parquet.ParquetFileFormat", [], {}).addBatch(batch.number, rows._jdf)
+
+
+def _file_sink(spark: SparkSession, folder: str, file_format: str, partitions: list[str], options: dict):
+    execution, to_scala = spark._jvm.org.apache.spark.sql.execution, spark._jvm.PythonUtils
+    return execution.streaming.sinks.FileStreamSink(
+        spark._jsparkSession,
+        folder,
+        getattr(execution.datasources, file_format)(),
+        to_scala.toSeq(partitions),
+        to_scala.toScalaMap({name: str(value) for name, value in options.items()}),
+    )

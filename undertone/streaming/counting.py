@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from undertone.functions.posts import MOOD, POSITION
 from undertone.functions.sql import named
-from undertone.functions.times import COUNT_WINDOW, DAY, MINUTE, period_start, utc_date
+from undertone.functions.times import COUNT_WINDOW, DAY, MINUTE, period_no, period_start, utc_date
 from undertone.operators.counts import chart_bars, window_counts
 from undertone.operators.delivery import LOG, with_lateness
-from undertone.sources import archive
-from undertone.sources.sinks import Batch, BatchLog, PartitionedTable
+from undertone.sources import archive, files
+from undertone.sources.sinks import MANIFEST, Batch, BatchLog, PartitionedTable, commit_parquet
 from undertone.sources.workspace import materialize
-from undertone.streaming.schedule import Schedule
+from undertone.streaming.schedule import Schedule, await_all
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, polarity string, n bigint"
 COUNTS_KEY = ("window_start", "polarity")
@@ -26,8 +26,13 @@ SLIDING_SCHEMA = (
     "mean_compound double"
 )
 SLIDING_KEY = ("topic", "window_start")
+# About how much of an archive's rejects one task keeps in memory while it tallies.
+MAX_HELD_REJECT_BYTES = 4 << 20
 # A watermark starts in 1970. Moved on by these whole days, every time since the year 1 lies after that.
 _EPOCH_SHIFT = 720_000 * DAY
+_TALLIES_SCHEMA = (
+    f"{archive.REJECTS_SCHEMA}, polarity string, stamped_at timestamp, written_at timestamp, _tally bigint"
+)
 
 
 def start_counting(
@@ -36,15 +41,68 @@ def start_counting(
     """The counting job: after each batch, log the new total of every label and window that changed.
 
     With ``forget_after``, such as "7 days", windows that far behind the newest post stop counting and leave the state.
+    The posts may come one by one, or as the tallies of ``start_tallying``.
     """
     posts = archived_posts.withWatermark("stamped_at", forget_after) if forget_after else archived_posts
-    return schedule.named("counting").on_changes(window_counts(posts, "stamped_at"), totals.append)
+    count = "sum(_tally)" if "_tally" in posts.columns else "count(*)"
+    return schedule.named("counting").on_changes(window_counts(posts, "stamped_at", count=count), totals.append)
 
 
 def start_rejects_log(records: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
     """Beside a counting job with this schedule, append the files and records that it passes over to ``table``."""
-    own = Schedule(f"{schedule.checkpoint}/rejects", schedule.every, f"{schedule.name or 'counting'}-rejects")
-    return own.append_to(archive.rejects(records), table)
+    return _beside(schedule, "rejects").append_to(archive.rejects(records), table)
+
+
+def start_tallying(records: DataFrame, schedule: Schedule) -> tuple[StreamingQuery, DataFrame]:
+    """Parse an archive once for the counting job with this schedule and its rejects log, which would each do so.
+
+    This returns the query, and a stream for those two to take in place of ``records``. Of each batch that stream has
+    every reject, and one tally of the good posts for each label and window. It is stored with the checkpoint, under a
+    manifest, so its readers list no history. Without an interval the backlog is tallied before this returns.
+    """
+    spark, table = records.sparkSession, f"{schedule.checkpoint}/tallies"
+    files.make_folder(spark, f"{table}/{MANIFEST}")
+    query = _beside(schedule, "tallying").on_rows(
+        records.drop("cleaned_text", "raw_text"), lambda rows, batch: commit_parquet(_tallies(rows), table, batch)
+    )
+    if not schedule.every:
+        await_all(query)
+    return query, spark.readStream.schema(_TALLIES_SCHEMA).parquet(table)
+
+
+def began_without_tallies(spark: SparkSession, schedule: Schedule) -> bool:
+    """Whether a counting job's checkpoint follows the archive itself. Spark cannot resume it on another source."""
+    found = files.matching(spark, schedule.checkpoint)
+    return "tallies" not in found and ("offsets" in found or "rejects" in found)
+
+
+def _tallies(records: DataFrame) -> DataFrame:
+    """A batch's tallies and all its rejects.
+
+    Rejects pass through the aggregate as groups of their own. So that they cannot fill its memory, a task that meets
+    too many only counts the rest. The rejects of such a batch are then taken from a second scan.
+    """
+    numbered = records.selectExpr("*", "if(problem IS NULL, NULL, monotonically_increasing_id()) AS reject_no")
+    # The lower 33 bits of that number count within the task.
+    is_held = f"(pmod(reject_no, {1 << 33}) + 1) * octet_length(file_id || content) <= {MAX_HELD_REJECT_BYTES}"
+    keyed = numbered.selectExpr(
+        "problem",
+        "written_at",
+        *(f"if(problem IS NULL, {name}, NULL) AS {name}" for name in ("polarity", "stamped_at")),
+        *(f"if({is_held}, {name}, NULL) AS {name}" for name in ("reject_no", "file_id", "content")),
+    )
+    window = named(window_no=period_no("stamped_at", COUNT_WINDOW))
+    groups = keyed.groupBy(*window, "polarity", "problem", "reject_no", "file_id", "content").agg(
+        *named(stamped_at="max(stamped_at)", written_at="max(written_at)", _tally="count(*)")
+    )
+    tallies = materialize(groups.drop("window_no", "reject_no"))
+    if not tallies.where("problem IS NOT NULL AND file_id IS NULL").take(1):
+        return tallies
+    return tallies.where("problem IS NULL").unionByName(archive.rejects(records), allowMissingColumns=True)
+
+
+def _beside(schedule: Schedule, part: str) -> Schedule:
+    return Schedule(f"{schedule.checkpoint}/{part}", schedule.every, f"{schedule.name or 'counting'}-{part}")
 
 
 def start_chart_feed(archived_posts: DataFrame, feed: BatchLog, schedule: Schedule) -> StreamingQuery:
