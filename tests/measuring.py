@@ -29,7 +29,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
 
     work, first = Work(), next_stage()
     yield work
-    for number in range(first, next_stage()):
+    for number in range(first + 1, next_stage()):
         if spark.sparkContext.statusTracker().getStageInfo(number) is None:
             continue
         stage = context.statusStore().lastStageAttempt(number)

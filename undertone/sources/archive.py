@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from undertone.functions.sql import string_literal
 from undertone.sources import files, legacy_archive
 from undertone.sources.legacy_archive import FIELDS, HEADER, POST_COLUMNS
-from undertone.sources.sinks import MANIFEST, Batch, commit_csv
+from undertone.sources.sinks import MANIFEST, Batch, commit_csv, committed_csv
 
 LAYOUT = StructType([StructField(name, TimestampType() if name == "Time" else StringType()) for name in FIELDS])
 REJECTS_SCHEMA = "file_id string, problem string, content string"
@@ -80,6 +80,11 @@ def append_batch(posts: DataFrame, folder: str, batch: Batch, extra: Sequence[st
     return commit_csv(_as_records(posts, extra), f"{folder}/{_SCORED}", batch, _WRITING)
 
 
+def find_batch(spark: SparkSession, folder: str, batch: Batch) -> str | None:
+    """The folder with the files of a micro-batch, if the archive has that batch."""
+    return committed_csv(spark, f"{folder}/{_SCORED}", batch)
+
+
 def read_archive(spark: SparkSession, folder: str, extra: Sequence[StructField] = ()) -> DataFrame:
     """All posts of an archive that has only new files, with the ``extra`` fields after the usual ones."""
     layout = StructType([*LAYOUT, *extra])

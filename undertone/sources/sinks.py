@@ -203,6 +203,15 @@ class CellTable(PartitionedTable):
         return f"{self.folder}/{self.partition}={cell}"
 
 
+def committed_csv(spark: SparkSession, folder: str, batch: Batch) -> str | None:
+    """The subfolder with a batch's files, if ``commit_csv`` has published them."""
+    own = _subfolder(batch)
+    if not files.exists(spark, f"{folder}/{own}"):
+        return None
+    published = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return f"{folder}/{own}" if any(f"/{own}/" in name for name in published) else None
+
+
 def commit_csv(rows: DataFrame, folder: str, batch: Batch, options: dict) -> str:
     """Add a batch that has rows to a CSV folder, at most once, and return the subfolder that holds its files.
 
@@ -212,11 +221,9 @@ def commit_csv(rows: DataFrame, folder: str, batch: Batch, options: dict) -> str
     Entries are numbered by the folder, not the job, so jobs may follow each other. Of two that commit at the same
     moment one fails, and writes its batch again when it is restarted.
     """
-    spark, own = rows.sparkSession, f"batch={batch.job}-{batch.number:010d}"
-    if files.exists(spark, f"{folder}/{own}"):
-        published = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-        if any(f"/{own}/" in name for name in published):
-            return f"{folder}/{own}"
+    spark, own = rows.sparkSession, _subfolder(batch)
+    if committed := committed_csv(spark, folder, batch):
+        return committed
     sink = _file_sink(spark, folder, "csv.CSVFileFormat", ["batch"], options)
     entries = [int(name.partition(".")[0]) for name in files.matching(spark, f"{folder}/{MANIFEST}", "[0-9]*")]
     sink.addBatch(max(entries, default=-1) + 1, rows.withColumn("batch", F.lit(own.partition("=")[2]))._jdf)
@@ -230,6 +237,10 @@ def commit_parquet(rows: DataFrame, folder: str, batch: Batch) -> None:
     _file_sink(rows.sparkSession, folder, "parquet.ParquetFileFormat", [], {}).addBatch(batch.number, rows._jdf)
 
 
+def _subfolder(batch: Batch) -> str:
+    return f"batch={batch.job}-{batch.number:010d}"
+
+
 def _file_sink(spark: SparkSession, folder: str, file_format: str, partitions: list[str], options: dict):
     execution, to_scala = spark._jvm.org.apache.spark.sql.execution, spark._jvm.PythonUtils
     return execution.streaming.sinks.FileStreamSink(

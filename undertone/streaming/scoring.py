@@ -47,7 +47,7 @@ def start_scoring(
     """The scoring job: clean and label each batch of messages, and add it to the archive in ``folder``.
 
     Posts are stamped with their batch's processing time, unless ``time`` names a column. An empty batch writes
-    nothing and a replayed one nothing new. ``on_preview`` gets up to five rows of each archived batch.
+    nothing, and an archived one is not read again. ``on_preview`` gets up to five rows of each archived batch.
     """
     spark = messages.sparkSession
     scorer = scorer or lexicon_scorer(lists)
@@ -55,11 +55,12 @@ def start_scoring(
     archive.create(spark, folder)
 
     def archive_batch(stamped: DataFrame, batch: Batch) -> None:
-        if stamped.isEmpty():
-            return
-        labelled = scorer(clean(decode(stamped), lists))
-        written = archive.append_batch(labelled, folder, batch, [field.name for field in extra])
-        if on_preview:
+        written = archive.find_batch(spark, folder, batch)
+        # take stops at the first partition that has a row, whereas isEmpty opens them all.
+        if not written and stamped.select(F.lit(1)).take(1):
+            labelled = scorer(clean(decode(stamped), lists))
+            written = archive.append_batch(labelled, folder, batch, [field.name for field in extra])
+        if written and on_preview:
             on_preview(preview(archive.read_archive(spark, written, extra)))
 
     return schedule.named("scoring").on_rows(stamp(messages, time), archive_batch)
